@@ -1,0 +1,129 @@
+"""Outputs that readers never see half-written, on plain files.
+
+Spark's overwrite mode deletes the old output before the new one exists. Here every write goes to a
+new numbered folder under the output's path and counts once Spark has marked it ``_SUCCESS``:
+
+    000001.full.5f0c2a9e/        all rows; supersedes every earlier folder
+    000002.append.batch-7.91be04d3/   further rows
+    000003.upsert.03a7c1f8/      rows that replace or delete those with the same key
+
+A stopped job therefore leaves the earlier state readable, and a batch of changes costs its own size
+and not the table's. Nothing is ever deleted; ``superseded_folders`` lists what may be. An output
+takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from reelkin.runtime.files import finished_folders, glob_literal
+
+# Reading merges the upserts since the last full write. At this many, the table is written anew.
+_UPSERTS_PER_REWRITE = 16
+
+
+class Write(NamedTuple):
+    number: int
+    kind: str
+    label: str
+    folder: str
+
+
+class Output:
+    """A path whose content is replaced by publishing a new version of it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _history(self) -> list[Write]:
+        writes = []
+        for name in finished_folders(self.spark, self.path):
+            number, kind, *label, _ = name.split(".")
+            writes.append(Write(int(number), kind, ".".join(label), f"{self.path}/{name}"))
+        return sorted(writes)
+
+    def _in_force(self) -> list[Write]:
+        history = self._history()
+        if not history:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        start = max((at for at, write in enumerate(history) if write.kind == "full"), default=0)
+        return history[start:]
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._history())
+
+    def current_folder(self) -> str:
+        """The folder of the latest completed write."""
+        return self._in_force()[-1].folder
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for the owner of the path to expire."""
+        first_needed = self._in_force()[0]
+        return [write.folder for write in self._history() if write < first_needed]
+
+    def publish(self, writer: DataFrameWriter, kind: str = "full", label: str = "") -> None:
+        """Run ``writer`` into a new folder, unless a write with this (non-empty) label is already complete."""
+        history = self._history()
+        if label and any(write.label == label for write in history):
+            return
+        number = history[-1].number + 1 if history else 1
+        name = ".".join(filter(None, [f"{number:06d}", kind, label, uuid.uuid4().hex[:8]]))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
+
+
+class StoredTable(Output):
+    """A Parquet table that is replaced, and then either appended to or upserted into.
+
+    A ``label``, such as a stream's batch number, makes a write happen once however often it is retried.
+    """
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make ``rows`` the whole table, and return the table as stored."""
+        self.publish(rows.write.format("parquet"), "full", label)
+        return self.spark.read.schema(rows.schema).parquet(glob_literal(self.current_folder()))
+
+    def start_with(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The table as stored. Only if there is none yet is ``first_rows`` called and written."""
+        return self.read() if self.exists() else self.replace(first_rows())
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows."""
+        self.publish(rows.write.format("parquet"), "append", label)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None, label: str = "") -> None:
+        """Replace all stored rows that have a ``key`` found in ``rows`` or ``delete`` by ``rows``."""
+        history = self._history()
+        changes = rows.withColumn("_kept", F.lit(True))
+        if delete is not None:
+            changes = changes.unionByName(delete.select(*key, F.lit(False).alias("_kept")), allowMissingColumns=True)
+        stamped = changes.withColumns({"_key": F.struct(*key), "_after": F.lit(history[-1].number if history else 0)})
+        self.publish(stamped.write.format("parquet"), "upsert", label)
+        if sum(write.kind == "upsert" for write in self._in_force()) >= _UPSERTS_PER_REWRITE:
+            self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The table as it is now. The frame keeps showing this state after later writes."""
+        writes = self._in_force()
+        plain = [glob_literal(write.folder) for write in writes if write.kind != "upsert"]
+        upserts = [glob_literal(write.folder) for write in writes if write.kind == "upsert"]
+        if not upserts:
+            return self.spark.read.parquet(*plain)
+
+        changes = self.spark.read.parquet(*upserts)
+        key = changes.schema["_key"].dataType.fieldNames()
+        columns = [name for name in changes.columns if name not in ("_kept", "_key", "_after")]
+        latest = changes
+        if len(upserts) > 1:
+            newest = changes.groupBy(key).agg(F.max("_after").alias("_after"))
+            latest = changes.join(newest, [*key, "_after"], "left_semi")
+        rows = latest.where("_kept").select(columns)
+        if plain:
+            rows = rows.unionByName(self.spark.read.parquet(*plain).join(changes, key, "left_anti"))
+        return rows
