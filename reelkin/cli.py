@@ -1,0 +1,437 @@
+"""The command line: one subcommand per job, taking input locations, an output location and parameters."""
+
+from __future__ import annotations
+
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelkin.operators.ratings import RatingMatrix
+from reelkin.plans import blend, delivery, experiments, exports, factors, hybrid, ingest, neighbourhood, refresh, segments
+from reelkin.queries import find_query
+from reelkin.runtime.scratch import scratch_scope
+from reelkin.runtime.session import build_session
+from reelkin.settings import WITHOUT_FACTORS, FactorSettings, HybridSettings, NeighbourRule, Scoring
+from reelkin.sources import schemas
+from reelkin.sources.inputs import read_movies, read_ratings
+from reelkin.sources.store import Store
+from reelkin.sources.views import run_sql
+from reelkin.streaming import monitors, requests, serving
+from reelkin.streaming.ingest import ingest_rating_lines
+from reelkin.streaming.ratings import keep_genre_affinities, keep_ratings, keep_user_means
+from reelkin.streaming.runner import read_line_stream, read_stream
+
+Options = Callable[[argparse.ArgumentParser], None]
+Job = Callable[[SparkSession, argparse.Namespace], None]
+
+LOCATIONS = {
+    "ratings": "the rating log",
+    "new-ratings": "a batch or feed of new ratings",
+    "movies": "the catalogue",
+    "cohorts": "the table of user-id ranges",
+    "requests": "the calls to the service",
+    "rating-lines": "delivered rating files (csv:PATH) or a table of their lines",
+    "movie-lines": "delivered catalogue files (csv:PATH) or a table of their lines",
+    "means-csv": "headerless 'user,mean' lines",
+    "matrix-csv": "a wide similarity matrix",
+    "output": "the folder for the job's tables and reports",
+}
+
+_JOBS: dict[str, tuple[Job, tuple[str | Options, ...]]] = {}
+
+
+def _job(name: str, *arguments: str | Options) -> Callable[[Job], Job]:
+    """Declare a subcommand with its input ``LOCATIONS`` and option groups. Its docstring is its help."""
+
+    def declare(run: Job) -> Job:
+        _JOBS[name] = run, (*arguments, "output")
+        return run
+
+    return declare
+
+
+def _option(*flags: str, **details) -> Options:
+    return lambda parser: parser.add_argument(*flags, **details)
+
+
+def _count_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _neighbour_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("-k", type=_count_or_all, default=NeighbourRule.k, help="neighbours per user, or 'all'")
+    parser.add_argument("--min-common", type=int, default=NeighbourRule.min_common, help="movies to share")
+    parser.add_argument("--keep-ties", action="store_true", help="keep all users of equal similarity")
+
+
+def _scoring_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--bonus", type=float, default=Scoring.bonus, help="multiplier of a positive affinity")
+    parser.add_argument("--penalty", type=float, default=Scoring.penalty, help="multiplier of a negative affinity")
+    parser.add_argument("--step", type=float, default=Scoring.step, help="scores are multiples of this")
+    parser.add_argument("--unseen-term", type=float, default=Scoring.unseen_term, help="term of an unseen genre")
+
+
+def _factor_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--n-factors", type=int, default=FactorSettings.n_factors, help="length of a vector")
+    parser.add_argument("--iterations", type=int, default=FactorSettings.iterations, help="passes of the fit")
+    parser.add_argument("--regularisation", type=float, default=FactorSettings.regularisation, help="per rating")
+    parser.add_argument("--seed", type=int, default=FactorSettings.seed, help="seed of the starting vectors")
+
+
+def _hybrid_options(parser: argparse.ArgumentParser) -> None:
+    usual = HybridSettings()
+    parser.add_argument("--budget", type=int, default=usual.budget, help="candidates per user")
+    parser.add_argument("--profile-size", type=_count_or_all, default=usual.profile_size, help="movies, or 'all'")
+    parser.add_argument("--neighbour-quota", type=int, default=usual.neighbour_quota, help="neighbour candidates")
+    parser.add_argument("--distinct-movies", action="store_true", help="pool each movie only once per user")
+    for add in (_neighbour_options, _scoring_options, _factor_options):
+        add(parser)
+
+
+_USERS = _option("--users", type=int, nargs=2, metavar=("FIRST", "LAST"), help="serve this inclusive id range only")
+_PRECOMPUTED = _option("--precomputed", help="output of 'precompute', for its means and similarities")
+_RECOMMENDER = ("ratings", "movies", _hybrid_options, _USERS, _PRECOMPUTED, _option("--model", help="output of 'train'"))
+_STREAM = (
+    _option("--every", help="keep running, with a batch at this interval, such as '1 minute'"),
+    _option("--files-per-batch", type=int, help="most new files to take into one batch"),
+)
+_FORGET = _option("--forget-after", help="bound the memory of seen rows, such as '14 days'; later rows are dropped")
+
+
+def _list_length(default: int) -> Options:
+    return _option("-n", type=int, default=default, help="movies per user")
+
+
+def _settings(kind: type, args: argparse.Namespace, **nested):
+    """A settings dataclass from the options that bear its fields' names."""
+    return kind(**{field.name: nested.get(field.name) or getattr(args, field.name) for field in fields(kind)})
+
+
+def _hybrid_settings(args: argparse.Namespace) -> HybridSettings:
+    parts = {"neighbours": NeighbourRule, "scoring": Scoring, "factors": FactorSettings}
+    return _settings(HybridSettings, args, **{name: _settings(kind, args) for name, kind in parts.items()})
+
+
+def _recommender(spark: SparkSession, args: argparse.Namespace):
+    stored = {"user_range": args.users, "precomputed": args.precomputed, "model": args.model}
+    return hybrid.open_recommender(spark, args.ratings, args.movies, _hybrid_settings(args), **stored)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, name: str, schema: StructType) -> DataFrame:
+    return read_stream(spark, getattr(args, name), schema, args.files_per_batch)
+
+
+def _static_side(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, Store]:
+    return read_ratings(spark, args.ratings), read_movies(spark, args.movies), Store(spark, args.output)
+
+
+@_job("recommend", *_RECOMMENDER, _option("--exclude", choices=["profile", "rated"], default="profile", help="omit"))
+def _recommend(spark, args):
+    """Rank hybrid recommendations for every user, with a report."""
+    hybrid.publish_recommendations(_recommender(spark, args), args.output, args.exclude)
+
+
+@_job("evaluate", *_RECOMMENDER)
+def _evaluate(spark, args):
+    """Report each user's in-sample RMSE and MAPE, and their mean and median."""
+    hybrid.publish_evaluation(_recommender(spark, args), args.output)
+
+
+@_job("evaluate-cohorts", "ratings", "movies", "cohorts", _hybrid_options, _PRECOMPUTED)
+def _evaluate_cohorts(spark, args):
+    """Summarise the in-sample errors of many ranges of users in one run."""
+    inputs = args.ratings, args.movies, args.cohorts
+    hybrid.evaluate_cohorts(spark, *inputs, args.output, _hybrid_settings(args), args.precomputed)
+
+
+@_job("score", *_RECOMMENDER)
+def _score(spark, args):
+    """Score and rank every user's whole candidate pool."""
+    hybrid.publish_scores(_recommender(spark, args), args.output)
+
+
+@_job("candidates", *_RECOMMENDER)
+def _candidates(spark, args):
+    """Store every user's candidate list."""
+    hybrid.publish_candidates(_recommender(spark, args), args.output)
+
+
+@_job("precompute", "ratings")
+def _precompute(spark, args):
+    """Store user means and the similarities of all overlapping pairs."""
+    neighbourhood.precompute(spark, args.ratings, args.output)
+
+
+@_job("similar-users", "ratings", _neighbour_options, _USERS)
+def _similar_users(spark, args):
+    """List every user's most similar users, with a report."""
+    neighbourhood.list_similar_users(spark, args.ratings, args.output, _settings(NeighbourRule, args), args.users)
+
+
+@_job("newcomers", "ratings", "new-ratings", _neighbour_options, lambda parser: parser.set_defaults(k=None))
+def _newcomers(spark, args):
+    """List the similar users of those who first appear in a batch, with a report."""
+    neighbourhood.welcome_newcomers(spark, args.ratings, args.new_ratings, args.output, _settings(NeighbourRule, args))
+
+
+@_job("neighbour-lists", "ratings", _neighbour_options, _list_length(20), _USERS, _PRECOMPUTED)
+def _neighbour_lists(spark, args):
+    """List the movies that each user's neighbours like best."""
+    rule = _settings(NeighbourRule, args)
+    neighbourhood.recommend_from_neighbours(spark, args.ratings, args.output, rule, args.n, args.precomputed, args.users)
+
+
+@_job(
+    "from-delivery",
+    "rating-lines",
+    "movie-lines",
+    _option("--run-id", required=True, help="repeat an id to resume that run"),
+    _hybrid_options,
+    lambda parser: parser.set_defaults(budget=WITHOUT_FACTORS.budget),
+)
+def _from_delivery(spark, args):
+    """Go from delivered CSV files to published recommendations, in restartable stages."""
+    lines = args.rating_lines, args.movie_lines
+    delivery.recommend_from_delivery(spark, *lines, args.output, args.run_id, _hybrid_settings(args))
+
+
+@_job("ingest-ratings", "rating-lines")
+def _ingest_ratings(spark, args):
+    """Load rating CSV lines and quarantine the broken ones."""
+    ingest.ingest_ratings(spark, args.rating_lines, args.output)
+
+
+@_job("ingest-movies", "movie-lines")
+def _ingest_movies(spark, args):
+    """Load catalogue CSV lines and quarantine the broken ones."""
+    ingest.ingest_movies(spark, args.movie_lines, args.output)
+
+
+@_job("validate", "ratings", "movies")
+def _validate(spark, args):
+    """Account for every row of a rating log."""
+    ingest.validate_ratings(spark, args.ratings, args.movies, args.output)
+
+
+@_job("reduce", "ratings")
+def _reduce(spark, args):
+    """Reduce a log to one current rating per user and movie."""
+    ingest.reduce_ratings(spark, args.ratings, args.output)
+
+
+@_job("merge-ratings", "ratings", "new-ratings")
+def _merge_ratings(spark, args):
+    """Upsert a batch into the stored ratings."""
+    ingest.merge_ratings(spark, args.ratings, args.new_ratings, args.output)
+
+
+@_job("merge-movies", "movies", "movie-lines")
+def _merge_movies(spark, args):
+    """Upsert a delivered edition into the stored catalogue."""
+    ingest.merge_movies(spark, args.movies, args.movie_lines, args.output)
+
+
+@_job("refresh-means", "ratings", "new-ratings")
+def _refresh_means(spark, args):
+    """Update the stored means of a batch's users."""
+    refresh.refresh_means(spark, args.ratings, args.new_ratings, args.output)
+
+
+@_job("refresh-similarities", "ratings", "new-ratings")
+def _refresh_similarities(spark, args):
+    """Update the stored similarities that a batch affects."""
+    refresh.refresh_similarities(spark, args.ratings, args.new_ratings, args.output)
+
+
+@_job("refresh-lists", "ratings", "new-ratings", _neighbour_options, _list_length(20))
+def _refresh_lists(spark, args):
+    """Apply to the stored neighbour lists what a batch changes."""
+    rule = _settings(NeighbourRule, args)
+    refresh.refresh_neighbour_lists(spark, args.ratings, args.new_ratings, args.output, rule, args.n)
+
+
+@_job("export-means", "ratings")
+def _export_means(spark, args):
+    """Write user means as CSV."""
+    exports.export_means(spark, args.ratings, args.output)
+
+
+@_job("export-matrices", "ratings", "cohorts")
+def _export_matrices(spark, args):
+    """Write each cohort's dense similarity matrix as CSV."""
+    exports.export_matrices(spark, args.ratings, args.cohorts, args.output)
+
+
+@_job("import-precomputed", "means-csv", "matrix-csv")
+def _import_precomputed(spark, args):
+    """Turn means and a dense matrix in CSV into an input for --precomputed."""
+    exports.import_precomputed(spark, args.means_csv, args.matrix_csv, args.output)
+
+
+@_job("train", "ratings", _factor_options)
+def _train(spark, args):
+    """Fit and store the factor model."""
+    factors.train_model(spark, args.ratings, args.output, _settings(FactorSettings, args))
+
+
+@_job("tune", "ratings")
+def _tune(spark, args):
+    """Choose the factor model's size and regularisation on held-out ratings."""
+    factors.tune_model(spark, args.ratings, args.output)
+
+
+@_job("fold-in", "ratings", "new-ratings", _list_length(50))
+def _fold_in(spark, args):
+    """Add newcomers to the factor model that is stored in the output folder."""
+    factors.fold_in_newcomers(spark, args.ratings, args.new_ratings, args.output, args.n)
+
+
+@_job("holdout", "ratings")
+def _holdout(spark, args):
+    """Split each user's ratings by time into a training and a test set."""
+    experiments.write_holdout(spark, args.ratings, args.output)
+
+
+@_job("blend", "ratings", "movies")
+def _blend(spark, args):
+    """Learn how to combine the factor, neighbour and genre predictions."""
+    blend.train_blend(spark, args.ratings, args.movies, args.output)
+
+
+@_job("segment", "ratings", "movies", _option("--segments", type=int, default=8, help="number of segments"))
+def _segment(spark, args):
+    """Cluster users by genre affinity."""
+    segments.segment_users(spark, args.ratings, args.movies, args.output, args.segments)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    with suppress(ValueError):
+        return name, json.loads(value)
+    return name, value
+
+
+@_job(
+    "sql",
+    "ratings",
+    "movies",
+    _option("text", help="a query over current_ratings, user_means, ratings_with_means and catalogue"),
+    _option("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="value of :NAME"),
+)
+def _sql(spark, args):
+    """Store the result of an SQL query over the cleaned data."""
+    log, movies, store = _static_side(spark, args)
+    store.table("result").replace(run_sql(RatingMatrix.from_log(log), movies, args.text, dict(args.set)))
+
+
+@_job("query", _option("name", help="a function in reelkin.queries"), _option("--data", required=True, help="folder"))
+def _query(spark, args):
+    """Store the result of one of the ready-made queries on a data folder."""
+    Store(spark, args.output).table(args.name).replace(find_query(args.name)(spark, args.data))
+
+
+@_job("stream-ingest", "rating-lines", *_STREAM)
+def _stream_ingest(spark, args):
+    """Load rating CSV files as they land."""
+    lines = read_line_stream(spark, args.rating_lines, args.files_per_batch)
+    ingest_rating_lines(lines, Store(spark, args.output), args.every).awaitTermination()
+
+
+@_job("stream-ratings", "new-ratings", "ratings", *_STREAM)
+def _stream_ratings(spark, args):
+    """Keep the stored ratings current from the feed."""
+    feed = _stream(spark, args, "new_ratings", schemas.RATINGS)
+    keep_ratings(feed, read_ratings(spark, args.ratings), Store(spark, args.output), args.every).awaitTermination()
+
+
+@_job("stream-means", "ratings", *_STREAM)
+def _stream_means(spark, args):
+    """Keep user means current while the log streams in."""
+    feed = _stream(spark, args, "ratings", schemas.RATINGS)
+    keep_user_means(feed, Store(spark, args.output), args.every).awaitTermination()
+
+
+@_job("stream-affinities", "new-ratings", "ratings", "movies", *_STREAM)
+def _stream_affinities(spark, args):
+    """Keep genre affinities current from the feed."""
+    feed = _stream(spark, args, "new_ratings", schemas.RATINGS)
+    keep_genre_affinities(feed, *_static_side(spark, args), args.every).awaitTermination()
+
+
+@_job("stream-scores", "requests", "ratings", "movies", _scoring_options, *_STREAM, _FORGET)
+def _stream_scores(spark, args):
+    """Answer each score request once."""
+    calls, scoring = _stream(spark, args, "requests", schemas.REQUESTS), _settings(Scoring, args)
+    query = requests.answer_score_requests(calls, *_static_side(spark, args), scoring, args.every, args.forget_after)
+    query.awaitTermination()
+
+
+@_job("stream-conversions", "requests", "new-ratings", *_STREAM)
+def _stream_conversions(spark, args):
+    """Match score requests with the ratings that follow them within a day."""
+    calls, feed = _stream(spark, args, "requests", schemas.REQUESTS), _stream(spark, args, "new_ratings", schemas.RATINGS)
+    requests.record_conversions(calls, feed, Store(spark, args.output), every=args.every).awaitTermination()
+
+
+@_job("stream-errors", "new-ratings", "ratings", "movies", _scoring_options, *_STREAM, _FORGET)
+def _stream_errors(spark, args):
+    """Track the genre model's daily errors on the feed."""
+    feed, scoring = _stream(spark, args, "new_ratings", schemas.RATING_FEED), _settings(Scoring, args)
+    monitors.monitor_errors(feed, *_static_side(spark, args), scoring, args.every, args.forget_after).awaitTermination()
+
+
+@_job("stream-trending", "new-ratings", *_STREAM)
+def _stream_trending(spark, args):
+    """Keep the chart of movies with the most raters in each sliding week."""
+    feed = _stream(spark, args, "new_ratings", schemas.RATING_FEED)
+    monitors.chart_trending(feed, Store(spark, args.output), every=args.every).awaitTermination()
+
+
+@_job("stream-lists", "requests", "new-ratings", "ratings", "movies", _list_length(10), *_STREAM, _FORGET)
+def _stream_lists(spark, args):
+    """Answer list requests while the feed keeps the hybrid up to date."""
+    log, movies, store = _static_side(spark, args)
+    feed = _stream(spark, args, "new_ratings", schemas.RATINGS)
+    modelling = serving.keep_lists(feed, log, movies, store, n=args.n, every=args.every)
+    if not args.every:
+        modelling.awaitTermination()
+    calls = _stream(spark, args, "requests", schemas.REQUESTS)
+    answering = serving.answer_list_requests(calls, store, args.every, args.forget_after)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        answering.awaitTermination()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(
+        prog="reelkin",
+        description="Hybrid movie recommendations on Spark.",
+        epilog="An input is a Parquet path, a path ending in .csv, csv:PATH, table:NAME or stored:PATH.",
+    )
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, (run, arguments) in _JOBS.items():
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        command.set_defaults(run=run)
+        for argument in arguments:
+            if isinstance(argument, str):
+                command.add_argument(f"--{argument}", required=True, metavar="LOCATION", help=LOCATIONS[argument])
+            else:
+                argument(command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job, and remove the scratch tables that it made."""
+    args = build_parser().parse_args(argv)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        args.run(spark, args)

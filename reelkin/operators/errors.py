@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import pct_error, signed_error, squared_error
 from reelkin.functions.rounding import round9
-from reelkin.operators.cohorts import assign_cohorts
 from reelkin.operators.grids import complete
+from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.ratings import RATING_KEY
 
@@ -82,9 +82,9 @@ def summarise_errors(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def summarise_cohorts(errors: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """``summarise_errors`` for every cohort, empty ones included."""
-    summary = summarise_errors(assign_cohorts(errors.select("user_id", *METRICS), cohorts), ["cohort_id"])
+def summarise_cohorts(errors: DataFrame, members: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """``summarise_errors`` over the ``members`` of every cohort, empty ones included."""
+    summary = summarise_errors(lookup(members, errors, "user_id"), ["cohort_id"])
     return cohorts.select("cohort_id").join(summary, "cohort_id", "left").fillna(0, ["n_users"])
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import dot, length, scaled
-from reelkin.operators.joins import for_users, lookup
-from reelkin.operators.kernels import as_matrix
+from reelkin.operators.joins import for_users, gather, lookup
+from reelkin.operators.kernels import as_lists, as_matrix, normal_equations, ridge_solutions
 from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.operators.vector_search import shortlisted_products, top_products
 from reelkin.runtime.limits import FACTOR_SHARD_RATINGS, ROWS_PER_TASK
@@ -24,6 +23,7 @@ from reelkin.settings import FactorSettings
 
 VECTORS_SCHEMA = "side string, entity_id long, n_ratings long, factors array<double>"
 
+_OPPOSITE = {"user": "movie", "movie": "user"}
 _MOST_VECTORS = 2**31 - 1
 _SMALL_FIT_BLOCKS = 8
 _SMALLEST_BLOCK_RATINGS = 70_000
@@ -69,32 +69,37 @@ class FactorModel:
             F.greatest(F.least("product", F.lit(1.0)), F.lit(-1.0)).alias("cosine"),
         )
 
-    def fold_in(self, ratings: DataFrame) -> DataFrame:
-        """Vectors for the users in ``ratings`` against the unchanged movie vectors, as ``VECTORS_SCHEMA``.
+    def fold_in(self, ratings: DataFrame, side: str = "user") -> DataFrame:
+        """Vectors for the users (or movies) in ``ratings`` against the unchanged vectors of the other side.
 
-        Each minimises the fit's own objective over the user's ratings of movies that have a vector;
-        ``n_ratings`` counts those. The normal equations are sums, so they are added up map-side and
-        a user's ratings never meet in one task.
+        Each minimises the fit's own objective over the ratings whose other side has a vector;
+        ``n_ratings`` counts those. The normal equations are sums, so many tasks can share one user.
         """
         k, regularisation = self.settings.n_factors, self.settings.regularisation
-        augmented = F.array_append("vector", F.col("rating"))
-        terms = array_to_vector(F.flatten(F.transform("vector", lambda entry: scaled(augmented, entry))))
-        systems = (
-            lookup(ratings, self._side("movie", "movie_id"), "movie_id")
-            .groupBy(F.col("user_id").alias("entity_id"))
-            .agg(F.count("*").alias("n_ratings"), vector_to_array(Summarizer.sum(terms)).alias("system"))
-        )
+        own_id, other_id = f"{side}_id", f"{_OPPOSITE[side]}_id"
 
-        def solve(batches):
+        def add_up(batches):
             for batch in filter(len, batches):
-                system = as_matrix(batch["system"]).reshape(-1, k, k + 1)
-                ridge = regularisation * batch["n_ratings"].to_numpy()[:, None, None] * np.eye(k)
-                solution = np.linalg.solve(system[:, :, :k] + ridge, system[:, :, k:])
-                factors = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * k, solution.ravel())
-                yield batch.drop_columns(["system"]).append_column("factors", factors)
+                inputs = batch[own_id].to_numpy(), as_matrix(batch["vector"]), batch["rating"].to_numpy()
+                ids, counts, systems = normal_equations(*inputs)
+                yield pa.record_batch({"entity_id": ids, "n_ratings": counts, "system": as_lists(systems)})
 
-        solved = systems.mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
-        return solved.select(F.lit("user").alias("side"), "*")
+        def solve(batches):
+            for batch in filter(len, batches):
+                systems = as_matrix(batch["system"]).reshape(-1, k, k + 1)
+                factors = ridge_solutions(systems, regularisation * batch["n_ratings"].to_numpy())
+                yield batch.drop_columns(["system"]).append_column("factors", as_lists(factors))
+
+        terms = lookup(ratings, self._side(_OPPOSITE[side], other_id), other_id)
+        whole_system = vector_to_array(Summarizer.sum(array_to_vector("system")))
+        return (
+            gather(terms.select(own_id, other_id, "vector", "rating"), own_id, skew_of=ratings)
+            .mapInArrow(add_up, "entity_id long, n_ratings long, system array<double>")
+            .groupBy("entity_id")
+            .agg(F.sum("n_ratings").alias("n_ratings"), whole_system.alias("system"))
+            .mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
+            .select(F.lit(side).alias("side"), "*")
+        )
 
 
 class FactorTrainer:
@@ -103,13 +108,15 @@ class FactorTrainer:
     MLlib wants 32-bit ids, so users and movies are numbered densely and get their own ids back after
     the fit. It also keeps all of one id's ratings in one task, so an id with more ratings than
     ``FACTOR_SHARD_RATINGS`` is fitted as several ids with a random share each, whose vectors are then
-    averaged (Zhang, Duchi and Wainwright, JMLR 2013). No rating is left out.
+    averaged (Zhang, Duchi and Wainwright, JMLR 2013). In that case the last iteration is done by
+    ``fold_in``, which solves every vector exactly over all of its ratings.
 
     Args:
         ratings: one valid row per user and movie, cheap to scan repeatedly.
     """
 
     def __init__(self, ratings: DataFrame):
+        self._ratings = ratings
         self._spark = ratings.sparkSession
         sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id").alias("side", "entity_id")
         shards = (
@@ -121,13 +128,15 @@ class FactorTrainer:
         )
         self._index = materialize(number_rows(shards, [], ["side", "entity_id", "shard"]).drop("group_size"))
         is_first = F.col("shard") == 0
-        n_vectors, both_sides = self._index.agg(F.count("*"), F.sum(F.when(is_first, F.col("n_ratings")))).first()
+        n_vectors, both_sides, self._is_sharded = self._index.agg(
+            F.count("*"), F.sum(F.when(is_first, F.col("n_ratings"))), F.bool_or(~is_first)
+        ).first()
         if n_vectors > _MOST_VECTORS:
             raise ValueError(f"{n_vectors} users and movies are more than MLlib can fit in one model")
         self._n_ratings = (both_sides or 0) // 2
 
         numbered = ratings
-        for side, opposite in (("user", "movie"), ("movie", "user")):
+        for side, opposite in _OPPOSITE.items():
             firsts = self._index.where(is_first & (F.col("side") == side))
             firsts = firsts.select(F.col("entity_id").alias(f"{side}_id"), "position", "n_shards")
             number = F.col("position") + F.pmod(F.xxhash64(f"{opposite}_id"), "n_shards")
@@ -147,7 +156,7 @@ class FactorTrainer:
         )
         fitted = ALS(
             rank=settings.n_factors,
-            maxIter=settings.iterations,
+            maxIter=settings.iterations - 1 if self._is_sharded else settings.iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
             userCol="user",
@@ -162,4 +171,9 @@ class FactorTrainer:
             .groupBy("side", "entity_id", "n_ratings")
             .agg(averaged.alias("factors"))
         )
-        return FactorModel(materialize(vectors), settings)
+        model = FactorModel(materialize(vectors), settings)
+        if not self._is_sharded:
+            return model
+        movies = materialize(model.fold_in(self._ratings, "movie"))
+        users = materialize(FactorModel(movies, settings).fold_in(self._ratings, "user"))
+        return FactorModel(users.unionByName(movies), settings)

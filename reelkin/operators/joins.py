@@ -34,6 +34,21 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return known[tuple(keys)]
 
 
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many salts a row's key is to be spread, or ``None`` if no key is hot."""
+    hot = _hot_keys(rows, keys)
+    if not hot:
+        return None
+    salts = min(_MOST_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))
+    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(*hot)
+    return F.when(is_hot, salts).otherwise(1).cast("long")
+
+
+def _salt(rows: DataFrame, n_salts: Column) -> Column:
+    """A hash of the row and not a random number, so that a retried task sends each row to the same place."""
+    return F.pmod(F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]), n_salts)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -45,8 +60,7 @@ def lookup(
     """Join possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are spread
-    over many salts and the table's rows for that key are copied to every salt. The salt is a hash
-    of the row, so a retried task sends each row to the same place.
+    over many salts and the table's rows for that key are copied to every salt.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -55,17 +69,18 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(rows if skew_of is None else skew_of, keys)
-    if not hot:
+    n_salts = _salt_counts(rows if skew_of is None else skew_of, keys)
+    if n_salts is None:
         return rows.join(table, keys, how)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn("_salt", _salt(rows, n_salts)).join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    salts = min(_MOST_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))
-    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(*hot)
-    key_salts = F.when(is_hot, salts).otherwise(1).cast("long")
-    row_hash = F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])
-    spread = rows.withColumn("_salt", F.pmod(row_hash, key_salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+def gather(rows: DataFrame, key: str, *, skew_of: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows together, one after another, except that a hot key is shared among many tasks."""
+    n_salts = _salt_counts(rows if skew_of is None else skew_of, [key])
+    salts = [] if n_salts is None else [_salt(rows, n_salts)]
+    return rows.repartition(key, *salts).sortWithinPartitions(key)
 
 
 def for_users(rows: DataFrame, users: DataFrame | None, *, skew_of: DataFrame | None = None) -> DataFrame:

@@ -24,6 +24,25 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """An array as an Arrow column with one list for each index of its first axis."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix[0].size, matrix.ravel())
+
+
+def normal_equations(ids: np.ndarray, vectors: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each run of equal ids: the id, the run's length, and the sum of ``v [v, target]`` as a k by k + 1 matrix."""
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    augmented = np.column_stack([vectors, targets])
+    rows = [np.add.reduceat(entry[:, None] * augmented, starts) for entry in vectors.T]
+    return ids[starts], np.diff(starts, append=len(ids)), np.stack(rows, axis=1)
+
+
+def ridge_solutions(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve each of ``normal_equations``' systems with its penalty added to the diagonal."""
+    k = systems.shape[1]
+    return np.linalg.solve(systems[:, :, :k] + penalties[:, None, None] * np.eye(k), systems[:, :, k:])
+
+
 def longest_first(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors by descending length, then ascending id."""
     order = np.lexsort((ids, -np.linalg.norm(vectors, axis=1)))

@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from reelkin.functions.ratings import normalised_product
 from reelkin.functions.rounding import round9
 from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import number_rows
 from reelkin.runtime.limits import AUDIENCE_CHUNK, HUB_PAIRS_PER_RATING, LONG_HISTORY, task_count
 from reelkin.runtime.scratch import materialize
 
 # Each hub adds a column to the pair table. Any further busy link is paired chunk by chunk.
 _MOST_HUBS = 16
 
-# Packing order. Two bystanders never pair, so an entity's partners are always one unbroken run.
+# Two bystanders never pair. With the tiers in this order, what an entity owns is one unbroken run.
 _WANTED, _BYSTANDER, _WANTED_GIANT = 0, 1, 2
+_PACKING_ORDER = ("tier", "weight", "entity")
 
 
 def cosine() -> Column:
@@ -82,16 +84,11 @@ class Overlaps:
     def all_pairs(self) -> DataFrame:
         """Every pair that shares a link."""
         tasks = task_count(self._spark, self._totals.pairs + self._totals.cells)
-        chunk_size = AUDIENCE_CHUNK.of(self._spark)
-        chunks = self._packed_chunks(chunk_size, tasks)
-        runs = self._runs_within(chunks)
-        if self._totals.largest_audience > chunk_size:
-            runs = runs.unionByName(self._runs_between(chunks, tasks))
-
         owner = [*self._scope, "entity"]
         own, other = F.col("value"), F.col("other_value")
         return (
-            runs.repartition(tasks, *owner)
+            self._runs(self._tiles(tasks))
+            .repartition(tasks, *owner)
             # One owner at a time keeps the aggregate's working set in the processor cache.
             .sortWithinPartitions(*owner)
             .select(*owner, own, "other_values", F.posexplode("others").alias("at", "other"))
@@ -153,70 +150,88 @@ class Overlaps:
         completed = {name: F.coalesce(name, F.lit(0)) + addition for name, addition in additions.items()}
         return pairs.withColumns({**completed, "n_hubs": additions["n_common"]}).drop("entity_hubs", "other_hubs")
 
-    def _packed_chunks(self, chunk_size: int, tasks: int) -> DataFrame:
-        """One row per link and chunk, holding about ``chunk_size`` members at most, in packing order."""
-        if self._totals.largest_audience > chunk_size or 2 * self._totals.idle_cells > self._totals.cells:
-            n_chunks = F.ceil(F.col("audience") / chunk_size).alias("n_chunks")
-            active = materialize(self._audiences.where(F.col("n_pairs") > 0).select(*self._link, n_chunks))
-            cells = lookup(self._cells, active, self._link).withColumn("chunk", F.pmod(F.hash("entity"), "n_chunks"))
-            chunk = [*self._link, "chunk", "n_chunks"]
-        else:
-            cells, chunk = self._cells, self._link
+    def _tiles(self, tasks: int) -> DataFrame:
+        """Pairs of packed chunks of one link, in which each of ``owners`` owns a run at the end of ``members``."""
+        chunk_size = AUDIENCE_CHUNK.of(self._spark)
         tier = (
             F.when(~F.col("wanted"), _BYSTANDER)
             .when(F.col("weight") > LONG_HISTORY.of(self._spark), _WANTED_GIANT)
             .otherwise(_WANTED)
         )
-        return (
-            cells.withColumn("tier", tier)
-            .repartition(tasks, *chunk)
-            .groupBy(chunk)
-            .agg(
-                F.sort_array(F.collect_list(F.struct("tier", "weight", "entity", "value"))).alias("members"),
-                F.count_if(F.col("tier") != _WANTED_GIANT).cast("int").alias("giants_from"),
-            )
+        cells = self._cells.withColumn("tier", tier)
+        any_crowded = self._totals.largest_audience > chunk_size
+        mostly_idle = 2 * self._totals.idle_cells > self._totals.cells
+        if not any_crowded and not mostly_idle:
+            return _facing_itself(_packed(cells, self._link, tasks))
+
+        active = materialize(self._audiences.where(F.col("n_pairs") > 0).drop("n_pairs"))
+        is_crowded = F.col("audience") > chunk_size
+        small = lookup(cells, active.where(~is_crowded), self._link, "left_semi", skew_of=self._cells)
+        tiles = _facing_itself(_packed(small, self._link, tasks))
+        if any_crowded:
+            crowded = lookup(cells, active.where(is_crowded), self._link, skew_of=self._cells)
+            tiles = tiles.unionByName(self._crowded_tiles(crowded, chunk_size, tasks).select(tiles.columns))
+        return tiles
+
+    def _crowded_tiles(self, cells: DataFrame, chunk_size: int, tasks: int) -> DataFrame:
+        """Cut links into chunks along the packing order, and let each chunk face itself and the later ones."""
+
+        def chunk_of(position: Column) -> Column:
+            return F.floor((position - 1) / chunk_size)
+
+        layout = {
+            "chunk": chunk_of(F.col("position")),
+            "last": chunk_of(F.col("audience")),
+            "wanted_until": chunk_of(F.col("n_wanted")),
+            "wanted_again": chunk_of(F.col("audience") - F.col("n_wanted") + 1),
+        }
+        numbered = number_rows(cells, self._link, _PACKING_ORDER).withColumns(layout)
+        chunks = _packed(numbered, [*self._link, *layout], tasks)
+        tile = [*self._link, "early", "late"]
+
+        def copies(role: str, other_role: str, others: Column) -> DataFrame:
+            # Wanted entities stand at the two ends of the order; the chunks in between never meet.
+            needed = (F.col("early") <= F.col("wanted_until")) | (F.col("late") >= F.col("wanted_again"))
+            spread = chunks.withColumn(other_role, F.explode(others)).withColumnRenamed("chunk", role).where(needed)
+            return spread.repartition(tasks, *tile)
+
+        early = copies("early", "late", F.sequence("chunk", "last")).select(*tile, F.col("members").alias("owners"))
+        late = copies("late", "early", F.sequence(F.lit(0), "chunk"))
+        # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
+        return early.join(late.hint("merge"), tile).withColumn("is_same", F.col("early") == F.col("late"))
+
+    def _runs(self, tiles: DataFrame) -> DataFrame:
+        """Each owner's ``entity`` and ``value``, with the ``others`` and ``other_values`` that it owns in a tile."""
+        skipped = (
+            F.when(F.col("owner.tier") == _BYSTANDER, F.col("giants_from"))
+            .when(F.col("is_same"), F.col("at") + 1)
+            .otherwise(0)
         )
-
-    def _runs_within(self, chunks: DataFrame) -> DataFrame:
-        """Each member with the run of its own chunk that it owns."""
-        skipped = F.when(F.col("member.tier") == _BYSTANDER, F.col("giants_from")).otherwise(F.col("at") + 1)
         return (
-            chunks.withColumns({"entities": F.col("members.entity"), "values": F.col("members.value")})
-            .select(*self._scope, "entities", "values", "giants_from", F.posexplode("members").alias("at", "member"))
+            tiles.withColumns({"entities": F.col("members.entity"), "values": F.col("members.value")})
+            .select("*", F.posexplode("owners").alias("at", "owner"))
             .where(skipped < F.size("entities"))
             .select(
                 *self._scope,
-                "member.entity",
-                "member.value",
+                "owner.entity",
+                "owner.value",
                 F.slice("entities", skipped + 1, F.size("entities")).alias("others"),
                 F.slice("values", skipped + 1, F.size("entities")).alias("other_values"),
             )
         )
 
-    def _runs_between(self, chunks: DataFrame, tasks: int) -> DataFrame:
-        """Each member of a crowded link with the run that it owns in every other chunk."""
-        tile = [*self._link, "chunk", "facing"]
-        faces = (
-            chunks.where(F.col("n_chunks") > 1)
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-            .where(F.col("facing") != F.col("chunk"))
-            .select(*tile, "members")
-        )
-        opposite = faces.toDF(*self._link, "facing", "chunk", "opposite")
-        member = F.col("member")
-        owned = F.filter(
-            "opposite", lambda other: (other > member) & ((member.tier != _BYSTANDER) | (other.tier != _BYSTANDER))
-        )
-        return (
-            faces.repartition(tasks, *tile)
-            .join(opposite.repartition(tasks, *tile).hint("merge"), tile)
-            .select(*self._scope, "opposite", F.explode("members").alias("member"))
-            .withColumn("run", owned)
-            .select(
-                *self._scope,
-                "member.entity",
-                "member.value",
-                F.col("run.entity").alias("others"),
-                F.col("run.value").alias("other_values"),
-            )
+
+def _packed(cells: DataFrame, chunk: Sequence[str], tasks: int) -> DataFrame:
+    """One row per chunk, which the caller has bounded by ``AUDIENCE_CHUNK``, with its ``members`` in order."""
+    return (
+        cells.repartition(tasks, *chunk)
+        .groupBy(*chunk)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*_PACKING_ORDER, "value"))).alias("members"),
+            F.count_if(F.col("tier") != _WANTED_GIANT).cast("int").alias("giants_from"),
         )
+    )
+
+
+def _facing_itself(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumns({"owners": F.col("members"), "is_same": F.lit(True)})

@@ -13,11 +13,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import length
-from reelkin.operators.kernels import angles, as_matrix, best_products, cone_bounds, longest_first
+from reelkin.operators.kernels import angles, as_lists, as_matrix, best_products, cone_bounds, longest_first
 from reelkin.operators.ranking import top_rows
 from reelkin.runtime.limits import SEARCH_GROUP, SEARCH_HEAD, task_count
 from reelkin.runtime.scratch import materialize
@@ -94,11 +94,10 @@ def _search_head(queries: DataFrame, head: DataFrame, n: int) -> DataFrame:
         ids, vectors = shared.value
         for batch in filter(len, batches):
             products, places = best_products(as_matrix(batch["vector"]), vectors, width, np.full(len(batch), -np.inf))
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * width
-            batch = batch.append_column("item_ids", pa.ListArray.from_arrays(offsets, ids[places].ravel()))
-            yield batch.append_column("products", pa.ListArray.from_arrays(offsets, products.ravel()))
+            yield batch.append_column("item_ids", as_lists(ids[places])).append_column("products", as_lists(products))
 
-    return queries.mapInArrow(search, "query_id long, vector array<double>, item_ids array<long>, products array<double>")
+    schema = "query_id long, vector array<double>, item_ids array<long>, products array<double>"
+    return queries.mapInArrow(search, schema)
 
 
 def _into_cones(items: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -148,18 +147,17 @@ def _search_cones(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     coned, pivots = _into_cones(items)
     visits = _visits(queries, coned, pivots)
     parts = F.ceil(F.count("*") / SEARCH_GROUP.of(queries.sparkSession))
-    # One row per cone, of which there are at most _MOST_PIVOTS * _LENGTH_BANDS.
-    layout = F.broadcast(
-        materialize(
-            coned.groupBy("cone").agg(parts.alias("pages")).join(visits.groupBy("cone").agg(parts.alias("lanes")), "cone")
-        )
-    )
+    pages, lanes = coned.groupBy("cone").agg(parts.alias("pages")), visits.groupBy("cone").agg(parts.alias("lanes"))
+    layout = materialize(pages.join(lanes, "cone"))
 
-    def tiled(rows: DataFrame, identity: str, own: str, other: str):
+    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+        # One row per cone, of which there are at most _MOST_PIVOTS * _LENGTH_BANDS.
+        counts = F.broadcast(layout.select("cone", f"{own}s", f"{other}s").toDF("cone", "own_parts", "other_parts"))
         return (
-            rows.join(layout, "cone")
-            .withColumn(own, F.pmod(F.xxhash64(identity), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            rows.join(counts, "cone")
+            .withColumn(own, F.pmod(F.xxhash64(identity), "own_parts"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+            .drop("own_parts", "other_parts")
             .groupBy("cone", "page", "lane")
         )
 
@@ -172,5 +170,6 @@ def _search_cones(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
         query_ids = visitors["query_id"].to_numpy()[filled[0]]
         return pa.table({"query_id": query_ids, "item_id": ids[places[filled]], "product": products[filled]})
 
-    groups = tiled(visits, "query_id", "lane", "page").cogroup(tiled(coned, "item_id", "page", "lane"))
+    residents = coned.select("cone", "item_id", "vector")
+    groups = tiled(visits, "query_id", "lane", "page").cogroup(tiled(residents, "item_id", "page", "lane"))
     return groups.applyInArrow(search, "query_id long, item_id long, product double")

@@ -1,8 +1,9 @@
-"""Jobs that hand means and similarities to other tools as CSV. Each returns what it reads back."""
+"""Jobs that exchange means and similarities with other tools as CSV. An export returns what it reads back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.operators.cohorts import assign_cohorts
 from reelkin.operators.ratings import RatingMatrix, current_ratings, user_means
@@ -29,3 +30,19 @@ def export_matrices(spark: SparkSession, ratings: str, cohorts: str, output: str
     files = Store(spark, output).files("similarity_matrices")
     write_matrices(members, cohort_similarities(matrix, members), files)
     return read_matrices(spark, files.current_folder())
+
+
+def import_precomputed(spark: SparkSession, means_csv: str, matrix_csv: str, output: str) -> DataFrame:
+    """Store CSV means and matrices as ``precompute`` would, and return the ``similarities``.
+
+    A matrix tells neither the size of an overlap nor a similarity of 0 from no overlap at all. So
+    zeros are left out and ``n_common`` is 1, the least that it can be.
+    """
+    store = Store(spark, output)
+    store.table("user_means").replace(read_means_csv(spark, means_csv))
+    pairs = (
+        read_matrices(spark, matrix_csv)
+        .where((F.col("user_id") < F.col("other_id")) & (F.col("similarity") != 0))
+        .select("user_id", "other_id", F.lit(1).cast("long").alias("n_common"), "similarity")
+    )
+    return store.table("similarities").replace(pairs.distinct())

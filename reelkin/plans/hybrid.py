@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators.errors import summarise_errors
+from reelkin.operators.cohorts import assign_cohorts
+from reelkin.operators.errors import summarise_cohorts, summarise_errors
 from reelkin.plans.neighbourhood import UserRange, load_matrix, served_users
 from reelkin.plans.recommender import Recommender
+from reelkin.runtime.scratch import materialize
 from reelkin.settings import HybridSettings
-from reelkin.sources.inputs import read_movies
+from reelkin.sources import schemas
+from reelkin.sources.inputs import read_input, read_movies
 from reelkin.sources.reports import write_error_report, write_recommendation_report, write_summary_report
 from reelkin.sources.store import Store
 
@@ -78,3 +81,21 @@ def publish_evaluation(recommender: Recommender, output: str) -> DataFrame:
     summary = store.table("error_summary").replace(summarise_errors(publish_user_errors(recommender, output)))
     write_summary_report(summary, store.files("error_summary_report"))
     return summary
+
+
+def evaluate_cohorts(
+    spark: SparkSession,
+    ratings: str,
+    movies: str,
+    cohorts: str,
+    output: str,
+    settings: HybridSettings = HybridSettings(),
+    precomputed: str | None = None,
+) -> DataFrame:
+    """Store as ``cohort_errors`` the error summary of every range in ``cohorts``, from one run for their members."""
+    catalogue, ranges = read_movies(spark, movies), read_input(spark, cohorts, schemas.COHORTS)
+    matrix, similarities = load_matrix(spark, ratings, precomputed)
+    members = materialize(assign_cohorts(matrix.means.select("user_id"), ranges))
+    users = members.select("user_id").distinct()
+    errors = Recommender(matrix, catalogue, settings, users=users, similarities=similarities).user_errors()
+    return Store(spark, output).table("cohort_errors").replace(summarise_cohorts(materialize(errors), members, ranges))

@@ -6,3 +6,22 @@ stores goes to a new folder under the session's checkpoint folder.
 Beside a query stands, where its result is fixed, a plain statement of it in DuckDB's SQL. These
 constants take no shortcuts and are what the tests compare the Spark result with.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = ("loading", "users", "movies", "neighbours", "taste", "factors", "hybrid", "holdout", "streams")
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name, whichever module holds it."""
+    for topic in _TOPICS:
+        module = import_module(f"{__name__}.{topic}")
+        query = getattr(module, name, None)
+        if getattr(query, "__module__", None) == module.__name__:
+            return query
+    raise ValueError(f"there is no query named {name!r}")

@@ -24,7 +24,7 @@ class Limit:
 # A join key with more rows than this is salted.
 HOT_KEY_ROWS = Limit("spark.reelkin.hotKeyRows", 50_000)
 # Rows that one task should produce in a step that multiplies its input.
-ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 2_000_000)
+ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 1_000_000)
 # Raters of one movie that are packed into one row.
 AUDIENCE_CHUNK = Limit("spark.reelkin.audienceChunk", 2_048)
 # A movie (or user) that alone forms more pairs than this per rating in the table is a hub.
