@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup
@@ -72,26 +74,26 @@ def communities(users: DataFrame, neighbours: DataFrame) -> DataFrame:
 def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the neighbour links, weighted by similarity, beside each user's ``n_followers``.
 
-    Influence sums to 1, so whatever does not travel along a link (the undamped share, and all that
-    users without neighbours hold) is the same for everyone and is carried as a single number.
+    Whatever does not travel along a link (the undamped share, and all that users without neighbours
+    hold) reaches everyone as the same *grant*. So it is enough to follow one unit per user through
+    the links: a user's influence is the sum, over the iterations, of that iteration's grant times
+    what such units bring them in the hops that remain.
     """
-    n_users = max(1, users.count())
-    totals = neighbours.groupBy("user_id").agg(F.sum("similarity").alias("total"))
-    shares = materialize(
-        neighbours.join(totals, "user_id").select(
-            "user_id", "neighbour_id", (damping * F.col("similarity") / F.col("total")).alias("share")
-        )
-    )
-    received = users.select("user_id", F.lit(0.0).alias("received"), F.lit(0).cast("long").alias("n_followers"))
-    held = F.lit(1 / n_users)
+    total = F.sum("similarity").over(Window.partitionBy("user_id"))
+    shares = materialize(neighbours.select("user_id", "neighbour_id", (damping * F.col("similarity") / total).alias("share")))
+    after_hops = [users.select("user_id", F.lit(1.0).alias("amount"))]
     for _ in range(iterations):
-        received = materialize(
-            shares.join(received, "user_id", "left")
-            .groupBy(F.col("neighbour_id").alias("user_id"))
-            .agg(F.sum(held * F.col("share")).alias("received"), F.count("*").alias("n_followers"))
-        )
-        passed_on = received.agg(F.sum("received")).first()[0] or 0.0
-        held = F.coalesce("received", F.lit(0.0)) + (1 - passed_on) / n_users
-    return users.join(received, "user_id", "left").select(
-        "user_id", held.alias("influence"), F.coalesce("n_followers", F.lit(0)).alias("n_followers")
-    )
+        arriving = shares.join(after_hops[-1], "user_id").groupBy(F.col("neighbour_id").alias("user_id"))
+        after_hops.append(materialize(arriving.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))))
+    amounts = reduce(DataFrame.union, [each.withColumn("hops", F.lit(hops)) for hops, each in enumerate(after_hops)])
+
+    # Each grant is whatever makes influence sum to 1 again. ``grants`` has the latest first.
+    surviving = dict(amounts.groupBy("hops").sum("amount").collect())
+    grants = []
+    for _ in after_hops:
+        travelling = sum(grant * surviving.get(hops, 0.0) for hops, grant in enumerate(grants, 1))
+        grants.insert(0, (1 - travelling) / surviving.get(0, 1.0))
+
+    held = F.sum(F.col("amount") * F.get(F.lit(grants), F.col("hops")))
+    followers = shares.groupBy(F.col("neighbour_id").alias("user_id")).agg(F.count("*").alias("n_followers"))
+    return amounts.groupBy("user_id").agg(held.alias("influence")).join(followers, "user_id", "left").fillna(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -13,35 +14,45 @@ from reelkin.runtime.limits import HOT_KEY_ROWS, fits_broadcast
 
 # Any key beyond this many holds under a thousandth of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 1_024
-_MOST_SALTS = 4_096
+_SAMPLED_ROWS_PER_HOT_KEY = 200
+_SALT_COUNTS = (8, 64, 512, 4_096, 32_768)
 _RANGE_PAGE = 4_096
 
-_measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+_measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Row counts of the busiest keys, by key hash. A frame is measured once, however often it is joined."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By key hash, how many times over the busiest keys exceed ``HOT_KEY_ROWS``.
+
+    A sample is enough, since the answer only shapes the plan. A frame is measured once, however
+    often it is joined.
+    """
     known = _measured.setdefault(rows, {})
     if tuple(keys) not in known:
+        limit = HOT_KEY_ROWS.of(rows.sparkSession)
+        share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         busiest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
-            .orderBy(F.desc("count"))
-            .limit(_MOST_HOT_KEYS)
+            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            .sample(share, seed=0)
+            .groupBy("key_hash")
+            .agg((F.count("*") / (share * limit)).alias("excess"))
+            .where(F.col("excess") > 1)
+            .orderBy(F.desc("excess"))
         )
-        known[tuple(keys)] = dict(busiest.collect())
+        known[tuple(keys)] = dict(busiest.take(_MOST_HOT_KEYS))
     return known[tuple(keys)]
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many salts a row's key is to be spread, or ``None`` if no key is hot."""
-    hot = _hot_keys(rows, keys)
-    if not hot:
+    by_count = defaultdict(list)
+    for key_hash, excess in _hot_keys(rows, keys).items():
+        by_count[next((count for count in _SALT_COUNTS if count >= 4 * excess), _SALT_COUNTS[-1])].append(key_hash)
+    if not by_count:
         return None
-    salts = min(_MOST_SALTS, 4 * max(hot.values()) // HOT_KEY_ROWS.of(rows.sparkSession))
-    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(*hot)
-    return F.when(is_hot, salts).otherwise(1).cast("long")
+    own_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    counts = [F.when(own_hash.isin(hashes), count) for count, hashes in by_count.items()]
+    return F.coalesce(*counts, F.lit(1)).cast("long")
 
 
 def _salt(rows: DataFrame, n_salts: Column) -> Column:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import for_users
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RatingMatrix
-from reelkin.operators.similarity import both_directions, contending_similarities, sampled_similarities
+from reelkin.operators.similarity import both_directions, contending_similarities
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
 
 _SHORTFALL_GRADES = 1_000
+_WITNESS_SHARE = 0.03
 
 
 def _rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
@@ -45,54 +48,60 @@ def nearest_neighbours(
     return materialize(_rank_partners(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule))
 
 
-def _sample_groups(matrix: RatingMatrix, partners_per_rating: int) -> int:
-    """Into how many groups to divide the users for a rating to meet about so many others."""
-    audience = F.col("count").cast("double")
-    met = matrix.ratings.groupBy("movie_id").count().agg(F.sum(audience * audience) / F.sum(audience)).first()[0]
-    return max(1, round((met or 0) / partners_per_rating))
+def _least_active(matrix: RatingMatrix, share: float) -> Column:
+    """A condition on ``matrix.means`` for the least active users, who together hold ``share`` of the ratings.
 
+    Their pairs are the cheapest to form, and with their small overlaps they supply most high similarities.
+    """
+    # The percentile keeps one counter for each distinct length of history, not one for each user.
+    longest = matrix.means.agg(F.percentile("n_ratings", share, F.col("n_ratings"))).first()[0]
+    return F.col("n_ratings") <= (longest or 0)
 
-def approximate_neighbours(
-    matrix: RatingMatrix, k: int = 10, quality: float = 0.95, partners_per_rating: int = 20
-) -> DataFrame:
+
+def _worst_acceptable_grade(lists: DataFrame, quality: float) -> int:
+    """The highest grade up to which the lists' shortfalls together stay within the margin."""
+    grades = sorted(lists.groupBy("grade").agg(F.sum("shortfall"), F.sum("total")).collect())
+    margin = (1 / quality - 1) * sum(total for _, _, total in grades)
+    spent = accumulate(shortfall for _, shortfall, _ in grades)
+    return max((row.grade for row, so_far in zip(grades, spent) if so_far <= margin), default=0)
+
+
+def approximate_neighbours(matrix: RatingMatrix, k: int = 10, quality: float = 0.95, share: float = 0.15) -> DataFrame:
     """Nearly the best ``k`` neighbours, with exact similarities that sum to ``quality`` of the best possible.
 
-    Each user first searches a random group of users. No similarity exceeds 1, so a list can fall
-    short of the true one by at most ``k`` minus its sum. The lists with the smallest shortfalls are
-    accepted while the shortfalls together stay within the margin, and the other users get the exact
-    search. Active users, who are the costly ones, fill their lists from the sample.
+    At first only the pairs of the least active users are formed. That settles those users and gives
+    everyone else a list drawn from them. No similarity exceeds 1, so such a list falls short of the
+    true one by at most ``k`` minus its sum. The smallest shortfalls are accepted while together they
+    stay within the margin; whoever is left, or has found nobody, gets the exact search.
     """
     rule = NeighbourRule(k)
-    n_groups = _sample_groups(matrix, partners_per_rating)
-    if n_groups == 1:
-        return nearest_neighbours(matrix, rule)
-
-    sampled = nearest_neighbours(matrix, rule, similarities=sampled_similarities(matrix, n_groups))
+    is_settled = _least_active(matrix, share)
+    first_pairs = contending_similarities(matrix, rule, matrix.means.where(is_settled))
+    first = nearest_neighbours(matrix, rule, similarities=first_pairs)
     lists = materialize(
-        sampled.groupBy("user_id")
-        .agg(F.sum("similarity").alias("total"))
-        .withColumn("grade", F.ceil((1 - F.col("total") / k) * _SHORTFALL_GRADES))
+        matrix.means.join(first.groupBy("user_id").agg(F.sum("similarity").alias("total")), "user_id", "left")
+        .fillna(0, ["total"])
+        .select("user_id", "total", F.when(is_settled, 0.0).otherwise(k - F.col("total")).alias("shortfall"))
+        .withColumn("grade", F.ceil(F.col("shortfall") / k * _SHORTFALL_GRADES))
     )
-    grades = sorted(lists.groupBy("grade").agg(F.count("*"), F.sum("total")).collect())
-    margin = (1 - quality) * sum(total for _, _, total in grades)
-    worst_accepted = -1
-    for grade, n_lists, total in grades:
-        margin -= k * n_lists - total
-        if margin < 0:
-            break
-        worst_accepted = grade
-
-    accepted = lists.where(F.col("grade") <= worst_accepted)
-    remaining = materialize(matrix.means.select("user_id").join(accepted, "user_id", "left_anti"))
-    return for_users(sampled, accepted).unionByName(nearest_neighbours(matrix, rule, users=remaining))
+    remaining = lists.where(F.col("grade") > min(_worst_acceptable_grade(lists, quality), _SHORTFALL_GRADES - 1))
+    if remaining.isEmpty():
+        return first
+    return first.join(remaining, "user_id", "left_anti").unionByName(nearest_neighbours(matrix, rule, users=remaining))
 
 
-def without_neighbours(matrix: RatingMatrix, users: DataFrame, partners_per_rating: int = 4) -> DataFrame:
+def without_neighbours(matrix: RatingMatrix, users: DataFrame) -> DataFrame:
     """Exactly those of ``users`` who have no positive similarity with anyone.
 
-    One partner is proof enough, so a thin sample clears most users before the full search.
+    One partner is proof enough, so the few pairs of the least active users clear nearly everyone,
+    and only the rest are searched in full.
     """
-    sample = sampled_similarities(matrix, _sample_groups(matrix, partners_per_rating))
-    cleared = both_directions(sample).select("user_id").distinct()
-    doubtful = materialize(users.join(cleared, "user_id", "left_anti"))
-    return doubtful.join(nearest_neighbours(matrix, NeighbourRule(k=1), users=doubtful), "user_id", "left_anti")
+
+    def uncleared(doubtful: DataFrame, searched: DataFrame) -> DataFrame:
+        partnered = both_directions(contending_similarities(matrix, users=searched)).select("user_id").distinct()
+        return materialize(doubtful.join(partnered, "user_id", "left_anti"))
+
+    is_settled = _least_active(matrix, _WITNESS_SHARE)
+    doubtful = uncleared(users, matrix.means.where(is_settled))
+    unsettled = for_users(matrix.means.where(~is_settled), doubtful)
+    return doubtful if unsettled.isEmpty() else uncleared(doubtful, unsettled)

@@ -109,12 +109,6 @@ def _blockbuster_only_pairs(hub_cells: DataFrame, formed: DataFrame, n: int) ->
     )
 
 
-def sampled_similarities(matrix: RatingMatrix, n_groups: int) -> DataFrame:
-    """Exact positive similarities within ``n_groups`` random groups of users, at ``1 / n_groups`` of the cost."""
-    cells = _user_cells(matrix).withColumn("sample", F.pmod(F.xxhash64("entity"), n_groups))
-    return _as_similarities(Overlaps(cells, ["sample"]).pairs_covering(2)).where(F.col("similarity") > 0)
-
-
 def cohort_similarities(matrix: RatingMatrix, members: DataFrame) -> DataFrame:
     """The overlapping pairs inside each cohort, given its members as ``cohort_id`` and ``user_id``."""
     memberships = members.select("cohort_id", F.col("user_id").alias("entity"))

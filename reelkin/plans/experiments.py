@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, partial, reduce
 from itertools import product
 
@@ -91,7 +92,9 @@ def neighbour_test_predictions(holdout: Holdout, rule: NeighbourRule = Neighbour
 def list_quality(
     holdout: Holdout, movies: DataFrame, settings: HybridSettings = WITHOUT_FACTORS, k: int = 10
 ) -> DataFrame:
-    """How well each user's first ``k`` unrated recommendations foresee the movies that they later liked."""
+    """How well each user's first ``k`` distinct, unrated recommendations foresee what they later liked."""
+    if settings.factor_quota:
+        settings = replace(settings, distinct_movies=True)
     lists = Recommender(holdout.train, movies, settings).recommendations("rated", k)
     return ranking_quality(lists, holdout.liked(), k)
 

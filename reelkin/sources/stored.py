@@ -71,8 +71,10 @@ class Output:
     def publish(self, writer: DataFrameWriter, kind: str = "full", label: str = "") -> None:
         """Run ``writer`` into a new folder, unless a write with this (non-empty) label is already complete."""
         history = self._history()
-        if label and any(write.label == label for write in history):
-            return
+        if not label or all(write.label != label for write in history):
+            self._write(history, writer, kind, label)
+
+    def _write(self, history: list[Write], writer: DataFrameWriter, kind: str, label: str) -> None:
         number = history[-1].number + 1 if history else 1
         name = ".".join(filter(None, [f"{number:06d}", kind, label, uuid.uuid4().hex[:8]]))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
@@ -106,7 +108,8 @@ class StoredTable(Output):
         stamped = changes.withColumns({"_key": F.struct(*key), "_after": F.lit(history[-1].number if history else 0)})
         self.publish(stamped.write.format("parquet"), "upsert", label)
         if sum(write.kind == "upsert" for write in self._in_force()) >= _UPSERTS_PER_REWRITE:
-            self.replace(self.read())
+            # The rewrite repeats the label, so a retry is still recognised once older folders have expired.
+            self._write(self._history(), self.read().write.format("parquet"), "full", label)
 
     def read(self) -> DataFrame:
         """The table as it is now. The frame keeps showing this state after later writes."""

@@ -75,6 +75,16 @@ def test_a_profile_of_the_whole_history_is_not_cut_by_the_budget(everyone):
     assert rows_of(scores, "user_id", "movie_id") == rows_of(history, "user_id", "movie_id")
 
 
+def test_ranking_quality_judges_the_distinct_unrated_candidates_of_both_sources(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    both_sources = f"""
+        {factor_list(Recommender(data.holdout().train, data.read("movies")), tmp_path)},
+        asked AS (FROM (FROM neighbour_lists UNION ALL BY NAME FROM factor_list)"""
+    expected = holdout.RANKING_QUALITY_SQL.replace("asked AS (FROM neighbour_lists", both_sources)
+    assert expected != holdout.RANKING_QUALITY_SQL
+    assert_matches_sql(holdout.hybrid_ranking_quality(spark, awkward_dir), awkward_dir, expected)
+
+
 def test_source_quality_counts_each_source_s_candidates(spark, awkward_dir, tmp_path):
     data = DataFolder(spark, awkward_dir)
     expected = f"""
