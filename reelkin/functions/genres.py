@@ -18,17 +18,32 @@ def genre_list(genres: str = "genres") -> Column:
     return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit(NO_GENRES)))
 
 
-def genre_term(affinity: Column, scoring: Scoring) -> Column:
-    """One genre's verdict in percent of the user's mean. A null affinity means an unseen genre."""
-    multiplier = F.when(affinity < 0, float(scoring.penalty)).otherwise(float(scoring.bonus))
-    return F.coalesce(100 + multiplier * affinity, F.lit(float(scoring.unseen_term)))
+def affinity_totals(affinities: str) -> dict[str, Column]:
+    """What any scoring needs of a user's affinities for a movie's genres, where null means an unseen genre."""
+
+    def summed(clip) -> Column:
+        return F.aggregate(affinities, F.lit(0.0), lambda total, affinity: total + clip(affinity, F.lit(0.0)))
+
+    return {
+        "n_genres": F.size(affinities),
+        "n_matched": F.size(F.array_compact(affinities)),
+        "liking": summed(F.greatest),
+        "disliking": summed(F.least),
+    }
 
 
 def genre_score(scoring: Scoring) -> Column:
-    """The predicted rating: ``mean_rating`` scaled by the average term over ``genre_affinities``."""
-    total = F.aggregate("genre_affinities", F.lit(0.0), lambda terms, each: terms + genre_term(each, scoring))
-    raw = F.col("mean_rating") * total / (100 * F.size("genre_affinities"))
-    return round_to_multiple(raw, scoring.step)
+    """The predicted rating from ``mean_rating`` and ``affinity_totals``: the mean times the average genre term.
+
+    A term is in percent: 100 plus the affinity times the bonus, or times the penalty if it is negative.
+    """
+    terms = (
+        100 * F.col("n_matched")
+        + scoring.bonus * F.col("liking")
+        + scoring.penalty * F.col("disliking")
+        + scoring.unseen_term * (F.col("n_genres") - F.col("n_matched"))
+    )
+    return round_to_multiple(F.col("mean_rating") * terms / (100 * F.col("n_genres")), scoring.step)
 
 
 def normalised_tag(text: str = "tag_text") -> Column:

@@ -43,8 +43,8 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclamped ``predicted`` rating, which is null if the user or movie has no vector."""
-        with_users = lookup(pairs, self._side("user", "user_id", "user_vector"), "user_id", "left")
-        with_both = lookup(with_users, self._side("movie", "movie_id", "movie_vector"), "movie_id", "left", skew_of=pairs)
+        users, movies = self._side("user", "user_id", "user_vector"), self._side("movie", "movie_id", "movie_vector")
+        with_both = lookup(lookup(pairs, users, "user_id", "left"), movies, "movie_id", "left", skew_of=pairs)
         return with_both.select(*pairs.columns, dot("user_vector", "movie_vector").alias("predicted"))
 
     def recommend(self, n: int = 50, users: DataFrame | None = None, *, exact: bool = True) -> DataFrame:

@@ -36,10 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not links.isEmpty():
         seed = F.lit(len(merges))
-        lowest = F.least(*[F.struct(F.xxhash64(end, seed).alias("draw"), F.col(end).alias("id")) for end in links.columns])
-        leaders = materialize(
-            both_directions(links, "node", "peer").groupBy("node").agg(F.min_by(lowest.id, lowest.draw).alias("leader"))
-        )
+        own_draw, peer_draw = F.xxhash64("node", seed), F.xxhash64("peer", seed)
+        winner = F.when(own_draw < peer_draw, F.col("node")).otherwise(F.col("peer"))
+        leader = F.min_by(winner, F.least(own_draw, peer_draw)).alias("leader")
+        leaders = materialize(both_directions(links, "node", "peer").groupBy("node").agg(leader))
         merges.append(leaders)
         links = materialize(
             _relabel(_relabel(links, "node", leaders), "peer", leaders, skew_of=links)
@@ -79,8 +79,8 @@ def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, dam
     the links: a user's influence is the sum, over the iterations, of that iteration's grant times
     what such units bring them in the hops that remain.
     """
-    total = F.sum("similarity").over(Window.partitionBy("user_id"))
-    shares = materialize(neighbours.select("user_id", "neighbour_id", (damping * F.col("similarity") / total).alias("share")))
+    share = damping * F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
+    shares = materialize(neighbours.select("user_id", "neighbour_id", share.alias("share")))
     after_hops = [users.select("user_id", F.lit(1.0).alias("amount"))]
     for _ in range(iterations):
         arriving = shares.join(after_hops[-1], "user_id").groupBy(F.col("neighbour_id").alias("user_id"))

@@ -51,10 +51,7 @@ def ranking_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFram
 
 def source_quality(proposals: DataFrame, train: DataFrame, liked: DataFrame) -> DataFrame:
     """For the factor and neighbour sources: how many candidates are already seen, later liked or shared."""
-    known = (
-        train.select(*RATING_KEY, F.lit("seen").alias("fate"))
-        .unionByName(liked.select(*RATING_KEY, F.lit("hit").alias("fate")))
-    )
+    known = train.select(*RATING_KEY, F.lit("seen").alias("fate")).union(liked.select(*RATING_KEY, F.lit("hit")))
     sources = ("factor", "neighbour")
     figures = (
         proposals.groupBy(RATING_KEY)

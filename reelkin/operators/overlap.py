@@ -103,8 +103,9 @@ class Overlaps:
         )
 
     def pairs_covering(self, min_common: int) -> DataFrame:
-        """Every pair, except for some that share only hubs, and fewer than ``min_common`` of them.
+        """At least every pair that shares ``min_common`` links, with exact sums.
 
+        For a minimum of 2, a pair can be missing only if it shares one hub and nothing else.
         ``n_hubs`` counts the hubs that a pair shares; it is 0 when none had to be set aside.
         """
         if min_common == 1 or not self.hubs:
@@ -121,7 +122,8 @@ class Overlaps:
             .select(self._cells.columns)
         )
         remaining = self._cells.where(~on_hub).unionByName(materialize(introducing))
-        return self._add_hub_terms(Overlaps(remaining, self._scope).all_pairs(), hub_cells)
+        pairs = Overlaps(remaining, self._scope).all_pairs()
+        return self._add_hub_terms(pairs.where(F.col("n_common") + len(self.hubs) >= min_common), hub_cells)
 
     def _add_hub_terms(self, pairs: DataFrame, hub_cells: DataFrame) -> DataFrame:
         numbers = range(1, len(self.hubs) + 1)

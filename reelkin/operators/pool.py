@@ -84,7 +84,7 @@ def explain(
             *RATING_KEY,
             F.col("reason.genre").alias("best_genre"),
             "reason.affinity",
-            (F.size("genre_list") - F.size(F.array_compact("genre_affinities"))).alias("n_unseen"),
+            (F.col("n_genres") - F.col("n_matched")).alias("n_unseen"),
         )
     )
     keenness = F.struct(round9(F.col("pct")).alias("pct"), "similarity", "neighbour_id", "neighbour_rating")

@@ -29,7 +29,8 @@ def both_directions(pairs: DataFrame, left: str = "user_id", right: str = "other
 def _user_cells(matrix: RatingMatrix, users: DataFrame | None = None) -> DataFrame:
     cells, wanted = matrix.cells, F.lit(True)
     if users is not None:
-        cells = lookup(cells, users.select("user_id", wanted.alias("listed")), "user_id", "left", skew_of=matrix.ratings)
+        listed = users.select("user_id", F.lit(True).alias("listed"))
+        cells = lookup(cells, listed, "user_id", "left", skew_of=matrix.ratings)
         wanted = F.col("listed").isNotNull()
     # The deviation times the user's count. The scale cancels in the cosine, and these multiples of
     # a half add up exactly, so a similarity does not depend on the order of the rows.

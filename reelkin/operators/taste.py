@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.genres import genre_score
+from reelkin.functions.genres import affinity_totals, genre_score
 from reelkin.functions.ratings import pct_deviation
 from reelkin.operators.catalogue import genre_lists, in_catalogue
 from reelkin.operators.joins import for_users, lookup
@@ -31,7 +31,11 @@ def _affinities(entries: DataFrame, feature: str) -> DataFrame:
     # Averaging the ratings first gives the same figure from a sum that is exact in any order.
     return (
         entries.groupBy("user_id", feature)
-        .agg(F.avg("rating").alias("rating"), F.max("mean_rating").alias("mean_rating"), F.count("*").alias("n_entries"))
+        .agg(
+            F.avg("rating").alias("rating"),
+            F.max("mean_rating").alias("mean_rating"),
+            F.count("*").alias("n_entries"),
+        )
         .select("user_id", feature, pct_deviation().alias("affinity"), "n_entries")
     )
 
@@ -64,7 +68,7 @@ def learn_tastes(matrix: RatingMatrix, movies: DataFrame, profiles: DataFrame |
 def match_genres(
     pairs: DataFrame, tastes: DataFrame, movies: DataFrame, *, how: str = "inner", skew_of: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``mean_rating``, the movie's ``genre_list`` and the user's ``genre_affinities`` for that list.
+    """Add ``mean_rating``, the movie's ``genre_list``, the user's ``genre_affinities`` for it, and their totals.
 
     An affinity is null for a genre outside the user's profile. Pairs with an unknown user or movie
     drop out, or get nulls with ``how="left"``. Nothing is exploded, so scoring needs no shuffle of its own.
@@ -72,8 +76,10 @@ def match_genres(
     skew_of = pairs if skew_of is None else skew_of
     with_genres = lookup(pairs, genre_lists(movies), "movie_id", how, skew_of=skew_of)
     matched = F.transform("genre_list", lambda genre: F.try_element_at("affinities", genre))
-    return lookup(with_genres, tastes, "user_id", how, skew_of=skew_of).select(
-        *pairs.columns, "mean_rating", "genre_list", matched.alias("genre_affinities")
+    return (
+        lookup(with_genres, tastes, "user_id", how, skew_of=skew_of)
+        .select(*pairs.columns, "mean_rating", "genre_list", matched.alias("genre_affinities"))
+        .withColumns(affinity_totals("genre_affinities"))
     )
 
 
@@ -86,9 +92,5 @@ def score_pairs(
     skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add the predicted rating ``score``, the movie's ``n_genres`` and how many of them ``n_matched``."""
-    return match_genres(pairs, tastes, movies, skew_of=skew_of).select(
-        *pairs.columns,
-        F.size("genre_list").alias("n_genres"),
-        F.size(F.array_compact("genre_affinities")).alias("n_matched"),
-        genre_score(scoring).alias("score"),
-    )
+    matched = match_genres(pairs, tastes, movies, skew_of=skew_of)
+    return matched.select(*pairs.columns, "n_genres", "n_matched", genre_score(scoring).alias("score"))

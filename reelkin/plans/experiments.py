@@ -1,4 +1,4 @@
-"""Judging and tuning the models on ratings that they have not seen."""
+"""Measuring and tuning the models on ratings that they have not seen."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ from reelkin.sources.store import Store
 
 
 class Holdout:
-    """Ratings split by time within each user. Models see ``train`` and are judged on ``test``."""
+    """Ratings split by time within each user. Models see ``train`` and are measured on ``test``."""
 
     def __init__(self, ratings: DataFrame, one_in: int = 5):
         self.rows = materialize(split_by_time(ratings, one_in))

@@ -25,6 +25,7 @@ def open_recommender(
     user_range: UserRange | None = None,
     precomputed: str | None = None,
     model: str | None = None,
+    candidates: str | None = None,
 ) -> Recommender:
     """A recommender over the given input locations.
 
@@ -32,6 +33,7 @@ def open_recommender(
         user_range: serve only this inclusive range of ids.
         precomputed: the output of ``precompute``, whose means and similarities are then used.
         model: the output of ``train_model``, which then spares the fit.
+        candidates: the output of ``publish_candidates``, whose pool is then only scored.
     """
     catalogue = read_movies(spark, movies)
     matrix, similarities = load_matrix(spark, ratings, precomputed)
@@ -42,6 +44,7 @@ def open_recommender(
         users=served_users(matrix, user_range),
         similarities=similarities,
         factor_model=None if model is None else Store(spark, model).load_model(),
+        candidates=None if candidates is None else Store(spark, candidates).table("candidates").read(),
     )
 
 

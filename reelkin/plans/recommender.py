@@ -37,6 +37,7 @@ class Recommender:
             factor model always draw on all users, so a user's result does not depend on this choice.
         similarities: stored pairs, in place of computing them.
         factor_model: a stored model, in place of fitting one.
+        candidates: a stored pool, in place of asking the three sources.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class Recommender:
         users: DataFrame | None = None,
         similarities: DataFrame | None = None,
         factor_model: FactorModel | None = None,
+        candidates: DataFrame | None = None,
     ):
         self.matrix = matrix
         self.movies = movies
@@ -55,6 +57,7 @@ class Recommender:
         self._users = users
         self._similarities = similarities
         self._factor_model = factor_model
+        self._candidates = candidates
         self._pool_size = None if settings.profile_size is None else settings.budget
 
     @cached_property
@@ -88,6 +91,8 @@ class Recommender:
     @cached_property
     def pool(self) -> DataFrame:
         """All candidates by source. The sources are independent and are computed side by side."""
+        if self._candidates is not None:
+            return for_users(self._candidates.drop("slot"), self._users)
         proposers = {}
         if self.settings.factor_quota:
             proposers["factor"] = self._factor_list

@@ -144,7 +144,8 @@ parsed_ratings AS (
     SELECT line_id, file_name,
            CASE WHEN trim(line, ' ') = '' OR line = 'userId,movieId,rating,timestamp' THEN 'skipped'
                 WHEN len(f) <> 4 THEN 'bad_shape'
-                WHEN NOT (regexp_full_match(f[1], '[0-9]{{1,18}}') AND regexp_full_match(f[2], '[0-9]{{1,18}}')) THEN 'bad_id'
+                WHEN NOT regexp_full_match(f[1], '[0-9]{{1,18}}') THEN 'bad_id'
+                WHEN NOT regexp_full_match(f[2], '[0-9]{{1,18}}') THEN 'bad_id'
                 WHEN NOT regexp_full_match(f[3], '[0-9]{{1,18}}(\.[0-9]+)?') THEN 'bad_rating'
                 WHEN 2 * TRY_CAST(f[3] AS DOUBLE) NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) THEN 'bad_rating'
                 WHEN NOT regexp_full_match(f[4], '[0-9]{{0,18}}') THEN 'bad_ts'

@@ -10,24 +10,24 @@ from reelkin.queries.folder import DataFolder
 
 
 def ratings_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every delivered rating line, with its typed fields if it is good."""
+    """The status of every delivered rating line, with its typed fields if it is good."""
     data = DataFolder(spark, data_dir)
     return ingest.ingest_ratings(spark, data.path("rating_lines"), data.output)
 
 
-RATING_LINE_VERDICTS_SQL = f"""
+RATING_LINE_STATUSES_SQL = f"""
 WITH {PARSED_RATINGS}
 SELECT line_id, status, user_id, movie_id, rating, ts FROM parsed_ratings WHERE status <> 'skipped'
 """
 
 
 def movies_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every delivered catalogue line, with its unquoted fields if it is good."""
+    """The status of every delivered catalogue line, with its unquoted fields if it is good."""
     data = DataFolder(spark, data_dir)
     return ingest.ingest_movies(spark, data.path("movie_lines"), data.output)
 
 
-MOVIE_LINE_VERDICTS_SQL = f"WITH {PARSED_MOVIES} SELECT * FROM parsed_movies"
+MOVIE_LINE_STATUSES_SQL = f"WITH {PARSED_MOVIES} SELECT * FROM parsed_movies"
 
 
 def ratings_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.catalogue import with_details
 from reelkin.operators.cohorts import assign_cohorts
 from reelkin.operators.joins import for_users
-from reelkin.operators.ratings import RATING_KEY, current_ratings, rating_deviations, rating_vectors, user_means
+from reelkin.operators.ratings import RATING_KEY, current_ratings, rating_vectors, user_means
 from reelkin.plans.exports import export_means
+from reelkin.plans.ingest import measure_deviations
 from reelkin.plans.refresh import refresh_means
 from reelkin.queries.definitions import CENTRED, CURRENT, IS_VALID, LATEST_VALID, POOLED
 from reelkin.queries.folder import DataFolder
@@ -77,8 +78,8 @@ WHERE user_id IN (SELECT user_id FROM new_ratings WHERE {IS_VALID})
 def new_rating_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming rating relative to its user's stored mean, or to the default mean for a newcomer."""
     data = DataFolder(spark, data_dir)
-    stored_means = data.store.table("user_means").replace(user_means(current_ratings(data.read("ratings"))))
-    return rating_deviations(current_ratings(data.read("new_ratings")), stored_means)
+    data.store.table("user_means").replace(user_means(current_ratings(data.read("ratings"))))
+    return measure_deviations(spark, data.path("new_ratings"), data.output, data.output)
 
 
 NEW_RATING_DEVIATIONS_SQL = f"""

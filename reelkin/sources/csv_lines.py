@@ -79,7 +79,8 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
         .when(~movie_id.rlike(_WHOLE_NUMBER), "bad_id")
         .otherwise("ok")
     )
-    typed = _if_ok(movie_id=movie_id.try_cast("long"), title=F.nullif(title, F.lit("")), genres=F.nullif(genres, F.lit("")))
+    empty = F.lit("")
+    typed = _if_ok(movie_id=movie_id.try_cast("long"), title=F.nullif(title, empty), genres=F.nullif(genres, empty))
     return (
         lines.withColumn("_line", _bare_line())
         .withColumns(raw)

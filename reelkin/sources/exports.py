@@ -45,56 +45,58 @@ def _dense_fields() -> Column:
     return F.concat(F.array_join(F.transform("entries", with_gap), ""), F.repeat(zero, trailing))
 
 
+def _matrix_lines(seats: DataFrame, similarities: DataFrame, diagonal: float) -> DataFrame:
+    """The ``text`` of each ``line`` of each cohort's matrix. Line 0 is the header."""
+
+    def entries(rows: DataFrame, line: Column | str, place: str, text: Column) -> DataFrame:
+        chosen = rows.select("cohort_id", "width", line, place, text.cast("string"))
+        return chosen.toDF("cohort_id", "width", "line", "place", "text")
+
+    columns = seats.select("cohort_id", F.col("user_id").alias("other_id"), F.col("line").alias("place"))
+    cells = similarities.where(F.col("similarity") != 0)
+    placed = cells.join(seats, ["cohort_id", "user_id"]).join(columns, ["cohort_id", "other_id"])
+    label = F.coalesce(F.col("user_id").cast("string"), F.lit(MATRIX_CORNER))
+    return (
+        both_directions(entries(placed, "line", "place", F.col("similarity")), "line", "place")
+        .unionByName(entries(seats, "line", "line", F.lit(diagonal)))
+        .unionByName(entries(seats, F.lit(0), "line", F.col("user_id")))
+        .groupBy("cohort_id", "width", "line")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("entries"))
+        .join(seats, ["cohort_id", "width", "line"], "left")
+        .select("cohort_id", "width", "line", F.concat(label, _dense_fields()).alias("text"))
+    )
+
+
 def write_matrices(
     members: DataFrame, similarities: DataFrame, output: Output, diagonal: float = SELF_SIMILARITY
 ) -> None:
-    """Write each cohort's dense matrix as CSV under ``cohort_id=.../sheet=0``, members in ascending order.
+    """Write each cohort's dense matrix as one CSV file under ``cohort_id=...``, members in ascending order.
 
-    Only the non-zero cells are shuffled; the zeros arise as text when a line is put together. A very
-    large matrix continues in further sheets, which separate tasks write.
+    Only the non-zero cells are joined and grouped; the zeros arise as text when a line is put together.
+    If a matrix is too large for one task, all are written in consecutive parts under ``sheet=...``.
 
     Args:
         members: ``cohort_id`` and ``user_id``.
         similarities: ``cohort_id``, ``user_id``, ``other_id`` and ``similarity``, once per pair.
     """
     spark = members.sparkSession
-    seats = materialize(
-        number_rows(members.select("cohort_id", "user_id"), ["cohort_id"], ["user_id"]).toDF(
-            "cohort_id", "user_id", "line", "width"
-        )
-    )
+    numbered = number_rows(members.select("cohort_id", "user_id"), ["cohort_id"], ["user_id"])
+    seats = materialize(numbered.toDF("cohort_id", "user_id", "line", "width"))
     widest, n_cells = seats.agg(F.max("width"), F.sum("width")).fillna(0).first()
     if widest > _WIDEST_MATRIX:
         raise ValueError(f"a cohort of {widest} users is too wide for a dense matrix; use the table of pairs")
 
-    columns = seats.select("cohort_id", F.col("user_id").alias("other_id"), F.col("line").alias("place"))
-    placed = similarities.where(F.col("similarity") != 0).join(seats, ["cohort_id", "user_id"])
-    placed = placed.join(columns, ["cohort_id", "other_id"])
-
-    def fields(rows: DataFrame, line: Column, place: Column, text: Column) -> DataFrame:
-        return rows.select("cohort_id", "width", line.alias("line"), place.alias("place"), text.cast("string").alias("text"))
-
-    line, user_id = F.col("line"), F.col("user_id")
-    header = fields(seats, F.lit(0), line, user_id)
-    diagonals = fields(seats, line, line, F.lit(diagonal))
-    off_diagonal = both_directions(fields(placed, line, F.col("place"), F.col("similarity")), "line", "place")
-    lines = (
-        header.unionByName(diagonals)
-        .unionByName(off_diagonal)
-        .groupBy("cohort_id", "width", "line")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("entries"))
-        .join(seats, ["cohort_id", "width", "line"], "left")
-        .select(
-            "cohort_id",
-            F.floor(line * F.col("width") / MATRIX_FILE_CELLS.of(spark)).alias("sheet"),
-            line,
-            F.concat(F.coalesce(user_id.cast("string"), F.lit(MATRIX_CORNER)), _dense_fields()).alias("text"),
-        )
+    file_cells = MATRIX_FILE_CELLS.of(spark)
+    folders = ["cohort_id"] if widest * widest <= file_cells else ["cohort_id", "sheet"]
+    files = (
+        _matrix_lines(seats, similarities, diagonal)
+        .withColumn("sheet", F.floor(F.col("line") * F.col("width") / file_cells))
+        .repartition(task_count(spark, n_cells), *folders)
+        .sortWithinPartitions(*folders, "line")
+        .select(*folders, "text")
     )
-    ordered = lines.repartition(task_count(spark, n_cells), "cohort_id", "sheet")
-    ordered = ordered.sortWithinPartitions("cohort_id", "sheet", "line").drop("line")
     # The line is one finished column. A separator that it lacks keeps the writer from quoting it.
-    output.publish(ordered.write.partitionBy("cohort_id", "sheet").format("csv").option("sep", "\t"))
+    output.publish(files.write.partitionBy(folders).format("csv").option("sep", "\t"))
 
 
 def read_matrices(spark: SparkSession, path: str) -> DataFrame:
@@ -113,7 +115,8 @@ def read_matrices(spark: SparkSession, path: str) -> DataFrame:
     )
     fields = lines.select("cohort_id", "label", F.posexplode("fields").alias("place", "text")).where(F.col("place") > 0)
     in_header = F.col("label") == MATRIX_CORNER
-    columns = materialize(fields.where(in_header).select("cohort_id", "place", F.col("text").cast("long").alias("other_id")))
+    other_id = F.col("text").cast("long").alias("other_id")
+    columns = materialize(fields.where(in_header).select("cohort_id", "place", other_id))
     return lookup(fields.where(~in_header), columns, ["cohort_id", "place"]).select(
         "cohort_id",
         F.col("label").cast("long").alias("user_id"),

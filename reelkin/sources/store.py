@@ -45,5 +45,6 @@ class Store:
 
     def add_vectors(self, vectors: DataFrame, settings: FactorSettings) -> FactorModel:
         """Add or replace single vectors of the stored model, and load it again."""
-        self.table("factor_model").upsert(vectors.withColumn("settings", settings_column(settings)), ["side", "entity_id"])
+        rows = vectors.withColumn("settings", settings_column(settings))
+        self.table("factor_model").upsert(rows, ["side", "entity_id"])
         return self.load_model()

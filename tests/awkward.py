@@ -14,6 +14,7 @@ from reelkin.queries.folder import TABLES
 
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
 FEED_START = 1_735_689_600
+YEAR_END = 1_640_995_199
 DAY = 86_400
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -71,13 +72,14 @@ def _ratings(chance):
         popular = [movie for movie, share in ((11, 0.95), (24, 0.7)) if chance.random() < share]
         histories[user] = popular + chance.sample(MOVIES[2:] + UNLISTED_MOVIES, chance.choice([0, 1, 2, 5, 12]))
     rows = [
-        (user, movie, _stars(chance), chance.choice([None, 0, chance.randint(1_500_000_000, 1_700_000_000), 1_640_995_199]))
+        (user, movie, _stars(chance), chance.choice([None, 0, chance.randint(1_500_000_000, 1_700_000_000), YEAR_END]))
         for user, movies in histories.items()
         for movie in movies
     ]
     rows += chance.sample(rows, 20) + [rows[0]] * 150
     rows += [(user, movie, _stars(chance), ts) for user, movie, _, ts in chance.sample(rows, 20)]
-    rows += [(60, movie, 3.0, 5) for movie in MOVIES[:6]] + [(61, movie, _stars(chance), 5) for movie in range(900, 906)]
+    rows += [(60, movie, 3.0, 5) for movie in MOVIES[:6]]
+    rows += [(61, movie, _stars(chance), 5) for movie in range(900, 906)]
     rows += [(62, 11, rating, 9) for rating in (None, 0.0, -1.0, 3.7, 10.0, float("nan"))]
     rows += [(None, 11, 4.0, 1), (3, None, 4.0, 1), (None, None, None, None), (3, 11, 3.7, LARGEST), (4, 100, 2.0, -5)]
     return rows

@@ -3,26 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from reelkin.runtime import limits
 from reelkin.runtime.session import build_session
 from tests import awkward
-from tests.helpers import configured
-
-# Thresholds so low that a few hundred rows take every route meant for a large, skewed table.
-SPLIT_EVERYTHING = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": 3,
-    "spark.sql.session.timeZone": "Pacific/Auckland",
-    limits.HOT_KEY_ROWS.setting: 20,
-    limits.ROWS_PER_TASK.setting: 1500,
-    limits.AUDIENCE_CHUNK.setting: 12,
-    limits.HUB_PAIRS_PER_RATING.setting: 1,
-    limits.LONG_HISTORY.setting: 25,
-    limits.SEARCH_HEAD.setting: 16,
-    limits.SEARCH_GROUP.setting: 32,
-    limits.MATRIX_FILE_CELLS.setting: 500,
-}
+from tests.helpers import SPLIT_EVERYTHING, configured
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Any plan with a cross join fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -64,6 +49,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def example_csv(tmp_path_factory):
     """A made-up example that is small enough to work out by hand. Movie 70 is not in the catalogue."""

@@ -3,14 +3,32 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelkin.queries.folder import TABLES
+from reelkin.runtime import limits
 from reelkin.sources.stored import Output
 
 # One unit in the ninth decimal, where two engines may fall on either side of a half.
 LAST_DECIMAL = 1.1e-9
 
+# Thresholds so low that a few hundred rows take every route meant for a large, skewed table.
+SPLIT_EVERYTHING = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    limits.HOT_KEY_ROWS.setting: 20,
+    limits.ROWS_PER_TASK.setting: 1500,
+    limits.AUDIENCE_CHUNK.setting: 12,
+    limits.HUB_PAIRS_PER_RATING.setting: 1,
+    limits.LONG_HISTORY.setting: 25,
+    limits.SEARCH_HEAD.setting: 16,
+    limits.SEARCH_GROUP.setting: 32,
+    limits.MATRIX_FILE_CELLS.setting: 500,
+}
+
 
 @contextmanager
 def configured(spark, settings):
@@ -36,9 +54,13 @@ def run_duckdb(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def as_arrow(frame):
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def rows_of(frame, *columns):
     """The rows of a Spark or Arrow table as tuples, in an order that float noise does not affect."""
-    table = frame.toArrow() if hasattr(frame, "toArrow") else frame
+    table = as_arrow(frame)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
 
     def order(row):
@@ -56,7 +78,7 @@ def assert_same_rows(actual, expected, tolerance=LAST_DECIMAL):
 
 
 def assert_matches_sql(frame, data_dir, sql):
-    actual, expected = frame.toArrow(), run_duckdb(data_dir, sql)
+    actual, expected = as_arrow(frame), run_duckdb(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -9,7 +9,7 @@ from tests.helpers import lines_in, rows_of
 
 @pytest.fixture
 def run(spark, example_csv, tmp_path):
-    """Run a command line in which ``{ratings}`` and the like stand for the example's files and ``{out}`` for the output."""
+    """Run a command line in which ``{ratings}`` and the like are the example's files and ``{out}`` is the output."""
 
     def run_line(line, *verbatim):
         main([*line.format(out=tmp_path, **example_csv).split(), *verbatim, "--output", str(tmp_path)], spark)
@@ -71,12 +71,19 @@ def test_imported_means_and_similarities_are_used_as_they_are(run, tmp_path):
     ]
 
 
-def test_candidates_from_a_stored_model(run):
+def test_a_stored_model_and_a_stored_pool_serve_later_jobs(run):
     assert run("train --ratings {ratings} --n-factors 2 --iterations 2").load_model().settings.n_factors == 2
-    store = run("candidates --ratings {ratings} --movies {movies} --model {out} --budget 4 --profile-size 1 --neighbour-quota 1")
+    shared = "--ratings {ratings} --movies {movies} --budget 4 --profile-size 1 --neighbour-quota 1"
+    store = run(f"candidates {shared} --model {{out}}")
     sources = rows_of(store.table("candidates").read().where("user_id = 1"), "slot", "source")
     assert sources == [(1, "factor"), (2, "factor"), (3, "profile"), (4, "neighbour")]
 
+    run("score --ratings {ratings} --movies {movies} --candidates {out}")
+    key = "user_id", "movie_id", "source"
+    listed = store.table("candidates").read().where("movie_id <> 70")
+    assert rows_of(store.table("scores").read(), *key) == rows_of(listed, *key)
+    assert run("factor-lists --model {out} -n 3 --approximate").table("factor_lists").read().count() == 21
+
 
 def test_a_budget_below_the_quotas_is_refused(run):
     with pytest.raises(ValueError, match="budget of 49"):

@@ -187,5 +187,6 @@ def test_the_blend_beats_the_mean_and_the_neighbours(spark, medium_dir, tmp_path
     assert_matches_sql(blend.select("user_id", "movie_id", "neighbour_predicted"), medium_dir, expected)
     rows = blend.toPandas()
     assert rows.genre_score.isna().any() and rows.blended.between(0.5, 5).all()
-    assert all(rmse(rows.blended, rows.rating) < rmse(rows[name], rows.rating) for name in ("user_mean", "neighbour_predicted"))
+    for rival in ("user_mean", "neighbour_predicted"):
+        assert rmse(rows.blended, rows.rating) < rmse(rows[rival], rows.rating)
     assert Store(spark, str(tmp_path)).table("blend_weights").read().first().factor > 0

@@ -71,9 +71,9 @@ def test_every_kind_of_location_gives_the_same_ratings(spark, example_csv, tmp_p
         assert found.dtypes == log.dtypes and rows_of(found) == rows_of(log)
 
 
-@pytest.mark.parametrize("columns", ["1L user_id, 2L movie_id, '4' rating, 0L ts", "1L user_id, 2L movie_id, 4d rating"])
+@pytest.mark.parametrize("columns", ["'4' AS rating, 0L AS ts", "4d AS rating"])
 def test_a_log_with_other_columns_is_refused(spark, columns):
-    spark.sql(f"SELECT {columns}").createOrReplaceTempView("wrong")
+    spark.sql(f"SELECT 1L AS user_id, 2L AS movie_id, {columns}").createOrReplaceTempView("wrong")
     with pytest.raises(SchemaError):
         read_ratings(spark, "table:wrong")
 
@@ -138,7 +138,7 @@ def test_means_are_exported_in_order_without_a_header(spark, example_csv, tmp_pa
 def test_the_wide_matrix_format(spark, example_csv, tmp_path):
     export_matrices(spark, example_csv["ratings"], example_csv["cohorts"], str(tmp_path))
     folder = Store(spark, str(tmp_path)).files("similarity_matrices").current_folder()
-    whole = lines_in(f"{folder}/cohort_id=1/sheet=0")
+    whole = lines_in(f"{folder}/cohort_id=1")
     assert whole[:2] == ["userId, 1, 2, 3, 4, 5, 6, 7", "1, 99999.0, 0.971667603, -0.980580676, 1.0, 1.0, 0.0, 0.0"]
     assert whole[7:] == ["7, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 99999.0"]
-    assert lines_in(f"{folder}/cohort_id=2/sheet=0") == ["userId, 4, 5", "4, 99999.0, 1.0", "5, 1.0, 99999.0"]
+    assert lines_in(f"{folder}/cohort_id=2") == ["userId, 4, 5", "4, 99999.0, 1.0", "5, 1.0, 99999.0"]

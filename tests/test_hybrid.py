@@ -62,6 +62,10 @@ def test_the_result_follows_from_the_three_lists(spark, awkward_dir, pool_sql, q
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, f"{pool_sql} {ENDINGS[query]}")
 
 
+def test_the_evaluation_of_no_ratings_has_no_users(spark, empty_dir):
+    assert rows_of(hybrid.hybrid_evaluation(spark, empty_dir)) == [(0, None, None, None, None)]
+
+
 def test_serving_a_range_changes_nobody_s_scores(spark, everyone):
     users = spark.range(2, 12).toDF("user_id")
     some = Recommender(everyone.matrix, everyone.movies, users=users, factor_model=everyone.factor_model)
@@ -75,7 +79,7 @@ def test_a_profile_of_the_whole_history_is_not_cut_by_the_budget(everyone):
     assert rows_of(scores, "user_id", "movie_id") == rows_of(history, "user_id", "movie_id")
 
 
-def test_ranking_quality_judges_the_distinct_unrated_candidates_of_both_sources(spark, awkward_dir, tmp_path):
+def test_ranking_quality_measures_the_distinct_unrated_candidates_of_both_sources(spark, awkward_dir, tmp_path):
     data = DataFolder(spark, awkward_dir)
     both_sources = f"""
         {factor_list(Recommender(data.holdout().train, data.read("movies")), tmp_path)},

@@ -46,7 +46,8 @@ def test_numbering_in_slices_equals_a_window(skewed, split_everything, group):
 def test_short_lists_are_trimmed_before_the_shuffle_and_long_ones_stay_whole(skewed, capsys):
     top_rows(skewed, ["key"], ["id"], 5).explain()
     assert "5, Partial" in capsys.readouterr().out
-    assert top_rows(skewed, [], ["id"], 2_500).agg(F.count("*"), F.max("rank"), F.max("id")).first() == (2500, 2500, 2499)
+    long_list = top_rows(skewed, [], ["id"], 2_500)
+    assert long_list.agg(F.count("*"), F.max("rank"), F.max("id")).first() == (2_500, 2_500, 2_499)
 
 
 def test_counting_up_crosses_pages(spark):
