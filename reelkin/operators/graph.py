@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.similarity import both_directions
 from reelkin.runtime.scratch import materialize
 
+_HOPS_PER_JOB = 4
+
 
 def mutual_links(neighbours: DataFrame) -> DataFrame:
     """The pairs ``node < peer`` in which each is a neighbour of the other."""
@@ -71,6 +74,23 @@ def communities(users: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
+def _follow_units(users: DataFrame, shares: DataFrame, most_hops: int) -> DataFrame:
+    """The ``amount`` that each user holds after 0 to ``most_hops`` ``hops``, if everyone starts with 1."""
+    # With this filter every hop of a job reads the links through the same plan, so Spark shuffles them once.
+    links = shares.where(F.col("neighbour_id").isNotNull())
+    latest = users.select("user_id", F.lit(1.0).alias("amount"))
+    written = [latest.withColumn("hops", F.lit(0))]
+    for job in batched(range(1, most_hops + 1), _HOPS_PER_JOB):
+        steps = []
+        for hops in job:
+            arriving = lookup(latest, links, "user_id", skew_of=users).groupBy(F.col("neighbour_id").alias("user_id"))
+            latest = arriving.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            steps.append(latest.withColumn("hops", F.lit(hops)))
+        written.append(materialize(reduce(DataFrame.union, steps)))
+        latest = written[-1].where(F.col("hops") == job[-1]).drop("hops")
+    return reduce(DataFrame.union, written)
+
+
 def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the neighbour links, weighted by similarity, beside each user's ``n_followers``.
 
@@ -81,16 +101,12 @@ def influence(users: DataFrame, neighbours: DataFrame, iterations: int = 20, dam
     """
     share = damping * F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
     shares = materialize(neighbours.select("user_id", "neighbour_id", share.alias("share")))
-    after_hops = [users.select("user_id", F.lit(1.0).alias("amount"))]
-    for _ in range(iterations):
-        arriving = shares.join(after_hops[-1], "user_id").groupBy(F.col("neighbour_id").alias("user_id"))
-        after_hops.append(materialize(arriving.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))))
-    amounts = reduce(DataFrame.union, [each.withColumn("hops", F.lit(hops)) for hops, each in enumerate(after_hops)])
+    amounts = _follow_units(users, shares, iterations)
 
     # Each grant is whatever makes influence sum to 1 again. ``grants`` has the latest first.
     surviving = dict(amounts.groupBy("hops").sum("amount").collect())
     grants = []
-    for _ in after_hops:
+    for _ in range(iterations + 1):
         travelling = sum(grant * surviving.get(hops, 0.0) for hops, grant in enumerate(grants, 1))
         grants.insert(0, (1 - travelling) / surviving.get(0, 1.0))
 

@@ -15,6 +15,7 @@ similarity. Only entities that share a link ever meet. Three things keep the pro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -25,7 +26,7 @@ from reelkin.functions.ratings import normalised_product
 from reelkin.functions.rounding import round9
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
-from reelkin.runtime.limits import AUDIENCE_CHUNK, HUB_PAIRS_PER_RATING, LONG_HISTORY, task_count
+from reelkin.runtime.limits import AUDIENCE_CHUNK, HUB_PAIRS_PER_RATING, LONG_HISTORY, ROWS_PER_TASK, task_count
 from reelkin.runtime.scratch import materialize
 
 # Each hub adds a column to the pair table. Any further busy link is paired chunk by chunk.
@@ -67,7 +68,6 @@ class Overlaps:
             F.sum("audience").alias("cells"),
             F.sum("n_pairs").alias("pairs"),
             F.max("audience").alias("largest_audience"),
-            F.max("n_pairs").alias("most_pairs"),
             F.sum(F.when(F.col("n_pairs") == 0, F.col("audience"))).alias("idle_cells"),
         )
         self._totals = totals.fillna(0).first()
@@ -75,23 +75,25 @@ class Overlaps:
     @cached_property
     def hubs(self) -> list[int]:
         """The few links whose own pairs would dwarf the matrix, busiest first."""
-        threshold = HUB_PAIRS_PER_RATING.of(self._spark) * self._totals.cells
-        if self._totals.most_pairs <= threshold:
+        hub_audience = math.sqrt(2 * HUB_PAIRS_PER_RATING.of(self._spark) * self._totals.cells)
+        if self._totals.largest_audience <= hub_audience:
             return []
-        busiest = self._audiences.where(F.col("n_pairs") > threshold).orderBy(F.desc("n_pairs"), "link")
+        is_hub = (F.col("audience") > hub_audience) & (F.col("n_pairs") > 0)
+        busiest = self._audiences.where(is_hub).orderBy(F.desc("audience"), "link")
         return list(dict.fromkeys(row.link for row in busiest.take(_MOST_HUBS)))
 
     def all_pairs(self) -> DataFrame:
         """Every pair that shares a link."""
         tasks = task_count(self._spark, self._totals.pairs + self._totals.cells)
         owner = [*self._scope, "entity"]
+        runs = self._runs(self._tiles(tasks))
+        # Where one owner's partners would be too many for a task, the aggregate shuffles pair by pair instead.
+        if self._totals.largest_audience <= ROWS_PER_TASK.of(self._spark):
+            # One owner at a time keeps the aggregate's working set in the processor cache.
+            runs = runs.repartition(tasks, *owner).sortWithinPartitions(*owner)
         own, other = F.col("value"), F.col("other_value")
         return (
-            self._runs(self._tiles(tasks))
-            .repartition(tasks, *owner)
-            # One owner at a time keeps the aggregate's working set in the processor cache.
-            .sortWithinPartitions(*owner)
-            .select(*owner, own, "other_values", F.posexplode("others").alias("at", "other"))
+            runs.select(*owner, own, "other_values", F.posexplode("others").alias("at", "other"))
             .withColumn("other_value", F.get("other_values", F.col("at")))
             .groupBy(*owner, "other")
             .agg(
@@ -161,19 +163,19 @@ class Overlaps:
             .otherwise(_WANTED)
         )
         cells = self._cells.withColumn("tier", tier)
-        any_crowded = self._totals.largest_audience > chunk_size
-        mostly_idle = 2 * self._totals.idle_cells > self._totals.cells
-        if not any_crowded and not mostly_idle:
+        if 2 * self._totals.idle_cells > self._totals.cells:
+            # Few entities are wanted, so it pays to drop the links that have none before packing.
+            active = materialize(self._audiences.where(F.col("n_pairs") > 0).select(self._link))
+            cells = lookup(cells, active, self._link, "left_semi", skew_of=self._cells)
+        if self._totals.largest_audience <= chunk_size:
             return _facing_itself(_packed(cells, self._link, tasks))
 
-        active = materialize(self._audiences.where(F.col("n_pairs") > 0).drop("n_pairs"))
-        is_crowded = F.col("audience") > chunk_size
-        small = lookup(cells, active.where(~is_crowded), self._link, "left_semi", skew_of=self._cells)
-        tiles = _facing_itself(_packed(small, self._link, tasks))
-        if any_crowded:
-            crowded = lookup(cells, active.where(is_crowded), self._link, skew_of=self._cells)
-            tiles = tiles.unionByName(self._crowded_tiles(crowded, chunk_size, tasks).select(tiles.columns))
-        return tiles
+        crowded = materialize(self._audiences.where(F.col("audience") > chunk_size))
+        on_small, on_crowded = (
+            lookup(cells, crowded, self._link, how, skew_of=self._cells) for how in ("left_anti", "inner")
+        )
+        tiles = _facing_itself(_packed(on_small, self._link, tasks))
+        return tiles.unionByName(self._crowded_tiles(on_crowded, chunk_size, tasks).select(tiles.columns))
 
     def _crowded_tiles(self, cells: DataFrame, chunk_size: int, tasks: int) -> DataFrame:
         """Cut links into chunks along the packing order, and let each chunk face itself and the later ones."""

@@ -116,13 +116,14 @@ class RatingMatrix:
     Args:
         ratings: one valid row per user and movie, cheap to scan repeatedly.
         stored_means: means from an earlier run, used in place of fresh ones.
+        default_mean: the mean of a user whom ``stored_means`` lacks.
     """
 
-    def __init__(self, ratings: DataFrame, stored_means: DataFrame | None = None):
+    def __init__(self, ratings: DataFrame, stored_means: DataFrame | None = None, default_mean: float = DEFAULT_MEAN):
         self.ratings = ratings.select(*RATING_KEY, "rating")
         means = user_means(self.ratings)
         if stored_means is not None:
-            means = with_stored_mean(means.drop("mean_rating"), stored_means).drop("is_default")
+            means = with_stored_mean(means.drop("mean_rating"), stored_means, default_mean).drop("is_default")
         self.means = materialize(means)
 
     @classmethod

@@ -6,11 +6,14 @@ from fractions import Fraction
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.operators.neighbours import nearest_neighbours
+from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
+from reelkin.runtime import limits
 from reelkin.settings import NeighbourRule
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, configured, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +58,12 @@ def test_a_subset_gets_the_neighbours_that_it_gets_among_all(spark, matrix, spli
     users = spark.range(chosen.start, chosen.stop).toDF("user_id")
     expected = [row for row in brute_force(matrix, NeighbourRule()) if row[0] in chosen]
     assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, users=users))), expected)
+
+
+def test_one_user_s_pairs_are_shared_among_tasks_when_an_audience_exceeds_a_task(spark, matrix, split_everything):
+    expected = rows_of(user_similarities(matrix).where("7 IN (user_id, other_id)"))
+    with configured(spark, {limits.ROWS_PER_TASK.setting: 30}):
+        pairs = user_similarities(matrix, spark.range(7, 8).toDF("user_id"))
+        placed = rows_of(pairs.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == expected
+    assert len({row[-1] for row in placed}) > 1
