@@ -14,7 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIRST_BLOCK = 128
 _WIDEST_BLOCK = 4_096
-_PRODUCTS_AT_ONCE = 1 << 18
+_PRODUCTS_AT_ONCE = 1 << 16
+_QUERIES_PER_MERGE = 1_024
 _SAFETY = 1e-7
 
 
@@ -78,26 +79,35 @@ def best_products(queries: np.ndarray, items: np.ndarray, n: int, floors: np.nda
     """
     products = np.full((len(queries), n), -np.inf)
     places = np.zeros((len(queries), n), dtype=np.int64)
-    floors = floors.copy()
     reach = np.linalg.norm(queries, axis=1) * (1 + _SAFETY)
     start, width = 0, max(n, _FIRST_BLOCK)
     while start < len(items):
-        block = items[start : start + width]
-        active = np.flatnonzero(reach * np.linalg.norm(block[0]) > floors)
-        if not len(active):
-            break
-        for rows in np.array_split(active, math.ceil(len(active) * len(block) / _PRODUCTS_AT_ONCE)):
-            scores = queries[rows] @ block.T
-            hits = np.flatnonzero(scores > floors[rows, None])
-            if len(hits):
-                hit_rows, hit_columns = np.divmod(hits, len(block))
+        block = np.ascontiguousarray(items[start : start + width].T)
+        active = np.flatnonzero(reach * np.linalg.norm(items[start]) > floors)
+        for first in range(0, len(active), _QUERIES_PER_MERGE):
+            rows = active[first : first + _QUERIES_PER_MERGE]
+            hit_rows, hit_columns, values = _above_floors(queries[rows], block, floors[rows])
+            if len(values):
                 # The last bits of a product vary with the batch's shape and must not decide ties.
-                _admit(products, places, rows[hit_rows], start + hit_columns, scores.ravel()[hits].round(12))
+                _admit(products, places, rows[hit_rows], start + hit_columns, values.round(12))
         floors = np.maximum(floors, products[:, -1])
         start, width = start + width, min(2 * width, _WIDEST_BLOCK)
     return products, places
 
 
+def _above_floors(queries: np.ndarray, block: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows, columns and values of the entries of ``queries @ block`` above their row's floor, in cache-sized strips."""
+    width = block.shape[1]
+    step = math.ceil(_PRODUCTS_AT_ONCE / width)
+    hits, values = [], []
+    for first in range(0, len(queries), step):
+        strip = queries[first : first + step] @ block
+        found = np.flatnonzero(strip > floors[first : first + step, None])
+        hits.append(first * width + found)
+        values.append(strip.ravel()[found])
+    return *np.divmod(np.concatenate(hits), width), np.concatenate(values)
+
+
 def _admit(products: np.ndarray, places: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
     """Merge new entries, which come grouped by row, into the running best lists."""
     n = products.shape[1]

@@ -14,6 +14,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One hybrid run compiles several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,7 +12,7 @@ from reelkin.runtime.files import glob_literal
 from reelkin.runtime.limits import MATRIX_FILE_CELLS, task_count
 from reelkin.runtime.scratch import materialize
 from reelkin.sources import schemas
-from reelkin.sources.stored import Output
+from reelkin.sources.versioned import Output
 
 # The wide matrix format: first header field, field separator, and the marker on the diagonal.
 MATRIX_CORNER = "userId"

@@ -19,7 +19,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.runtime.scratch import materialize
 from reelkin.sources import schemas
-from reelkin.sources.stored import StoredTable
+from reelkin.sources.versioned import StoredTable
 
 _KINDS = ("table", "stored", "csv")
 # Spark's monotonically increasing ids leave this many bits for the rows of one partition.

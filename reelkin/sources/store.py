@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.factors import FactorModel
 from reelkin.settings import FactorSettings
-from reelkin.sources.stored import Output, StoredTable
+from reelkin.sources.versioned import Output, StoredTable
 
 
 def settings_column(settings) -> Column:

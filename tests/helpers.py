@@ -8,7 +8,7 @@ import pytest
 
 from reelkin.queries.folder import TABLES
 from reelkin.runtime import limits
-from reelkin.sources.stored import Output
+from reelkin.sources.versioned import Output
 
 # One unit in the ninth decimal, where two engines may fall on either side of a half.
 LAST_DECIMAL = 1.1e-9

@@ -1,8 +1,11 @@
 """The command line on the worked example, down to the text of the reports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelkin.cli import main
+from reelkin.queries.folder import TABLES
 from reelkin.sources.store import Store
 from tests.helpers import lines_in, rows_of
 
@@ -83,6 +86,14 @@ def test_a_stored_model_and_a_stored_pool_serve_later_jobs(run):
     listed = store.table("candidates").read().where("movie_id <> 70")
     assert rows_of(store.table("scores").read(), *key) == rows_of(listed, *key)
     assert run("factor-lists --model {out} -n 3 --approximate").table("factor_lists").read().count() == 21
+    run("fold-in --ratings {ratings} --new-ratings {new_ratings} -n 1")
+    assert rows_of(store.table("newcomer_lists").read(), "user_id", "n_used") == [(8, 3)]
+
+
+def test_deviations_from_refreshed_means(run):
+    run("refresh-means --ratings {ratings} --new-ratings {new_ratings}")
+    deviations = run("deviations --new-ratings {new_ratings} --precomputed {out}").table("deviations").read()
+    assert rows_of(deviations, "movie_id", "pct_deviation") == [(10, 25.0), (20, 25.0), (30, -50.0)]
 
 
 def test_a_budget_below_the_quotas_is_refused(run):
@@ -111,3 +122,45 @@ def test_a_query_by_name(run, awkward_dir):
 def test_a_stream_of_csv_ratings(run):
     store = run("stream-means --ratings {new_ratings}")
     assert rows_of(store.table("user_means").read(), "user_id", "n_ratings", "mean_rating") == [(8, 3, 4.0)]
+
+
+# The jobs whose results other tests check, each with an output that it must leave behind.
+OTHER_JOBS = {
+    "ingest-ratings --rating-lines {rating_lines}": "delivered_ratings",
+    "ingest-movies --movie-lines {movie_lines}": "delivered_movies",
+    "validate --ratings {ratings} --movies {movies}": "validation",
+    "reduce --ratings {ratings}": "current_ratings",
+    "merge-ratings --ratings {ratings} --new-ratings {new_ratings}": "ratings",
+    "merge-movies --movies {movies} --movie-lines {movie_lines}": "movies",
+    "refresh-similarities --ratings {ratings} --new-ratings {new_ratings}": "similarities",
+    "refresh-lists --ratings {ratings} --new-ratings {new_ratings} -n 3": "neighbour_lists",
+    "export-means --ratings {ratings}": "user_means_csv",
+    "export-matrices --ratings {ratings} --cohorts {cohorts}": "similarity_matrices",
+    "evaluate-cohorts --ratings {ratings} --movies {movies} --cohorts {cohorts} --budget 50": "cohort_errors",
+    "tune --ratings {ratings}": "factor_settings",
+    "holdout --ratings {ratings}": "test",
+    "blend --ratings {ratings} --movies {movies}": "blend_weights",
+    "segment --ratings {ratings} --movies {movies} --segments 3": "segment_centres",
+    "stream-ingest --rating-lines {rating_lines} --files-per-batch 1": "delivered_ratings",
+    "stream-ratings --new-ratings {new_ratings} --ratings {ratings}": "invalid_feed_rows",
+    "stream-affinities --new-ratings {new_ratings} --ratings {ratings} --movies {movies}": "genre_affinities",
+    "stream-scores --requests {rec_requests} --ratings {ratings} --movies {movies}": "score_answers",
+    "stream-conversions --requests {rec_requests} --new-ratings {new_ratings}": "conversions",
+    "stream-errors --new-ratings {new_ratings} --ratings {ratings} --movies {movies}": "daily_errors",
+    "stream-trending --new-ratings {new_ratings}": "trending",
+    "stream-lists --requests {rec_requests} --new-ratings {new_ratings} --ratings {ratings} --movies {movies}": (
+        "list_answers"
+    ),
+}
+
+
+def test_the_other_jobs_can_be_started(spark, awkward_dir, tmp_path):
+    inputs = {name: f"{awkward_dir}/{name}.parquet" for name in TABLES}
+
+    def leaves_its_output(line):
+        output = str(tmp_path / line.split()[0])
+        main([*line.format(**inputs).split(), "--output", output], spark.newSession())
+        return Store(spark, output).files(OTHER_JOBS[line]).exists()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert dict(zip(OTHER_JOBS, pool.map(leaves_its_output, OTHER_JOBS))) == dict.fromkeys(OTHER_JOBS, True)
