@@ -263,7 +263,7 @@ def _parameter(text: str) -> tuple[str, object]:
     "sql",
     "ratings",
     "movies",
-    option("text", help="a query over current_ratings, user_means, ratings_with_means and catalogue"),
+    option("text", help="a query over current_ratings, user_means, catalogue and rated_movies"),
     option("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="value of :NAME"),
 )
 def _sql(spark, args):

@@ -28,6 +28,8 @@ _BOUNDS_AT_ONCE = 1 << 21
 # About this many dot products cost as much as one row does elsewhere in Spark.
 _PRODUCTS_PER_ROW = 200
 _FIRST_PILOT = 1_000
+# Scales a 64-bit hash to about a billionth.
+_TIE_BREAK = 2.0**-93
 
 
 def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
@@ -47,7 +49,7 @@ def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
         return _as_rows(_search_head(queries, items, n))
 
     items = items.withColumn("length", length("vector"))
-    head = materialize(items.orderBy(F.desc("length"), "item_id").limit(head_size))
+    head = _longest(items, n_items, head_size)
     found = materialize(_search_head(queries, head, n))
     floored = found.select("query_id", "vector", F.element_at("products", -1).alias("floor"))
     better = _search_cones(floored, items.join(F.broadcast(head.select("item_id")), "item_id", "left_anti"), n)
@@ -76,6 +78,18 @@ def shortlisted_products(queries: DataFrame, items: DataFrame, n: int, miss_rate
     return top_products(queries, items, n)
 
 
+def _longest(items: DataFrame, n_items: int, n: int) -> DataFrame:
+    """A scratch table of the ``n`` longest items, ties broken at random.
+
+    A plain sorted limit would send ``n`` rows from every partition to one task, so a quantile first
+    narrows the choice to about twice ``n`` in all.
+    """
+    keyed = items.withColumn("_key", F.col("length") + F.xxhash64("item_id") * _TIE_BREAK)
+    share = min(n / n_items, 0.5)
+    (cutoff,) = keyed.approxQuantile("_key", [1 - 2 * share], share / 2)
+    return materialize(keyed.where(F.col("_key") >= cutoff).orderBy(F.desc("_key")).limit(n).drop("_key"))
+
+
 def _as_rows(found: DataFrame) -> DataFrame:
     return found.select("query_id", "products", F.posexplode("item_ids").alias("at", "item_id")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "item_id", F.get("products", F.col("at")).alias("product")

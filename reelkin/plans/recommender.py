@@ -58,7 +58,8 @@ class Recommender:
         self._similarities = similarities
         self._factor_model = factor_model
         self._candidates = candidates
-        self._pool_size = None if settings.profile_size is None else settings.budget
+        within_budget = settings.profile_size is not None and candidates is None
+        self._pool_size = settings.budget if within_budget else None
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -119,7 +120,7 @@ class Recommender:
         proposals = self._proposals()
         known = self.profiles if exclude == "profile" else self.matrix.ratings
         return rank_by_taste(
-            proposals, self.tastes, self.movies, self.settings.scoring, n or self.settings.budget, without=known
+            proposals, self.tastes, self.movies, self.settings.scoring, n or self._pool_size, without=known
         )
 
     def explanations(self, recommended: DataFrame) -> DataFrame:

@@ -36,8 +36,7 @@ GENRE_ENTRIES_SQL = f"WITH {CATALOGUE} SELECT * FROM genre_entries"
 GENRE_SUMMARY_QUESTION = """
 SELECT genre, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
        avg(r.rating) AS mean_rating, round(avg(r.rating - r.mean_rating), :decimals) AS mean_deviation
-FROM ratings_with_means r JOIN catalogue USING (movie_id)
-LATERAL VIEW explode(array_distinct(genre_list)) AS genre
+FROM rated_movies r LATERAL VIEW explode(array_distinct(genre_list)) AS genre
 GROUP BY genre
 """
 

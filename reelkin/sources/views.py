@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from reelkin.functions.genres import genre_list
+from reelkin.operators.joins import lookup
 from reelkin.operators.ratings import RatingMatrix
 
 
@@ -16,13 +17,18 @@ def register_views(matrix: RatingMatrix, movies: DataFrame) -> None:
 
     * ``current_ratings``: ``user_id``, ``movie_id``, ``rating``
     * ``user_means``: ``user_id``, ``n_ratings``, ``rating_sum``, ``mean_rating``
-    * ``ratings_with_means``: the two joined, in a way that copes with very active accounts
     * ``catalogue``: ``movie_id``, ``title``, ``genres`` and the split ``genre_list``
+    * ``rated_movies``: the three joined, in a way that copes with very active users and popular movies
     """
-    matrix.ratings.createOrReplaceTempView("current_ratings")
-    matrix.means.createOrReplaceTempView("user_means")
-    matrix.with_means(matrix.ratings).createOrReplaceTempView("ratings_with_means")
-    movies.withColumn("genre_list", genre_list()).createOrReplaceTempView("catalogue")
+    catalogue = movies.withColumn("genre_list", genre_list())
+    views = {
+        "current_ratings": matrix.ratings,
+        "user_means": matrix.means,
+        "catalogue": catalogue,
+        "rated_movies": lookup(matrix.with_means(matrix.ratings), catalogue, "movie_id", skew_of=matrix.ratings),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
 
 
 def run_sql(

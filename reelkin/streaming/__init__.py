@@ -2,5 +2,6 @@
 
 Each takes streaming DataFrames and a ``Store``, and returns the started query. By default a query
 works off what has arrived and stops; ``every="1 minute"`` keeps it running. Its checkpoint lies in
-the store, so starting it again resumes without losing or doubling a row.
+the store, so starting it again resumes without losing or doubling a row. The checkpoint and the
+tables belong together: to start afresh, take a new store.
 """
