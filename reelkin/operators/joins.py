@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import IntegralType, StringType
 
 from reelkin.runtime.limits import HOT_KEY_ROWS, fits_broadcast
 
@@ -56,8 +56,12 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salt(rows: DataFrame, n_salts: Column) -> Column:
-    """A hash of the row and not a random number, so that a retried task sends each row to the same place."""
-    return F.pmod(F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]), n_salts)
+    """A hash of the row's ids and texts, so that a retried task sends each row to the same place.
+
+    Floating-point columns stay out of it, because a recomputed sum may differ in its last bits.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return F.pmod(F.xxhash64(*exact), n_salts)
 
 
 def lookup(

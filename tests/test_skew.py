@@ -36,6 +36,14 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, split_everything):
     assert max(per_task)[0] < 1.5 * 3_000 / 10
 
 
+def test_float_noise_does_not_move_a_row_to_another_task(spark, skewed, split_everything):
+    def placement(total):
+        joined = lookup(skewed.withColumn("total", F.lit(total)), spark.range(500).toDF("key"), "key")
+        return rows_of(joined.select("id", F.spark_partition_id()))
+
+    assert placement(0.1 + 0.2) == placement(0.3)
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_numbering_in_slices_equals_a_window(skewed, split_everything, group):
     window = Window.partitionBy(*group)
