@@ -13,29 +13,32 @@ from reelkin.runtime.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None) -> DataFrame:
     """Add each row's ``position`` (from 1) and ``group_size``, for groups of any size.
 
     The rows are cut into even slices along the sort order and numbered within each slice. Only a
     group that crosses a cut needs an offset, so the broadcast offsets have at most two rows per
-    slice. An empty ``group`` numbers the whole frame.
+    slice. An empty ``group`` numbers the whole frame. With a ``weight`` column, a row counts as that
+    many: ``position`` is then the running total up to and including the row.
     """
     keys = list(group) or ["_whole"]
+    amount = F.sum(weight) if weight else F.count("*")
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(0)})
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     offsets = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.count("*").alias("_rows"))
+        .agg(amount.alias("_rows"))
         .withColumn("_before", F.sum("_rows").over(slices) - F.col("_rows"))
         .withColumn("_total", F.sum("_rows").over(Window.partitionBy(*keys)))
         .where(F.col("_total") > F.col("_rows"))
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     all_of_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.withColumns({"_number": F.row_number().over(in_slice), "_size": F.count("*").over(all_of_slice)})
+        sliced.withColumns({"_number": amount.over(so_far), "_size": amount.over(all_of_slice)})
         .join(F.broadcast(offsets), [*keys, "_slice"], "left")
         .select(
             *rows.columns,
