@@ -6,14 +6,20 @@ give digests in place of long lists, so that two runs can be compared row by row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.decontamination import find_contamination
+from reelkin.llm.deobfuscation import KINDS
+from reelkin.llm.licenses import scan_licenses
 from reelkin.llm.mixing import mix
+from reelkin.llm.pii import find_personal_data
 from reelkin.llm.quality import assess
 from reelkin.llm.sharding import Sharding, plan_shards
 from reelkin.llm.simhash import near_duplicates
+from reelkin.llm.warc import index_captures, read_archives, write_archives
+from reelkin.runtime.files import glob_literal
+from reelkin.runtime.scratch import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +68,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = assess(read_table(spark, data_dir, "documents"))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's plain identifiers, counted by kind and digested, and all its ``spans``, disguised ones too."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda span: ~span.disguised)
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(listed(plain), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder, and describe each page by what is read back from there."""
+    folder = new_folder(spark)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = index_captures(read_archives(spark, glob_literal(folder)))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license labels and score, beside the places and labels of the pinned base phrases."""
+    base = F.filter("detections", lambda detection: detection.pinned)
+    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).cast("long").alias("first_word"),
+        F.array_max(base.first_word).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base.label)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
