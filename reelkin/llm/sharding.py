@@ -95,6 +95,7 @@ def _place(docs: DataFrame, sharding: Sharding) -> DataFrame:
             "doc_id",
             *content_key(*docs.columns),
             F.monotonically_increasing_id().alias("serial"),
+            F.lit(0).alias("shard"),
             stored_bytes("text").alias("size"),
             F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
             *[
@@ -105,7 +106,7 @@ def _place(docs: DataFrame, sharding: Sharding) -> DataFrame:
     )
     total_bytes, *extents = points.agg(F.sum("size"), *[axis.extent for axis in axes]).first()
     n_shards = sharding.count(total_bytes or 0)
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards), "draw": F.xxhash64(*KEY)})
+    points = points.withColumns({"leaves": F.lit(n_shards), "draw": F.xxhash64(*KEY)})
     for _ in range((n_shards - 1).bit_length()):
         points = _split(points, dict(zip(axes, extents)))
     slotted = number_rows(points.drop(*(axis.name for axis in axes)), ["shard"], ["draw", "serial"])
