@@ -3,43 +3,35 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import number_rows
 from reelkin.runtime.scratch import materialize
 
-# Genre names are free text. If there are more than this many, they are hashed onto this many axes.
-_MOST_AXES = 256
 
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. SQL has no constructor for one, but the JSON parser can build it."""
+    fields = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT())).vector
 
-def _vectors(affinities: DataFrame) -> DataFrame | None:
-    """One dense vector per user to cluster on, or ``None`` if there are no affinities."""
-    genres = [row.genre for row in affinities.select("genre").distinct().orderBy("genre").take(_MOST_AXES + 1)]
-    if not genres:
-        return None
-    if len(genres) > _MOST_AXES:
-        axis = F.pmod(F.xxhash64("genre"), _MOST_AXES) + 1
-    else:
-        axis = F.array_position(F.lit(genres), F.col("genre"))
-    axes = F.sequence(F.lit(1), F.lit(min(len(genres), _MOST_AXES)).cast("long"))
-    dense = F.transform(axes, lambda each: F.coalesce(F.try_element_at("by_axis", each), F.lit(0.0)))
-    return (
-        affinities.groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("affinity").alias("affinity"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "affinity"))).alias("by_axis"))
-        .select("user_id", dense.alias("features"))
-    )
+
+def _vectors(affinities: DataFrame) -> DataFrame:
+    """One sparse vector per user, with an axis for each genre name, however many there are."""
+    axes = materialize(number_rows(affinities.select("genre").distinct(), [], ["genre"]))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("position") - 1).alias("axis"), "affinity")))
+    features = _sparse_vector(F.max("group_size"), entries.axis, entries.affinity)
+    return lookup(affinities, axes, "genre").groupBy("user_id").agg(features.alias("features"))
 
 
 def assign_segments(affinities: DataFrame, n_segments: int = 8, iterations: int = 25, seed: int = 42) -> DataFrame:
     """A scratch table of ``user_id`` and ``segment``, by k-means on the unscaled affinities."""
-    vectors = _vectors(affinities)
-    if vectors is None:
+    vectors = materialize(_vectors(affinities))
+    if vectors.isEmpty():
         return affinities.select("user_id", F.lit(0).alias("segment"))
-    vectors = materialize(vectors).withColumn("features", array_to_vector("features"))
     model = KMeans(k=n_segments, maxIter=iterations, seed=seed, predictionCol="segment").fit(vectors)
     return materialize(model.transform(vectors).select("user_id", "segment"))
 
