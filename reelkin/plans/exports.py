@@ -10,7 +10,7 @@ from reelkin.operators.ratings import RatingMatrix, current_ratings, user_means
 from reelkin.operators.similarity import cohort_similarities
 from reelkin.runtime.scratch import materialize
 from reelkin.sources import schemas
-from reelkin.sources.exports import read_matrices, read_means_csv, write_matrices, write_means_csv
+from reelkin.sources.exports import SELF_SIMILARITY, read_matrices, read_means_csv, write_matrices, write_means_csv
 from reelkin.sources.inputs import read_input, read_ratings
 from reelkin.sources.store import Store
 
@@ -22,13 +22,15 @@ def export_means(spark: SparkSession, ratings: str, output: str) -> DataFrame:
     return read_means_csv(spark, files.current_folder())
 
 
-def export_matrices(spark: SparkSession, ratings: str, cohorts: str, output: str) -> DataFrame:
+def export_matrices(
+    spark: SparkSession, ratings: str, cohorts: str, output: str, diagonal: float = SELF_SIMILARITY
+) -> DataFrame:
     """Write each cohort's dense similarity matrix to ``similarity_matrices``. Only its own pairs are formed."""
     ranges = read_input(spark, cohorts, schemas.COHORTS)
     matrix = RatingMatrix.from_log(read_ratings(spark, ratings))
     members = materialize(assign_cohorts(matrix.means.select("user_id"), ranges))
     files = Store(spark, output).files("similarity_matrices")
-    write_matrices(members, cohort_similarities(matrix, members), files)
+    write_matrices(members, cohort_similarities(matrix, members), files, diagonal)
     return read_matrices(spark, files.current_folder())
 
 

@@ -9,7 +9,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.operators.similarity import both_directions
 from reelkin.runtime.files import glob_literal
-from reelkin.runtime.limits import MATRIX_FILE_CELLS, task_count
+from reelkin.runtime.limits import task_count
 from reelkin.runtime.scratch import materialize
 from reelkin.sources import schemas
 from reelkin.sources.versioned import Output
@@ -63,7 +63,7 @@ def _matrix_lines(seats: DataFrame, similarities: DataFrame, diagonal: float) ->
         .groupBy("cohort_id", "width", "line")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("entries"))
         .join(seats, ["cohort_id", "width", "line"], "left")
-        .select("cohort_id", "width", "line", F.concat(label, _dense_fields()).alias("text"))
+        .select("cohort_id", "line", F.concat(label, _dense_fields()).alias("text"))
     )
 
 
@@ -73,7 +73,7 @@ def write_matrices(
     """Write each cohort's dense matrix as one CSV file under ``cohort_id=...``, members in ascending order.
 
     Only the non-zero cells are joined and grouped; the zeros arise as text when a line is put together.
-    If a matrix is too large for one task, all are written in consecutive parts under ``sheet=...``.
+    Many tasks build the lines. The task that writes a file only sorts finished lines, on disk if need be.
 
     Args:
         members: ``cohort_id`` and ``user_id``.
@@ -86,17 +86,14 @@ def write_matrices(
     if widest > _WIDEST_MATRIX:
         raise ValueError(f"a cohort of {widest} users is too wide for a dense matrix; use the table of pairs")
 
-    file_cells = MATRIX_FILE_CELLS.of(spark)
-    folders = ["cohort_id"] if widest * widest <= file_cells else ["cohort_id", "sheet"]
     files = (
         _matrix_lines(seats, similarities, diagonal)
-        .withColumn("sheet", F.floor(F.col("line") * F.col("width") / file_cells))
-        .repartition(task_count(spark, n_cells), *folders)
-        .sortWithinPartitions(*folders, "line")
-        .select(*folders, "text")
+        .repartition(task_count(spark, n_cells), "cohort_id")
+        .sortWithinPartitions("cohort_id", "line")
+        .select("cohort_id", "text")
     )
     # The line is one finished column. A separator that it lacks keeps the writer from quoting it.
-    output.publish(files.write.partitionBy(folders).format("csv").option("sep", "\t"))
+    output.publish(files.write.partitionBy("cohort_id").format("csv").option("sep", "\t"))
 
 
 def read_matrices(spark: SparkSession, path: str) -> DataFrame:
