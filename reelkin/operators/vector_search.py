@@ -22,8 +22,11 @@ from reelkin.operators.ranking import top_rows
 from reelkin.runtime.limits import SEARCH_GROUP, SEARCH_HEAD, task_count
 from reelkin.runtime.scratch import materialize
 
+_PRODUCTS_SCHEMA = "query_id long, rank int, item_id long, product double"
 _MOST_PIVOTS = 2_048
 _LENGTH_BANDS = 8
+# A cell has to fill a list before it gives a floor, so on average it holds enough for several.
+_LISTS_PER_CELL = 4
 _BOUNDS_AT_ONCE = 1 << 21
 # About this many dot products cost as much as one row does elsewhere in Spark.
 _PRODUCTS_PER_ROW = 200
@@ -42,7 +45,7 @@ def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     spark = queries.sparkSession
     n_items, head_size = items.count(), max(n, SEARCH_HEAD.of(spark))
     if n_items == 0:
-        return spark.createDataFrame([], "query_id long, rank int, item_id long, product double")
+        return spark.createDataFrame([], _PRODUCTS_SCHEMA)
     work = queries.count() * (n + min(n_items, head_size) / _PRODUCTS_PER_ROW)
     queries = queries.select("query_id", "vector").repartition(task_count(spark, work), "query_id")
     if n_items <= head_size:
@@ -52,11 +55,38 @@ def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     head = _longest(items, n_items, head_size)
     found = materialize(_search_head(queries, head, n))
     floored = found.select("query_id", "vector", F.element_at("products", -1).alias("floor"))
-    better = _search_cones(floored, items.join(F.broadcast(head.select("item_id")), "item_id", "left_anti"), n)
-    merged = _as_rows(found).drop("rank").unionByName(better)
-    return top_rows(merged, ["query_id"], [F.desc("product"), "item_id"], n).select(
-        "query_id", "rank", "item_id", "product"
+    tail = items.join(F.broadcast(head.select("item_id")), "item_id", "left_anti")
+    coned, pivots = _into_cones(tail, math.ceil(_LENGTH_BANDS * (n_items - head_size) / SEARCH_GROUP.of(spark)))
+    better = _search_cones(_visits(floored, coned, pivots), coned, n)
+    return _best(_as_rows(found).drop("rank").unionByName(better), n)
+
+
+def nearest_directions(units: DataFrame, n: int) -> DataFrame:
+    """``top_products`` of unit (or zero) vectors among themselves, where lengths tell nothing.
+
+    The vectors are divided into cells around pivots. Each takes its floor from its own cell, and then
+    visits only the cells that could beat that floor.
+    """
+    n_items = units.count()
+    if n_items == 0:
+        return units.sparkSession.createDataFrame([], _PRODUCTS_SCHEMA)
+    cell_size = max(math.sqrt(n_items), _LISTS_PER_CELL * n)
+    coned, pivots = _into_cones(units.withColumn("length", length("vector")), math.ceil(n_items / cell_size))
+    at_home = materialize(
+        coned.select(F.col("item_id").alias("query_id"), "vector", F.lit(-math.inf).alias("floor"), "cone")
+    )
+    nearby = materialize(_best(_search_cones(at_home, coned, n), n))
+    floored = at_home.join(nearby.where(F.col("rank") == n), "query_id", "left").select(
+        "query_id", "vector", F.coalesce("product", "floor").alias("floor"), F.col("cone").alias("home")
     )
+    spread = floored.repartition(task_count(units.sparkSession, n_items * len(pivots)), "query_id")
+    visits = _visits(spread, coned, pivots).where(F.col("cone") != F.col("home"))
+    return _best(nearby.drop("rank").unionByName(_search_cones(visits, coned, n)), n)
+
+
+def _best(products: DataFrame, n: int) -> DataFrame:
+    ranked = top_rows(products, ["query_id"], [F.desc("product"), "item_id"], n)
+    return ranked.select("query_id", "rank", "item_id", "product")
 
 
 def shortlisted_products(queries: DataFrame, items: DataFrame, n: int, miss_rate: float = 0.02) -> DataFrame:
@@ -114,12 +144,11 @@ def _search_head(queries: DataFrame, head: DataFrame, n: int) -> DataFrame:
     return queries.mapInArrow(search, schema)
 
 
-def _into_cones(items: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _into_cones(items: DataFrame, n_pivots: int) -> tuple[DataFrame, np.ndarray]:
     """Give each item the ``cone`` of its nearest pivot and its band of lengths. Also returns the pivots."""
-    spark = items.sparkSession
-    n_items, longest = items.agg(F.count("*"), F.max("length")).first()
-    n_pivots = min(_MOST_PIVOTS, math.ceil(_LENGTH_BANDS * n_items / SEARCH_GROUP.of(spark)))
-    pivots = as_matrix(materialize(items.orderBy(F.xxhash64("item_id")).limit(n_pivots)).toArrow()["vector"])
+    (longest,) = items.agg(F.max("length")).first()
+    chosen = items.orderBy(F.xxhash64("item_id")).limit(min(n_pivots, _MOST_PIVOTS))
+    pivots = as_matrix(materialize(chosen).toArrow()["vector"])
 
     def assign(batches):
         for batch in filter(len, batches):
@@ -149,18 +178,16 @@ def _visits(queries: DataFrame, coned: DataFrame, pivots: np.ndarray) -> DataFra
                 rows, columns = np.nonzero(bounds > part["floor"].to_numpy()[:, None])
                 yield part.take(rows).append_column("cone", pa.array(cones[columns]))
 
-    return materialize(queries.mapInArrow(visit, "query_id long, vector array<double>, floor double, cone long"))
+    return materialize(queries.mapInArrow(visit, queries.withColumn("cone", F.lit(None).cast("long")).schema))
 
 
-def _search_cones(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
+def _search_cones(visits: DataFrame, coned: DataFrame, n: int) -> DataFrame:
     """The products that beat a query's ``floor``, at most ``n`` from each group that it visits.
 
     A cone's items are cut into pages and its visitors into lanes, so that a popular or crowded cone
     becomes many groups of bounded size.
     """
-    coned, pivots = _into_cones(items)
-    visits = _visits(queries, coned, pivots)
-    parts = F.ceil(F.count("*") / SEARCH_GROUP.of(queries.sparkSession))
+    parts = F.ceil(F.count("*") / SEARCH_GROUP.of(visits.sparkSession))
     pages, lanes = coned.groupBy("cone").agg(parts.alias("pages")), visits.groupBy("cone").agg(parts.alias("lanes"))
     layout = materialize(pages.join(lanes, "cone"))
 
