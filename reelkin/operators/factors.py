@@ -1,32 +1,39 @@
-"""The factor model: MLlib's alternating least squares, for 64-bit ids and accounts of any size."""
+"""The factor model: explicit-feedback alternating least squares, for 64-bit ids and accounts of any size."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import dot, length, scaled
 from reelkin.operators.joins import for_users, gather, lookup
-from reelkin.operators.kernels import as_lists, as_matrix, normal_equations, ridge_solutions
-from reelkin.operators.ranking import number_rows, top_rows
-from reelkin.operators.vector_search import shortlisted_products, top_products
-from reelkin.runtime.limits import FACTOR_SHARD_RATINGS, ROWS_PER_TASK
-from reelkin.runtime.scratch import enable_checkpoints, materialize
+from reelkin.operators.kernels import (
+    as_lists,
+    as_matrix,
+    complete_vectors,
+    normal_equations,
+    pack_batches,
+    ridge_solutions,
+    solve_blocks,
+)
+from reelkin.operators.ranking import top_rows
+from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
+from reelkin.runtime.concurrency import in_parallel
+from reelkin.runtime.limits import BROADCAST_FACTORS, task_count
+from reelkin.runtime.scratch import materialize
 from reelkin.settings import FactorSettings
 
 VECTORS_SCHEMA = "side string, entity_id long, n_ratings long, factors array<double>"
 
-_OPPOSITE = {"user": "movie", "movie": "user"}
-_MOST_VECTORS = 2**31 - 1
-_SMALL_FIT_BLOCKS = 8
-_SMALLEST_BLOCK_RATINGS = 70_000
+# In the order in which an iteration solves the sides.
+_OPPOSITE = {"movie": "user", "user": "movie"}
 
 
 @dataclass(frozen=True)
@@ -60,7 +67,7 @@ class FactorModel:
             .withColumn("inverse", F.coalesce(F.try_divide(F.lit(1.0), length("vector")), F.lit(0.0)))
             .select("item_id", scaled("vector", F.col("inverse")).alias("vector"))
         )
-        found = top_products(units.toDF("query_id", "vector"), units, n + 1).withColumnRenamed("rank", "place")
+        found = nearest_directions(units, n + 1).withColumnRenamed("rank", "place")
         others = top_rows(found.where(F.col("query_id") != F.col("item_id")), ["query_id"], ["place"], n)
         return others.select(
             F.col("query_id").alias("movie_id"),
@@ -103,13 +110,15 @@ class FactorModel:
 
 
 class FactorTrainer:
-    """Ratings laid out for MLlib once, to be fitted under any number of settings.
+    """Ratings to be fitted under any number of settings.
 
-    MLlib wants 32-bit ids, so users and movies are numbered densely and get their own ids back after
-    the fit. It also keeps all of one id's ratings in one task, so an id with more ratings than
-    ``FACTOR_SHARD_RATINGS`` is fitted as several ids with a random share each, whose vectors are then
-    averaged (Zhang, Duchi and Wainwright, JMLR 2013). In that case the last iteration is done by
-    ``fold_in``, which solves every vector exactly over all of its ratings.
+    The users start from a hash of their id. Each iteration then solves every movie's vector exactly
+    against the users', and every user's against the movies'. A vector's normal equations are sums, so
+    the ratings of a giant account or a blockbuster are shared among tasks without changing anything.
+    (MLlib's fit keeps each id's ratings in one task, and takes 32-bit ids only.)
+
+    The size of the model only decides how the vectors reach the ratings: by a broadcast up to
+    ``BROADCAST_FACTORS``, and by a join beyond it. The arithmetic and the result are the same.
 
     Args:
         ratings: one valid row per user and movie, cheap to scan repeatedly.
@@ -118,62 +127,63 @@ class FactorTrainer:
     def __init__(self, ratings: DataFrame):
         self._ratings = ratings
         self._spark = ratings.sparkSession
-        sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id").alias("side", "entity_id")
-        shards = (
-            ratings.select(sides)
-            .groupBy("side", "entity_id")
-            .agg(F.count("*").alias("n_ratings"))
-            .withColumn("n_shards", F.ceil(F.col("n_ratings") / FACTOR_SHARD_RATINGS.of(self._spark)))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        )
-        self._index = materialize(number_rows(shards, [], ["side", "entity_id", "shard"]).drop("group_size"))
-        is_first = F.col("shard") == 0
-        n_vectors, both_sides, self._is_sharded = self._index.agg(
-            F.count("*"), F.sum(F.when(is_first, F.col("n_ratings"))), F.bool_or(~is_first)
-        ).first()
-        if n_vectors > _MOST_VECTORS:
-            raise ValueError(f"{n_vectors} users and movies are more than MLlib can fit in one model")
+        ids = ratings.select(F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id"))
+        self._n_vectors, both_sides = ids.groupBy(ids.columns).count().agg(F.count("*"), F.sum("count")).first()
         self._n_ratings = (both_sides or 0) // 2
+        self._blocks: dict[str, DataFrame] = {}
+        self._packing = Lock()
 
-        numbered = ratings
-        for side, opposite in _OPPOSITE.items():
-            firsts = self._index.where(is_first & (F.col("side") == side))
-            firsts = firsts.select(F.col("entity_id").alias(f"{side}_id"), "position", "n_shards")
-            number = F.col("position") + F.pmod(F.xxhash64(f"{opposite}_id"), "n_shards")
-            numbered = lookup(numbered, firsts, f"{side}_id", skew_of=ratings)
-            numbered = numbered.withColumn(side, number.cast("int")).drop("position", "n_shards")
-        self._numbered = numbered.select("user", "movie", "rating")
+    def starting_vectors(self, settings: FactorSettings) -> DataFrame:
+        """Each user's ``entity_id`` with pseudo-random positive ``factors``, whatever the partitioning."""
+        draws = [F.xxhash64("entity_id", F.lit(settings.seed), F.lit(factor)) for factor in range(settings.n_factors)]
+        factors = F.array(*[draw / 2.0**64 + 0.5 for draw in draws])
+        users = self._ratings.select(F.col("user_id").alias("entity_id")).distinct()
+        return users.select(F.lit("user").alias("side"), "entity_id", factors.alias("factors"))
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Fit one model for all users; its vectors are a scratch table."""
         if self._n_ratings == 0:
             return FactorModel(materialize(self._spark.createDataFrame([], VECTORS_SCHEMA)), settings)
-        enable_checkpoints(self._spark)
-        # The starting vectors depend on the blocks, so their number follows the data and not the cluster.
-        blocks = max(
-            min(_SMALL_FIT_BLOCKS, math.ceil(self._n_ratings / _SMALLEST_BLOCK_RATINGS)),
-            math.ceil(self._n_ratings / ROWS_PER_TASK.of(self._spark)),
+        if self._fits_broadcast(settings.n_factors):
+            return FactorModel(self._alternate_by_broadcast(settings), settings)
+        return FactorModel(self._alternate_by_join(settings), settings)
+
+    def _fits_broadcast(self, k: int) -> bool:
+        """Whether the vectors, and the two unfinished systems that each block returns, are few enough numbers."""
+        block_ratings = max(1, int(self._spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        n_blocks = self._n_ratings // block_ratings + task_count(self._spark, self._n_ratings)
+        return self._n_vectors * k + 2 * n_blocks * k * (k + 1) <= BROADCAST_FACTORS.of(self._spark)
+
+    def _alternate_by_join(self, settings: FactorSettings) -> DataFrame:
+        vectors = {"user": materialize(self.starting_vectors(settings))}
+        for side, opposite in [*_OPPOSITE.items()] * settings.iterations:
+            vectors[side] = materialize(FactorModel(vectors[opposite], settings).fold_in(self._ratings, side))
+        return vectors["user"].unionByName(vectors["movie"])
+
+    def _pack(self, side: str) -> DataFrame:
+        """The ratings in the side's id order, one Arrow batch to a row. One id may span many rows and tasks."""
+        order = [f"{side}_id", f"{_OPPOSITE[side]}_id"]
+        return materialize(
+            self._ratings.select(*[F.col(name).cast("long") for name in order], F.col("rating").cast("double"))
+            .repartitionByRange(task_count(self._spark, self._n_ratings), *order)
+            .sortWithinPartitions(*order)
+            .toDF("ids", "others", "ratings")
+            .mapInArrow(pack_batches, "ids array<long>, others array<long>, ratings array<double>")
         )
-        fitted = ALS(
-            rank=settings.n_factors,
-            maxIter=settings.iterations - 1 if self._is_sharded else settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            userCol="user",
-            itemCol="movie",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._numbered)
-        averaged = F.array(*[F.avg(F.col("features")[factor]) for factor in range(settings.n_factors)])
-        vectors = (
-            fitted.userFactors.unionByName(fitted.itemFactors)
-            .join(self._index, F.col("id") == F.col("position"))
-            .groupBy("side", "entity_id", "n_ratings")
-            .agg(averaged.alias("factors"))
-        )
-        model = FactorModel(materialize(vectors), settings)
-        if not self._is_sharded:
-            return model
-        movies = materialize(model.fold_in(self._ratings, "movie"))
-        users = materialize(FactorModel(movies, settings).fold_in(self._ratings, "user"))
-        return FactorModel(users.unionByName(movies), settings)
+
+    def _alternate_by_broadcast(self, settings: FactorSettings) -> DataFrame:
+        with self._packing:
+            if not self._blocks:
+                packed = in_parallel(self._spark, *[partial(self._pack, side) for side in _OPPOSITE])
+                self._blocks = dict(zip(_OPPOSITE, packed))
+
+        vectors = {"user": self.starting_vectors(settings).toArrow()}
+        for side, opposite in [*_OPPOSITE.items()] * settings.iterations:
+            known = vectors[opposite].sort_by("entity_id")
+            shared = self._spark.sparkContext.broadcast((known["entity_id"].to_numpy(), as_matrix(known["factors"])))
+            solve = partial(solve_blocks, known=shared, regularisation=settings.regularisation)
+            parts = self._blocks[side].mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
+            vectors[side] = complete_vectors(parts.toArrow(), settings.n_factors, settings.regularisation)
+            shared.unpersist()
+        sides = [table.add_column(0, "side", pa.repeat(side, len(table))) for side, table in vectors.items()]
+        return materialize(self._spark.createDataFrame(pa.concat_tables(sides), VECTORS_SCHEMA))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +46,46 @@ def ridge_solutions(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :k] + penalties[:, None, None] * np.eye(k), systems[:, :, k:])
 
 
+def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single row of lists."""
+    for batch in filter(len, batches):
+        yield pa.record_batch({name: as_lists(batch[name].to_numpy()[None]) for name in batch.column_names})
+
+
+def _vector_rows(ids: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"entity_id": ids, "n_ratings": counts, "factors": as_lists(factors)})
+
+
+def solve_blocks(
+    batches: Iterator[pa.RecordBatch], known: Broadcast, regularisation: float
+) -> Iterator[pa.RecordBatch]:
+    """The vectors of the ids in sorted blocks of ratings, against the ``known`` sorted ids and their vectors.
+
+    A block's first and last id may have ratings in other blocks too, so they get their unsolved systems.
+    """
+    known_ids, known_vectors = known.value
+    for batch in batches:
+        for block in zip(*batch.columns):
+            own, others, ratings = (column.values.to_numpy() for column in block)
+            ids, counts, systems = normal_equations(own, known_vectors[np.searchsorted(known_ids, others)], ratings)
+            ends = np.unique([0, len(ids) - 1])
+            yield _vector_rows(ids[ends], counts[ends], systems[ends])
+            if len(ids) > 2:
+                solved = ridge_solutions(systems[1:-1], regularisation * counts[1:-1])
+                yield _vector_rows(ids[1:-1], counts[1:-1], solved)
+
+
+def complete_vectors(parts: pa.Table, k: int, regularisation: float) -> pa.Table:
+    """The output of ``solve_blocks`` with the systems from the blocks' ends added up and solved."""
+    is_solved = pc.equal(pc.list_value_length(parts["factors"]), k)
+    ends = parts.filter(pc.invert(is_solved)).sort_by("entity_id")
+    ids, starts = np.unique(ends["entity_id"].to_numpy(), return_index=True)
+    counts = np.add.reduceat(ends["n_ratings"].to_numpy(), starts)
+    systems = np.add.reduceat(as_matrix(ends["factors"]), starts).reshape(-1, k, k + 1)
+    completed = pa.table(_vector_rows(ids, counts, ridge_solutions(systems, regularisation * counts)))
+    return pa.concat_tables([parts.filter(is_solved), completed.cast(parts.schema)])
+
+
 def longest_first(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors by descending length, then ascending id."""
     order = np.lexsort((ids, -np.linalg.norm(vectors, axis=1)))

@@ -1,7 +1,6 @@
 """Size thresholds at which an operator splits its work. Each is a session setting.
 
 No threshold drops or caps rows: above it the operator takes another route to the same result.
-The one exception is ``FACTOR_SHARD_RATINGS``, which keeps every rating but alters the fit slightly.
 """
 
 from __future__ import annotations
@@ -31,14 +30,14 @@ AUDIENCE_CHUNK = Limit("spark.reelkin.audienceChunk", 2_048)
 HUB_PAIRS_PER_RATING = Limit("spark.reelkin.hubPairsPerRating", 16)
 # A history longer than this is never packed into one row or copied to each follower.
 LONG_HISTORY = Limit("spark.reelkin.longHistory", 16_384)
-# Ratings of one user or movie that the factor fit keeps together.
-FACTOR_SHARD_RATINGS = Limit("spark.reelkin.factorShardRatings", 250_000)
+# Numbers in a factor model up to which the fit broadcasts its vectors; beyond that it joins them.
+BROADCAST_FACTORS = Limit("spark.reelkin.broadcastFactors", 4_000_000)
 # Vectors that the top-n search broadcasts; the others are searched through a shuffle.
 SEARCH_HEAD = Limit("spark.reelkin.searchHead", 250_000)
 # Vectors per side in one group of the shuffled search.
 SEARCH_GROUP = Limit("spark.reelkin.searchGroup", 32_768)
-# Cells of one cohort's wide matrix that go into one file.
-MATRIX_FILE_CELLS = Limit("spark.reelkin.matrixFileCells", 16_000_000)
+# Partitions of a stored table that is read by user. A stream's batch reads only those of its own users.
+USER_BUCKETS = Limit("spark.reelkin.userBuckets", 31)
 
 _SMALLEST_TASK_ROWS = 50_000
 _MOST_TASKS = 1_000_000

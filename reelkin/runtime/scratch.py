@@ -42,12 +42,6 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative fits cut their lineage in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-
-
 def new_folder(spark: SparkSession) -> str:
     """A fresh location in the shared folder, inside the current ``scratch_scope`` if there is one."""
     parent = _scope_folder.get() or shared_folder(spark).rstrip("/")

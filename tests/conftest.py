@@ -34,14 +34,25 @@ def split_everything(spark):
         yield
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +92,7 @@ def example_csv(tmp_path_factory):
             "50,Épsilon (1999),Action|Sci-Fi",
             "60,Zeta (2000),(no genres listed)",
         ],
-        "cohorts": ["cohort,first,last", "1,1,7", "2,4,5"],
+        "cohorts": ["cohort_id,first_user_id,last_user_id", "1,1,7", "2,4,5"],
     }
     folder = tmp_path_factory.mktemp("example")
     for name, lines in files.items():

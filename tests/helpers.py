@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.queries.folder import TABLES
 from reelkin.runtime import limits
 from reelkin.sources.versioned import Output
 
@@ -26,7 +25,7 @@ SPLIT_EVERYTHING = {
     limits.LONG_HISTORY.setting: 25,
     limits.SEARCH_HEAD.setting: 16,
     limits.SEARCH_GROUP.setting: 32,
-    limits.MATRIX_FILE_CELLS.setting: 500,
+    limits.BROADCAST_FACTORS.setting: 0,
 }
 
 
@@ -49,8 +48,8 @@ def configured(spark, settings):
 def run_duckdb(data_dir, sql):
     """The result of ``sql`` over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

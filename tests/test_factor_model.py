@@ -1,13 +1,15 @@
 """The factor model and the vector search against dense matrix arithmetic and held-out ratings."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from reelkin.operators.factors import FactorTrainer
+from reelkin.operators import vector_search
+from reelkin.operators.factors import FactorModel, FactorTrainer
 from reelkin.operators.kernels import best_products, longest_first
-from reelkin.operators.vector_search import shortlisted_products, top_products
+from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
 from reelkin.plans.blend import train_blend
-from reelkin.plans.factors import fold_in_newcomers, train_model, tune_model
+from reelkin.plans.factors import fit_model, fold_in_newcomers, train_model, tune_model
 from reelkin.queries import factors, holdout
 from reelkin.queries.definitions import CURRENT, HOLDOUT, LATEST_VALID
 from reelkin.queries.folder import DataFolder
@@ -15,7 +17,7 @@ from reelkin.runtime import limits
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import FactorSettings
 from reelkin.sources.store import Store
-from tests.helpers import assert_matches_sql, configured, rmse, rows_of, run_duckdb
+from tests.helpers import SPLIT_EVERYTHING, assert_matches_sql, assert_same_rows, configured, rmse, rows_of, run_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,31 @@ def test_the_shuffled_search_is_exact_with_zero_and_repeated_vectors(spark, spli
     assert_best_lists(rows_of(found), queries, items, n)
 
 
+def test_the_search_by_direction_is_exact_with_zero_and_repeated_vectors(spark, split_everything):
+    spread = np.random.default_rng(4).normal(size=(300, 3))
+    units = dict(
+        enumerate([*spread / np.linalg.norm(spread, axis=1, keepdims=True), *[np.eye(3)[0]] * 100, np.zeros(3)])
+    )
+    assert_best_lists(rows_of(nearest_directions(as_frame(spark, "item_id", units), 5)), units, units, 5)
+
+
+def test_the_search_by_direction_compares_far_fewer_than_all_pairs(spark, monkeypatch):
+    products, search = [], vector_search._search_cones
+
+    def counted(visits, coned, n):
+        products[-1] += visits.join(coned.groupBy("cone").count(), "cone").agg({"count": "sum"}).first()[0]
+        return search(visits, coned, n)
+
+    monkeypatch.setattr(vector_search, "_search_cones", counted)
+    for size in (2_000, 16_000):
+        products.append(0)
+        spread = np.random.default_rng(5).normal(size=(size, 5))
+        nearest_directions(
+            as_frame(spark, "item_id", dict(enumerate(spread / np.linalg.norm(spread, axis=1, keepdims=True)))), 10
+        )
+    assert products[1] < products[0] * 8**1.7
+
+
 def test_the_shortlist_misses_little(spark):
     chance = np.random.default_rng(3)
     queries, items = chance.normal(size=(6_000, 6)), chance.normal(size=(3_000, 6))
@@ -84,6 +111,15 @@ def test_the_shortlist_misses_little(spark):
     assert 0.96 < (found["product"] >= np.sort(products, axis=1)[found.query_id, -10] - 1e-9).mean() < 1
 
 
+def test_approximate_lists_from_a_model_of_thousands_of_users_are_nearly_the_true_ones(spark, large_dir):
+    fitted = fit_model(DataFolder(spark, large_dir).read("ratings"))
+    exact, approximate = (
+        materialize(fitted.recommend(exact=each).select("user_id", "movie_id")) for each in (True, False)
+    )
+    assert approximate.count() == exact.count() > 50 * 2_000
+    assert 0.9 <= approximate.intersect(exact).count() / exact.count() < 1
+
+
 def test_the_stored_model_fits_and_keeps_ids_and_parameters(model, rated):
     counts = [(side, *entry) for side in ("user", "movie") for entry in rated[f"{side}_id"].value_counts().items()]
     assert sorted(rows_of(model.vectors, "side", "entity_id", "n_ratings")) == sorted(counts)
@@ -97,15 +133,42 @@ def test_the_same_seed_gives_the_same_model(spark, small_dir, model):
     np.testing.assert_allclose([row[-1] for row in again], [row[-1] for row in rows_of(model.vectors)], atol=1e-4)
 
 
-def test_fitting_the_largest_account_in_shards_costs_no_accuracy(spark, medium_dir):
-    ratings = DataFolder(spark, medium_dir).matrix().ratings
-    rated = ratings.toPandas()
-    largest = rated[rated.user_id == rated.user_id.mode()[0]]
-    whole = FactorTrainer(ratings).fit()
-    with configured(spark, {limits.FACTOR_SHARD_RATINGS.setting: len(largest) // 3 + 1}):
-        sharded = FactorTrainer(ratings).fit()
-    assert rows_of(sharded.vectors.drop("factors")) == rows_of(whole.vectors.drop("factors"))
-    assert training_rmse(sharded, rated) < 1.03 * training_rmse(whole, rated)
+def fitted_by_hand(rated, users, settings):
+    def solve(side, other, known):
+        solved = {}
+        for own, rows in rated.groupby(f"{side}_id"):
+            basis = np.array([known[each] for each in rows[f"{other}_id"]])
+            penalty = settings.regularisation * len(rows) * np.eye(settings.n_factors)
+            solved[own] = np.linalg.solve(basis.T @ basis + penalty, basis.T @ rows.rating)
+        return solved
+
+    for _ in range(settings.iterations):
+        movies = solve("movie", "user", users)
+        users = solve("user", "movie", movies)
+    return {"user": users, "movie": movies}
+
+
+@pytest.mark.parametrize(
+    ("thresholds", "iterations"),
+    [
+        ({}, 10),
+        ({"spark.sql.execution.arrow.maxRecordsPerBatch": 20, limits.ROWS_PER_TASK.setting: 400}, 3),
+        (SPLIT_EVERYTHING, 3),
+    ],
+    ids=["broadcast", "small blocks", "joined"],
+)
+def test_the_fit_is_plain_alternating_least_squares_under_any_thresholds(
+    spark, small_dir, rated, thresholds, iterations
+):
+    settings = FactorSettings(iterations=iterations)
+    trainer = FactorTrainer(DataFolder(spark, small_dir).matrix().ratings)
+    start = vectors_of(FactorModel(trainer.starting_vectors(settings), settings), "user")
+    with configured(spark, thresholds):
+        fitted = trainer.fit(settings)
+    for side, expected in fitted_by_hand(rated, start, settings).items():
+        found = vectors_of(fitted, side)
+        assert found.keys() == expected.keys()
+        np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-8)
 
 
 def test_recommendations_are_the_highest_dot_products(model):
@@ -190,3 +253,20 @@ def test_the_blend_beats_the_mean_and_the_neighbours(spark, medium_dir, tmp_path
     for rival in ("user_mean", "neighbour_predicted"):
         assert rmse(rows.blended, rows.rating) < rmse(rows[rival], rows.rating)
     assert Store(spark, str(tmp_path)).table("blend_weights").read().first().factor > 0
+
+
+@pytest.mark.parametrize("query", [holdout.factor_holdout_predictions, holdout.learned_score_blend])
+def test_held_out_ratings_never_influence_a_prediction(spark, small_dir, tmp_path, query):
+    def predictions(name, held_out_rating):
+        log = f"""WITH {HOLDOUT} SELECT user_id, movie_id, rating, ts FROM rated
+                  UNION ALL SELECT user_id, movie_id, {held_out_rating}, ts
+                  FROM (FROM ratings {LATEST_VALID}) SEMI JOIN held_out USING (user_id, movie_id)"""
+        (tmp_path / name).mkdir()
+        for table, sql in {"ratings": log, "movies": "FROM movies"}.items():
+            pq.write_table(run_duckdb(small_dir, sql), tmp_path / name / f"{table}.parquet")
+        return query(spark, tmp_path / name)
+
+    assert_same_rows(
+        *[rows_of(predictions(*case).drop("rating")) for case in (("true", "rating"), ("flipped", "5.5 - rating"))],
+        1e-6,
+    )
