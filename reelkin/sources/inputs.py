@@ -4,8 +4,9 @@ A location is one of
 
 * ``table:NAME``, a table or view in the session's catalog;
 * ``stored:PATH``, a table that one of this library's jobs has written;
-* ``csv:PATH`` or a path that ends in ``.csv``, for UTF-8 files with a header line and the
-  columns in their declared order;
+* ``csv:PATH`` or a path that ends in ``.csv``, for UTF-8 files whose header names the declared
+  columns in order. Another header or a broken line stops the job; the ``ingest`` jobs are the way
+  to load such files and quarantine what does not fit;
 * any other path, for Parquet.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
@@ -25,6 +26,11 @@ _KINDS = ("table", "stored", "csv")
 # Spark's monotonically increasing ids leave this many bits for the rows of one partition.
 _ROW_BITS = 33
 
+# Check every file's header and every field of every line.
+STRICT_CSV = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+# What the common rating and catalogue files call these columns.
+_EXCHANGE_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "ts"}
+
 
 def parse_location(location: str) -> tuple[str, str]:
     """A location's kind (``table``, ``stored``, ``csv`` or ``parquet``) and its name or path."""
@@ -34,15 +40,31 @@ def parse_location(location: str) -> tuple[str, str]:
     return "csv" if location.rstrip("/").endswith(".csv") else "parquet", location
 
 
+def csv_schema(spark: SparkSession, path: str, schema: StructType) -> StructType:
+    """``schema`` under the names in the header of the CSV files. Raises ``SchemaError`` for other columns.
+
+    One file's header is looked at here; ``STRICT_CSV`` then holds all the others to it. While there
+    is no file yet, as at the start of a stream, the common exchange names are expected.
+    """
+    exchanged = {declared: name for name, declared in _EXCHANGE_NAMES.items()}
+    names = [exchanged.get(name, name) for name in schema.fieldNames()]
+    if header := spark.read.text(path).where(F.trim("value") != "").first():
+        names = [name.strip('"') for name in header.value.split(",")]
+    if [_EXCHANGE_NAMES.get(name.strip(), name.strip()) for name in names] != schema.fieldNames():
+        raise schemas.SchemaError(f"expected the columns {schema.fieldNames()} but {path} has {names}")
+    return StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
+
+
 def read_as_found(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """An input with whatever columns it has. CSV has none of its own and takes those of ``schema``."""
+    """An input with whatever columns it has. CSV must have those of ``schema``, and is parsed once, right away."""
     kind, path = parse_location(location)
     if kind == "table":
         return spark.table(path)
     if kind == "stored":
         return StoredTable(spark, path).read()
     if kind == "csv":
-        return spark.read.csv(path, schema, header=True, escape='"', encoding="UTF-8")
+        rows = spark.read.options(**STRICT_CSV).csv(path, csv_schema(spark, path, schema))
+        return materialize(rows.toDF(*schema.fieldNames()))
     return spark.read.parquet(path)
 
 
@@ -57,8 +79,11 @@ def read_ratings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, location: str) -> DataFrame:
-    """A catalogue, which must have one row per movie."""
-    return read_input(spark, location, schemas.MOVIES)
+    """A catalogue. Raises ``SchemaError`` if it lists a movie twice, which would double rows in every join."""
+    movies = read_input(spark, location, schemas.MOVIES)
+    if repeated := movies.groupBy("movie_id").count().where(F.col("count") > 1).first():
+        raise schemas.SchemaError(f"{location} lists the movie {repeated.movie_id} more than once")
+    return movies
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -36,7 +36,7 @@ _STAND_INS = {LongType(): IntegerType(), DoubleType(): FloatType(), TimestampTyp
 
 
 class SchemaError(ValueError):
-    """An input's columns or types differ from its declared schema."""
+    """An input's columns, types or keys differ from its declared schema."""
 
 
 def _refusal(frame: DataFrame, schema: StructType) -> SchemaError:

@@ -11,9 +11,10 @@ from reelkin.plans.ingest import validate_ratings
 from reelkin.runtime.concurrency import in_parallel
 from reelkin.runtime.scratch import materialize, scratch_scope, shared_folder
 from reelkin.sources.csv_lines import parse_movie_lines, parse_rating_lines
-from reelkin.sources.inputs import read_lines, read_ratings
-from reelkin.sources.schemas import SchemaError
+from reelkin.sources.inputs import read_lines, read_movies, read_ratings
+from reelkin.sources.schemas import RATINGS, SchemaError
 from reelkin.sources.store import Store
+from reelkin.streaming.runner import read_stream
 from tests import awkward
 from tests.helpers import Stopped, configured, lines_in, rows_of, stopping_at
 
@@ -83,6 +84,35 @@ def test_validation_also_refuses_extra_columns(spark, awkward_dir, tmp_path):
         validate_ratings(spark, f"{awkward_dir}/new_ratings.parquet", f"{awkward_dir}/movies.parquet", str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "header", ["movieId,userId,rating,timestamp", "userId,movieId,rating,timestamp,extra", "1,2,3,4"]
+)
+def test_a_csv_log_with_another_header_is_refused(spark, tmp_path, header):
+    (tmp_path / "bad.csv").write_text(f"{header}\n1,2,3.0,4\n")
+    for read in (read_ratings, lambda *where: read_stream(*where, RATINGS)):
+        with pytest.raises(SchemaError):
+            read(spark, f"{tmp_path}/bad.csv")
+    (tmp_path / "good.csv").write_text("user_id,movie_id,rating,ts\n" + "1,2,3.0,4\n" * 20)
+    assert read_ratings(spark, f"{tmp_path}/good.csv").count() == 20
+    with pytest.raises(Exception, match="bad.csv"):
+        read_ratings(spark, f"csv:{tmp_path}")
+
+
+@pytest.mark.parametrize(
+    ("read", "lines", "complaint"),
+    [
+        (read_ratings, ["userId,movieId,rating,timestamp", "1,2,3.0,2024-01-01"], "MALFORMED"),
+        (read_ratings, ["userId,movieId,rating,timestamp", "1,2,3.0"], "MALFORMED"),
+        (read_movies, ["movieId,title,genres", "10,Good, The (1999),Comedy"], "MALFORMED"),
+        (read_movies, ["movieId,title,genres", "10,Once,Comedy", "10,Twice,Drama"], "movie 10 more than once"),
+    ],
+)
+def test_a_broken_csv_line_or_a_repeated_movie_is_refused(spark, tmp_path, read, lines, complaint):
+    (tmp_path / "input.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match=complaint):
+        read(spark, f"{tmp_path}/input.csv")
+
+
 def test_upserts_replace_and_delete_all_rows_of_a_key(spark, table):
     first = table.replace(things(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     table.upsert(things(spark, (1, "e"), (4, "f"), (4, None)), ["key"], delete=things(spark, (2, ""), (4, "")))
@@ -142,3 +172,14 @@ def test_the_wide_matrix_format(spark, example_csv, tmp_path):
     assert whole[:2] == ["userId, 1, 2, 3, 4, 5, 6, 7", "1, 99999.0, 0.971667603, -0.980580676, 1.0, 1.0, 0.0, 0.0"]
     assert whole[7:] == ["7, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 99999.0"]
     assert lines_in(f"{folder}/cohort_id=2") == ["userId, 4, 5", "4, 99999.0, 1.0", "5, 1.0, 99999.0"]
+
+
+def test_every_cohort_is_one_headed_square_file_under_any_thresholds(spark, awkward_dir, tmp_path, split_everything):
+    export_matrices(spark, f"{awkward_dir}/ratings.parquet", f"{awkward_dir}/cohorts.parquet", str(tmp_path))
+    cohorts = list(Path(Store(spark, str(tmp_path)).files("similarity_matrices").current_folder()).glob("cohort_id=*"))
+    assert len(cohorts) > 1
+    for folder in cohorts:
+        (file,) = folder.rglob("*.csv")
+        header, *lines = (line.split(", ") for line in file.read_text().splitlines())
+        assert header == ["userId", *(line[0] for line in lines)] == ["userId", *sorted(header[1:], key=int)]
+        assert {len(line) for line in lines} == {len(header)}
