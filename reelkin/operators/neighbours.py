@@ -8,28 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import for_users
-from reelkin.operators.ranking import top_rows
+from reelkin.operators.partners import rank_partners
 from reelkin.operators.ratings import RatingMatrix
-from reelkin.operators.similarity import both_directions, contending_similarities
+from reelkin.operators.similarity import (
+    both_directions,
+    contending_similarities,
+    exact_similarities,
+    once_per_pair,
+    sampled_similarities,
+)
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
 
 _SHORTFALL_GRADES = 1_000
+_CANDIDATES_PER_NEIGHBOUR = 3
 _WITNESS_SHARE = 0.03
 
 
-def _rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
-    edges = edges.where(
-        (F.col("similarity") > 0) & (F.col("n_common") >= rule.min_common) & (F.col("user_id") != F.col("other_id"))
-    )
-    if not rule.keep_ties:
-        edges = edges.groupBy("user_id", "similarity").agg(
-            F.max("other_id").alias("other_id"), F.max_by("n_common", "other_id").alias("n_common")
-        )
-    ranked = top_rows(edges, ["user_id"], [F.desc("similarity"), F.desc("other_id")], rule.k)
-    return ranked.select("user_id", "rank", F.col("other_id").alias("neighbour_id"), "similarity", "n_common")
-
-
 def nearest_neighbours(
     matrix: RatingMatrix,
     rule: NeighbourRule = NeighbourRule(),
@@ -45,7 +40,10 @@ def nearest_neighbours(
     """
     if similarities is None:
         similarities = contending_similarities(matrix, rule, users)
-    return materialize(_rank_partners(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule))
+    ranked = rank_partners(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule)
+    return materialize(
+        ranked.select("user_id", "rank", F.col("other_id").alias("neighbour_id"), "similarity", "n_common")
+    )
 
 
 def _least_active(matrix: RatingMatrix, share: float) -> Column:
@@ -66,22 +64,25 @@ def _worst_acceptable_grade(lists: DataFrame, quality: float) -> int:
     return max((row.grade for row, so_far in zip(grades, spent) if so_far <= margin), default=0)
 
 
-def approximate_neighbours(matrix: RatingMatrix, k: int = 10, quality: float = 0.95, share: float = 0.15) -> DataFrame:
+def approximate_neighbours(
+    matrix: RatingMatrix, k: int = 10, quality: float = 0.95, circle_size: int = 128
+) -> DataFrame:
     """Nearly the best ``k`` neighbours, with exact similarities that sum to ``quality`` of the best possible.
 
-    At first only the pairs of the least active users are formed. That settles those users and gives
-    everyone else a list drawn from them. No similarity exceeds 1, so such a list falls short of the
-    true one by at most ``k`` minus its sum. The smallest shortfalls are accepted while together they
-    stay within the margin; whoever is left, or has found nobody, gets the exact search.
+    Each rating meets about ``circle_size`` others at most, so the work grows with the ratings and not
+    with the square of the audiences. Each user's few best candidates are then scored exactly.
+
+    No similarity exceeds 1, so such a list falls short of the true one by at most ``k`` minus its sum.
+    The smallest shortfalls are accepted while together they stay within the margin; whoever is left,
+    or has found nobody, gets the exact search.
     """
-    rule = NeighbourRule(k)
-    is_settled = _least_active(matrix, share)
-    first_pairs = contending_similarities(matrix, rule, matrix.means.where(is_settled))
-    first = nearest_neighbours(matrix, rule, similarities=first_pairs)
+    rule, wider = NeighbourRule(k), NeighbourRule(_CANDIDATES_PER_NEIGHBOUR * k)
+    candidates = once_per_pair(rank_partners(both_directions(sampled_similarities(matrix, circle_size)), wider))
+    first = nearest_neighbours(matrix, rule, similarities=exact_similarities(matrix, materialize(candidates)))
     lists = materialize(
         matrix.means.join(first.groupBy("user_id").agg(F.sum("similarity").alias("total")), "user_id", "left")
         .fillna(0, ["total"])
-        .select("user_id", "total", F.when(is_settled, 0.0).otherwise(k - F.col("total")).alias("shortfall"))
+        .select("user_id", "total", (k - F.col("total")).alias("shortfall"))
         .withColumn("grade", F.ceil(F.col("shortfall") / k * _SHORTFALL_GRADES))
     )
     remaining = lists.where(F.col("grade") > min(_worst_acceptable_grade(lists, quality), _SHORTFALL_GRADES - 1))

@@ -37,6 +37,17 @@ _WANTED, _BYSTANDER, _WANTED_GIANT = 0, 1, 2
 _PACKING_ORDER = ("tier", "weight", "entity")
 
 
+def pair_sums() -> list[Column]:
+    """The aggregates of a pair over its shared links, from ``value`` and ``other_value``."""
+    own, other = F.col("value"), F.col("other_value")
+    return [
+        F.count(own).alias("n_common"),
+        F.sum(own * other).alias("products"),
+        F.sum(own * own).alias("own_squares"),
+        F.sum(other * other).alias("other_squares"),
+    ]
+
+
 def cosine() -> Column:
     """The similarity of a pair from its sums, to nine decimals."""
     return round9(normalised_product(F.col("products"), F.col("own_squares"), F.col("other_squares")))
@@ -88,27 +99,30 @@ class Overlaps:
         owner = [*self._scope, "entity"]
         runs = self._runs(self._tiles(tasks))
         # Where one owner's partners would be too many for a task, the aggregate shuffles pair by pair instead.
-        if self._totals.largest_audience <= ROWS_PER_TASK.of(self._spark):
+        if self._every_owner_fits_a_task(runs):
             # One owner at a time keeps the aggregate's working set in the processor cache.
             runs = runs.repartition(tasks, *owner).sortWithinPartitions(*owner)
-        own, other = F.col("value"), F.col("other_value")
         return (
-            runs.select(*owner, own, "other_values", F.posexplode("others").alias("at", "other"))
+            runs.select(*owner, "value", "other_values", F.posexplode("others").alias("at", "other"))
             .withColumn("other_value", F.get("other_values", F.col("at")))
             .groupBy(*owner, "other")
-            .agg(
-                F.count(own).alias("n_common"),
-                F.sum(own * other).alias("products"),
-                F.sum(own * own).alias("own_squares"),
-                F.sum(other * other).alias("other_squares"),
-            )
+            .agg(*pair_sums())
         )
 
-    def pairs_covering(self, min_common: int) -> DataFrame:
-        """At least every pair that shares ``min_common`` links, with exact sums.
+    def _every_owner_fits_a_task(self, runs: DataFrame) -> bool:
+        """An owner's load is the sum of its runs. It is measured only where the totals leave the answer open."""
+        limit = ROWS_PER_TASK.of(self._spark)
+        if self._totals.cells <= limit or self._totals.largest_audience > limit:
+            return self._totals.cells <= limit
+        loads = runs.groupBy(*self._scope, "entity").agg(F.sum("n_others").alias("load"))
+        return loads.where(F.col("load") > limit).isEmpty()
+
+    def pairs_covering(self, min_common: int, leading_hubs: int = 0) -> DataFrame:
+        """At least every pair that shares ``min_common`` links, not all of them ``leading_hubs``, with exact sums.
 
-        For a minimum of 2, a pair can be missing only if it shares one hub and nothing else.
-        ``n_hubs`` counts the hubs that a pair shares; it is 0 when none had to be set aside.
+        For a minimum of 2, a pair can be missing only if it shares one hub and nothing else, or nothing
+        but some of the busiest ``leading_hubs``. ``n_hubs`` counts the hubs that a pair shares; it is 0
+        when none had to be set aside.
         """
         if min_common == 1 or not self.hubs:
             return self.all_pairs().withColumn("n_hubs", F.lit(0))
@@ -119,7 +133,7 @@ class Overlaps:
         # The hub cells that stay in only introduce pairs; their null value keeps them out of the sums.
         introducing = (
             hub_cells.withColumn("nth", F.row_number().over(Window.partitionBy(owner).orderBy("hub")))
-            .where(F.col("nth") >= min_common)
+            .where((F.col("nth") >= min_common) & (F.col("hub") > leading_hubs))
             .withColumn("value", F.lit(None).cast("double"))
             .select(self._cells.columns)
         )
@@ -219,6 +233,7 @@ class Overlaps:
                 *self._scope,
                 "owner.entity",
                 "owner.value",
+                (F.size("entities") - skipped).alias("n_others"),
                 F.slice("entities", skipped + 1, F.size("entities")).alias("others"),
                 F.slice("values", skipped + 1, F.size("entities")).alias("other_values"),
             )

@@ -6,13 +6,16 @@ movies only. That is not ``corr``, which would centre on the overlap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import deviation
 from reelkin.operators.joins import lookup
-from reelkin.operators.overlap import Overlaps, cosine
-from reelkin.operators.ranking import first_unseen, top_rows
+from reelkin.operators.overlap import Overlaps, cosine, pair_sums
+from reelkin.operators.partners import one_hub_partners, two_hub_partners
+from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
@@ -26,6 +29,12 @@ def both_directions(pairs: DataFrame, left: str = "user_id", right: str = "other
     return pairs.select(F.stack(F.lit(2), left, right, right, left).alias(left, right), *others)
 
 
+def once_per_pair(edges: DataFrame) -> DataFrame:
+    """Similarities that may come from either side or both, with ``user_id < other_id``."""
+    ends = F.least(*PAIR_KEY).alias("user_id"), F.greatest(*PAIR_KEY).alias("other_id")
+    return edges.select(*ends, "n_common", "similarity").dropDuplicates(PAIR_KEY)
+
+
 def _user_cells(matrix: RatingMatrix, users: DataFrame | None = None) -> DataFrame:
     cells, wanted = matrix.cells, F.lit(True)
     if users is not None:
@@ -68,46 +77,59 @@ def contending_similarities(
 ) -> DataFrame:
     """The part of ``user_similarities`` that is needed to rank neighbours exactly under ``rule``.
 
-    It leaves out the pairs that are not eligible, and the mass of pairs who share one blockbuster
-    and nothing else. Those all tie at 1, where ids decide, so each user's winners are looked up
-    without ever forming the rest.
+    It leaves out the pairs that are not eligible, and the mass of pairs who share only one blockbuster
+    or only the two largest. Each user's winners among those are looked up without forming the rest.
     """
     cells = _user_cells(matrix, users)
     overlaps = Overlaps(cells)
     eligible = (F.col("similarity") > 0) & (F.col("n_common") >= rule.min_common)
-    tie_winners = rule.k if rule.keep_ties else 1
-    if rule.min_common > 1 or tie_winners is None or not overlaps.hubs:
+    looks_up_one = rule.min_common == 1 and rule.tie_winners is not None and len(overlaps.hubs) >= 1
+    looks_up_two = rule.min_common <= 2 and rule.k is not None and len(overlaps.hubs) >= 2
+    if not (looks_up_one or looks_up_two):
         return _as_similarities(overlaps.pairs_covering(rule.min_common)).where(eligible)
 
     shares_hub = F.col("n_hubs") > 0
-    formed = materialize(_as_similarities(overlaps.pairs_covering(2), "n_hubs").where(eligible | shares_hub))
+    pairs = overlaps.pairs_covering(2, leading_hubs=2 if looks_up_two else 0)
+    formed = materialize(_as_similarities(pairs, "n_hubs").where(eligible | shares_hub))
     hub_cells = cells.where(F.col("link").isin(overlaps.hubs))
-    unformed = _blockbuster_only_pairs(hub_cells, formed.where(shares_hub).select(PAIR_KEY), tie_winners)
-    return formed.where(eligible).drop("n_hubs").unionByName(unformed)
+    themselves = hub_cells.select("entity", "entity").toDF(*PAIR_KEY).distinct()
+    taken = both_directions(formed.where(shares_hub).select(PAIR_KEY)).unionByName(themselves)
+    on_both = _on_both(cells, *overlaps.hubs[:2]) if looks_up_two else themselves.limit(0)
+    looked_up = [one_hub_partners(hub_cells, on_both, taken, rule.tie_winners)] if looks_up_one else []
+    looked_up += [two_hub_partners(on_both, taken, rule)] if looks_up_two else []
+    return formed.where(eligible).drop("n_hubs").unionByName(once_per_pair(reduce(DataFrame.union, looked_up)))
 
 
-def _blockbuster_only_pairs(hub_cells: DataFrame, formed: DataFrame, n: int) -> DataFrame:
-    """Pair each user with the ``n`` highest ids who lean their way on a blockbuster and are no formed pair."""
-    camp = ["link", "liked"]
-    members = materialize(
-        hub_cells.where(F.col("value") != 0).select(
-            F.col("entity").alias("user_id"), "link", (F.col("value") > 0).alias("liked"), "wanted"
-        )
-    )
-    themselves = members.select("user_id", F.col("user_id").alias("other_id"))
-    winners = first_unseen(
-        members.where("wanted").select("user_id", *camp),
-        members.select(*camp, F.col("user_id").alias("other_id")),
-        both_directions(formed).unionByName(themselves),
-        chart=camp,
-        order=[F.desc("other_id")],
-        n=n,
-    )
-    return (
-        winners.select(F.least(*PAIR_KEY).alias("user_id"), F.greatest(*PAIR_KEY).alias("other_id"))
-        .distinct()
-        .withColumns({"n_common": F.lit(1).cast("long"), "similarity": F.lit(1.0)})
-    )
+def _on_both(cells: DataFrame, first: int, second: int) -> DataFrame:
+    """The users who rated both movies, with their deviations ``x`` and ``y``."""
+    x, y = (F.max(F.when(F.col("link") == movie, F.col("value"))) for movie in (first, second))
+    raters = cells.where(F.col("link").isin(first, second)).groupBy(F.col("entity").alias("user_id"), "wanted")
+    return materialize(raters.agg(x.alias("x"), y.alias("y")).dropna())
+
+
+def sampled_similarities(matrix: RatingMatrix, circle_size: int) -> DataFrame:
+    """Rough similarities, from about ``circle_size`` co-raters of each rating at most.
+
+    A larger audience is divided into circles by a hash of the user, and users meet only within their
+    circle. The circles of different movies nest, so two users who meet once tend to meet on all they share.
+    """
+    n_circles = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.count("*") / circle_size)), F.lit(0))).cast("long")
+    circles = materialize(matrix.ratings.groupBy(F.col("movie_id").alias("link")).agg(n_circles.alias("n_circles")))
+    cells = _user_cells(matrix)
+    circle = F.xxhash64("link", F.pmod(F.xxhash64("entity"), "n_circles"))
+    divided = lookup(cells, circles, "link").withColumn("link", circle).select(cells.columns)
+    return _as_similarities(Overlaps(divided).all_pairs())
+
+
+def exact_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The similarities of the given distinct pairs. Each costs the shorter of its two histories."""
+    for end in PAIR_KEY:
+        pairs = lookup(pairs, matrix.means.select("user_id", "n_ratings").toDF(end, f"n_{end}"), end)
+    ends = F.when(F.col("n_user_id") <= F.col("n_other_id"), F.array(*PAIR_KEY)).otherwise(F.array(*PAIR_KEY[::-1]))
+    cells = _user_cells(matrix).select("entity", "link", "value")
+    probes = pairs.select(ends[0].alias("entity"), ends[1].alias("other")).join(cells, "entity")
+    shared = probes.join(cells.toDF("other", "link", "other_value"), ["other", "link"])
+    return _as_similarities(shared.groupBy("entity", "other").agg(*pair_sums()))
 
 
 def cohort_similarities(matrix: RatingMatrix, members: DataFrame) -> DataFrame:

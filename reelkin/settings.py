@@ -32,6 +32,16 @@ class NeighbourRule:
         _require(self.k is None or self.k > 0, "k must be positive")
         _require(self.min_common > 0, "min_common must be positive")
 
+    @property
+    def tie_winners(self) -> int | None:
+        """How many users of one similarity can become neighbours, or ``None`` for all."""
+        return self.k if self.keep_ties else 1
+
+    def covers(self, other: NeighbourRule) -> bool:
+        """Whether the neighbours under ``other`` are always the first ones under this rule."""
+        long_enough = self.k is None or (other.k is not None and other.k <= self.k)
+        return long_enough and (self.min_common, self.keep_ties) == (other.min_common, other.keep_ties)
+
 
 @dataclass(frozen=True)
 class Scoring:

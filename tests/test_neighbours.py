@@ -1,6 +1,7 @@
 """The neighbour search, with all its shortcuts, against comparing every two users in exact fractions."""
 
 import math
+import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import permutations
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators.neighbours import nearest_neighbours
+from reelkin.operators.ratings import RatingMatrix
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
 from reelkin.runtime import limits
+from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
 from tests.helpers import assert_same_rows, configured, rows_of
 
@@ -53,6 +56,18 @@ def test_every_rule_is_exact(matrix, split_everything, rule):
     assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, rule))), brute_force(matrix, rule))
 
 
+@pytest.mark.parametrize("rule", [NeighbourRule(), NeighbourRule(k=2, min_common=2, keep_ties=True)], ids=str)
+def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule):
+    chance, shares = random.Random(4), {0: 0.95, 1: 0.9, 2: 0.3, **dict.fromkeys(range(3, 12), 0.12)}
+    histories = {
+        user: [movie for movie in shares if chance.random() < shares[movie]] + [100 + user] for user in range(300)
+    }
+    rows = [(user, movie, chance.randint(1, 10) / 2) for user, movies in histories.items() for movie in movies]
+    crowd = RatingMatrix(materialize(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")))
+    with configured(spark, {limits.HUB_PAIRS_PER_RATING.setting: 1}):
+        assert_same_rows(sorted(rows_of(nearest_neighbours(crowd, rule))), brute_force(crowd, rule))
+
+
 @pytest.mark.parametrize("chosen", [range(1, 3), range(2, 40), range(7, 8)], ids=["giants", "most", "one"])
 def test_a_subset_gets_the_neighbours_that_it_gets_among_all(spark, matrix, split_everything, chosen):
     users = spark.range(chosen.start, chosen.stop).toDF("user_id")

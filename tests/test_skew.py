@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelkin.operators import partners
 from reelkin.operators.joins import count_up, lookup
 from reelkin.operators.lift import top_lifts
-from reelkin.operators.neighbours import nearest_neighbours
+from reelkin.operators.neighbours import approximate_neighbours, nearest_neighbours
+from reelkin.operators.overlap import Overlaps
 from reelkin.operators.ranking import first_unseen, number_rows, top_rows
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram
@@ -84,6 +86,39 @@ def test_a_movie_that_everyone_rated_forms_no_pairs(spark):
     assert rows_of(overlap_histogram(matrix), "n_common", "n_pairs") == [(1, CROWD * (CROWD - 1) // 2)]
 
 
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """The number of pairs that each sparse product, or lookup by angle, has formed in this test."""
+    counts, all_pairs, rank = [], Overlaps.all_pairs, partners.rank_partners
+
+    def counted(pairs):
+        pairs = materialize(pairs)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Overlaps, "all_pairs", lambda self: counted(all_pairs(self)))
+    monkeypatch.setattr(partners, "rank_partners", lambda edges, rule: rank(counted(edges), rule))
+    return counts
+
+
+def crowd_of(spark, n_users):
+    """Everyone rates movies 0 and 1, and two movies of their own."""
+    rated = f"SELECT id AS user_id, explode(array(0, 1, 2 + 2 * id, 3 + 2 * id)) AS movie_id FROM range({n_users})"
+    return RatingMatrix(materialize(spark.sql(f"SELECT *, (pmod(xxhash64(*), 10) + 1) / 2 AS rating FROM ({rated})")))
+
+
+def test_two_movies_that_everyone_rated_form_a_few_pairs_per_user(spark, pairs_formed):
+    assert nearest_neighbours(crowd_of(spark, CROWD)).count() > 9.5 * CROWD
+    assert sum(pairs_formed) < 30 * CROWD
+
+
+def test_the_approximate_search_forms_a_bounded_number_of_pairs_per_user(spark, pairs_formed):
+    for n_users in (2_000, 8_000):
+        pairs_formed.clear()
+        assert approximate_neighbours(crowd_of(spark, n_users)).agg(F.sum("similarity")).first()[0] > 9.3 * n_users
+        assert sum(pairs_formed) < 100 * n_users
+
+
 def test_an_account_that_rated_everything_is_neither_paired_nor_copied(spark):
     ratings = spark.sql(
         f"""SELECT 0L AS user_id, id AS movie_id, 1d + id % 2 * 4 AS rating FROM range({CROWD})
