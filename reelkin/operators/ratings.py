@@ -11,12 +11,12 @@ from reelkin.functions.ratings import deviation, is_valid, pct_deviation, recenc
 from reelkin.functions.rounding import round9
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
-from reelkin.runtime.limits import LONG_HISTORY
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import DEFAULT_MEAN
 
 RATING_KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = [*RATING_KEY, "rating", "ts"]
+SEGMENT_LENGTH = 256
 
 
 def pooled(log: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -73,12 +73,11 @@ def rating_deviations(ratings: DataFrame, stored_means: DataFrame, default_mean:
     )
 
 
-def vector_segments(ratings: DataFrame) -> DataFrame:
-    """Each user's sparse rating vector in movie order, cut into numbered segments of bounded length.
+def vector_segments(ratings: DataFrame, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """Each user's sparse rating vector in movie order, cut into numbered segments of at most ``length``.
 
     This is the form to store when one account may have rated more than a row can hold.
     """
-    length = LONG_HISTORY.of(ratings.sparkSession)
     return (
         number_rows(ratings.select(*RATING_KEY, "rating"), ["user_id"], ["movie_id"])
         .groupBy("user_id", F.ceil(F.col("position") / length).alias("segment"))
@@ -127,9 +126,11 @@ class RatingMatrix:
         self.means = materialize(means)
 
     @classmethod
-    def from_log(cls, log: DataFrame, stored_means: DataFrame | None = None) -> RatingMatrix:
+    def from_log(
+        cls, log: DataFrame, stored_means: DataFrame | None = None, default_mean: float = DEFAULT_MEAN
+    ) -> RatingMatrix:
         """Build the matrix from raw rows, leaving out the invalid and superseded ones."""
-        return cls(rating_triples(log), stored_means)
+        return cls(rating_triples(log), stored_means, default_mean)
 
     @property
     def spark(self) -> SparkSession:
@@ -143,3 +144,11 @@ class RatingMatrix:
     def cells(self) -> DataFrame:
         """Every rating beside its user's statistics."""
         return materialize(self.with_means(self.ratings))
+
+
+class MatrixExcerpt(RatingMatrix):
+    """Some of the current ratings, with the stored ``user_means`` of their users' whole histories."""
+
+    def __init__(self, ratings: DataFrame, stored_means: DataFrame):
+        self.ratings = materialize(ratings.select(*RATING_KEY, "rating"))
+        self.means = materialize(stored_means.join(self.ratings.select("user_id").distinct(), "user_id", "left_semi"))
