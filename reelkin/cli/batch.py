@@ -23,7 +23,8 @@ from reelkin.plans import blend, delivery, experiments, exports, factors, hybrid
 from reelkin.plans.recommender import Recommender
 from reelkin.plans.segments import segment_users
 from reelkin.queries import find_query
-from reelkin.settings import WITHOUT_FACTORS, FactorSettings, NeighbourRule
+from reelkin.settings import DEFAULT_MEAN, WITHOUT_FACTORS, FactorSettings, NeighbourRule
+from reelkin.sources.exports import SELF_SIMILARITY
 from reelkin.sources.inputs import read_movies, read_ratings
 from reelkin.sources.store import Store
 from reelkin.sources.views import run_sql
@@ -31,20 +32,22 @@ from reelkin.sources.views import run_sql
 JOBS = Jobs()
 
 _USERS = option("--users", type=int, nargs=2, metavar=("FIRST", "LAST"), help="serve this inclusive id range only")
-_PRECOMPUTED = option("--precomputed", help="output of 'precompute', for its means and similarities")
+_PRECOMPUTED = option("--precomputed", help="output of 'precompute' or 'similar-users', for its means and similarities")
+_DEFAULT_MEAN = option("--default-mean", type=float, default=DEFAULT_MEAN, help="mean of a user who has no stored one")
 _RECOMMENDER = (
     "ratings",
     "movies",
     hybrid_options,
     _USERS,
     _PRECOMPUTED,
+    _DEFAULT_MEAN,
     option("--model", help="output of 'train', to spare the fit"),
     option("--candidates", help="output of 'candidates', to score that pool"),
 )
 
 
 def _recommender(spark: SparkSession, args: argparse.Namespace) -> Recommender:
-    stored = {"precomputed": args.precomputed, "model": args.model, "candidates": args.candidates}
+    stored = {name: getattr(args, name) for name in ("precomputed", "default_mean", "model", "candidates")}
     settings = hybrid_settings(args)
     return hybrid.open_recommender(spark, args.ratings, args.movies, settings, user_range=args.users, **stored)
 
@@ -65,11 +68,11 @@ def _evaluate(spark, args):
     hybrid.publish_evaluation(_recommender(spark, args), args.output)
 
 
-@JOBS.add("evaluate-cohorts", "ratings", "movies", "cohorts", hybrid_options, _PRECOMPUTED)
+@JOBS.add("evaluate-cohorts", "ratings", "movies", "cohorts", hybrid_options, _PRECOMPUTED, _DEFAULT_MEAN)
 def _evaluate_cohorts(spark, args):
     """Summarise the in-sample errors of many ranges of users in one run."""
     inputs = args.ratings, args.movies, args.cohorts
-    hybrid.evaluate_cohorts(spark, *inputs, args.output, hybrid_settings(args), args.precomputed)
+    hybrid.evaluate_cohorts(spark, *inputs, args.output, hybrid_settings(args), args.precomputed, args.default_mean)
 
 
 @JOBS.add("score", *_RECOMMENDER)
@@ -103,11 +106,12 @@ def _newcomers(spark, args):
     neighbourhood.welcome_newcomers(spark, args.ratings, args.new_ratings, args.output, rule)
 
 
-@JOBS.add("neighbour-lists", "ratings", neighbour_options, list_length(20), _USERS, _PRECOMPUTED)
+@JOBS.add("neighbour-lists", "ratings", neighbour_options, list_length(20), _USERS, _PRECOMPUTED, _DEFAULT_MEAN)
 def _neighbour_lists(spark, args):
     """List the movies that each user's neighbours like best."""
+    rule = settings_from(NeighbourRule, args)
     neighbourhood.recommend_from_neighbours(
-        spark, args.ratings, args.output, settings_from(NeighbourRule, args), args.n, args.precomputed, args.users
+        spark, args.ratings, args.output, rule, args.n, args.precomputed, args.users, args.default_mean
     )
 
 
@@ -149,10 +153,10 @@ def _reduce(spark, args):
     ingest.reduce_ratings(spark, args.ratings, args.output)
 
 
-@JOBS.add("deviations", "new-ratings", "precomputed")
+@JOBS.add("deviations", "new-ratings", "precomputed", _DEFAULT_MEAN)
 def _deviations(spark, args):
     """Express a batch's ratings relative to their users' stored means."""
-    ingest.measure_deviations(spark, args.new_ratings, args.precomputed, args.output)
+    ingest.measure_deviations(spark, args.new_ratings, args.precomputed, args.output, args.default_mean)
 
 
 @JOBS.add("merge-ratings", "ratings", "new-ratings")
@@ -192,10 +196,15 @@ def _export_means(spark, args):
     exports.export_means(spark, args.ratings, args.output)
 
 
-@JOBS.add("export-matrices", "ratings", "cohorts")
+@JOBS.add(
+    "export-matrices",
+    "ratings",
+    "cohorts",
+    option("--diagonal", type=float, default=SELF_SIMILARITY, help="what stands for a user's similarity to themselves"),
+)
 def _export_matrices(spark, args):
     """Write each cohort's dense similarity matrix as CSV."""
-    exports.export_matrices(spark, args.ratings, args.cohorts, args.output)
+    exports.export_matrices(spark, args.ratings, args.cohorts, args.output, args.diagonal)
 
 
 @JOBS.add("import-precomputed", "means-csv", "matrix-csv")

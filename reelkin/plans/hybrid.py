@@ -9,7 +9,7 @@ from reelkin.operators.errors import summarise_cohorts, summarise_errors
 from reelkin.plans.neighbourhood import UserRange, load_matrix, served_users
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.scratch import materialize
-from reelkin.settings import HybridSettings
+from reelkin.settings import DEFAULT_MEAN, HybridSettings
 from reelkin.sources import schemas
 from reelkin.sources.inputs import read_input, read_movies
 from reelkin.sources.reports import write_error_report, write_recommendation_report, write_summary_report
@@ -24,6 +24,7 @@ def open_recommender(
     *,
     user_range: UserRange | None = None,
     precomputed: str | None = None,
+    default_mean: float = DEFAULT_MEAN,
     model: str | None = None,
     candidates: str | None = None,
 ) -> Recommender:
@@ -31,12 +32,13 @@ def open_recommender(
 
     Args:
         user_range: serve only this inclusive range of ids.
-        precomputed: the output of ``precompute``, whose means and similarities are then used.
+        precomputed: the output of ``precompute`` or ``list_similar_users``, for its means and similarities.
+        default_mean: the mean of a user whom those stored means lack.
         model: the output of ``train_model``, which then spares the fit.
         candidates: the output of ``publish_candidates``, whose pool is then only scored.
     """
     catalogue = read_movies(spark, movies)
-    matrix, similarities = load_matrix(spark, ratings, precomputed)
+    matrix, similarities = load_matrix(spark, ratings, precomputed, settings.neighbours, user_range, default_mean)
     return Recommender(
         matrix,
         catalogue,
@@ -94,10 +96,11 @@ def evaluate_cohorts(
     output: str,
     settings: HybridSettings = HybridSettings(),
     precomputed: str | None = None,
+    default_mean: float = DEFAULT_MEAN,
 ) -> DataFrame:
     """Store as ``cohort_errors`` the error summary of every range in ``cohorts``, from one run for their members."""
     catalogue, ranges = read_movies(spark, movies), read_input(spark, cohorts, schemas.COHORTS)
-    matrix, similarities = load_matrix(spark, ratings, precomputed)
+    matrix, similarities = load_matrix(spark, ratings, precomputed, settings.neighbours, default_mean=default_mean)
     members = materialize(assign_cohorts(matrix.means.select("user_id"), ranges))
     users = members.select("user_id").distinct()
     errors = Recommender(matrix, catalogue, settings, users=users, similarities=similarities).user_errors()

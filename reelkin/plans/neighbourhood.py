@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.operators.cohorts import users_between
 from reelkin.operators.lift import top_lifts
@@ -12,24 +16,52 @@ from reelkin.operators.similarity import contending_similarities, user_similarit
 from reelkin.operators.validation import invalid_rows
 from reelkin.runtime.concurrency import in_parallel
 from reelkin.runtime.scratch import materialize
-from reelkin.settings import NeighbourRule
+from reelkin.settings import DEFAULT_MEAN, NeighbourRule
 from reelkin.sources.inputs import read_ratings
 from reelkin.sources.reports import write_neighbour_report
 from reelkin.sources.store import Store
 
 UserRange = tuple[int, int]
 
+_EVERYONE: UserRange = (-(2**63), 2**63 - 1)
+# Stands for a set of users that is no range, and so covers none.
+_NO_RANGE: UserRange = (1, 0)
+
+
+def _stored_similarities(store: Store, rule: NeighbourRule, user_range: UserRange | None) -> DataFrame | None:
+    """All pairs if they are stored, or else the contending ones, provided that they cover this rule and range."""
+    if store.table("similarities").exists():
+        return store.table("similarities").read()
+    pairs = store.table("contending_similarities").read()
+    if (row := pairs.select("coverage").first()) is None:
+        return None
+    coverage = json.loads(row.coverage)
+    stored, (first, last) = NeighbourRule(**coverage["rule"]), coverage["users"]
+    wanted_first, wanted_last = user_range or _EVERYONE
+    if not stored.covers(rule) or wanted_first < first or wanted_last > last:
+        raise ValueError(f"the pairs in {store.path} only serve {stored} for the users from {first} to {last}")
+    return pairs.drop("coverage")
 
-def load_matrix(spark: SparkSession, ratings: str, precomputed: str | None) -> tuple[RatingMatrix, DataFrame | None]:
-    """The rating matrix, and the similarities if ``precomputed`` names the output of ``precompute``.
 
-    In that case the matrix also takes the stored means.
+def load_matrix(
+    spark: SparkSession,
+    ratings: str,
+    precomputed: str | None,
+    rule: NeighbourRule = NeighbourRule(),
+    user_range: UserRange | None = None,
+    default_mean: float = DEFAULT_MEAN,
+) -> tuple[RatingMatrix, DataFrame | None]:
+    """The rating matrix, and the stored similarities from which to rank the range's neighbours under ``rule``.
+
+    ``precomputed`` names the output of ``precompute`` or ``list_similar_users``, or is ``None``. The
+    matrix takes that output's means too, and ``default_mean`` for a user whom they lack.
     """
     log = read_ratings(spark, ratings)
     if precomputed is None:
         return RatingMatrix.from_log(log), None
     store = Store(spark, precomputed)
-    return RatingMatrix.from_log(log, store.table("user_means").read()), store.table("similarities").read()
+    similarities = _stored_similarities(store, rule, user_range)
+    return RatingMatrix.from_log(log, store.table("user_means").read(), default_mean), similarities
 
 
 def served_users(matrix: RatingMatrix, user_range: UserRange | None) -> DataFrame | None:
@@ -40,14 +72,17 @@ def served_users(matrix: RatingMatrix, user_range: UserRange | None) -> DataFram
 def precompute(spark: SparkSession, ratings: str, output: str) -> DataFrame:
     """Store ``user_means`` and the ``similarities`` of all overlapping pairs for later runs; return the latter."""
     matrix, store = RatingMatrix.from_log(read_ratings(spark, ratings)), Store(spark, output)
-    similarities = store.table("similarities").replace(user_similarities(matrix))
     store.table("user_means").replace(matrix.means)
-    return similarities
+    return store.table("similarities").replace(user_similarities(matrix))
 
 
-def _list_neighbours(matrix: RatingMatrix, store: Store, rule: NeighbourRule, users: DataFrame | None) -> DataFrame:
+def _list_neighbours(
+    matrix: RatingMatrix, store: Store, rule: NeighbourRule, users: DataFrame | None, covered: UserRange
+) -> DataFrame:
     store.table("user_means").replace(matrix.means)
-    similarities = store.table("contending_similarities").replace(contending_similarities(matrix, rule, users))
+    coverage = F.lit(json.dumps({"rule": asdict(rule), "users": covered}))
+    pairs = contending_similarities(matrix, rule, users).withColumn("coverage", coverage)
+    similarities = store.table("contending_similarities").replace(pairs).drop("coverage")
     neighbours = nearest_neighbours(matrix, rule, users=users, similarities=similarities)
     write_neighbour_report(neighbours, store.files("neighbours_report"))
     return store.table("neighbours").replace(neighbours)
@@ -63,10 +98,10 @@ def list_similar_users(
     """From raw ratings to each user's most similar users.
 
     Stores ``user_means`` and ``contending_similarities``, ranks ``neighbours`` from the stored pairs,
-    and writes ``neighbours_report``.
+    and writes ``neighbours_report``. Later jobs for these users and this rule can take the output as ``precomputed``.
     """
-    matrix = RatingMatrix.from_log(read_ratings(spark, ratings))
-    return _list_neighbours(matrix, Store(spark, output), rule, served_users(matrix, user_range))
+    matrix, covered = RatingMatrix.from_log(read_ratings(spark, ratings)), user_range or _EVERYONE
+    return _list_neighbours(matrix, Store(spark, output), rule, served_users(matrix, user_range), covered)
 
 
 def welcome_newcomers(
@@ -84,7 +119,7 @@ def welcome_newcomers(
         lambda: materialize(raters(batch).join(raters(log), "user_id", "left_anti")),
         lambda: store.table("invalid_new_ratings").replace(invalid_rows(batch)),
     )
-    return _list_neighbours(matrix, store, rule, newcomers)
+    return _list_neighbours(matrix, store, rule, newcomers, _NO_RANGE)
 
 
 def recommend_from_neighbours(
@@ -95,8 +130,9 @@ def recommend_from_neighbours(
     n: int = 20,
     precomputed: str | None = None,
     user_range: UserRange | None = None,
+    default_mean: float = DEFAULT_MEAN,
 ) -> DataFrame:
     """Store as ``neighbour_lists`` the ``n`` movies that each user's neighbours rate furthest above their means."""
-    matrix, similarities = load_matrix(spark, ratings, precomputed)
+    matrix, similarities = load_matrix(spark, ratings, precomputed, rule, user_range, default_mean)
     neighbours = nearest_neighbours(matrix, rule, users=served_users(matrix, user_range), similarities=similarities)
     return Store(spark, output).table("neighbour_lists").replace(top_lifts(matrix, neighbours, n))
