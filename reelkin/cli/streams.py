@@ -92,17 +92,21 @@ def _stream_trending(spark, args):
     monitors.chart_trending(feed, Store(spark, args.output), every=args.every).awaitTermination()
 
 
-@JOBS.add("stream-lists", "requests", "new-ratings", "ratings", "movies", list_length(10), *_STREAM, _FORGET)
+@JOBS.add(
+    "stream-lists",
+    "requests",
+    "new-ratings",
+    "ratings",
+    "movies",
+    list_length(10),
+    option("--period-seconds", type=int, default=serving.Schedule.period_seconds, help="how often raters are renewed"),
+    option("--periods-per-refit", type=int, default=serving.Schedule.periods_per_refit, help="how often everyone is"),
+    *_STREAM,
+    _FORGET,
+)
 def _stream_lists(spark, args):
     """Answer list requests while the feed keeps the hybrid up to date."""
-    log, movies, store = _static_side(spark, args)
-    feed = _stream(spark, args, "new_ratings", schemas.RATINGS)
-    modelling = serving.keep_lists(feed, log, movies, store, n=args.n, every=args.every)
-    if not args.every:
-        modelling.awaitTermination()
     calls = _stream(spark, args, "requests", schemas.REQUESTS)
-    answering = serving.answer_list_requests(calls, store, args.every, args.forget_after)
-    if args.every:
-        spark.streams.awaitAnyTermination()
-    else:
-        answering.awaitTermination()
+    feed = _stream(spark, args, "new_ratings", schemas.RATING_FEED)
+    timing = {"schedule": settings_from(serving.Schedule, args), "every": args.every, "forget_after": args.forget_after}
+    serving.serve_lists(calls, feed, *_static_side(spark, args), n=args.n, **timing).awaitTermination()

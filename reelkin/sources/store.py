@@ -24,9 +24,9 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def table(self, name: str) -> StoredTable:
-        """A Parquet table in the store."""
-        return StoredTable(self.spark, f"{self.path}/{name}")
+    def table(self, name: str, by_user: bool = False) -> StoredTable:
+        """A Parquet table in the store. The ``ratings``, which many jobs write, are always partitioned by user."""
+        return StoredTable(self.spark, f"{self.path}/{name}", by_user or name == "ratings")
 
     def files(self, name: str) -> Output:
         """A report or CSV export in the store."""
@@ -43,8 +43,8 @@ class Store:
         first = stored.select("settings.*").first()
         return FactorModel(stored.drop("settings"), FactorSettings(**first.asDict()) if first else FactorSettings())
 
-    def add_vectors(self, vectors: DataFrame, settings: FactorSettings) -> FactorModel:
+    def add_vectors(self, vectors: DataFrame, settings: FactorSettings, label: str = "") -> FactorModel:
         """Add or replace single vectors of the stored model, and load it again."""
         rows = vectors.withColumn("settings", settings_column(settings))
-        self.table("factor_model").upsert(rows, ["side", "entity_id"])
+        self.table("factor_model").upsert(rows, ["side", "entity_id"], label=label)
         return self.load_model()

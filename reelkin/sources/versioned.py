@@ -18,13 +18,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.runtime.files import finished_folders, glob_literal
+from reelkin.runtime.files import finished_folders, glob_literal, hadoop_path
+from reelkin.runtime.limits import USER_BUCKETS
 
 # Reading merges the upserts since the last full write. At this many, the table is written anew.
 _UPSERTS_PER_REWRITE = 16
+_BUCKET = "user_bucket"
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(n_buckets)).alias(_BUCKET)
 
 
 class Write(NamedTuple):
@@ -84,11 +90,38 @@ class StoredTable(Output):
     """A Parquet table that is replaced, and then either appended to or upserted into.
 
     A ``label``, such as a stream's batch number, makes a write happen once however often it is retried.
+    A table that is ``by_user`` is partitioned by a hash of ``user_id``, so that a few users are read cheaply.
     """
 
+    def __init__(self, spark: SparkSession, path: str, by_user: bool = False):
+        super().__init__(spark, path)
+        self._by_user = by_user
+
+    def _whole(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._by_user:
+            return rows.write.format("parquet")
+        # One row of nulls in the bucket -n records the number of buckets, and the schema of an empty table.
+        n_buckets = USER_BUCKETS.of(self.spark)
+        marker = self.spark.range(1).select(F.lit(-n_buckets).alias(_BUCKET))
+        bucketed = rows.select("*", _bucket(n_buckets)).unionByName(marker, allowMissingColumns=True)
+        return bucketed.hint("rebalance", _BUCKET).write.format("parquet").partitionBy(_BUCKET)
+
+    def _scan(self, folders: Sequence[str], users: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.parquet(*folders)
+        if _BUCKET not in rows.columns:
+            return rows
+        if users is None:
+            return rows.where(F.col(_BUCKET) >= 0).drop(_BUCKET)
+        system, marker = hadoop_path(self.spark, f"{folders[0]}/{_BUCKET}=-*")
+        n_buckets = int(system.globStatus(marker)[0].getPath().getName().rpartition("-")[2])
+        buckets = [bucket for (bucket,) in users.select(_bucket(n_buckets)).distinct().collect()]
+        return rows.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return the table as stored."""
-        self.publish(rows.write.format("parquet"), "full", label)
+        self.publish(self._whole(rows), "full", label)
+        if self._by_user:
+            return self.read()
         return self.spark.read.schema(rows.schema).parquet(glob_literal(self.current_folder()))
 
     def start_with(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -109,15 +142,19 @@ class StoredTable(Output):
         self.publish(stamped.write.format("parquet"), "upsert", label)
         if sum(write.kind == "upsert" for write in self._in_force()) >= _UPSERTS_PER_REWRITE:
             # The rewrite repeats the label, so a retry is still recognised once older folders have expired.
-            self._write(self._history(), self.read().write.format("parquet"), "full", label)
+            self._write(self._history(), self._whole(self.read()), "full", label)
+
+    def read(self, users: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows for ``users``. The frame keeps showing this state after later writes."""
+        rows = self._merged(users)
+        return rows if users is None else rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The frame keeps showing this state after later writes."""
+    def _merged(self, users: DataFrame | None) -> DataFrame:
         writes = self._in_force()
         plain = [glob_literal(write.folder) for write in writes if write.kind != "upsert"]
         upserts = [glob_literal(write.folder) for write in writes if write.kind == "upsert"]
         if not upserts:
-            return self.spark.read.parquet(*plain)
+            return self._scan(plain, users)
 
         changes = self.spark.read.parquet(*upserts)
         key = changes.schema["_key"].dataType.fieldNames()
@@ -128,5 +165,5 @@ class StoredTable(Output):
             latest = changes.join(newest, [*key, "_after"], "left_semi")
         rows = latest.where("_kept").select(columns)
         if plain:
-            rows = rows.unionByName(self.spark.read.parquet(*plain).join(changes, key, "left_anti"))
+            rows = rows.unionByName(self._scan(plain, users).join(changes, key, "left_anti"))
         return rows

@@ -5,7 +5,7 @@ Both go by the time on the user's device, and so count only the rows where that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from reelkin.functions.times import is_timely, utc_date
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RATING_COLUMNS, RATING_KEY
 from reelkin.operators.taste import match_genres
+from reelkin.runtime.scratch import materialize
 from reelkin.settings import Scoring
 from reelkin.sources.store import Store
 from reelkin.streaming.requests import stored_tastes
@@ -24,6 +25,7 @@ from reelkin.streaming.runner import empty_batch, for_each_batch, once_each
 MAX_DELAY_DAYS = 7
 
 _DAILY_SUMS = ("n_events", "n_scored", "squared_errors", "pct_errors")
+_WINDOW_KEY = ["window_start", "movie_id"]
 
 
 def _plausible(feed: DataFrame) -> DataFrame:
@@ -65,32 +67,47 @@ def monitor_errors(
     return for_each_batch(events, store, "errors", update, every)
 
 
+def _first_sightings(pairs: DataFrame, days: int) -> DataFrame:
+    """By ``window_start`` and movie, the ``n_raters`` whom the latest batch saw there for the first time."""
+
+    def windows(sightings: Column | str) -> Column:
+        return F.flatten(F.transform(sightings, lambda seen: F.sequence(F.date_sub(seen.day, days - 1), seen.day)))
+
+    earlier = F.filter("sightings", lambda seen: seen.batch < F.array_max("sightings.batch"))
+    fresh = F.explode(F.array_except(windows("sightings"), windows(earlier))).alias("window_start")
+    return pairs.select(fresh, "movie_id").groupBy(_WINDOW_KEY).agg(F.count("*").alias("n_raters"))
+
+
 def chart_trending(
     feed: DataFrame, store: Store, days: int = 7, n: int = 20, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``trending``: the ``n`` movies with the most distinct raters in the ``days`` from each UTC midnight.
 
-    Counts only rise, so a window's new chart lies within its old chart and the counts that a batch
-    has changed. The other counts stay in the stream's state and are never read again for ranking.
+    The stream's state has one row per user and movie: the days of their ratings, each with the time of
+    the batch that brought it. A batch adds its first sightings to ``window_counts``. Counts only rise,
+    so a window's new chart lies within its old chart and the counts that the batch has changed.
     """
-    rated_on = utc_date(F.col("ts"))
-    starts = F.array(*[F.date_sub(rated_on, back) for back in range(days)])
-    counts = (
-        _plausible(feed)
-        .select(F.explode(starts).alias("window_start"), *RATING_KEY)
-        .dropDuplicates()
-        .groupBy("window_start", "movie_id")
-        .agg(F.count("*").alias("n_raters"))
-    )
-    table = store.table("trending")
+    sighting = F.struct(utc_date(F.col("ts")).alias("day"), F.current_timestamp().alias("batch")).alias("sighting")
+    sightings = _plausible(feed).select(*RATING_KEY, sighting)
+    pairs = sightings.groupBy(RATING_KEY).agg(F.collect_set("sighting").alias("sightings"))
+    counts, charts = store.table("window_counts"), store.table("trending")
 
     def chart(contenders: DataFrame) -> DataFrame:
-        latest = contenders.groupBy("window_start", "movie_id").agg(F.max("n_raters").alias("n_raters"))
+        latest = contenders.groupBy(_WINDOW_KEY).agg(F.max("n_raters").alias("n_raters"))
         ranked = top_rows(latest, ["window_start"], [F.desc("n_raters"), "movie_id"], n)
         return ranked.select("window_start", "rank", "movie_id", "n_raters")
 
     def update(changed: DataFrame, label: str) -> None:
-        table.replace(chart(table.read().drop("rank").unionByName(changed)), label)
+        added = materialize(_first_sightings(changed, days))
+        (oldest,) = added.agg(F.min("window_start")).first()
+
+        def affected() -> DataFrame:
+            return counts.read().where(F.col("window_start") >= F.lit(oldest)).join(added, _WINDOW_KEY, "left_semi")
+
+        totals = affected().unionByName(added).groupBy(_WINDOW_KEY).agg(F.sum("n_raters").alias("n_raters"))
+        counts.upsert(totals, _WINDOW_KEY, label=label)
+        charts.replace(chart(charts.read().drop("rank").unionByName(affected())), label)
 
-    table.start_with(lambda: chart(empty_batch(counts)))
-    return for_each_batch(counts, store, "trending", update, every, output_mode="update")
+    stored = counts.start_with(lambda: _first_sightings(empty_batch(pairs), days))
+    charts.start_with(lambda: chart(stored))
+    return for_each_batch(pairs, store, "trending", update, every, output_mode="update")

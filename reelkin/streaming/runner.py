@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelkin.runtime.files import glob_literal
 from reelkin.runtime.scratch import materialize, scratch_scope
 from reelkin.sources import schemas
-from reelkin.sources.inputs import parse_location
+from reelkin.sources.inputs import STRICT_CSV, csv_schema, parse_location
 from reelkin.sources.store import Store
 
 # Unless told to, no job drops a row for being late. Such state belongs on disk and not on the heap.
@@ -45,8 +45,10 @@ def read_stream(
         return schemas.conform(spark.readStream.table(path), schema)
     if kind == "stored":
         raise ValueError("a stored table can be rewritten and cannot be read as a stream")
-    reader, files = _file_stream(spark, files_per_batch).schema(schema), _as_pattern(path)
-    return reader.csv(files, header=True, escape='"') if kind == "csv" else reader.parquet(files)
+    reader, files = _file_stream(spark, files_per_batch), _as_pattern(path)
+    if kind == "csv":
+        return reader.options(**STRICT_CSV).csv(files, csv_schema(spark, files, schema)).toDF(*schema.fieldNames())
+    return reader.schema(schema).parquet(files)
 
 
 def read_line_stream(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -112,8 +114,3 @@ def for_each_batch(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(store.spark):
         return writer.option("checkpointLocation", f"{store.path}/checkpoints/{name}").start()
-
-
-def batch_number(label: str) -> int:
-    """The number, from 0, of the batch that ``for_each_batch`` gave this label."""
-    return int(label.rpartition("-")[2])

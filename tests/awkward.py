@@ -109,6 +109,7 @@ def _requests(chance, feed):
         calls.append((user, movie, moment(FEED_START + chance.randint(0, 12 * DAY))))
     calls += [(74, 11, moment(FEED_START)), (74, 24, moment(FEED_START))]
     calls += [(user, None, moment(FEED_START)) for user in (None, 404, 70, 3)]
+    calls += [(user, None, moment(FEED_START + 12 * DAY)) for user in (70, 3)]
     rows = [(number, *call) for number, call in enumerate(calls)]
     return rows + rows[::9]
 

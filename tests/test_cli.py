@@ -1,5 +1,6 @@
 """The command line on the worked example, down to the text of the reports."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -74,6 +75,36 @@ def test_imported_means_and_similarities_are_used_as_they_are(run, tmp_path):
     ]
 
 
+def test_the_default_mean_and_the_diagonal_can_be_chosen(run, tmp_path):
+    (tmp_path / "means.csv").write_text("1,2.5\n")
+    (tmp_path / "matrix.csv").write_text("userId, 1, 7\n1, 1.0, 0.25\n7, 0.25, 1.0\n")
+    run("import-precomputed --means-csv {out}/means.csv --matrix-csv {out}/matrix.csv")
+    store = run("neighbour-lists --ratings {ratings} --precomputed {out} --users 1 1 --default-mean 2")
+    assert rows_of(store.table("neighbour_lists").read(), "movie_id", "lift") == [(70, 100.0)]
+    run("export-matrices --ratings {ratings} --cohorts {cohorts} --diagonal 7")
+    assert lines_in(f"{store.files('similarity_matrices').current_folder()}/cohort_id=2")[1].startswith("4, 7.0, ")
+
+
+def test_a_run_of_similar_users_serves_the_jobs_that_it_covers(run):
+    lists = "neighbour-lists --ratings {ratings} --users 2 4 -k 2"
+    fresh = rows_of(run(lists).table("neighbour_lists").read())
+    run("similar-users --ratings {ratings} --users 1 5 -k 3")
+    assert rows_of(run(f"{lists} --precomputed {{out}}").table("neighbour_lists").read()) == fresh != []
+    for uncovered in ("-k 4", "--users 2 6", "--keep-ties", "--min-common 2"):
+        with pytest.raises(ValueError, match="only serve"):
+            run(f"{lists} --precomputed {{out}} {uncovered}")
+
+
+def test_lists_from_refreshed_similarities_equal_fresh_ones(run, example_csv, tmp_path):
+    (tmp_path / "both.csv").mkdir()
+    for name in ("ratings", "new_ratings"):
+        shutil.copy(example_csv[name], tmp_path / "both.csv")
+    lists = "neighbour-lists --ratings {out}/both.csv"
+    fresh = rows_of(run(lists).table("neighbour_lists").read())
+    run("refresh-similarities --ratings {ratings} --new-ratings {new_ratings}")
+    assert rows_of(run(f"{lists} --precomputed {{out}}").table("neighbour_lists").read()) == fresh
+
+
 def test_a_stored_model_and_a_stored_pool_serve_later_jobs(run):
     assert run("train --ratings {ratings} --n-factors 2 --iterations 2").load_model().settings.n_factors == 2
     shared = "--ratings {ratings} --movies {movies} --budget 4 --profile-size 1 --neighbour-quota 1"
@@ -148,9 +179,8 @@ OTHER_JOBS = {
     "stream-conversions --requests {rec_requests} --new-ratings {new_ratings}": "conversions",
     "stream-errors --new-ratings {new_ratings} --ratings {ratings} --movies {movies}": "daily_errors",
     "stream-trending --new-ratings {new_ratings}": "trending",
-    "stream-lists --requests {rec_requests} --new-ratings {new_ratings} --ratings {ratings} --movies {movies}": (
-        "list_answers"
-    ),
+    "stream-lists --requests {rec_requests} --new-ratings {new_ratings} --ratings {ratings} --movies {movies} "
+    "--period-seconds 2592000": "list_answers",
 }
 
 

@@ -9,8 +9,10 @@ from reelkin.operators.lift import top_lifts
 from reelkin.operators.ratings import raters
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
+from reelkin.runtime.limits import USER_BUCKETS
 from reelkin.settings import WITHOUT_FACTORS
-from tests.helpers import configured
+from reelkin.sources.store import Store
+from tests.helpers import configured, rows_of
 
 
 @pytest.fixture
@@ -53,3 +55,13 @@ def test_a_table_is_broadcast_only_within_the_session_s_limit(spark, recommender
     assert "BroadcastHashJoin" in plan(lookup(matrix.ratings, matrix.means, "user_id"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
         assert "Broadcast" not in plan(lookup(matrix.ratings, matrix.means, "user_id"))
+
+
+def test_a_batch_of_one_user_reads_one_partition_of_the_stored_ratings(spark, recommender, plan, tmp_path):
+    ratings, table = recommender.matrix.ratings, Store(spark, str(tmp_path)).table("ratings")
+    with configured(spark, {USER_BUCKETS.setting: 9}):
+        table.replace(ratings)
+    table.upsert(ratings.where("movie_id = 11"), ["user_id", "movie_id"])
+    history = table.read(spark.range(1, 2).toDF("user_id"))
+    assert re.search(r"PartitionFilters: \[[^]]*user_bucket#\d+ = [0-8]\)", plan(history))
+    assert rows_of(history) == rows_of(ratings.where("user_id = 1"))

@@ -4,17 +4,22 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelkin.operators.neighbours import nearest_neighbours
+from reelkin.operators.ratings import RatingMatrix
 from reelkin.queries import folder, streams
-from reelkin.queries.definitions import GENRE_MODEL, POOLED, SCORES
+from reelkin.queries.definitions import GENRE_MODEL, IS_TIMELY, IS_VALID, POOLED, SCORES
 from reelkin.queries.folder import DataFolder
+from reelkin.settings import FactorSettings, HybridSettings
 from reelkin.sources import schemas
 from reelkin.sources.inputs import read_movies, read_ratings
 from reelkin.sources.store import Store
 from reelkin.streaming.ingest import file_accounts, ingest_rating_lines
+from reelkin.streaming.monitors import chart_trending
 from reelkin.streaming.requests import answer_score_requests
 from reelkin.streaming.runner import read_line_stream, read_stream
-from reelkin.streaming.serving import keep_lists
+from reelkin.streaming.serving import serve_lists
 from tests import awkward
 from tests.helpers import assert_matches_sql, rows_of, run_duckdb, stopping_at
 
@@ -92,30 +97,68 @@ def test_old_requests_can_be_forgotten(spark, awkward_dir, tmp_path, store):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 5
 
 
-def test_every_list_request_gets_one_list_that_reflects_the_feed(spark, awkward_dir, tmp_path, store):
+def test_the_trending_state_has_one_row_per_user_and_movie(spark, awkward_dir, store):
+    query = chart_trending(DataFolder(spark, awkward_dir).stream("new_ratings"), store)
+    query.awaitTermination()
+    pairs = run_duckdb(
+        awkward_dir, f"SELECT DISTINCT user_id, movie_id FROM new_ratings WHERE {IS_VALID} AND {IS_TIMELY}"
+    )
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == len(pairs)
+
+
+def test_every_list_request_gets_one_list_from_the_ratings_before_its_week(spark, awkward_dir, tmp_path, store):
     answers = streams.stream_hybrid_serving(spark, awkward_dir)
     answers.write.parquet(f"{tmp_path}/answers")
     rows = answers.toPandas().sort_values(["request_id", "rank"])
-    asked = run_duckdb(awkward_dir, "SELECT DISTINCT request_id FROM rec_requests WHERE movie_id IS NULL")
+    weeks = """SELECT DISTINCT request_id, floor(epoch(requested_at) / 604800) AS week
+               FROM rec_requests WHERE movie_id IS NULL"""
+    week_of = dict(rows_of(run_duckdb(awkward_dir, weeks)))
 
-    assert set(rows.request_id) == set(asked["request_id"].to_pylist())
+    assert set(rows.request_id) == set(week_of) and len(set(week_of.values())) > 2
     assert (rows.groupby("request_id").cumcount() + 1 == rows["rank"]).all() and rows["rank"].max() == 10
     assert not rows.duplicated(["request_id", "movie_id"]).any()
     assert set(rows[rows.user_id.isna() | (rows.user_id == 404)].source) == {"chart"}
-    assert "factor" in set(rows[rows.user_id == 70].source)
-
-    # Users 3 and 70 are in the feed, so their lists must be scored from, and avoid, all of their ratings.
-    unrated = f"""WITH {POOLED}, {GENRE_MODEL},
-                  asked AS (FROM '{tmp_path}/answers/*.parquet' ANTI JOIN rated USING (user_id, movie_id)), {SCORES}
-                  SELECT user_id, movie_id, score FROM scores WHERE user_id IN (3, 70)"""
-    served = answers.where("user_id IN (3, 70)").select("user_id", "movie_id", "score").distinct()
-    assert_matches_sql(served, awkward_dir, unrated)
+    before_first_rating, afterwards = rows[rows.user_id == 70].groupby("request_id").source.agg(set)
+    assert before_first_rating == {"chart"} and "factor" in afterwards
+
+    # Every personal list must be scored from, and avoid, exactly the ratings that had arrived when its week began.
+    for week in set(week_of.values()):
+        personal = f"source <> 'chart' AND request_id IN ({', '.join(str(i) for i in week_of if week_of[i] == week)})"
+        so_far = POOLED.replace("new_ratings", f"(FROM new_ratings WHERE epoch(arrived_at) < {week * 604800})")
+        unrated = f"""WITH {so_far}, {GENRE_MODEL},
+                      asked AS (FROM '{tmp_path}/answers/*.parquet' ANTI JOIN rated USING (user_id, movie_id)
+                                WHERE {personal}), {SCORES}
+                      SELECT user_id, movie_id, score FROM scores"""
+        assert_matches_sql(
+            answers.where(personal).select("user_id", "movie_id", "score").distinct(), awkward_dir, unrated
+        )
     assert rows_of(streams.stream_hybrid_serving(spark, awkward_dir)) == rows_of(answers)
 
 
-def test_a_rebuild_fits_vectors_for_new_movies(spark, example_csv, tmp_path, store):
-    (tmp_path / "feed.csv").write_text("userId,movieId,rating,timestamp\n1,80,5.0,9\n")
-    feed = read_stream(spark, f"{tmp_path}/feed.csv", schemas.RATINGS)
-    log, movies = read_ratings(spark, example_csv["ratings"]), read_movies(spark, example_csv["movies"])
-    keep_lists(feed, log, movies, store, rebuild_every=1).awaitTermination()
-    assert store.load_model().vectors.where("side = 'movie' AND entity_id = 80").count() == 1
+def test_a_rating_changes_later_answers_only_even_across_stops_and_late_requests(spark, example_csv, tmp_path, store):
+    def deliver(name, part, *rows):
+        (tmp_path / name).mkdir(exist_ok=True)
+        timed = [(*row[:-1], awkward.moment(awkward.FEED_START + row[-1] * 3_600)) for row in rows]
+        awkward.write_rows(tmp_path / name / f"{part}.parquet", name, timed)
+
+    def serve():
+        inputs = [
+            read_stream(spark, str(tmp_path / name), folder.TABLES[name]) for name in ("rec_requests", "new_ratings")
+        ]
+        log, movies = read_ratings(spark, example_csv["ratings"]), read_movies(spark, example_csv["movies"])
+        settings = HybridSettings(distinct_movies=True, factors=FactorSettings(n_factors=2, iterations=1))
+        serve_lists(*inputs, log, movies, store, settings).awaitTermination()
+
+    deliver("new_ratings", 0, (1, 50, 4.0, 9, 0.5), (1, 80, 5.0, 9, 0.5), (1, 60, 4.0, 9, 1.5), (1, 90, 5.0, 9, 1.5))
+    deliver("rec_requests", 0, (0, 1, None, 0.2), (1, 1, None, 1.2))
+    serve()
+    deliver("rec_requests", 1, (2, 1, None, 2.2), (3, 1, None, 1.3), (4, 1, None, 0.3), (1, 1, None, 1.2))
+    with stopping_at("editions"), pytest.raises(StreamingQueryException, match="Stopped"):
+        serve()
+    serve()
+
+    lists = store.table("list_answers").read().groupBy("request_id").agg(F.sort_array(F.collect_list("movie_id")))
+    assert dict(lists.collect()) == {0: [40, 50, 60], 1: [40, 60], 2: [40], 3: [40, 60], 4: [40, 50, 60]}
+    assert store.load_model().vectors.where("side = 'movie' AND entity_id IN (80, 90)").count() == 2
+    renewed = nearest_neighbours(RatingMatrix(store.table("ratings").read())).where("user_id = 1")
+    assert rows_of(store.table("neighbours").read().where("user_id = 1")) == rows_of(renewed)
