@@ -112,7 +112,8 @@ def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         met = corpus.join(F.broadcast(index), "token")
     else:
         texts = one_per_key(docs.select("doc_id", "text"), "doc_id", "text")
-        met = texts.select(*KEY, plain_words("row.text").alias("words")).join(lookup(corpus.drop("words"), index, "token"), KEY)
+        probes = lookup(corpus.drop("words"), index, "token")
+        met = texts.select(*KEY, plain_words("row.text").alias("words")).join(probes, KEY)
     return met.where(long_enough & in_position).select(
         *KEY, *index.columns, start.alias("start"), F.slice("words", start + 1, length).alias("stretch")
     )
@@ -121,7 +122,8 @@ def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """``hit_words`` and ``item_ids`` by ``KEY``, from the candidates that hold when compared word for word."""
     contained = F.filter(
-        F.sequence(F.lit(1), "n_shingles"), lambda at: F.slice("stretch", at, "width") == F.slice("passage", at, "width")
+        F.sequence(F.lit(1), "n_shingles"),
+        lambda at: F.slice("stretch", at, "width") == F.slice("passage", at, "width"),
     )
     places = F.sequence("start", F.col("start") + F.size("passage") - 1)
     verified = F.explode(F.when(F.size(contained) >= F.col("needed"), places))

@@ -95,7 +95,8 @@ class Rewritten:
 
     def origin(self, position: int) -> tuple[int, int]:
         """The span of the source that the character at ``position`` stands for."""
-        _, end, source_start, source_end = self._edits[bisect_right(self._edits, position, key=lambda edit: edit[0]) - 1]
+        n_begun = bisect_right(self._edits, position, key=lambda edit: edit[0])
+        _, end, source_start, source_end = self._edits[n_begun - 1]
         copied_from = source_end + position - end
         return (source_start, source_end) if position < end else (copied_from, copied_from + 1)
 

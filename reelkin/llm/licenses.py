@@ -21,7 +21,7 @@ from reelkin.llm.license_rules import SIGNATURES, Signature
 from reelkin.llm.rows import packed
 from reelkin.llm.words import plain_words
 
-_RULE = "struct<priority: int, label: string, confidence: double, pinned: boolean, keywords: array<string>, regex: string>"
+_RULE = "priority: int, label: string, confidence: double, pinned: boolean, keywords: array<string>, regex: string"
 _WORD_NUMBER = "(?: [0-9]++:)"
 
 
@@ -38,7 +38,7 @@ def _rule_table(signatures: Sequence[Signature]) -> Column:
         }
         for priority, rule in enumerate(signatures)
     ]
-    return F.from_json(F.lit(json.dumps(rules)), f"array<{_RULE}>")
+    return F.from_json(F.lit(json.dumps(rules)), f"array<struct<{_RULE}>>")
 
 
 def _matches(words: Column, rules: Column) -> Column:
@@ -109,10 +109,11 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     confidence, or 0. Of two detections of the same words, the earlier rule's stands. A null or empty
     text has no detections, and repeated rows each get a result.
     """
-    scanned = let(
-        plain_words("text"),
-        lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _detections(words, signatures).alias("detections")),
-    )
+
+    def scan(words: Column) -> Column:
+        return F.struct(F.size(words).cast("long").alias("n_words"), _detections(words, signatures).alias("detections"))
+
+    scanned = let(plain_words("text"), scan)
     standing = F.filter("scan.detections", lambda each: each.label.isNotNull() & (each.pinned | ~each.suppressed))
     return docs.select(packed("n_words", "detections", "labels", "score"), scanned.alias("scan")).select(
         "row.*",

@@ -74,7 +74,8 @@ def _with_distribution(rates: DataFrame) -> DataFrame:
     """
     rate, reach = F.col("rate"), _TAIL * (F.sqrt("rate") + 1)
     fewest = F.greatest(F.floor(rate - reach), F.lit(0))
-    steps = F.transform(F.sequence(fewest, F.ceil(rate + reach)), lambda n, at: F.when(at > 0, F.ln(rate / n)).otherwise(0.0))
+    counts = F.sequence(fewest, F.ceil(rate + reach))
+    steps = F.transform(counts, lambda count, at: F.when(at > 0, F.ln(rate / count)).otherwise(0.0))
     masses = running(F.transform(running(steps, operator.add), lambda log_mass: F.exp(log_mass)), operator.add)
     cdf = let(masses, lambda sums: F.transform(sums, lambda mass: mass / F.element_at(sums, -1)))
     return rates.withColumns({"fewest": fewest, "cdf": cdf})

@@ -64,7 +64,7 @@ class QualityRules:
 
     Attributes:
         min_words, max_repeat_percent: the base rules, which hold in every group. Documents that fail
-            them are rejected and stay out of the sketches.
+            them are rejected outright: they stay out of the sketches and are not held against the fences.
         fence: how many interquartile ranges beyond a quartile a signal may lie.
         min_documents: a smaller group uses the merged sketch of its language, or else of all documents.
     """
@@ -83,16 +83,21 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> Column:
         return F.slice(words, start, REPEAT_WINDOW)
 
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(ordered, lambda own, at: own.text.isin(F.get(ordered, at - 1).text, F.get(ordered, at + 1).text))
-        return F.sort_array(twins.start)
+        def has_twin(own: Column, at: Column) -> Column:
+            return own.text.isin(F.get(ordered, at - 1).text, F.get(ordered, at + 1).text)
+
+        return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(ascending: Column) -> Column:
-        fresh = F.transform(ascending, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(ascending, at - 1)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(ascending, lambda start, at: start - F.get(ascending, at - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start")))
+    windows = F.transform(starts, spelled_out)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - (REPEAT_WINDOW - 1), 0)
@@ -134,7 +139,8 @@ def sketch(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFra
         bucket = F.ceil(F.ln(F.greatest(signal.value, F.lit(SMALLEST_VALUE))) / math.log(BUCKET_RATIO))
         return F.struct(F.lit(signal.name).alias("signal"), bucket.alias("bucket"))
 
-    entries = measured.where(~F.col("base_failed")).select("lang", "source", F.inline(F.array(*map(entry, rules.signals))))
+    sound = measured.where(~F.col("base_failed"))
+    entries = sound.select("lang", "source", F.inline(F.array(*map(entry, rules.signals))))
     return entries.groupBy(entries.columns).agg(F.count("*").alias("n"))
 
 
@@ -146,7 +152,8 @@ def _scopes() -> Column:
 
 def _fences(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     """For each ``scope`` with enough documents, the map ``fences`` from signal to ``low`` and ``high``."""
-    merged = sketches.select(_scopes(), "signal", "bucket", "n").groupBy("scope", "signal", "bucket").agg(F.sum("n").alias("n"))
+    scoped = sketches.select(_scopes(), "signal", "bucket", "n")
+    merged = scoped.groupBy("scope", "signal", "bucket").agg(F.sum("n").alias("n"))
     one_sketch = Window.partitionBy("scope", "signal")
     ranked = merged.withColumn("rank", F.sum("n").over(one_sketch.orderBy("bucket")) / F.sum("n").over(one_sketch))
 
@@ -174,7 +181,8 @@ def _judge(measured: DataFrame, rules: QualityRules, earlier: DataFrame | None)
 
     def if_outside(signal: Signal) -> Column:
         bounds = F.col("fences")[signal.name]
-        return F.when((signal.value > bounds.high) | (signal.value < bounds.low) & F.lit(signal.two_sided), signal.name)
+        is_outside = (signal.value > bounds.high) | ((signal.value < bounds.low) & F.lit(signal.two_sided))
+        return F.when(~F.col("base_failed") & is_outside, signal.name)
 
     return (
         lookup(measured.select("*", group), narrowest, "group", "left")

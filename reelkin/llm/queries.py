@@ -1,11 +1,14 @@
 """The operators with their production parameters, as functions of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents.parquet``, ``benchmark.parquet`` and ``pages.parquet``. The reports
-give digests in place of long lists, so that two runs can be compared row by row.
+give digests in place of long lists, so that two runs can be compared row by row. Where SQL can
+state a result, the plain statement for DuckDB stands beside the query, and the tests compare the two.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +66,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATED_WORDS_SQL = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, id, is_item,
+           regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, text, false AS is_item FROM documents
+          UNION ALL SELECT item_id, text, true FROM benchmark)
+),
+widths AS (SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0),
+stretches AS (
+    SELECT n, id, is_item, width, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
+    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
+),
+hits AS (
+    SELECT n, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items
+    FROM (
+        SELECT own.n, other.id::VARCHAR AS item, unnest(range(own.start, own.start + own.width)) AS place
+        FROM stretches own JOIN stretches other USING (passage) WHERE other.is_item AND NOT own.is_item
+    )
+    GROUP BY n
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.n IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits ON hits.n = texts.n WHERE NOT is_item
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether it is kept, and the signals in which it is an outlier of its group."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -70,6 +101,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
 
+QUALITY_VERDICTS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, *, regexp_extract_all(text, '[^ \t-\r]+') AS words,
+           [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+    FROM (SELECT doc_id, lang, source, coalesce(text, '') AS text FROM documents)
+),
+twins AS (
+    FROM (SELECT n, unnest(range(1, len(words) - 6)) AS start,
+                 unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS passage FROM texts)
+    QUALIFY count(*) OVER (PARTITION BY n, passage) > 1
+),
+repeats AS (
+    SELECT n, count(DISTINCT place) AS covered FROM (SELECT n, unnest(range(start, start + 8)) AS place FROM twins)
+    GROUP BY n
+),
+counts AS (
+    SELECT n, doc_id, lang, source, len(words) AS n_words, len(regexp_replace(text, '[ \t-\r]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+           n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+           [word_chars / n_words, n_symbols / n_words, n_dup_lines / len(lines),
+            len(regexp_extract_all(text, '\p{Lu}')) / word_chars,
+            len(regexp_extract_all(text, '\p{P}')) / word_chars] AS ratios
+    FROM texts LEFT JOIN repeats USING (n)
+),
+signals AS (
+    SELECT *, unnest([[lang, source], [lang], []]) AS scope, ceil(ln(greatest(ratio, 1e-6)) / ln(1.02)) AS bucket
+    FROM (
+        SELECT n, lang, source, unnest(ratios) AS ratio, unnest(range(5)) AS place,
+               unnest(['word_length', 'symbols', 'duplicate_lines', 'capitals', 'punctuation']) AS signal,
+               unnest([0.75, 0.035, 0.125, 0.1, 0.06]) AS least_spread
+        FROM counts WHERE NOT base_failed
+    )
+),
+fences AS (
+    SELECT scope, signal, pow(1.02, quantile_disc(bucket, 0.25)) AS q1, pow(1.02, quantile_disc(bucket, 0.75)) AS q3,
+           3 * greatest(q3 - q1, max(least_spread)) AS margin
+    FROM signals GROUP BY scope, signal HAVING count(*) >= 100 OR len(scope) = 0
+),
+outside AS (
+    SELECT n, string_agg(signal, ',' ORDER BY place) AS names
+    FROM (FROM signals JOIN fences USING (scope, signal) QUALIFY len(scope) = max(len(scope)) OVER (PARTITION BY n))
+    WHERE ratio > q3 + margin OR signal = 'word_length' AND ratio < q1 - margin GROUP BY n
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+       NOT base_failed AND names IS NULL AS kept, coalesce(names, '') AS outliers
+FROM counts LEFT JOIN outside USING (n)
+"""
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's plain identifiers, counted by kind and digested, and all its ``spans``, disguised ones too."""
 
@@ -93,6 +174,18 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+RESPONSES_AND_REVISITS_SQL = """
+SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, first_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           min(page_id) OVER (PARTITION BY payload) AS first_id,
+           payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS is_revisit
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license labels and score, beside the places and labels of the pinned base phrases."""
     base = F.filter("detections", lambda detection: detection.pinned)

@@ -66,12 +66,9 @@ class _Axis:
 
 def _split(points: DataFrame, full_extents: dict[_Axis, float]) -> DataFrame:
     """Halve every node. A node is the run of ``leaves`` shards from ``shard`` on; an odd run is cut in proportion."""
-    widths = [
-        F.struct((axis.extent / (full or 1.0)).alias("width"), F.lit(-order).alias("earlier"), F.lit(axis.name).alias("axis"))
-        for order, (axis, full) in enumerate(full_extents.items())
-    ]
-    widest = materialize(points.groupBy("shard").agg(F.array_max(F.array(*widths)).axis.alias("axis")))
-    along = [F.when(F.col("axis") == axis.name, F.col(axis.name)) for axis in full_extents]
+    widths = F.array(*[axis.extent / (full or 1.0) for axis, full in full_extents.items()])
+    widest = materialize(points.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).alias("widest")))
+    along = [F.when(F.col("widest") == number, F.col(axis.name)) for number, axis in enumerate(full_extents, 1)]
     ties = [*(axis.name for axis in full_extents), "text_crc32", *KEY, "serial"]
     summed = number_rows(lookup(points, widest, "shard"), ["shard"], [*along, *ties], weight="size")
 

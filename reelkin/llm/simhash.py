@@ -72,7 +72,10 @@ def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
 def bucket_entries(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Each distinct ``fingerprint`` in all its buckets: the chain's ``start``, a ``mask`` and the ``bits`` under it."""
     bits = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
-    keys = [F.struct(F.lit(start).alias("start"), F.lit(mask).cast("long").alias("mask")) for start, mask in settings.ring.keys()]
+    keys = [
+        F.struct(F.lit(start).alias("start"), F.lit(mask).cast("long").alias("mask"))
+        for start, mask in settings.ring.keys()
+    ]
     entries = fingerprints.select(F.inline(F.array(*keys)), "fingerprint").select("*", bits)
     settled = []
     while not (crowded := _crowded_buckets(entries, settings.bucket_size)).isEmpty():
@@ -82,7 +85,8 @@ def bucket_entries(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
         longer = {(mask, finer) for mask in masks for _, finer in settings.ring.keys(mask)}
         divisions = fingerprints.sparkSession.createDataFrame(sorted(longer), "mask long, finer long")
         divided = lookup(entries, crowded, _BUCKET, "left_semi").join(F.broadcast(divisions), "mask")
-        entries = materialize(divided.select("start", F.col("finer").alias("mask"), "fingerprint").distinct()).select("*", bits)
+        parts = divided.select("start", F.col("finer").alias("mask"), "fingerprint").distinct()
+        entries = materialize(parts).select("*", bits)
     return reduce(DataFrame.unionByName, settled, entries)
 
 
@@ -99,9 +103,8 @@ def fingerprint_components(fingerprints: DataFrame, settings: SimHash = SimHash(
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
-    prints = materialize(
-        docs.select("doc_id", *content_key("doc_id", "text"), simhash("text", settings.shingle_words).alias("fingerprint"))
-    )
+    hashed = simhash("text", settings.shingle_words).alias("fingerprint")
+    prints = materialize(docs.select("doc_id", *content_key("doc_id", "text"), hashed))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *KEY)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")))
     members = materialize(

@@ -46,7 +46,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """For each ``digest`` that several pages share, the ``original``: the page with the smallest id, null last."""
     original = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id")).alias("original")
-    shared = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(original, F.count("*").alias("n"))
+    long_enough = captures.where(F.length("payload") >= min_revisit_bytes)
+    shared = long_enough.groupBy("digest").agg(original, F.count("*").alias("n"))
     return materialize(shared.where(F.col("n") > 1).drop("n"))
 
 
@@ -133,7 +134,8 @@ def read_archives(
     is_large = F.col("length") > stream_above_bytes
     whole = files.where(~is_large).select("path", "content")
     streamed = files.where(is_large).select("path", F.lit(None).cast("binary").alias("content"))
-    entries = whole.union(streamed).mapInArrow(partial(salvage_files, most_bytes=max_record_bytes), from_arrow_schema(ENTRIES))
+    read = partial(salvage_files, most_bytes=max_record_bytes)
+    entries = whole.union(streamed).mapInArrow(read, from_arrow_schema(ENTRIES))
     return entries.withColumns(
         {
             "record_type": _field("WARC-Type"),
@@ -163,9 +165,13 @@ def index_captures(entries: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses = captures.where(~is_revisit)
     originals = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias(
+            "refers_to"
+        ), "payload_bytes", "payload_digest"
     ).dropDuplicates(["refers_to_record"])
-    revisits = lookup(captures.where(is_revisit).drop("payload_bytes", "payload_digest"), originals, "refers_to_record", "left")
+    revisits = lookup(
+        captures.where(is_revisit).drop("payload_bytes", "payload_digest"), originals, "refers_to_record", "left"
+    )
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive", "offset", "length"
     )

@@ -71,7 +71,9 @@ def test_notices_get_their_most_specific_label(spark):
 def test_of_two_overlapping_detections_the_earlier_rule_wins(spark):
     left, right = Signature("left", "A b", 0.5), Signature("right", "b C", 0.5)
     docs = table(spark, documents(["a b c"]))
-    assert [scan_licenses(docs, rules).first().labels for rules in ([left, right], [right, left])] == [["left"], ["right"]]
+    assert [
+        scan_licenses(docs, rules).first().labels for rules in ([left, right], [right, left])
+    ] == [["left"], ["right"]]
 
 
 def test_odd_rows_and_a_text_of_nothing_but_notices(spark):
@@ -91,8 +93,14 @@ def test_the_report_lists_every_place_of_the_base_phrases(spark, medium_dir):
 
     def expected(doc_id, text):
         words = plain(text)
-        hits = {at: label for phrase, label in phrases.items() for at in range(len(words)) if words[at : at + phrase.count(" ") + 1] == phrase.split()}
-        return doc_id, len(words), len(hits), min(hits, default=None), max(hits, default=None), ",".join(sorted(set(hits.values())))
+        hits = {
+            at: label
+            for phrase, label in phrases.items()
+            for at in range(len(words))
+            if words[at : at + phrase.count(" ") + 1] == phrase.split()
+        }
+        labels = ",".join(sorted(set(hits.values())))
+        return doc_id, len(words), len(hits), min(hits, default=None), max(hits, default=None), labels
 
     report = license_report(spark, medium_dir).collect()
     docs = read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()

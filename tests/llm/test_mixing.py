@@ -15,12 +15,18 @@ from tests.llm.samples import bag, odd_documents, table, with_clashing_columns
 @pytest.fixture(scope="module")
 def docs(spark):
     source = F.when(F.col("id") < 16_000, "web").when(F.col("id") < 20_000, "books").when(F.col("id") < 20_004, "tiny")
-    return materialize(spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("123456789").alias("text"), source.alias("source")))
+    return materialize(
+        spark.range(21_000).select(
+            F.col("id").alias("doc_id"), F.lit("123456789").alias("text"), source.alias("source")
+        )
+    )
 
 
 def test_the_counts_are_poisson_with_the_rate_that_meets_the_weights(docs, split_everything):
     mixed = mix(docs, Mixture({"web": 1, "books": 2, None: 1, "absent": 5})).toPandas()
-    assert Counter(mixed.source.fillna("none")) == pytest.approx({"web": 5_250, "books": 10_500, "none": 5_250}, rel=0.05)
+    assert Counter(mixed.source.fillna("none")) == pytest.approx(
+        {"web": 5_250, "books": 10_500, "none": 5_250}, rel=0.05
+    )
     rate, books = 10_500 / 4_000, mixed[mixed.source == "books"].groupby("doc_id")["copy"]
     assert (books.max() + 1 == books.nunique()).all() and (books.size() == books.nunique()).all()
     for copies in range(1, 7):

@@ -27,10 +27,35 @@ def plain_spans_by_hand(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (pattern, holds) in kinds.items() for match in re.finditer(pattern, text) if holds(match[0])]
-
-
-PIECES = ["a", "B.c", "@", "@d.e", ".", "-", "_", "+1", " ", "(", "0", "00000", "25.6", "1.0.", "é", "\u200b", " dot ", "[at]", "nine "]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, holds) in kinds.items()
+        for match in re.finditer(pattern, text)
+        if holds(match[0])
+    ]
+
+
+PIECES = [
+    "a",
+    "B.c",
+    "@",
+    "@d.e",
+    ".",
+    "-",
+    "_",
+    "+1",
+    " ",
+    "(",
+    "0",
+    "00000",
+    "25.6",
+    "1.0.",
+    "é",
+    "\u200b",
+    " dot ",
+    "[at]",
+    "nine ",
+]
 
 
 @settings(max_examples=3_000, derandomize=True, database=None, deadline=None)
@@ -63,12 +88,16 @@ def test_the_plain_spans_are_those_of_the_textbook_patterns(text):
 )
 def test_a_disguise_is_found_at_its_own_characters(kind, disguise):
     text = f"\U0001f600 ﬁrst\u200b two (dot) notes: {disguise}, then more"
-    assert (kind, disguise) in [(found, text[start:end]) for found, start, end, disguised in find_spans(text) if disguised]
+    assert (kind, disguise) in [
+        (found, text[start:end]) for found, start, end, disguised in find_spans(text) if disguised
+    ]
     assert redact(text) == text.replace(disguise, f"[{kind.upper()}]")
 
 
 def test_ordinary_sentences_are_left_alone():
-    assert find_spans("Meet at noon. Look at example.com, one or two plus three. The dot com years, version 1.2.3") == []
+    assert find_spans(
+        "Meet at noon. Look at example.com, one or two plus three. The dot com years, version 1.2.3"
+    ) == []
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at ", " at a", "one ", "[", "ж"])
@@ -83,7 +112,9 @@ def test_odd_rows_keep_their_columns(spark):
     docs = with_clashing_columns(table(spark, odd_documents() + documents([f"{long_text} jane [at] mail.example"])))
     found = find_personal_data(docs)
     assert bag(found.drop("spans").collect()) == bag(docs.drop("spans").collect())
-    assert [row.spans for row in found.collect() if row.spans] == [[("email", len(long_text) + 1, len(long_text) + 23, True)]]
+    assert [row.spans for row in found.collect() if row.spans] == [
+        [("email", len(long_text) + 1, len(long_text) + 23, True)]
+    ]
     changed = redact_personal_data(docs).select("text").exceptAll(docs.select("text"))
     assert [row.text for row in changed.collect()] == [f"{long_text} [EMAIL]"]
     assert find_personal_data(docs.limit(0)).collect() == []
@@ -93,7 +124,9 @@ def test_the_report_matches_the_textbook_patterns_on_the_sample_corpus(spark, me
     def expected(doc_id, text):
         spans = plain_spans_by_hand(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        return doc_id, *[sum(span[0] == kind for span in spans) for kind in KINDS], hashlib.sha256(listed.encode()).hexdigest(), listed
+        return doc_id, *[
+            sum(span[0] == kind for span in spans) for kind in KINDS
+        ], hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     assert bag(personal_data_report(spark, medium_dir).collect()) == bag(expected(*row) for row in docs)

@@ -74,6 +74,7 @@ def test_the_filter_keeps_whole_rows_and_takes_an_empty_table(spark):
 
 
 def test_the_verdicts_agree_with_the_quality_labels(spark, medium_dir):
-    judged = quality_verdicts(spark, medium_dir).where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    judged = quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1

@@ -66,7 +66,9 @@ def test_crowded_buckets_lose_no_link(spark, settings):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
         found = fingerprint_components(table(spark, [(each,) for each in prints], "fingerprint long"), settings)
     groups = {frozenset(row[1]) for row in found.groupBy("leader").agg(F.collect_list("fingerprint")).collect()}
-    assert groups == {group for group in components_by_hand(prints, settings.ring.max_distance).values() if len(group) > 1}
+    assert groups == {
+        group for group in components_by_hand(prints, settings.ring.max_distance).values() if len(group) > 1
+    }
 
 
 def test_no_bucket_stays_crowded(spark):
@@ -85,7 +87,9 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, split_everythin
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id").collect()) == bag((i,) for i in (-3, -4, -5, -6, -7, -8, -8, None, None, 2**63 - 1, 0))
+    assert bag(kept.select("doc_id").collect()) == bag(
+        (i,) for i in (-3, -4, -5, -6, -7, -8, -8, None, None, 2**63 - 1, 0)
+    )
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -43,7 +43,11 @@ def test_templates_learnt_from_a_few_labels_judge_the_unlabelled_pages(spark, sp
         "https://other.example/tag/{n:032x}": (False, "/tag/{id}"),
         "https://spam.example/a/b/c/{slug}": (True, "/a/b/**"),
     }
-    pages = [(pattern.format(n=n, slug=slug(n)), n % 5 == 0, *truth) for pattern, truth in sections.items() for n in range(100)]
+    pages = [
+        (pattern.format(n=n, slug=slug(n)), n % 5 == 0, *truth)
+        for pattern, truth in sections.items()
+        for n in range(100)
+    ]
     rows = [(page_id, url, bad if labelled else None) for page_id, (url, labelled, bad, _) in enumerate(pages)]
     judged = judge_urls(table(spark, rows, PAGES), tree=TemplateTree(max_depth=3)).orderBy("page_id").collect()
     assert [(row.verdict == "block", row.template) for row in judged] == [page[2:] for page in pages]

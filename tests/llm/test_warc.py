@@ -18,7 +18,8 @@ PAGES = "page_id long, url string, html string"
 
 def record(payload):
     digest = base64.b32encode(hashlib.sha1(payload).digest())
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(payload), payload)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n"
+    return header % (digest, len(payload)) + payload + b"\r\n\r\n"
 
 
 def salvaged(content, most_bytes=1 << 20):
@@ -61,13 +62,17 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, split_ev
     ]
     revisits = [(page_id, "https://b.example/", shared) for page_id in (None, *range(10, 70))]
     folder = tmp_path / "archives"
-    write_archives(with_clashing_columns(table(spark, responses + revisits, PAGES)), str(folder), records_per_archive=10)
+    write_archives(
+        with_clashing_columns(table(spark, responses + revisits, PAGES)), str(folder), records_per_archive=10
+    )
 
     def described(page_id, _, html):
         payload = (html or "").encode()
         return page_id, len(payload), hashlib.sha256(payload).hexdigest()
 
-    expected = [(*described(*row), "response", None) for row in responses] + [(*described(*row), "revisit", 3) for row in revisits]
+    expected = [(*described(*row), "response", None) for row in responses] + [
+        (*described(*row), "revisit", 3) for row in revisits
+    ]
     entries = read_archives(spark, str(folder))
     assert bag(row[:5] for row in index_captures(entries).collect()) == bag(expected)
     assert quarantine_log(entries).isEmpty()
@@ -86,7 +91,8 @@ def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_
 
     entries = read_archives(spark, str(tmp_path / "*.warc.gz"), stream_above_bytes=stream_above_bytes)
     assert bag(quarantine_log(entries).select("offset", "length").collect()) == [(lost.offset, lost.length)]
-    assert bag(index_captures(entries).selectExpr("page_id", "payload_bytes IS NULL").collect()) == [(1, False), (2, False), (3, True)]
+    unresolved = index_captures(entries).selectExpr("page_id", "payload_bytes IS NULL")
+    assert bag(unresolved.collect()) == [(1, False), (2, False), (3, True)]
 
 
 def test_no_pages_give_no_records_and_a_folder_is_never_overwritten(spark, tmp_path):
