@@ -119,7 +119,7 @@ def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
     node = _node(F.col("branch"), F.concat(F.first("node.template"), name), F.first("node.purity"), tree)
     branches = materialize(children.groupBy("host", "branch").agg(node))
     nodes = lookup(children.select(*child, "branch"), branches, ["host", "branch"])
-    return materialize(lookup(stepping.drop("node"), nodes, child).select(shapes.columns))
+    return materialize(lookup(stepping.drop("node"), nodes, child).select("host", "shape", *_COUNTS, "node", "segment"))
 
 
 def parse_urls(pages: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ def learn_templates(parsed: DataFrame, tree: TemplateTree = TemplateTree()) -> D
     descending, arrived = lookup(shapes, roots, "host"), []
     for depth in range(1, tree.max_depth + 1):
         level = _descend(descending, depth, tree)
-        in_folder = F.col("node").template.endswith("/")
+        in_folder = F.col("segment").endswith("/")
         arrived.append(level.where(~in_folder))
         descending = level.where(in_folder)
         if descending.isEmpty():

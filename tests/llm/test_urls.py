@@ -57,3 +57,10 @@ def test_one_bad_label_is_smoothed_away_and_a_rule_overrides_the_template(spark)
     rows = [(n, f"https://spam.example/{n}", True) for n in range(30)] + [(30, "https://once.example/page", True)]
     judged = judge_urls(table(spark, rows, PAGES), [Rule("allow", "spam.example", "/29")])
     assert sorted(row.page_id for row in judged.where("verdict = 'allow'").collect()) == [29, 30]
+
+
+def test_index_pages_are_leaves_apart_from_the_pages_under_them(spark):
+    paths = {"": False, "/": False, "/forum": False, "/forum/": False, "/forum/7/": True, "/forum//": True}
+    rows = [(n, f"https://site.example{path}", bad) for path, bad in paths.items() for n in range(30)]
+    judged = judge_urls(table(spark, rows, PAGES)).selectExpr("path", "verdict = 'block'")
+    assert bag(judged.collect()) == bag(list(paths.items()) * 30)
