@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from reelkin.runtime.limits import HOT_KEY_ROWS, fits_broadcast
 
@@ -55,13 +55,20 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*counts, F.lit(1)).cast("long")
 
 
+def _exact_fields(schema: StructType, field_named: Callable[[str], Column] = F.col) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _exact_fields(field.dataType, field_named(field.name).getField)
+        elif isinstance(field.dataType, IntegralType | StringType):
+            yield field_named(field.name)
+
+
 def _salt(rows: DataFrame, n_salts: Column) -> Column:
-    """A hash of the row's ids and texts, so that a retried task sends each row to the same place.
+    """A hash of the row's ids and texts, nested ones too, so that a retried task sends each row to the same place.
 
     Floating-point columns stay out of it, because a recomputed sum may differ in its last bits.
     """
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
-    return F.pmod(F.xxhash64(*exact), n_salts)
+    return F.pmod(F.xxhash64(*_exact_fields(rows.schema)), n_salts)
 
 
 def lookup(

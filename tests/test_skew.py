@@ -30,9 +30,10 @@ def test_a_salted_lookup_equals_the_plain_join(spark, skewed, split_everything,
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, split_everything):
+@pytest.mark.parametrize("identity", ["id", "struct(id) AS nested"])
+def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, split_everything, identity):
     with configured(spark, {"spark.sql.shuffle.partitions": 10}):
-        joined = lookup(skewed, spark.range(500).toDF("key"), "key")
+        joined = lookup(skewed.selectExpr(identity, "key"), spark.range(500).toDF("key"), "key")
         per_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert len(per_task) == 10
     assert max(per_task)[0] < 1.5 * 3_000 / 10
