@@ -9,6 +9,6 @@ All operators treat odd input alike, unless their docstring says more:
 * A null text is an empty text, and a text of any length is read to its end.
 * Ids may be null or repeated. Rows are told apart by their content, and each gets its own result.
 * An empty table gives an empty result with the usual columns.
-* Other columns, whatever their names, do not affect the result. An operator that returns whole rows
-  passes them on, except that a column with the name of one of its outputs is replaced.
+* Other columns may have any names. An operator that returns whole rows passes them on, except that
+  a column with the name of one of its outputs is replaced.
 """

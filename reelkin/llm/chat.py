@@ -54,6 +54,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Events may come in any order, and one that is delivered twice counts once. Those with an unknown or
     null kind are ignored. A null ``seq`` is the earliest, and ties are ordered by kind, role and text.
     A null text or role is empty. Null ids and turns are values like any other; a null turn has a null part.
+    A message of any length is kept whole, other columns are ignored, and an empty log gives no rows.
     """
     history = F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history")
     resets = F.transform("history", lambda event, at: F.when(event.kind.isin(*RESETTING), at).otherwise(0))

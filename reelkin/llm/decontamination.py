@@ -144,7 +144,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared as ``plain_words``. A null or empty
     text has no words: such a document is clean and such an item has no window. Items that share an id
     are listed once, and an item without an id hits words but is not listed. Repeated documents each get a
-    result, and with an empty benchmark all are clean.
+    result, and with an empty benchmark all are clean. Texts of any length are searched whole, other
+    columns are ignored, and an empty corpus gives no rows.
     """
     hits = _hits(docs, benchmark, matching)
     sized = docs.select("doc_id", *content_key("doc_id", "text"), count_plain_words("text").alias("n_words"))
@@ -153,6 +154,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which ``find_contamination`` hits no word, with all their columns."""
+    """The rows in which ``find_contamination`` hits no word, with all their columns whatever their names."""
     contaminated = _hits(docs, benchmark, matching).select(KEY)
     return docs.select(packed(), *content_key("doc_id", "text")).join(contaminated, KEY, "left_anti").select("row.*")

@@ -37,6 +37,7 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
 )
 _DIGIT_FOR = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_NUMBER_WORD = rf"(?:{'|'.join(_DIGIT_FOR)}|double|triple)\b"
 
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto)"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
@@ -57,6 +58,10 @@ def _plain_character(match: re.Match) -> str:
     return plain.lower() if plain.isascii() else character
 
 
+def _in_figures(match: re.Match) -> str:
+    return re.sub(r"\w+", lambda word: _DIGIT_FOR.get(word[0], word[0]), match[0])
+
+
 # The transducers, in the order in which they run: what each reads, and what it writes in its place.
 _TRANSDUCERS: list[tuple[re.Pattern, Callable[[re.Match], str]]] = [
     (re.compile(pattern), rewrite)
@@ -64,7 +69,8 @@ _TRANSDUCERS: list[tuple[re.Pattern, Callable[[re.Match], str]]] = [
         (r"&(?:#[0-9]{2,5}|#x[0-9a-f]{2,4}|commat|period);", lambda match: html.unescape(match[0]).lower()),
         (r"%(?:40|2e|2b)", lambda match: unquote(match[0])),
         (r"[^\x00-\x7fÀ-ſ]", _plain_character),
-        (rf"\b(?:{'|'.join(_DIGIT_FOR)})\b", lambda match: _DIGIT_FOR[match[0]]),
+        # A lone "one" or "un" is an ordinary word, even beside a number.
+        (rf"\b{_NUMBER_WORD}(?:[ -](?:(?:{_DOT}|[0-9]++)[ -])*+{_NUMBER_WORD})++", _in_figures),
         (r"(double|triple) ([0-9])\b", lambda match: " ".join(match[2] * (2 if match[1] == "double" else 3))),
         (r"[0-9](?<!\w[0-9])(?: [0-9]\b)++", lambda match: match[0].replace(" ", "")),
         (r"plus(?<!\wplus) (?=[0-9])", lambda match: "+"),

@@ -107,7 +107,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     rule's ``priority``, ``label``, ``confidence`` and ``pinned``, and whether it is ``suppressed``. The
     labels are those of the detections that are pinned or not suppressed, and the score is their highest
     confidence, or 0. Of two detections of the same words, the earlier rule's stands. A null or empty
-    text has no detections, and repeated rows each get a result.
+    text has no detections, and repeated rows each get a result. A text of any length is searched
+    whole. Other columns are passed on, except that one with the name of an output is replaced, and an
+    empty table gives no rows.
     """
 
     def scan(words: Column) -> Column:

@@ -98,6 +98,8 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Shares are met in expectation, the more closely the more documents a source has. A null source is a
     source like any other, and a null or empty text has the size 1. The draw depends on id, text and
     source, so rows with a null or repeated id draw separately and wholly repeated rows draw alike.
+    Texts of any length and all other columns are copied whole, except that a column with the name of
+    an output is replaced. An empty table gives an empty mixture.
     """
     wanted = source_rates(docs, mixture).where(F.col("rate") > 0)
     rates = materialize(_with_distribution(wanted).withColumn("source", F.struct("source")))
@@ -109,9 +111,10 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     uniform = F.shiftrightunsigned("draw", 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     copies = F.col("fewest") + F.size(F.filter("cdf", lambda probability: probability <= uniform))
     counted = lookup(drawn, rates, "source").withColumn("copies", copies).where(F.col("copies") > 0)
+    # Wholly repeated rows share their shuffle keys. The second sort key lets many tasks share them.
     return (
         _replicate(counted, has_long_runs=not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty())
         .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
-        .orderBy("shuffle_key")
+        .orderBy("shuffle_key", F.spark_partition_id())
         .select("row.*", "copy", "target_share", "rate", "shuffle_key")
     )

@@ -23,6 +23,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Every plain match is reported. A disguised one is added unless it lies inside a plain one of its
     kind, so spans may overlap. A null or empty text has none, and repeated rows each get their own.
+    A text of any length is searched whole. Other columns are passed on, except that one named
+    ``spans`` is replaced, and an empty table gives no rows.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])
 

@@ -199,10 +199,11 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataF
 
     A null or empty text has no words and fails the base rules. A null language or source is a group
     like any other. Repeated rows each count and each get a result, and a value on a fence is kept.
+    A text of any length is counted whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judge(_measure(docs, rules, "doc_id"), rules, earlier)
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None) -> DataFrame:
-    """The rows that ``assess`` keeps, with all their columns."""
+    """The rows that ``assess`` keeps, with all their columns whatever their names."""
     return _judge(_measure(docs, rules, packed()), rules, earlier).where("kept").select("row.*")

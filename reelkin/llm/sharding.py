@@ -116,13 +116,17 @@ def plan_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
     Slots are gapless and in a shuffled order that does not depend on partitioning. A null sorts first
     in its dimension, and a null text has the size 1. Rows that tie at a median, wholly repeated ones
     included, are divided between both sides, so ties never unbalance the shards. A document is never
-    cut: one that exceeds a shard's share leaves neighbouring shards small or empty.
+    cut: one that exceeds a shard's share leaves neighbouring shards small or empty. Other columns,
+    whatever their names, only break ties. An empty table gives no rows.
     """
     return _place(docs, sharding).drop(*KEY)
 
 
 def into_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
-    """The rows with the columns of ``plan_shards``, sorted by shard and slot and ready to be written."""
+    """The rows with the columns of ``plan_shards``, sorted by shard and slot and ready to be written.
+
+    A column of the input that has the name of one of those is replaced.
+    """
     placed = lookup(materialize(_place(docs, sharding)), one_per_key(docs, *docs.columns), KEY)
     row = F.col("row").dropFields(*_PLACEMENT).alias("row")
     return placed.select(row, *_PLACEMENT).orderBy("shard", "slot").select("row.*", *_PLACEMENT)

@@ -128,12 +128,16 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
     A component holds the rows that a chain of close fingerprints connects, and is named after their
     smallest id (null if none has one). Null and empty texts have the fingerprint zero and are linked
-    like any other. Repeated rows each get a result; sharing an id does not link two rows.
+    like any other. Repeated rows each get a result; sharing an id does not link two rows. A text
+    of any length is hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, settings).drop(*KEY, "is_first")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each component: that with the smallest id, null last, and by hash among equal ids."""
+    """Exactly one row of each component: that with the smallest id, null last, and by hash among equal ids.
+
+    The components are those of ``near_duplicates``. The rows keep all their columns, whatever their names.
+    """
     firsts = materialize(_grouped(docs, settings).where("is_first").select(KEY)).distinct()
     return one_per_key(docs, "doc_id", "text").join(firsts, KEY, "left_semi").select("row.*")

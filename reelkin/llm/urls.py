@@ -166,6 +166,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
 
     A null address, or one without ``://``, has an empty host and path, and an empty path is learnt
     like ``/``. Repeated rows each count and each get a result. Without labels no template is rejected.
+    An address of any length is parsed whole, other columns are ignored, and an empty table gives no rows.
     """
     parsed = parse_urls(pages)
     templates = learn_templates(parsed, tree).select("host", "shape", "template", "purity")

@@ -7,6 +7,7 @@ one bad byte costs one record and not the rest of the file. The bytes in between
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
@@ -83,16 +84,19 @@ def write_archives(
     date: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = 100,
     records_per_archive: int = 20_000,
+    suffix: str | None = ".warc.gz",
 ) -> None:
-    """Write one record per page into ``.warc.gz`` files in ``folder``, which must not exist yet.
+    """Write one gzipped record per page into archives in ``folder``, which must not exist yet.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the smallest id is a
     response and the others are revisits of it. Rows that tie for the smallest id are all responses,
     and wholly repeated rows share a record id. A null page is empty, a null or empty address is
-    ``about:blank``, and a null id is left out of the header.
+    ``about:blank``, and a null id is left out of the header. A page of any length is one record, other
+    columns are ignored, and an empty table gives a folder without records.
 
     The bytes go through Spark's text writer, with each member's final zero as the line separator. So
-    any file system will do, and a failed or repeated task leaves nothing behind.
+    any file system will do, and a failed or repeated task leaves nothing behind. The files are then
+    renamed to end in ``suffix``; pass ``None`` where renaming means copying, as in an object store.
     """
 
     @F.arrow_udf("binary")
@@ -103,13 +107,21 @@ def write_archives(
     linked = lookup(captures, _originals(captures, min_revisit_bytes), "digest", "left")
     writer = linked.select(members(_record(date)).cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(folder, compression="none", lineSep="\0")
+    if suffix:
+        _name_archives(pages.sparkSession, folder, suffix)
 
-    system, parts = hadoop_path(pages.sparkSession, f"{glob_literal(folder)}/part-*.txt")
-    for part in system.globStatus(parts):
-        _, renamed = hadoop_path(pages.sparkSession, part.getPath().toString().removesuffix(".txt") + ".warc.gz")
+
+def _name_archives(spark: SparkSession, folder: str, suffix: str) -> None:
+    system, parts = hadoop_path(spark, f"{glob_literal(folder)}/part-*.txt")
+
+    def rename(part) -> None:
+        _, renamed = hadoop_path(spark, part.getPath().toString().removesuffix(".txt") + suffix)
         if not system.rename(part.getPath(), renamed):
             raise OSError(f"could not name the archive {renamed.toString()}")
 
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, system.globStatus(parts)))
+
 
 def _field(name: str) -> Column:
     return F.nullif(F.trim(F.regexp_extract("header", rf"(?i)\n{name}:[ \t]*([^\r]*)", 1)), F.lit(""))

@@ -35,27 +35,7 @@ def plain_spans_by_hand(text):
     ]
 
 
-PIECES = [
-    "a",
-    "B.c",
-    "@",
-    "@d.e",
-    ".",
-    "-",
-    "_",
-    "+1",
-    " ",
-    "(",
-    "0",
-    "00000",
-    "25.6",
-    "1.0.",
-    "é",
-    "\u200b",
-    " dot ",
-    "[at]",
-    "nine ",
-]
+PIECES = "a|B.c|@|@d.e|.|-|_|+1| |(|0|00000|25.6|1.0.|é|\u200b| dot |[at]|nine ".split("|")
 
 
 @settings(max_examples=3_000, derandomize=True, database=None, deadline=None)
@@ -88,16 +68,14 @@ def test_the_plain_spans_are_those_of_the_textbook_patterns(text):
 )
 def test_a_disguise_is_found_at_its_own_characters(kind, disguise):
     text = f"\U0001f600 ﬁrst\u200b two (dot) notes: {disguise}, then more"
-    assert (kind, disguise) in [
-        (found, text[start:end]) for found, start, end, disguised in find_spans(text) if disguised
-    ]
+    revealed = [(found, text[start:end]) for found, start, end, disguised in find_spans(text) if disguised]
+    assert (kind, disguise) in revealed
     assert redact(text) == text.replace(disguise, f"[{kind.upper()}]")
 
 
 def test_ordinary_sentences_are_left_alone():
-    assert find_spans(
-        "Meet at noon. Look at example.com, one or two plus three. The dot com years, version 1.2.3"
-    ) == []
+    assert not find_spans("Meet at noon. Look at example.com, one or two plus three. The dot com years, version 1.2.3")
+    assert redact("Call +1 202 555 0143 one day") == "Call [PHONE] one day"
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at ", " at a", "one ", "[", "ж"])
@@ -124,9 +102,8 @@ def test_the_report_matches_the_textbook_patterns_on_the_sample_corpus(spark, me
     def expected(doc_id, text):
         spans = plain_spans_by_hand(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        return doc_id, *[
-            sum(span[0] == kind for span in spans) for kind in KINDS
-        ], hashlib.sha256(listed.encode()).hexdigest(), listed
+        counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     assert bag(personal_data_report(spark, medium_dir).collect()) == bag(expected(*row) for row in docs)
