@@ -2,10 +2,18 @@
 
 Each stage is written to the session's shared checkpoint folder and read back by the next, so the loss
 of an executor never repeats an earlier stage.
+
+Every stage takes nulls in any column, repeated rows and texts of any length; its docstring says what
+becomes of them. An empty table gives an empty table. Extra columns are passed on whatever their
+names, except that the last stage replaces ``size``, ``text_crc32``, ``shard`` and ``slot``.
+
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +23,9 @@ from reelkin.llm.quality import keep_good
 from reelkin.llm.queries import read_table
 from reelkin.llm.sharding import Sharding, into_shards
 from reelkin.llm.simhash import drop_near_duplicates
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.files import glob_literal
+from reelkin.runtime.scratch import new_folder, scratch_scope
+from reelkin.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +66,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. The result has their columns and each row's shard and slot."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = new_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(glob_literal(output))
     return docs
+
+
+def write_shards(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the pipeline into the new folder ``output``, with one folder per shard, and leave no scratch tables."""
+    with scratch_scope(spark):
+        run(spark, sf_dir).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder for the shards, which must not exist yet")
+    arguments = parser.parse_args()
+    write_shards(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
