@@ -18,6 +18,7 @@ _FIRST_BLOCK = 128
 _WIDEST_BLOCK = 4_096
 _PRODUCTS_AT_ONCE = 1 << 16
 _QUERIES_PER_MERGE = 1_024
+_NEAR_PIVOTS = 4
 _SAFETY = 1e-7
 
 
@@ -92,10 +93,20 @@ def longest_first(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.
     return ids[order], vectors[order]
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1.0)
+
+
 def angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The angle between each vector and each pivot. A zero vector is at a right angle to everything."""
-    lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(pivots, axis=1))
-    return np.arccos(np.clip(vectors @ pivots.T / np.where(lengths > 0, lengths, 1.0), -1.0, 1.0))
+    return np.arccos(np.clip(_directions(vectors) @ _directions(pivots).T, -1.0, 1.0))
+
+
+def nearest_pivots(to_pivots: np.ndarray) -> np.ndarray:
+    """For each row of ``angles``, the numbers of the few nearest pivots."""
+    few = min(_NEAR_PIVOTS, to_pivots.shape[1])
+    return np.argpartition(to_pivots, few - 1, axis=1)[:, :few]
 
 
 def cone_bounds(
@@ -103,13 +114,18 @@ def cone_bounds(
 ) -> np.ndarray:
     """For each query and cone, a dot product that no vector of the cone exceeds.
 
-    A cone's vectors lie within its radius of its pivot, and nearer to that pivot than to any other.
-    Either fact limits how close they come to the query.
+    A cone's vectors lie within its radius of its pivot, and on that pivot's side of the plane halfway to
+    any other. The radius, and the planes to the pivots near the query, limit how close they come to it.
     """
-    to_pivots = angles(queries, pivots)
-    to_cones = to_pivots[:, cone_pivots]
-    gaps = np.maximum(to_cones - radii, (to_cones - to_pivots.min(axis=1, keepdims=True)) / 2)
-    best_cosines = np.maximum(np.cos(np.maximum(gaps, 0.0)), 0.0) + _SAFETY
+    to_pivots, units = angles(queries, pivots), _directions(pivots)
+    cosines, squares = np.cos(to_pivots), (units**2).sum(axis=1)
+    beyond_planes = np.zeros_like(cosines)
+    for near in nearest_pivots(to_pivots).T:
+        apart = np.sqrt(np.maximum(squares[near, None] + squares - 2 * units[near] @ units.T, 0.0))
+        lead = np.take_along_axis(cosines, near[:, None], axis=1) - cosines
+        beyond_planes = np.maximum(beyond_planes, lead / (apart + _SAFETY))
+    gaps = np.maximum(to_pivots[:, cone_pivots] - radii, np.arcsin(np.minimum(beyond_planes, 1.0))[:, cone_pivots])
+    best_cosines = np.maximum(np.cos(gaps), 0.0) + _SAFETY
     return np.linalg.norm(queries, axis=1, keepdims=True) * lengths * best_cosines
 
 

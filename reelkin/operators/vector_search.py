@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import length
-from reelkin.operators.kernels import angles, as_lists, as_matrix, best_products, cone_bounds, longest_first
+from reelkin.operators.kernels import (
+    angles,
+    as_lists,
+    as_matrix,
+    best_products,
+    cone_bounds,
+    longest_first,
+    nearest_pivots,
+)
 from reelkin.operators.ranking import top_rows
 from reelkin.runtime.limits import SEARCH_GROUP, SEARCH_HEAD, task_count
 from reelkin.runtime.scratch import materialize
@@ -64,23 +72,28 @@ def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
 def nearest_directions(units: DataFrame, n: int) -> DataFrame:
     """``top_products`` of unit (or zero) vectors among themselves, where lengths tell nothing.
 
-    The vectors are divided into cells around pivots. Each takes its floor from its own cell, and then
-    visits only the cells that could beat that floor.
+    The vectors are divided into cells around pivots. Each takes its floor from the few cells nearest to
+    it, and then visits only the cells that could beat that floor.
     """
     n_items = units.count()
     if n_items == 0:
         return units.sparkSession.createDataFrame([], _PRODUCTS_SCHEMA)
     cell_size = max(math.sqrt(n_items), _LISTS_PER_CELL * n)
     coned, pivots = _into_cones(units.withColumn("length", length("vector")), math.ceil(n_items / cell_size))
-    at_home = materialize(
-        coned.select(F.col("item_id").alias("query_id"), "vector", F.lit(-math.inf).alias("floor"), "cone")
-    )
-    nearby = materialize(_best(_search_cones(at_home, coned, n), n))
-    floored = at_home.join(nearby.where(F.col("rank") == n), "query_id", "left").select(
-        "query_id", "vector", F.coalesce("product", "floor").alias("floor"), F.col("cone").alias("home")
-    )
+
+    def find_homes(batches):
+        for batch in filter(len, batches):
+            near = nearest_pivots(angles(as_matrix(batch["vector"]), pivots))
+            yield batch.append_column("homes", as_lists(near * _LENGTH_BANDS))
+
+    queries = units.select(F.col("item_id").alias("query_id"), "vector", F.lit(-math.inf).alias("floor"))
+    schema = "query_id long, vector array<double>, floor double, homes array<long>"
+    homed = materialize(queries.mapInArrow(find_homes, schema))
+    nearby = materialize(_best(_search_cones(homed.withColumn("cone", F.explode("homes")), coned, n), n))
+    floored = homed.join(nearby.where(F.col("rank") == n), "query_id", "left")
+    floored = floored.withColumn("floor", F.coalesce("product", "floor")).select(homed.columns)
     spread = floored.repartition(task_count(units.sparkSession, n_items * len(pivots)), "query_id")
-    visits = _visits(spread, coned, pivots).where(F.col("cone") != F.col("home"))
+    visits = _visits(spread, coned, pivots).where(~F.array_contains("homes", F.col("cone"))).drop("homes")
     return _best(nearby.drop("rank").unionByName(_search_cones(visits, coned, n)), n)
 
 

@@ -75,11 +75,13 @@ def test_the_shuffled_search_is_exact_with_zero_and_repeated_vectors(spark, spli
     assert_best_lists(rows_of(found), queries, items, n)
 
 
+def directions(size, n_dimensions):
+    spread = np.random.default_rng(4).normal(size=(size, n_dimensions))
+    return spread / np.linalg.norm(spread, axis=1, keepdims=True)
+
+
 def test_the_search_by_direction_is_exact_with_zero_and_repeated_vectors(spark, split_everything):
-    spread = np.random.default_rng(4).normal(size=(300, 3))
-    units = dict(
-        enumerate([*spread / np.linalg.norm(spread, axis=1, keepdims=True), *[np.eye(3)[0]] * 100, np.zeros(3)])
-    )
+    units = dict(enumerate([*directions(600, 5), *[np.eye(5)[0]] * 100, *[np.zeros(5)] * 60]))
     assert_best_lists(rows_of(nearest_directions(as_frame(spark, "item_id", units), 5)), units, units, 5)
 
 
@@ -93,10 +95,7 @@ def test_the_search_by_direction_compares_far_fewer_than_all_pairs(spark, monkey
     monkeypatch.setattr(vector_search, "_search_cones", counted)
     for size in (2_000, 16_000):
         products.append(0)
-        spread = np.random.default_rng(5).normal(size=(size, 5))
-        nearest_directions(
-            as_frame(spark, "item_id", dict(enumerate(spread / np.linalg.norm(spread, axis=1, keepdims=True)))), 10
-        )
+        nearest_directions(as_frame(spark, "item_id", dict(enumerate(directions(size, 8)))), 10)
     assert products[1] < products[0] * 8**1.7
 
 
