@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import dot, length, scaled
-from reelkin.operators.joins import for_users, gather, lookup
+from reelkin.operators.joins import for_users, gather, lookup, note_counts
 from reelkin.operators.kernels import (
     as_lists,
     as_matrix,
@@ -127,8 +127,11 @@ class FactorTrainer:
     def __init__(self, ratings: DataFrame):
         self._ratings = ratings
         self._spark = ratings.sparkSession
-        ids = ratings.select(F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id"))
-        self._n_vectors, both_sides = ids.groupBy(ids.columns).count().agg(F.count("*"), F.sum("count")).first()
+        sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id").alias("side", "entity_id")
+        self._counts = materialize(ratings.select(sides).groupBy("side", "entity_id").count())
+        for side in _OPPOSITE:
+            note_counts(ratings, self._counts.where(F.col("side") == side).drop("side").toDF(f"{side}_id", "count"))
+        self._n_vectors, both_sides = self._counts.agg(F.count("*"), F.sum("count")).first()
         self._n_ratings = (both_sides or 0) // 2
         self._blocks: dict[str, DataFrame] = {}
         self._packing = Lock()
@@ -137,8 +140,7 @@ class FactorTrainer:
         """Each user's ``entity_id`` with pseudo-random positive ``factors``, whatever the partitioning."""
         draws = [F.xxhash64("entity_id", F.lit(settings.seed), F.lit(factor)) for factor in range(settings.n_factors)]
         factors = F.array(*[draw / 2.0**64 + 0.5 for draw in draws])
-        users = self._ratings.select(F.col("user_id").alias("entity_id")).distinct()
-        return users.select(F.lit("user").alias("side"), "entity_id", factors.alias("factors"))
+        return self._counts.where(F.col("side") == "user").select("side", "entity_id", factors.alias("factors"))
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
         """Fit one model for all users; its vectors are a scratch table."""

@@ -18,28 +18,32 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SALT_COUNTS = (8, 64, 512, 4_096, 32_768)
 _RANGE_PAGE = 4_096
 
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] = WeakKeyDictionary()
 _measured: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
 
+def note_counts(rows: DataFrame, counts: DataFrame) -> None:
+    """Have joins of ``rows`` take their hot keys from ``counts``, a table of one key column and its number of rows."""
+    key, _ = counts.columns
+    _counted.setdefault(rows, {})[(key,)] = counts.toDF(key, "n").select(F.xxhash64(key).alias("key_hash"), "n")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """By key hash, how many times over the busiest keys exceed ``HOT_KEY_ROWS``.
 
-    A sample is enough, since the answer only shapes the plan. A frame is measured once, however
-    often it is joined.
+    Without noted counts a sample is enough, since the answer only shapes the plan. A frame is measured
+    once, however often it is joined.
     """
     known = _measured.setdefault(rows, {})
     if tuple(keys) not in known:
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
-        share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-        busiest = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(share, seed=0)
-            .groupBy("key_hash")
-            .agg((F.count("*") / (share * limit)).alias("excess"))
-            .where(F.col("excess") > 1)
-            .orderBy(F.desc("excess"))
-        )
-        known[tuple(keys)] = dict(busiest.take(_MOST_HOT_KEYS))
+        counts = _counted.get(rows, {}).get(tuple(keys))
+        if counts is None:
+            share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+            sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(share, seed=0)
+            counts = sample.groupBy("key_hash").agg((F.count("*") / share).alias("n"))
+        busiest = counts.where(F.col("n") > limit).orderBy(F.desc("n")).take(_MOST_HOT_KEYS)
+        known[tuple(keys)] = {key_hash: n / limit for key_hash, n in busiest}
     return known[tuple(keys)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import deviation, is_valid, pct_deviation, recency
 from reelkin.functions.rounding import round9
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup, note_counts
 from reelkin.operators.ranking import number_rows
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import DEFAULT_MEAN
@@ -124,6 +124,7 @@ class RatingMatrix:
         if stored_means is not None:
             means = with_stored_mean(means.drop("mean_rating"), stored_means, default_mean).drop("is_default")
         self.means = materialize(means)
+        note_counts(self.ratings, self.means.select("user_id", "n_ratings"))
 
     @classmethod
     def from_log(

@@ -39,6 +39,14 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, split_everything, ide
     assert max(per_task)[0] < 1.5 * 3_000 / 10
 
 
+def test_known_counts_spare_the_sample_for_hot_keys(spark, skewed, split_everything, monkeypatch):
+    matrix = RatingMatrix(skewed.selectExpr("key AS user_id", "id AS movie_id", "3d AS rating"))
+    monkeypatch.setattr(type(skewed), "sample", None)
+    with configured(spark, {"spark.sql.shuffle.partitions": 10}):
+        per_task = rows_of(matrix.with_means(matrix.ratings).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task)[0] < 1.5 * 3_000 / 10
+
+
 def test_float_noise_does_not_move_a_row_to_another_task(spark, skewed, split_everything):
     def placement(total):
         joined = lookup(skewed.withColumn("total", F.lit(total)), spark.range(500).toDF("key"), "key")
