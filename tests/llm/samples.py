@@ -1,6 +1,7 @@
 """Made-up documents for the corpus operators."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ def prose(seed, n_words):
     return "".join(word + ("\n" if place % 12 == 11 else " ") for place, word in enumerate(words)).strip()
 
 
+def plain(text):
+    """The words of a text without ASCII punctuation, with A to Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def documents(texts, first_id=0, lang="en", source="web"):
     return [(doc_id, text, lang, source) for doc_id, text in enumerate(texts, first_id)]
 

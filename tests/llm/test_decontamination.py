@@ -1,11 +1,9 @@
 """Benchmark decontamination against a comparison of every window with every place."""
 
-import re
-
 import pytest
 
 from reelkin.llm.decontamination import Matching, candidates, drop_contaminated, find_contamination
-from tests.llm.samples import bag, documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.samples import bag, documents, odd_documents, plain, prose, table, with_clashing_columns
 
 BENCHMARK = "item_id long, text string"
 QUESTION = prose("question", 30).split()
@@ -38,10 +36,6 @@ ROWS = odd_documents() + documents(
 ) + [(None, "two words", None, None)] * 2
 
 
-def plain(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-
-
 def found_by_hand(text):
     words, hit, items = plain(text), set(), set()
     for item_id, item in ((item_id, plain(item)) for item_id, item in ITEMS if plain(item)):

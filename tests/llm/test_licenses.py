@@ -9,8 +9,7 @@ from hypothesis import strategies as st
 from reelkin.llm.license_rules import SIGNATURES, Signature
 from reelkin.llm.licenses import scan_licenses
 from reelkin.llm.queries import license_report, read_table
-from tests.llm.samples import bag, documents, odd_documents, table, with_clashing_columns
-from tests.llm.test_decontamination import plain
+from tests.llm.samples import bag, documents, odd_documents, plain, table, with_clashing_columns
 
 COMPILED = [re.compile(rf"(?<= )(?:{rule.regex})(?= )") for rule in SIGNATURES]
 
