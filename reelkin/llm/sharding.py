@@ -82,8 +82,8 @@ def _split(points: DataFrame, full_extents: dict[_Axis, float]) -> DataFrame:
     return materialize(summed.withColumns(children).select(points.columns))
 
 
-def _place(docs: DataFrame, sharding: Sharding) -> DataFrame:
-    """``doc_id``, the ``KEY`` of the whole row and its ``_PLACEMENT``."""
+def _place(docs: DataFrame, sharding: Sharding) -> tuple[DataFrame, int]:
+    """Each row's ``doc_id``, ``KEY`` and ``_PLACEMENT`` with its shard's ``group_size``; and the number of shards."""
     types = [field.dataType for field in docs.selectExpr(*sharding.dimensions).schema]
     axes = [_Axis(f"axis_{order}", isinstance(kind, NumericType)) for order, kind in enumerate(types)]
     # The serial number only separates rows that are alike in everything, and is fixed once it is written.
@@ -107,7 +107,7 @@ def _place(docs: DataFrame, sharding: Sharding) -> DataFrame:
     for _ in range((n_shards - 1).bit_length()):
         points = _split(points, dict(zip(axes, extents)))
     slotted = number_rows(points.drop(*(axis.name for axis in axes)), ["shard"], ["draw", "serial"])
-    return slotted.withColumn("slot", F.col("position") - 1).select("doc_id", *KEY, *_PLACEMENT)
+    return slotted.withColumn("slot", F.col("position") - 1).drop("position", "serial", "leaves", "draw"), n_shards
 
 
 def plan_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
@@ -119,7 +119,8 @@ def plan_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
     cut: one that exceeds a shard's share leaves neighbouring shards small or empty. Other columns,
     whatever their names, only break ties. An empty table gives no rows.
     """
-    return _place(docs, sharding).drop(*KEY)
+    places, _ = _place(docs, sharding)
+    return places.select("doc_id", *_PLACEMENT)
 
 
 def into_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
@@ -127,6 +128,15 @@ def into_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
 
     A column of the input that has the name of one of those is replaced.
     """
-    placed = lookup(materialize(_place(docs, sharding)), one_per_key(docs, *docs.columns), KEY)
-    row = F.col("row").dropFields(*_PLACEMENT).alias("row")
-    return placed.select(row, *_PLACEMENT).orderBy("shard", "slot").select("row.*", *_PLACEMENT)
+    places, n_shards = _place(docs, sharding)
+    # A sort would give each task as many rows, and so far more bytes where the documents are long.
+    # Shards are equal in bytes, so each is cut into the same number of runs of slots.
+    n_runs = math.ceil(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) / n_shards)
+    task = F.col("shard") * n_runs + F.floor(F.col("slot") * n_runs / F.col("group_size"))
+    return (
+        lookup(materialize(places), one_per_key(docs, *docs.columns), KEY)
+        .select(F.col("row").dropFields(*_PLACEMENT).alias("row"), *_PLACEMENT, task.cast("int").alias("task"))
+        .repartitionById(n_shards * n_runs, "task")
+        .sortWithinPartitions("shard", "slot")
+        .select("row.*", *_PLACEMENT)
+    )
