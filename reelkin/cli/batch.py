@@ -16,14 +16,16 @@ from reelkin.cli.options import (
     list_length,
     neighbour_options,
     option,
+    scoring_options,
     settings_from,
 )
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.plans import blend, delivery, experiments, exports, factors, hybrid, ingest, neighbourhood, refresh
+from reelkin.plans.audiences import find_audiences
 from reelkin.plans.recommender import Recommender
 from reelkin.plans.segments import segment_users
 from reelkin.queries import find_query
-from reelkin.settings import DEFAULT_MEAN, WITHOUT_FACTORS, FactorSettings, NeighbourRule
+from reelkin.settings import DEFAULT_MEAN, WITHOUT_FACTORS, FactorSettings, NeighbourRule, Scoring
 from reelkin.sources.exports import SELF_SIMILARITY
 from reelkin.sources.inputs import read_movies, read_ratings
 from reelkin.sources.store import Store
@@ -87,6 +89,12 @@ def _candidates(spark, args):
     hybrid.publish_candidates(_recommender(spark, args), args.output)
 
 
+@JOBS.add("audiences", "ratings", "movies", scoring_options, option("-n", type=int, default=20, help="users per movie"))
+def _audiences(spark, args):
+    """List the users whose taste best suits each movie that nobody has rated."""
+    find_audiences(spark, args.ratings, args.movies, args.output, settings_from(Scoring, args), args.n)
+
+
 @JOBS.add("precompute", "ratings")
 def _precompute(spark, args):
     """Store user means and the similarities of all overlapping pairs."""

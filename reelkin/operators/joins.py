@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from weakref import WeakKeyDictionary
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from reelkin.runtime.limits import HOT_KEY_ROWS, fits_broadcast
+from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK, fits_broadcast, task_count
+from reelkin.runtime.scratch import materialize
 
 # Any key beyond this many holds under a thousandth of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 1_024
@@ -102,6 +104,28 @@ def lookup(
     return rows.withColumn("_salt", _salt(rows, n_salts)).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Each key's pairs are cut into a grid by a hash of either side's column in ``ids``, with about
+    ``ROWS_PER_TASK`` pairs in a cell. A row is copied only along its own line of the grid.
+    """
+    spark, cell = left.sparkSession, [key, "_left", "_right"]
+    counts = [side.groupBy(key).agg(F.count("*").alias(axis)) for side, axis in zip((left, right), cell[1:])]
+    sizes = materialize(counts[0].join(counts[1], key))
+    tasks = task_count(spark, sizes.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0)
+
+    def lines(axis: str) -> Column:
+        return F.ceil(F.col(axis) / math.isqrt(ROWS_PER_TASK.of(spark)))
+
+    def placed(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        on_line = lookup(side, sizes, key).withColumn(own, F.pmod(F.xxhash64(row_id), lines(own)))
+        return on_line.withColumn(other, F.explode(F.sequence(F.lit(0), lines(other) - 1))).repartition(tasks, *cell)
+
+    left_cells, right_cells = placed(left, ids[0], "_left", "_right"), placed(right, ids[1], "_right", "_left")
+    return left_cells.join(right_cells.hint("merge"), cell).drop("_left", "_right")
+
+
 def gather(rows: DataFrame, key: str, *, skew_of: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together, one after another, except that a hot key is shared among many tasks."""
     n_salts = _salt_counts(rows if skew_of is None else skew_of, [key])

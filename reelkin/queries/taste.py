@@ -11,6 +11,7 @@ from reelkin.operators import taste
 from reelkin.operators.catalogue import top_tags
 from reelkin.operators.errors import confusion_table, error_quantiles, error_terms
 from reelkin.operators.ratings import RATING_KEY
+from reelkin.plans.audiences import find_audiences
 from reelkin.plans.segments import segment_users
 from reelkin.queries.definitions import CURRENT, GENRE_MODEL, SCORES
 from reelkin.queries.folder import DataFolder
@@ -72,6 +73,22 @@ WITH {CURRENT}, {GENRE_MODEL}, asked AS (FROM rec_requests), {SCORES} SELECT * E
 """
 
 
+def new_movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie that nobody has rated, the 20 users whose genre score lies furthest above their own mean."""
+    data = DataFolder(spark, data_dir)
+    return find_audiences(spark, data.path("ratings"), data.path("movies"), data.output)
+
+
+FIRST_AUDIENCES_SQL = f"""
+WITH {CURRENT}, {GENRE_MODEL},
+asked AS (SELECT user_id, movie_id FROM means, (FROM movies ANTI JOIN rated USING (movie_id))), {SCORES}
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY lift DESC, user_id)::INT AS rank,
+       user_id, score, lift
+FROM (SELECT *, round(100 * (score - mean_rating) / mean_rating, 9) AS lift FROM scores JOIN means USING (user_id))
+WHERE lift > 0 QUALIFY rank <= 20
+"""
+
+
 def profile_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre score of every profile movie against its actual rating."""
     return error_terms(DataFolder(spark, data_dir).recommender().scored_profiles())
