@@ -64,6 +64,13 @@ def _recommend(spark, args):
     hybrid.publish_recommendations(_recommender(spark, args), args.output, args.exclude)
 
 
+@JOBS.add("recommend-again", "ratings", "new-ratings", "movies", "precomputed", hybrid_options, _DEFAULT_MEAN)
+def _recommend_again(spark, args):
+    """Recommend from the log and new ratings, with the means and neighbours that an earlier run stored."""
+    inputs = args.ratings, args.new_ratings, args.movies, args.precomputed
+    hybrid.recommend_from_stored_run(spark, *inputs, args.output, hybrid_settings(args), args.default_mean)
+
+
 @JOBS.add("evaluate", *_RECOMMENDER)
 def _evaluate(spark, args):
     """Report each user's in-sample RMSE and MAPE, and their mean and median."""

@@ -24,7 +24,7 @@ LOCATIONS = {
     "means-csv": "headerless 'user,mean' lines",
     "matrix-csv": "a wide similarity matrix",
     "model": "the output of 'train'",
-    "precomputed": "the output of 'precompute' or 'refresh-means'",
+    "precomputed": "the output of an earlier job that stored means, such as 'similar-users' or 'precompute'",
     "output": "the folder for the job's tables and reports",
 }
 

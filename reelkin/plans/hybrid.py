@@ -22,6 +22,7 @@ def open_recommender(
     movies: str,
     settings: HybridSettings = HybridSettings(),
     *,
+    new_ratings: str | None = None,
     user_range: UserRange | None = None,
     precomputed: str | None = None,
     default_mean: float = DEFAULT_MEAN,
@@ -31,6 +32,7 @@ def open_recommender(
     """A recommender over the given input locations.
 
     Args:
+        new_ratings: ratings that came in since, which are pooled with the log.
         user_range: serve only this inclusive range of ids.
         precomputed: the output of ``precompute`` or ``list_similar_users``, for its means and similarities.
         default_mean: the mean of a user whom those stored means lack.
@@ -38,7 +40,8 @@ def open_recommender(
         candidates: the output of ``publish_candidates``, whose pool is then only scored.
     """
     catalogue = read_movies(spark, movies)
-    matrix, similarities = load_matrix(spark, ratings, precomputed, settings.neighbours, user_range, default_mean)
+    rule = settings.neighbours
+    matrix, similarities = load_matrix(spark, ratings, precomputed, rule, user_range, default_mean, new_ratings)
     return Recommender(
         matrix,
         catalogue,
@@ -64,14 +67,41 @@ def publish_scores(recommender: Recommender, output: str) -> DataFrame:
     return _store(recommender, output).table("scores").replace(recommender.scores())
 
 
-def publish_recommendations(recommender: Recommender, output: str, exclude: str = "profile") -> DataFrame:
-    """Store the ranked ``recommendations`` and write ``recommendations_report``."""
-    store = _store(recommender, output)
-    recommendations = store.table("recommendations").replace(recommender.recommendations(exclude))
+def _publish_lists(ranked: DataFrame, store: Store) -> DataFrame:
+    recommendations = store.table("recommendations").replace(ranked)
     write_recommendation_report(recommendations, store.files("recommendations_report"))
     return recommendations
 
 
+def publish_recommendations(recommender: Recommender, output: str, exclude: str = "profile") -> DataFrame:
+    """Store the ranked ``recommendations`` and write ``recommendations_report``."""
+    return _publish_lists(recommender.recommendations(exclude), _store(recommender, output))
+
+
+def recommend_from_stored_run(
+    spark: SparkSession,
+    ratings: str,
+    new_ratings: str,
+    movies: str,
+    precomputed: str,
+    output: str,
+    settings: HybridSettings = HybridSettings(),
+    default_mean: float = DEFAULT_MEAN,
+) -> DataFrame:
+    """``publish_recommendations`` after more ratings have come in, without searching for neighbours again.
+
+    Neighbours and means are those in ``precomputed``, which is only read. Profiles, the neighbours'
+    ratings and the factor model take in the new ratings. A user whom the stored run lacks has the
+    ``default_mean`` and factor candidates only. Each row shows the ``mean_rating`` behind its score.
+    """
+    recommender = open_recommender(
+        spark, ratings, movies, settings, new_ratings=new_ratings, precomputed=precomputed, default_mean=default_mean
+    )
+    ranked = recommender.matrix.with_means(recommender.recommendations())
+    columns = "user_id", "movie_id", "source", "title", "mean_rating", "score", "rank"
+    return _publish_lists(ranked.select(*columns), Store(spark, output))
+
+
 def publish_user_errors(recommender: Recommender, output: str) -> DataFrame:
     """Store each user's in-sample RMSE and MAPE as ``user_errors`` and write ``user_errors_report``."""
     store = _store(recommender, output)

@@ -28,19 +28,28 @@ _EVERYONE: UserRange = (-(2**63), 2**63 - 1)
 _NO_RANGE: UserRange = (1, 0)
 
 
-def _stored_similarities(store: Store, rule: NeighbourRule, user_range: UserRange | None) -> DataFrame | None:
-    """All pairs if they are stored, or else the contending ones, provided that they cover this rule and range."""
-    if store.table("similarities").exists():
-        return store.table("similarities").read()
-    pairs = store.table("contending_similarities").read()
-    if (row := pairs.select("coverage").first()) is None:
-        return None
-    coverage = json.loads(row.coverage)
+def _with_coverage(pairs: DataFrame, rule: NeighbourRule, users: UserRange) -> DataFrame:
+    """The pairs with the rule and users that they serve. A row of nulls records those even if there is no pair."""
+    marked = pairs.unionByName(pairs.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+    return marked.withColumn("coverage", F.lit(json.dumps({"rule": asdict(rule), "users": users})))
+
+
+def _without_coverage(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("similarity").isNotNull()).drop("coverage")
+
+
+def _stored_similarities(store: Store, rule: NeighbourRule, user_range: UserRange | None) -> DataFrame:
+    """The pairs of the latest run: all of them, or the contending ones, which must cover this rule and range."""
+    complete, contending = store.table("similarities"), store.table("contending_similarities")
+    if complete.written_at() >= contending.written_at():
+        return complete.read()
+    pairs = contending.read()
+    coverage = json.loads(pairs.select("coverage").first().coverage)
     stored, (first, last) = NeighbourRule(**coverage["rule"]), coverage["users"]
     wanted_first, wanted_last = user_range or _EVERYONE
     if not stored.covers(rule) or wanted_first < first or wanted_last > last:
         raise ValueError(f"the pairs in {store.path} only serve {stored} for the users from {first} to {last}")
-    return pairs.drop("coverage")
+    return _without_coverage(pairs)
 
 
 def load_matrix(
@@ -50,13 +59,17 @@ def load_matrix(
     rule: NeighbourRule = NeighbourRule(),
     user_range: UserRange | None = None,
     default_mean: float = DEFAULT_MEAN,
+    new_ratings: str | None = None,
 ) -> tuple[RatingMatrix, DataFrame | None]:
     """The rating matrix, and the stored similarities from which to rank the range's neighbours under ``rule``.
 
     ``precomputed`` names the output of ``precompute`` or ``list_similar_users``, or is ``None``. The
-    matrix takes that output's means too, and ``default_mean`` for a user whom they lack.
+    matrix takes that output's means too, and ``default_mean`` for a user whom they lack. Its ratings
+    include the ``new_ratings``, if given; the stored means and similarities stay as they are.
     """
     log = read_ratings(spark, ratings)
+    if new_ratings is not None:
+        log = pooled(log, read_ratings(spark, new_ratings))
     if precomputed is None:
         return RatingMatrix.from_log(log), None
     store = Store(spark, precomputed)
@@ -80,9 +93,8 @@ def _list_neighbours(
     matrix: RatingMatrix, store: Store, rule: NeighbourRule, users: DataFrame | None, covered: UserRange
 ) -> DataFrame:
     store.table("user_means").replace(matrix.means)
-    coverage = F.lit(json.dumps({"rule": asdict(rule), "users": covered}))
-    pairs = contending_similarities(matrix, rule, users).withColumn("coverage", coverage)
-    similarities = store.table("contending_similarities").replace(pairs).drop("coverage")
+    pairs = _with_coverage(contending_similarities(matrix, rule, users), rule, covered)
+    similarities = _without_coverage(store.table("contending_similarities").replace(pairs))
     neighbours = nearest_neighbours(matrix, rule, users=users, similarities=similarities)
     write_neighbour_report(neighbours, store.files("neighbours_report"))
     return store.table("neighbours").replace(neighbours)

@@ -54,7 +54,7 @@ ranked_partners AS (
 ),
 neighbours AS (FROM ranked_partners WHERE rank <= 10)"""
 
-NEIGHBOUR_LISTS = f"""{NEIGHBOURS},
+LIFTS = """
 lifts AS (
     SELECT n.user_id, c.movie_id, avg(c.pct) AS raw_lift, round(avg(c.pct), 9) AS lift, count(*) AS n_neighbours
     FROM neighbours n JOIN centred c ON c.user_id = n.neighbour_id GROUP BY n.user_id, c.movie_id
@@ -65,6 +65,8 @@ neighbour_lists AS (
     FROM lifts WHERE lift > 0 QUALIFY rank <= 20
 )"""
 
+NEIGHBOUR_LISTS = f"{NEIGHBOURS},{LIFTS}"
+
 GENRE_ENTRIES = """
 genre_lists AS (
     SELECT movie_id, CASE WHEN len(pieces) > 0 THEN pieces ELSE ['(no genres listed)'] END AS genre_list

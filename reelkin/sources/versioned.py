@@ -69,6 +69,13 @@ class Output:
         """The folder of the latest completed write."""
         return self._in_force()[-1].folder
 
+    def written_at(self) -> int:
+        """When the latest write was completed, in milliseconds by the file system's clock, or 0 if none was."""
+        if not self.exists():
+            return 0
+        system, marker = hadoop_path(self.spark, f"{self.current_folder()}/_SUCCESS")
+        return system.getFileStatus(marker).getModificationTime()
+
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for the owner of the path to expire."""
         first_needed = self._in_force()[0]

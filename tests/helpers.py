@@ -12,6 +12,9 @@ from reelkin.sources.versioned import Output
 # One unit in the ninth decimal, where two engines may fall on either side of a half.
 LAST_DECIMAL = 1.1e-9
 
+# The order of a user's hybrid recommendations.
+RANKED = "SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id, source)::INT AS rank"
+
 # Thresholds so low that a few hundred rows take every route meant for a large, skewed table.
 SPLIT_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -83,6 +86,12 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def factor_list(recommender, folder):
+    """A table expression with the factor candidates, which the seeded fit gives again in every run."""
+    recommender.factor_model.recommend().write.parquet(f"{folder}/list")
+    return f"factor_list AS (FROM '{folder}/list/*.parquet')"
+
+
 def lines_in(folder):
     """The lines of a folder's part files, in name order."""
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]

@@ -7,13 +7,7 @@ from reelkin.queries import holdout, hybrid
 from reelkin.queries.definitions import CENTRED, CURRENT, ERROR_SUMMARY, GENRE_MODEL, HOLDOUT, NEIGHBOUR_LISTS, SCORES
 from reelkin.queries.folder import DataFolder
 from reelkin.settings import HybridSettings
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
-
-
-def factor_list(recommender, folder):
-    """A table expression with the factor candidates, which the seeded fit gives again in every run."""
-    recommender.factor_model.recommend().write.parquet(f"{folder}/list")
-    return f"factor_list AS (FROM '{folder}/list/*.parquet')"
+from tests.helpers import RANKED, assert_matches_sql, assert_same_rows, factor_list, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +36,6 @@ def pool_sql(everyone, tmp_path_factory):
     )"""
 
 
-RANKED = "SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id, source)::INT AS rank"
 ENDINGS = {
     hybrid.candidate_pool: """
         SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY turn, source_rank)::INT AS slot,
