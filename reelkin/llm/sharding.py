@@ -4,9 +4,10 @@ Every node is split at its weighted median along the dimension in which it is wi
 the weights. The leaves are therefore equally large, and each covers a small box of languages, sources
 and lengths, so that a reader who wants one language or a length curriculum opens few shards.
 
-The tree is grown one level at a time over a narrow table of metadata, not over the texts. The medians
-are exact: they come from running totals over a range-partitioned sort, in which no node and no hot
-source has to fit into one task.
+The tree is grown one level at a time over counted *cells*, the documents that agree in size and in every
+dimension, so its depth does not multiply the passes over the documents. A median may cut a cell into
+two *runs*. The medians are exact: they come from running totals over a range-partitioned sort, in which
+no node and no hot source has to fit into one task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from reelkin.operators.ranking import number_rows
 from reelkin.runtime.scratch import materialize
 
 _PLACEMENT = ["size", "text_crc32", "shard", "slot"]
+_CELL = ["size", "point"]
+_RUN = ["shard", "leaves", "first", "n"]
+# A cell's documents meet their runs in pages of this many, so that a crowded cell is no hot key.
+_PAGE = 256
 
 
 @dataclass(frozen=True)
@@ -56,58 +61,84 @@ class _Axis:
     name: str
     numeric: bool
 
+    @property
+    def value(self) -> Column:
+        return F.col("point")[self.name]
+
     @property
     def extent(self) -> Column:
         if self.numeric:
-            finite = F.when(F.abs(self.name) < math.inf, F.col(self.name))
+            finite = F.when(F.abs(self.value) < math.inf, self.value)
             return F.coalesce(F.max(finite) - F.min(finite), F.lit(0.0))
-        return F.approx_count_distinct(F.xxhash64(self.name)) - 1.0
+        return F.approx_count_distinct(F.xxhash64(self.value)) - 1.0
 
 
-def _split(points: DataFrame, full_extents: dict[_Axis, float]) -> DataFrame:
-    """Halve every node. A node is the run of ``leaves`` shards from ``shard`` on; an odd run is cut in proportion."""
+def _split(runs: DataFrame, full_extents: dict[_Axis, float]) -> DataFrame:
+    """Halve every node. A node spans ``leaves`` shards from ``shard`` on; an odd number is cut in proportion."""
     widths = F.array(*[axis.extent / (full or 1.0) for axis, full in full_extents.items()])
-    widest = materialize(points.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).alias("widest")))
-    along = [F.when(F.col("widest") == number, F.col(axis.name)) for number, axis in enumerate(full_extents, 1)]
-    ties = [*(axis.name for axis in full_extents), "text_crc32", *KEY, "serial"]
-    summed = number_rows(lookup(points, widest, "shard"), ["shard"], [*along, *ties], weight="size")
+    widest = materialize(runs.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).alias("widest")))
+    along = [F.when(F.col("widest") == number, axis.value) for number, axis in enumerate(full_extents, 1)]
+    weighed = lookup(runs, widest, "shard").withColumn("bytes", F.col("n") * F.col("size"))
+    summed = number_rows(weighed, ["shard"], [*along, "point", "size"], weight="bytes")
+
+    shard, leaves, first, n = map(F.col, _RUN)
+    left_leaves = F.shiftright(leaves, 1)
+    room = F.col("group_size") * (left_leaves / leaves) - (F.col("position") - F.col("bytes"))
+    # A document goes left if its middle lies before the median.
+    n_left = F.least(F.greatest(F.ceil(room / F.col("size") - 0.5), F.lit(0)), n)
+    sides = (shard, left_leaves, first, n_left), (shard + left_leaves, leaves - left_leaves, first + n_left, n - n_left)
+    children = [F.struct(*[value.alias(name) for name, value in zip(_RUN, side)]) for side in sides]
+    return materialize(summed.select(*_CELL, F.inline(F.array(*children))).where(n > 0))
+
+
+def _leaves(described: DataFrame, axes: Sequence[_Axis], sharding: Sharding) -> tuple[DataFrame, int]:
+    """The runs of each ``shard``, each ``n`` documents of one cell from its ``first`` on; and the number of shards."""
+    cells = materialize(described.groupBy(_CELL).agg(F.count("*").alias("n")))
+    total_bytes, *extents = cells.agg(F.sum(F.col("n") * F.col("size")), *[axis.extent for axis in axes]).first()
+    n_shards = sharding.count(total_bytes or 0)
+    root = {"shard": F.lit(0), "leaves": F.lit(n_shards), "first": F.lit(1).cast("long")}
+    runs = materialize(cells.withColumns(root))
+    for _ in range((n_shards - 1).bit_length()):
+        runs = _split(runs, dict(zip(axes, extents)))
+    return runs, n_shards
+
 
-    left_leaves = F.shiftright("leaves", 1)
-    goes_left = (F.col("position") - F.col("size") / 2) / F.col("group_size") < left_leaves / F.col("leaves")
-    children = {
-        "shard": F.col("shard") + F.when(goes_left, 0).otherwise(left_leaves),
-        "leaves": F.when(goes_left, left_leaves).otherwise(F.col("leaves") - left_leaves),
-        "draw": F.xxhash64(*KEY, "position"),
-    }
-    return materialize(summed.withColumns(children).select(points.columns))
+def _deal(described: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add each document's ``position`` in its cell, and the ``shard`` of the run that holds that position."""
+
+    def page(position: Column) -> Column:
+        return F.floor(position / _PAGE)
+
+    position, first, last = F.col("position"), F.col("first"), F.col("first") + F.col("n") - 1
+    numbered = number_rows(described, _CELL, ["text_crc32", *KEY, "serial"]).withColumn("page", page(position))
+    pages = materialize(runs.withColumn("page", F.explode(F.sequence(page(first), page(last)))))
+    return numbered.join(pages, [*_CELL, "page"]).where(position.between(first, last))
 
 
 def _place(docs: DataFrame, sharding: Sharding) -> tuple[DataFrame, int]:
     """Each row's ``doc_id``, ``KEY`` and ``_PLACEMENT`` with its shard's ``group_size``; and the number of shards."""
     types = [field.dataType for field in docs.selectExpr(*sharding.dimensions).schema]
     axes = [_Axis(f"axis_{order}", isinstance(kind, NumericType)) for order, kind in enumerate(types)]
+    coordinates = [
+        F.expr(dimension).cast("double" if axis.numeric else "string").alias(axis.name)
+        for axis, dimension in zip(axes, sharding.dimensions)
+    ]
     # The serial number only separates rows that are alike in everything, and is fixed once it is written.
-    points = materialize(
+    described = materialize(
         docs.select(
             "doc_id",
             *content_key(*docs.columns),
             F.monotonically_increasing_id().alias("serial"),
-            F.lit(0).alias("shard"),
             stored_bytes("text").alias("size"),
             F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
-            *[
-                F.expr(dimension).cast("double" if axis.numeric else "string").alias(axis.name)
-                for axis, dimension in zip(axes, sharding.dimensions)
-            ],
+            F.struct(*coordinates).alias("point"),
         )
     )
-    total_bytes, *extents = points.agg(F.sum("size"), *[axis.extent for axis in axes]).first()
-    n_shards = sharding.count(total_bytes or 0)
-    points = points.withColumns({"leaves": F.lit(n_shards), "draw": F.xxhash64(*KEY)})
-    for _ in range((n_shards - 1).bit_length()):
-        points = _split(points, dict(zip(axes, extents)))
-    slotted = number_rows(points.drop(*(axis.name for axis in axes)), ["shard"], ["draw", "serial"])
-    return slotted.withColumn("slot", F.col("position") - 1).drop("position", "serial", "leaves", "draw"), n_shards
+    runs, n_shards = _leaves(described, axes, sharding)
+    draw = F.xxhash64(*KEY, "position").alias("draw")
+    dealt = _deal(described, runs).select("doc_id", *KEY, "size", "text_crc32", "shard", draw)
+    slotted = number_rows(dealt, ["shard"], ["draw", *KEY])
+    return slotted.withColumn("slot", F.col("position") - 1).drop("position", "draw"), n_shards
 
 
 def plan_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
