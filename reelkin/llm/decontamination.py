@@ -7,12 +7,14 @@ the corpus, and a phrase that a third of all documents share produces next to no
 (Chaudhuri, Ganti and Kaushik, ICDE 2006; Xiao, Wang, Lin and Yu, WWW 2008).
 
 The corpus is read once to count the benchmark's shingles and once to probe the index. While the
-index passes its size check it is broadcast, and only verified hits are shuffled.
+index passes its size check it is broadcast, and only verified hits are shuffled. A larger one is joined
+through a shuffle, from which a Bloom filter of fixed size keeps the shingles and texts that cannot match.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from reelkin.runtime.scratch import materialize
 # Generous sizes in a broadcast hash table, apart from the characters of strings.
 _BYTES_PER_ROW = 96
 _BYTES_PER_ELEMENT = 16
+# Where in a hash the six bits begin that pick each of its bits in a block of the sieve.
+_SIEVE_SHIFTS = (40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -36,16 +40,21 @@ class Matching:
         containment: the share of a window's shingles that an equally long stretch of a document must
             have in the same places. At 1 the words are the same; below, some may have been replaced.
         broadcast_bytes: a larger index is joined through a shuffle. It only shapes the plan.
+        sieve_blocks: the 64-bit blocks of the Bloom filter that is then broadcast. It only shapes the
+            plan: about 1% of the other shingles get through while there is a block for four benchmark words.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
     broadcast_bytes: int = 64 << 20
+    sieve_blocks: int = 1 << 20
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.window_words and 0 < self.containment <= 1):
             raise ValueError("a shingle must fit into a window, and containment must be above 0 and at most 1")
+        if self.sieve_blocks < 1:
+            raise ValueError("the sieve needs a block")
 
 
 def _token(words: str, start: str, matching: Matching) -> Column:
@@ -83,25 +92,50 @@ def _document_shingles(docs: DataFrame, widths: list[int], matching: Matching) -
     )
 
 
-def _prefix_index(wanted: DataFrame, corpus: DataFrame, few_wanted: bool) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, name: str, n_blocks: int) -> DataFrame:
+    """The rows whose hash in the column ``name`` occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    This is a blocked Bloom filter as a table. However much is wanted, at most ``n_blocks`` rows are broadcast.
+    """
+    block = F.pmod(name, F.lit(n_blocks)).alias("block")
+    places = [F.shiftrightunsigned(name, shift).bitwiseAND(63).cast("int") for shift in _SIEVE_SHIFTS]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    own_bits = reduce(lambda bits, flag: bits.bitwiseOR(flag), flags)
+    sieve = wanted.groupBy(block).agg(F.bit_or(own_bits).alias("bits"))
+    probed = rows.select("*", block).join(F.broadcast(sieve), "block")
+    return probed.where(F.col("bits").bitwiseAND(own_bits) == own_bits).select(rows.columns)
+
+
+def _prefix_index(wanted: DataFrame, n_wanted: int, corpus: DataFrame, matching: Matching) -> DataFrame:
     """The rarest shingles of each window, of which a match must have one, unless the corpus lacks them anyway."""
     vocabulary = wanted.select("token").distinct()
-    if few_wanted:
+    if n_wanted * _BYTES_PER_ROW <= matching.broadcast_bytes:
         counts = corpus.join(F.broadcast(vocabulary), "token", "left_semi").groupBy("token").count()
     else:
-        counts = corpus.groupBy("token").count().join(vocabulary, "token", "left_semi")
+        likely = sift(corpus.select("token"), wanted, "token", matching.sieve_blocks)
+        counts = likely.groupBy("token").count().join(vocabulary, "token", "left_semi")
     rarity = F.row_number().over(Window.partitionBy("passage").orderBy(F.asc_nulls_first("count"), "token", "offset"))
     ranked = lookup(wanted, materialize(counts), "token", "left").withColumn("rarity", rarity)
     in_prefix = F.col("rarity") <= F.col("n_shingles") - F.col("needed") + 1
     return materialize(ranked.where(in_prefix & F.col("count").isNotNull()).select(wanted.columns))
 
 
+def _probe_by_shuffle(docs: DataFrame, corpus: DataFrame, index: DataFrame, sieve_blocks: int) -> DataFrame:
+    """``corpus`` joined to an index of any size. Shingles travel alone, and then meet their document's ``words``."""
+    likely = materialize(sift(corpus.drop("words"), index, "token", sieve_blocks))
+    probes = materialize(lookup(likely, index, "token"))
+    keyed = docs.select("doc_id", "text", *content_key("doc_id", "text"))
+    suspects = sift(keyed, probes, KEY[0], sieve_blocks).drop(*KEY)
+    texts = one_per_key(suspects, "doc_id", "text")
+    return texts.select(*KEY, plain_words("row.text").alias("words")).join(probes, KEY)
+
+
 def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The stretches of documents that share a prefix shingle with a window and have room for all of it."""
     wanted = materialize(_window_shingles(benchmark, matching))
     n_wanted, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
     corpus = _document_shingles(docs, widths or [matching.shingle_words], matching)
-    index = _prefix_index(wanted, corpus, n_wanted * _BYTES_PER_ROW <= matching.broadcast_bytes)
+    index = _prefix_index(wanted, n_wanted, corpus, matching)
 
     start, length = F.col("place") - F.col("offset"), F.size("passage")
     long_enough = length <= F.col("n_words")
@@ -111,9 +145,7 @@ def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= matching.broadcast_bytes:
         met = corpus.join(F.broadcast(index), "token")
     else:
-        texts = one_per_key(docs.select("doc_id", "text"), "doc_id", "text")
-        probes = lookup(corpus.drop("words"), index, "token")
-        met = texts.select(*KEY, plain_words("row.text").alias("words")).join(probes, KEY)
+        met = _probe_by_shuffle(docs, corpus, index, matching.sieve_blocks)
     return met.where(long_enough & in_position).select(
         *KEY, *index.columns, start.alias("start"), F.slice("words", start + 1, length).alias("stretch")
     )

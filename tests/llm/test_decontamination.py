@@ -1,8 +1,9 @@
 """Benchmark decontamination against a comparison of every window with every place."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelkin.llm.decontamination import Matching, candidates, drop_contaminated, find_contamination
+from reelkin.llm.decontamination import Matching, candidates, drop_contaminated, find_contamination, sift
 from tests.llm.samples import bag, documents, odd_documents, plain, prose, table, with_clashing_columns
 
 BENCHMARK = "item_id long, text string"
@@ -75,6 +76,13 @@ def test_a_phrase_that_all_documents_share_makes_no_candidates(spark):
     assert candidates(docs, table(spark, [(1, f"{opening} topic7")], BENCHMARK)).count() == 1
 
 
+def test_the_sieve_passes_every_wanted_hash_and_few_others(spark):
+    hashes = spark.range(200_000).select("id", F.xxhash64("id").alias("token"))
+    passed = sift(hashes, hashes.where("id < 4000"), "token", 1_000)
+    n_wanted, n_others = passed.agg(F.count_if(F.col("id") < 4_000), F.count_if(F.col("id") >= 4_000)).first()
+    assert n_wanted == 4_000 and n_others < 0.01 * 196_000
+
+
 def test_either_table_may_be_empty(spark):
     docs, benchmark = table(spark, ROWS[-5:]), table(spark, ITEMS, BENCHMARK)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
