@@ -176,11 +176,11 @@ def index_captures(entries: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type") == "revisit"
     responses = captures.where(~is_revisit)
-    originals = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias(
-            "refers_to"
-        ), "payload_bytes", "payload_digest"
-    ).dropDuplicates(["refers_to_record"])
+    originals = (
+        responses.select("record_id", "page_id", "payload_bytes", "payload_digest")
+        .dropDuplicates(["record_id"])
+        .withColumnsRenamed({"record_id": "refers_to_record", "page_id": "refers_to"})
+    )
     revisits = lookup(
         captures.where(is_revisit).drop("payload_bytes", "payload_digest"), originals, "refers_to_record", "left"
     )
