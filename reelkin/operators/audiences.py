@@ -36,7 +36,7 @@ def _entries(lists: DataFrame) -> DataFrame:
 
 
 def _rankings(tastes: DataFrame, lists: DataFrame, scoring: Scoring) -> DataFrame:
-    """For each ``genre`` of the lists, the tastes that know it, with their ``gain`` in percent and their ``position``."""
+    """For each ``genre`` of the lists, the tastes that know it, with ``gain`` in percent and ``position``."""
     known = tastes.select("*", F.explode("affinities").alias("genre", "affinity"))
     wanted = lookup(known, materialize(_entries(lists).select("genre").distinct()), "genre", "left_semi")
     gain = F.col("affinity") * F.when(F.col("affinity") < 0, scoring.penalty).otherwise(scoring.bonus)

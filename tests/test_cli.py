@@ -95,6 +95,20 @@ def test_a_run_of_similar_users_serves_the_jobs_that_it_covers(run):
             run(f"{lists} --precomputed {{out}} {uncovered}")
 
 
+def test_recommending_again_without_new_ratings_changes_no_list(run):
+    shared = "--ratings {ratings} --movies {movies} --budget 50"
+    fresh = rows_of(run(f"recommend {shared}").table("recommendations").read())
+    run("similar-users --ratings {ratings}")
+    store = run(f"recommend-again {shared} --new-ratings {{ratings}} --precomputed {{out}}")
+    assert rows_of(store.table("recommendations").read().drop("mean_rating")) == fresh != []
+
+
+def test_audiences(run):
+    # User 8 rates action 25% above their mean of 4, and has no view on science fiction.
+    store = run("audiences --ratings {new_ratings} --movies {movies} --unseen-term 100")
+    assert rows_of(store.table("audiences").read()) == [(50, 1, 8, 4.5, 12.5)]
+
+
 def test_lists_from_refreshed_similarities_equal_fresh_ones(run, example_csv, tmp_path):
     (tmp_path / "both.csv").mkdir()
     for name in ("ratings", "new_ratings"):
