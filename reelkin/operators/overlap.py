@@ -118,10 +118,10 @@ class Overlaps:
         return loads.where(F.col("load") > limit).isEmpty()
 
     def pairs_covering(self, min_common: int, leading_hubs: int = 0) -> DataFrame:
-        """At least every pair that shares ``min_common`` links, not all of them ``leading_hubs``, with exact sums.
+        """At least every pair that shares ``min_common`` links, other than just two leading hubs, with exact sums.
 
         For a minimum of 2, a pair can be missing only if it shares one hub and nothing else, or nothing
-        but some of the busiest ``leading_hubs``. ``n_hubs`` counts the hubs that a pair shares; it is 0
+        but two of the busiest ``leading_hubs``. ``n_hubs`` counts the hubs that a pair shares; it is 0
         when none had to be set aside.
         """
         if min_common == 1 or not self.hubs:
@@ -130,10 +130,11 @@ class Overlaps:
         owner = [*self._scope, "entity"]
         on_hub = F.col("link").isin(self.hubs)
         hub_cells = self._cells.where(on_hub).withColumn("hub", F.array_position(F.lit(self.hubs), F.col("link")))
+        n_set_aside = F.when(F.col("hub") <= leading_hubs, max(min_common - 1, 2)).otherwise(min_common - 1)
         # The hub cells that stay in only introduce pairs; their null value keeps them out of the sums.
         introducing = (
             hub_cells.withColumn("nth", F.row_number().over(Window.partitionBy(owner).orderBy("hub")))
-            .where((F.col("nth") >= min_common) & (F.col("hub") > leading_hubs))
+            .where(F.col("nth") > n_set_aside)
             .withColumn("value", F.lit(None).cast("double"))
             .select(self._cells.columns)
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.ratings import deviation
 from reelkin.operators.joins import lookup
 from reelkin.operators.overlap import Overlaps, cosine, pair_sums
-from reelkin.operators.partners import one_hub_partners, two_hub_partners
+from reelkin.operators.partners import LEADING_HUBS, hub_leanings, one_hub_partners, two_hub_partners
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.runtime.scratch import materialize
@@ -78,7 +78,7 @@ def contending_similarities(
     """The part of ``user_similarities`` that is needed to rank neighbours exactly under ``rule``.
 
     It leaves out the pairs that are not eligible, and the mass of pairs who share only one blockbuster
-    or only the two largest. Each user's winners among those are looked up without forming the rest.
+    or only two of the largest. Each user's winners among those are looked up without forming the rest.
     """
     cells = _user_cells(matrix, users)
     overlaps = Overlaps(cells)
@@ -89,24 +89,18 @@ def contending_similarities(
         return _as_similarities(overlaps.pairs_covering(rule.min_common)).where(eligible)
 
     shares_hub = F.col("n_hubs") > 0
-    pairs = overlaps.pairs_covering(2, leading_hubs=2 if looks_up_two else 0)
+    leading = overlaps.hubs[: LEADING_HUBS if looks_up_two else 1]
+    pairs = overlaps.pairs_covering(2, leading_hubs=len(leading))
     formed = materialize(_as_similarities(pairs, "n_hubs").where(eligible | shares_hub))
     hub_cells = cells.where(F.col("link").isin(overlaps.hubs))
     themselves = hub_cells.select("entity", "entity").toDF(*PAIR_KEY).distinct()
     taken = both_directions(formed.where(shares_hub).select(PAIR_KEY)).unionByName(themselves)
-    on_both = _on_both(cells, *overlaps.hubs[:2]) if looks_up_two else themselves.limit(0)
-    looked_up = [one_hub_partners(hub_cells, on_both, taken, rule.tie_winners)] if looks_up_one else []
-    looked_up += [two_hub_partners(on_both, taken, rule)] if looks_up_two else []
+    leanings = hub_leanings(cells, leading)
+    looked_up = [one_hub_partners(hub_cells, leanings, taken, rule.tie_winners)] if looks_up_one else []
+    looked_up += [two_hub_partners(leanings, taken, rule)] if looks_up_two else []
     return formed.where(eligible).drop("n_hubs").unionByName(once_per_pair(reduce(DataFrame.union, looked_up)))
 
 
-def _on_both(cells: DataFrame, first: int, second: int) -> DataFrame:
-    """The users who rated both movies, with their deviations ``x`` and ``y``."""
-    x, y = (F.max(F.when(F.col("link") == movie, F.col("value"))) for movie in (first, second))
-    raters = cells.where(F.col("link").isin(first, second)).groupBy(F.col("entity").alias("user_id"), "wanted")
-    return materialize(raters.agg(x.alias("x"), y.alias("y")).dropna())
-
-
 def sampled_similarities(matrix: RatingMatrix, circle_size: int) -> DataFrame:
     """Rough similarities, from about ``circle_size`` co-raters of each rating at most.
 

@@ -57,8 +57,9 @@ def test_every_rule_is_exact(matrix, split_everything, rule):
 
 
 @pytest.mark.parametrize("rule", [NeighbourRule(), NeighbourRule(k=2, min_common=2, keep_ties=True)], ids=str)
-def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule):
-    chance, shares = random.Random(4), {0: 0.95, 1: 0.9, 2: 0.3, **dict.fromkeys(range(3, 12), 0.12)}
+@pytest.mark.parametrize("audiences", [[0.95, 0.9, 0.3] + [0.12] * 9, [0.5] * 6 + [0.05] * 4], ids=["two", "six"])
+def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule, audiences):
+    chance, shares = random.Random(4), dict(enumerate(audiences))
     histories = {
         user: [movie for movie in shares if chance.random() < shares[movie]] + [100 + user] for user in range(300)
     }

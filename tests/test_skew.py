@@ -110,9 +110,9 @@ def pairs_formed(monkeypatch):
     return counts
 
 
-def crowd_of(spark, n_users):
-    """Everyone rates movies 0 and 1, and two movies of their own."""
-    rated = f"SELECT id AS user_id, explode(array(0, 1, 2 + 2 * id, 3 + 2 * id)) AS movie_id FROM range({n_users})"
+def crowd_of(spark, n_users, hits="0, 1"):
+    """Everyone rates the ``hits``, and two movies of their own."""
+    rated = f"SELECT id AS user_id, explode(array({hits}, 2 + 2 * id, 3 + 2 * id)) AS movie_id FROM range({n_users})"
     return RatingMatrix(materialize(spark.sql(f"SELECT *, (pmod(xxhash64(*), 10) + 1) / 2 AS rating FROM ({rated})")))
 
 
@@ -121,6 +121,12 @@ def test_two_movies_that_everyone_rated_form_a_few_pairs_per_user(spark, pairs_f
     assert sum(pairs_formed) < 30 * CROWD
 
 
+def test_any_two_of_three_blockbusters_form_a_few_pairs_per_user(spark, pairs_formed):
+    crowd = crowd_of(spark, CROWD, hits="-1 - id % 3, -1 - (id + 1) % 3")
+    assert nearest_neighbours(crowd).count() > 9.5 * CROWD
+    assert sum(pairs_formed) < 30 * CROWD
+
+
 def test_the_approximate_search_forms_a_bounded_number_of_pairs_per_user(spark, pairs_formed):
     for n_users in (2_000, 8_000):
         pairs_formed.clear()
