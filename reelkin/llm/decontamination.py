@@ -152,22 +152,14 @@ def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``hit_words`` and ``item_ids`` by ``KEY``, from the candidates that hold when compared word for word."""
+    """``KEY``, ``item_ids`` and ``place`` for each word of each candidate that holds when compared word for word."""
     contained = F.filter(
         F.sequence(F.lit(1), "n_shingles"),
         lambda at: F.slice("stretch", at, "width") == F.slice("passage", at, "width"),
     )
     places = F.sequence("start", F.col("start") + F.size("passage") - 1)
     verified = F.explode(F.when(F.size(contained) >= F.col("needed"), places))
-    return materialize(
-        candidates(docs, benchmark, matching)
-        .select(*KEY, "item_ids", verified.alias("place"))
-        .groupBy(KEY)
-        .agg(
-            F.sort_array(F.collect_set("place")).alias("hit_words"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
-    )
+    return candidates(docs, benchmark, matching).select(*KEY, "item_ids", verified.alias("place"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -179,7 +171,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     result, and with an empty benchmark all are clean. Texts of any length are searched whole, other
     columns are ignored, and an empty corpus gives no rows.
     """
-    hits = _hits(docs, benchmark, matching)
+    hit_words = F.sort_array(F.collect_set("place")).alias("hit_words")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
+    hits = materialize(_hits(docs, benchmark, matching).groupBy(KEY).agg(hit_words, item_ids))
     sized = docs.select("doc_id", *content_key("doc_id", "text"), count_plain_words("text").alias("n_words"))
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
     return sized.join(hits, KEY, "left").select("doc_id", "n_words", *lists)
@@ -187,5 +181,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns whatever their names."""
-    contaminated = _hits(docs, benchmark, matching).select(KEY)
+    contaminated = materialize(_hits(docs, benchmark, matching).select(KEY).distinct())
     return docs.select(packed(), *content_key("doc_id", "text")).join(contaminated, KEY, "left_anti").select("row.*")
