@@ -8,8 +8,8 @@ can judge many addresses. The tree is grown from each host's root, one path segm
 2. Sibling branches are merged, with their subtrees, if their labels are statistically alike: those
    that a two-proportion test cannot tell from the other siblings form one branch, and those that stand
    out merge with others of about the same rate.
-3. A branch's purity is its share of unwanted labels, smoothed towards its parent's purity. Templates
-   whose purity is high enough are rejected.
+3. A branch's purity is its share of unwanted labels, smoothed towards the purity of the rest of its
+   parent, so that a label counts once however deep it lies. Templates whose purity is high enough are rejected.
 
 Every step is an aggregation or a skew-safe join over distinct path shapes, so no host has to fit into a task.
 """
@@ -57,7 +57,7 @@ class TemplateTree:
         critical_z: a branch stands out from its siblings beyond this many standard errors.
         rate_step: branches that stand out are merged if their rates round to the same multiple of this.
         prior: the purity towards which a host is smoothed, and which a host without labels has.
-        smoothing: how many labels the parent's purity is worth.
+        smoothing: how many labels the purity of a branch's surroundings is worth.
         reject_from: the lowest purity of a rejected template.
     """
 
@@ -78,10 +78,15 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _node(identity: Column, template: Column, parent_purity: Column, tree: TemplateTree) -> Column:
-    """The aggregate that describes a node of the tree."""
-    purity = (F.sum("n_unwanted") + tree.smoothing * parent_purity) / (F.sum("n_labelled") + tree.smoothing)
-    return F.struct(identity.alias("id"), template.alias("template"), purity.alias("purity"), *_sums()).alias("node")
+def _smoothed(n_unwanted: Column, n_labelled: Column, prior: Column, tree: TemplateTree) -> Column:
+    return (n_unwanted + tree.smoothing * prior) / (n_labelled + tree.smoothing)
+
+
+def _node(identity: Column, template: Column, prior: Column, tree: TemplateTree) -> Column:
+    """The aggregate that describes a node of the tree. Its ``prior`` comes from the labels outside it."""
+    purity = _smoothed(F.sum("n_unwanted"), F.sum("n_labelled"), prior, tree)
+    fields = {"id": identity, "template": template, "prior": prior, "purity": purity}
+    return F.struct(*[value.alias(name) for name, value in fields.items()], *_sums()).alias("node")
 
 
 def _branch(tree: TemplateTree) -> Column:
@@ -116,7 +121,9 @@ def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
         .when(F.count("*") > 1, F.format_string("{%s|…}%s", F.rtrim(first, F.lit("/")), slash))
         .otherwise(first)
     )
-    node = _node(F.col("branch"), F.concat(F.first("node.template"), name), F.first("node.purity"), tree)
+    in_siblings = [F.first(f"node.{count}") - F.sum(count) for count in ("n_unwanted", "n_labelled")]
+    prior = _smoothed(*in_siblings, F.first("node.prior"), tree)
+    node = _node(F.col("branch"), F.concat(F.first("node.template"), name), prior, tree)
     branches = materialize(children.groupBy("host", "branch").agg(node))
     nodes = lookup(children.select(*child, "branch"), branches, ["host", "branch"])
     return materialize(lookup(stepping.drop("node"), nodes, child).select("host", "shape", *_COUNTS, "node", "segment"))
@@ -143,7 +150,7 @@ def learn_templates(parsed: DataFrame, tree: TemplateTree = TemplateTree()) -> D
         descending = level.where(in_folder)
         if descending.isEmpty():
             break
-    return reduce(DataFrame.union, arrived).select("host", "shape", "node.*").drop("id")
+    return reduce(DataFrame.union, arrived).select("host", "shape", "node.*").drop("id", "prior")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:

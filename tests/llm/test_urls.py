@@ -1,5 +1,7 @@
 """URL rules and path templates, on made-up sites."""
 
+import pytest
+
 from reelkin.llm.urls import Rule, TemplateTree, judge_urls
 from tests.llm.samples import bag, table, with_clashing_columns
 
@@ -59,6 +61,12 @@ def test_one_bad_label_is_smoothed_away_and_a_rule_overrides_the_template(spark)
     assert sorted(row.page_id for row in judged.where("verdict = 'allow'").collect()) == [29, 30]
 
 
+def test_a_label_counts_once_however_deep_its_page_lies(spark):
+    rows = [(depth, f"https://depth{depth}.example{'/folder' * depth}/page", True) for depth in range(6)]
+    judged = judge_urls(table(spark, rows, PAGES), tree=TemplateTree(prior=0.25, smoothing=4)).collect()
+    assert [(row.verdict, row.purity) for row in judged] == [("allow", pytest.approx(2 / 5))] * 6
+
+
 def test_index_pages_are_leaves_apart_from_the_pages_under_them(spark):
     paths = {"": False, "/": False, "/forum": False, "/forum/": False, "/forum/7/": True, "/forum//": True}
     rows = [(n, f"https://site.example{path}", bad) for path, bad in paths.items() for n in range(30)]
