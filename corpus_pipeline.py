@@ -1,18 +1,20 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage is written to the session's shared checkpoint folder and read back by the next, so the loss
-of an executor never repeats an earlier stage.
+of an executor never repeats an earlier stage. With ``--stages`` the finished stages outlive the
+application, and a run that was stopped goes on from the last of them.
 
 Every stage takes nulls in any column, repeated rows and texts of any length; its docstring says what
 becomes of them. An empty table gives an empty table. Extra columns are passed on whatever their
 names, except that the last stage replaces ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT [--stages FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,10 @@ from reelkin.llm.quality import keep_good
 from reelkin.llm.queries import read_table
 from reelkin.llm.sharding import Sharding, into_shards
 from reelkin.llm.simhash import drop_near_duplicates
-from reelkin.runtime.files import glob_literal
+from reelkin.runtime.files import glob_literal, hadoop_path
 from reelkin.runtime.scratch import new_folder, scratch_scope
 from reelkin.runtime.session import build_session
+from reelkin.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,15 +76,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def write_shards(spark: SparkSession, sf_dir: str, output: str) -> None:
-    """Run the pipeline into the new folder ``output``, with one folder per shard, and leave no scratch tables."""
+def write_shards(spark: SparkSession, sf_dir: str, output: str, stages: str | None = None) -> dict[str, int]:
+    """Run the pipeline into the new folder ``output``, with one folder per shard, and count the rows after each stage.
+
+    No scratch tables are left. If ``stages`` names a folder, all stages but the last are kept there, and
+    those that it already holds are not run again; other documents therefore need another folder.
+    """
+    system, path = hadoop_path(spark, output)
+    if system.exists(path):
+        raise FileExistsError(f"the shards need a new folder, but {output} exists")
+    *earlier, (last_name, last_stage) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    counts = {"documents": docs.count()}
     with scratch_scope(spark):
-        run(spark, sf_dir).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)
+        store = Store(spark, stages or new_folder(spark))
+        for name, stage in earlier:
+            with scratch_scope(spark):
+                docs = store.table(name).start_with(partial(stage, spark, docs, sf_dir))
+            counts[name] = docs.count()
+        shards = last_stage(spark, docs, sf_dir)
+        shards.write.partitionBy("shard").parquet(output)
+    return {**counts, last_name: spark.read.schema(shards.schema).parquet(glob_literal(output)).count()}
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a folder for the shards, which must not exist yet")
+    parser.add_argument("--stages", help="a folder that keeps the finished stages, so that a stopped run can resume")
     arguments = parser.parse_args()
-    write_shards(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
+    session = build_session("corpus-pipeline")
+    for step, n_rows in write_shards(session, arguments.data_dir, arguments.output, arguments.stages).items():
+        print(f"{step:<28}{n_rows:>16,} rows")
