@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, run, write_shards
 from reelkin.runtime.scratch import materialize
+from tests.helpers import Stopped, stopping_at
 from tests.llm.samples import bag, documents, odd_documents, prose, table, with_clashing_columns
 
 ITEM = prose("item", 25)
@@ -53,6 +56,26 @@ def test_each_stage_passes_odd_rows_on_unchanged(spark, data_dir, name, stage):
     assert result.dtypes == docs.dtypes and returned and all(row in given for row in returned)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, CLEAN + PLANTED).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = spark, str(tmp_path), f"{tmp_path}/shards", f"{tmp_path}/stages"
+    with stopping_at("source_mixing"), pytest.raises(Stopped):
+        write_shards(*arguments)
+
+    def repeated(*_):
+        pytest.fail("a finished stage ran again")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, repeated) for name, _ in STAGES[:3]] + STAGES[3:])
+    *filtered, n_mixed, n_sharded = write_shards(*arguments).values()
+    assert [before - after for before, after in zip(filtered, filtered[1:])] == [len(JUNK), len(COPIES), len(LEAKED)]
+    slots = [pq.read_table(folder)["slot"].to_pylist() for folder in (tmp_path / "shards").glob("shard=*")]
+    assert all(in_shard == list(range(len(in_shard))) for in_shard in slots)
+    assert sum(map(len, slots)) == n_sharded == n_mixed > 0
+    with pytest.raises(FileExistsError):
+        write_shards(*arguments)
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     result = run(spark, data_dir)
     assert result.columns == ["doc_id", "text", "lang", "source", "size", "text_crc32", "shard", "slot"]
