@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelkin.operators.neighbours import nearest_neighbours
-from reelkin.operators.ratings import RatingMatrix
+from reelkin.operators.ratings import RatingMatrix, pooled
 from reelkin.queries import folder, streams
 from reelkin.queries.definitions import GENRE_MODEL, IS_TIMELY, IS_VALID, POOLED, SCORES
 from reelkin.queries.folder import DataFolder
@@ -106,25 +106,25 @@ def test_the_trending_state_has_one_row_per_user_and_movie(spark, awkward_dir, s
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == len(pairs)
 
 
-def test_every_list_request_gets_one_list_from_the_ratings_before_its_week(spark, awkward_dir, tmp_path, store):
+def test_every_list_request_gets_one_list_from_the_ratings_before_its_hour(spark, awkward_dir, tmp_path, store):
     answers = streams.stream_hybrid_serving(spark, awkward_dir)
     answers.write.parquet(f"{tmp_path}/answers")
     rows = answers.toPandas().sort_values(["request_id", "rank"])
-    weeks = """SELECT DISTINCT request_id, floor(epoch(requested_at) / 604800) AS week
+    hours = """SELECT DISTINCT request_id, floor(epoch(requested_at) / 3600) AS hour
                FROM rec_requests WHERE movie_id IS NULL"""
-    week_of = dict(rows_of(run_duckdb(awkward_dir, weeks)))
+    hour_of = dict(rows_of(run_duckdb(awkward_dir, hours)))
 
-    assert set(rows.request_id) == set(week_of) and len(set(week_of.values())) > 2
+    assert set(rows.request_id) == set(hour_of) and len(set(hour_of.values())) > 2
     assert (rows.groupby("request_id").cumcount() + 1 == rows["rank"]).all() and rows["rank"].max() == 10
     assert not rows.duplicated(["request_id", "movie_id"]).any()
     assert set(rows[rows.user_id.isna() | (rows.user_id == 404)].source) == {"chart"}
     before_first_rating, afterwards = rows[rows.user_id == 70].groupby("request_id").source.agg(set)
     assert before_first_rating == {"chart"} and "factor" in afterwards
 
-    # Every personal list must be scored from, and avoid, exactly the ratings that had arrived when its week began.
-    for week in set(week_of.values()):
-        personal = f"source <> 'chart' AND request_id IN ({', '.join(str(i) for i in week_of if week_of[i] == week)})"
-        so_far = POOLED.replace("new_ratings", f"(FROM new_ratings WHERE epoch(arrived_at) < {week * 604800})")
+    # Every personal list must be scored from, and avoid, exactly the ratings that had arrived when its hour began.
+    for hour in set(hour_of.values()):
+        personal = f"source <> 'chart' AND request_id IN ({', '.join(str(i) for i in hour_of if hour_of[i] == hour)})"
+        so_far = POOLED.replace("new_ratings", f"(FROM new_ratings WHERE epoch(arrived_at) < {hour * 3600})")
         unrated = f"""WITH {so_far}, {GENRE_MODEL},
                       asked AS (FROM '{tmp_path}/answers/*.parquet' ANTI JOIN rated USING (user_id, movie_id)
                                 WHERE {personal}), {SCORES}
@@ -132,9 +132,48 @@ def test_every_list_request_gets_one_list_from_the_ratings_before_its_week(spark
         assert_matches_sql(
             answers.where(personal).select("user_id", "movie_id", "score").distinct(), awkward_dir, unrated
         )
+    published = store.table("ratings").read().select("user_id", "movie_id", "rating")
+    assert_matches_sql(published, awkward_dir, f"WITH {POOLED} SELECT user_id, movie_id, rating FROM rated")
     assert rows_of(streams.stream_hybrid_serving(spark, awkward_dir)) == rows_of(answers)
 
 
+def test_each_hour_sees_only_earlier_ratings_and_the_last_hour_is_published(spark, tmp_path, store):
+    # By hour: a refit; a newcomer and a new movie; ratings that replace or resemble those; the end of the feed.
+    hours = [
+        [(3, 100, 4.0)],
+        [(70, 11, 5.0), (70, 101, 1.0), (4, 11, 5.0), (4, 101, 0.5), (5, 160, 5.0)],
+        [(70, 11, 0.5), (70, 102, 5.0), (71, 11, 5.0), (71, 999, 1.0), (1, 160, 2.0)],
+        [(72, 24, 5.0), (72, 161, 1.0)],
+    ]
+    times = [awkward.FEED_START + hour * 3_600 for hour in range(4)]
+    tables = awkward.tables()
+    tables["ratings"] = [row for row in tables["ratings"] if row[1] not in (160, 161)]
+    tables["new_ratings"] = [(*row, time, awkward.moment(time)) for rows, time in zip(hours, times) for row in rows]
+    tables["rec_requests"] = [(time, 70, None, awkward.moment(time)) for time in times]
+    for name, rows in tables.items():
+        awkward.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    answers = streams.stream_hybrid_serving(spark, tmp_path)
+    answers.write.parquet(f"{tmp_path}/answers")
+
+    kinds = answers.selectExpr("request_id", "source = 'chart' AS is_chart").distinct()
+    assert rows_of(kinds) == list(zip(times, [True, True, False, False]))
+    for time in times[2:]:
+        so_far = POOLED.replace("new_ratings", f"(FROM new_ratings WHERE ts < {time})")
+        unrated = f"""WITH {so_far}, {GENRE_MODEL},
+                      asked AS (FROM '{tmp_path}/answers/*.parquet' ANTI JOIN rated USING (user_id, movie_id)
+                                WHERE request_id = {time}), {SCORES}
+                      SELECT movie_id, score FROM scores"""
+        assert_matches_sql(answers.where(f"request_id = {time}").select("movie_id", "score"), tmp_path, unrated)
+    published = store.table("ratings").read().select("user_id", "movie_id", "rating")
+    assert_matches_sql(published, tmp_path, f"WITH {POOLED} SELECT user_id, movie_id, rating FROM rated")
+    assert store.load_model().vectors.where("entity_id IN (70, 71, 72, 160, 161)").count() == 5
+
+    data = DataFolder(spark, tmp_path)
+    then = RatingMatrix.from_log(pooled(data.read("ratings"), data.read("new_ratings").where(f"ts < {times[2]}")))
+    expected = rows_of(nearest_neighbours(then).where("user_id IN (4, 5)"))
+    assert expected and rows_of(store.table("neighbours").read().where("user_id IN (4, 5)")) == expected
+
+
 def test_a_rating_changes_later_answers_only_even_across_stops_and_late_requests(spark, example_csv, tmp_path, store):
     def deliver(name, part, *rows):
         (tmp_path / name).mkdir(exist_ok=True)
