@@ -12,6 +12,7 @@ can judge many addresses. The tree is grown from each host's root, one path segm
    parent, so that a label counts once however deep it lies. Templates whose purity is high enough are rejected.
 
 Every step is an aggregation or a skew-safe join over distinct path shapes, so no host has to fit into a task.
+Paths are followed to any depth. One pass takes a node down to its next fork, however far below that lies.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from reelkin.runtime.scratch import materialize
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)\b[0-9a-f]{8}(?:(?:-[0-9a-f]{4}){4}[0-9a-f]{8}|[0-9a-f]{8,}+)\b"
 _COUNTS = ("n_urls", "n_labelled", "n_unwanted")
+_ORIGIN = ("host", "origin")
+_LEVEL = (*_ORIGIN, "at")
 _RARE, _TYPICAL = -2, -1
 
 
@@ -53,7 +56,6 @@ class TemplateTree:
 
     Attributes:
         min_support: a segment that fewer addresses share under one parent is a wildcard.
-        max_depth: whatever lies deeper than this many segments is the wildcard ``**``.
         critical_z: a branch stands out from its siblings beyond this many standard errors.
         rate_step: branches that stand out are merged if their rates round to the same multiple of this.
         prior: the purity towards which a host is smoothed, and which a host without labels has.
@@ -62,7 +64,6 @@ class TemplateTree:
     """
 
     min_support: int = 5
-    max_depth: int = 6
     critical_z: float = 2.58
     rate_step: float = 0.25
     prior: float = 0.25
@@ -70,8 +71,8 @@ class TemplateTree:
     reject_from: float = 0.7
 
     def __post_init__(self):
-        if self.max_depth < 1 or self.smoothing <= 0 or self.rate_step <= 0:
-            raise ValueError("max_depth, smoothing and rate_step must be positive")
+        if self.smoothing <= 0 or self.rate_step <= 0:
+            raise ValueError("smoothing and rate_step must be positive")
 
 
 def _sums() -> list[Column]:
@@ -82,16 +83,9 @@ def _smoothed(n_unwanted: Column, n_labelled: Column, prior: Column, tree: Templ
     return (n_unwanted + tree.smoothing * prior) / (n_labelled + tree.smoothing)
 
 
-def _node(identity: Column, template: Column, prior: Column, tree: TemplateTree) -> Column:
-    """The aggregate that describes a node of the tree. Its ``prior`` comes from the labels outside it."""
-    purity = _smoothed(F.sum("n_unwanted"), F.sum("n_labelled"), prior, tree)
-    fields = {"id": identity, "template": template, "prior": prior, "purity": purity}
-    return F.struct(*[value.alias(name) for name, value in fields.items()], *_sums()).alias("node")
-
-
 def _branch(tree: TemplateTree) -> Column:
-    """A key that a child shares with exactly the siblings that it is merged with."""
-    parent, labelled, unwanted = F.col("node"), F.col("n_labelled"), F.col("n_unwanted")
+    """A key that a child shares with exactly the siblings that it is merged with. ``level`` counts them all."""
+    parent, labelled, unwanted = F.col("level"), F.col("n_labelled"), F.col("n_unwanted")
     rate, pooled = F.try_divide(unwanted, labelled), F.try_divide(parent.n_unwanted, parent.n_labelled)
     n_others = parent.n_labelled - labelled
     others_rate = F.try_divide(parent.n_unwanted - unwanted, n_others)
@@ -101,19 +95,11 @@ def _branch(tree: TemplateTree) -> Column:
         .when(F.abs(rate - others_rate) > tree.critical_z * F.sqrt(variance), F.round(rate / tree.rate_step))
         .otherwise(_TYPICAL)
     )
-    return F.xxhash64(parent.id, F.col("segment").endswith("/"), band)
-
+    return F.xxhash64("origin", "at", F.col("segment").endswith("/"), band)
 
-def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
-    """Move each shape from its ``node`` to a child. A folder's segment keeps its slash, so pages end in leaves."""
-    rest = F.get(F.split(F.substr("shape", F.lit(2)), "(?<=/)", tree.max_depth), depth - 1)
-    segment = F.when(rest.contains("/") & F.lit(depth == tree.max_depth), "**").otherwise(rest)
-    stepping = shapes.withColumns({"parent": F.col("node").id, "segment": segment})
-    child = ["host", "parent", "segment"]
-    children = materialize(
-        stepping.groupBy(child).agg(F.first("node").alias("node"), *_sums()).withColumn("branch", _branch(tree))
-    )
 
+def _merge_siblings(children: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each branch's counts, whether it ``is_folder``, and the ``step`` to it: its name and its siblings' labels."""
     first = F.min("segment")
     slash = F.when(first.endswith("/"), "/").otherwise("")
     name = (
@@ -121,12 +107,54 @@ def _descend(shapes: DataFrame, depth: int, tree: TemplateTree) -> DataFrame:
         .when(F.count("*") > 1, F.format_string("{%s|…}%s", F.rtrim(first, F.lit("/")), slash))
         .otherwise(first)
     )
-    in_siblings = [F.first(f"node.{count}") - F.sum(count) for count in ("n_unwanted", "n_labelled")]
-    prior = _smoothed(*in_siblings, F.first("node.prior"), tree)
-    node = _node(F.col("branch"), F.concat(F.first("node.template"), name), prior, tree)
-    branches = materialize(children.groupBy("host", "branch").agg(node))
-    nodes = lookup(children.select(*child, "branch"), branches, ["host", "branch"])
-    return materialize(lookup(stepping.drop("node"), nodes, child).select("host", "shape", *_COUNTS, "node", "segment"))
+    in_siblings = [(F.first(f"level.{count}") - F.sum(count)).alias(count) for count in ("n_unwanted", "n_labelled")]
+    step = F.struct("at", name.alias("label"), *in_siblings).alias("step")
+    return children.groupBy(*_LEVEL, "branch").agg(step, first.endswith("/").alias("is_folder"), *_sums())
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move each shape along the ``rest`` of its segments, from the node ``origin`` to its leaf or past the next fork.
+
+    All levels below a node are judged at once, as if its folders stayed in one branch. That holds down to
+    the first level where they part, the ``fork``. A folder's segment keeps its slash, so pages end in leaves.
+    """
+    steps = shapes.select(*_ORIGIN, *_COUNTS, F.posexplode("rest").alias("at", "segment"))
+    counted = materialize(steps.groupBy(*_LEVEL, "segment").agg(*_sums()))
+    levels = counted.groupBy(*_LEVEL).agg(F.struct(*_sums()).alias("level"))
+    children = materialize(lookup(counted, levels, _LEVEL).withColumn("branch", _branch(tree)))
+    branches = materialize(_merge_siblings(children, tree))
+
+    # A trunk has one step for each level, so it is no longer than the node's deepest address.
+    folders = branches.where("is_folder").groupBy(*_LEVEL).agg(F.min("step").alias("step"), F.count("*").alias("n"))
+    fork = F.min(F.when(F.col("n") > 1, F.col("at"))).alias("fork")
+    trunks = materialize(folders.groupBy(*_ORIGIN).agg(fork, F.sort_array(F.collect_list("step")).alias("trunk")))
+    forks = trunks.drop("trunk")
+    is_end = F.when(F.col("at") >= F.col("fork"), F.col("at") == F.col("fork")).otherwise(~F.col("is_folder"))
+    ends = lookup(lookup(branches, forks, _ORIGIN, "left").where(is_end), trunks.drop("fork"), _ORIGIN, "left")
+    way = F.array_append(F.coalesce(F.slice("trunk", 1, F.col("at")), F.array()), F.col("step")).alias("way")
+    nodes = ends.select("host", "branch", way, F.struct(*_COUNTS).alias("node"))
+    targets = lookup(children.select(*_LEVEL, "segment", "branch"), nodes, ["host", "branch"])
+
+    def narrowed(prior: Column, step: Column) -> Column:
+        return _smoothed(step.n_unwanted, step.n_labelled, prior, tree)
+
+    stepping = (
+        lookup(shapes.drop("node"), forks, _ORIGIN, "left")
+        .withColumn("at", F.least("fork", F.size("rest") - 1))
+        .withColumn("segment", F.get("rest", "at"))
+    )
+    return materialize(
+        lookup(stepping, targets, [*_LEVEL, "segment"]).select(
+            "host",
+            "shape",
+            *_COUNTS,
+            "node",
+            F.col("branch").alias("origin"),
+            F.concat_ws("", "template", "way.label").alias("template"),
+            F.aggregate("way", "prior", narrowed).alias("prior"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        )
+    )
 
 
 def parse_urls(pages: DataFrame) -> DataFrame:
@@ -141,16 +169,15 @@ def learn_templates(parsed: DataFrame, tree: TemplateTree = TemplateTree()) -> D
     """For each ``host`` and ``shape`` of ``parse_urls``: its ``template`` with that one's ``purity`` and counts."""
     counts = [F.count("*"), F.count("unwanted"), F.count_if("unwanted")]
     shapes = materialize(parsed.groupBy("host", "shape").agg(*[n.alias(name) for n, name in zip(counts, _COUNTS)]))
-    roots = shapes.groupBy("host").agg(_node(F.xxhash64("host"), F.lit("/"), F.lit(tree.prior), tree))
-    descending, arrived = lookup(shapes, roots, "host"), []
-    for depth in range(1, tree.max_depth + 1):
-        level = _descend(descending, depth, tree)
-        in_folder = F.col("segment").endswith("/")
-        arrived.append(level.where(~in_folder))
-        descending = level.where(in_folder)
-        if descending.isEmpty():
-            break
-    return reduce(DataFrame.union, arrived).select("host", "shape", "node.*").drop("id", "prior")
+    segments = F.split(F.substr("shape", F.lit(2)), "(?<=/)")
+    root = {"origin": F.xxhash64("host"), "template": F.lit("/"), "prior": F.lit(float(tree.prior)), "rest": segments}
+    descending, arrived = shapes.withColumns(root), []
+    while not (arrived and descending.isEmpty()):
+        moved = _descend(descending, tree)
+        arrived.append(moved.where(F.size("rest") == 0))
+        descending = moved.where(F.size("rest") > 0)
+    purity = _smoothed(F.col("node.n_unwanted"), F.col("node.n_labelled"), F.col("prior"), tree).alias("purity")
+    return reduce(DataFrame.union, arrived).select("host", "shape", "template", purity, "node.*")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:

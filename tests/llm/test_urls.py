@@ -1,7 +1,10 @@
 """URL rules and path templates, on made-up sites."""
 
+from unittest.mock import patch
+
 import pytest
 
+from reelkin.llm import urls
 from reelkin.llm.urls import Rule, TemplateTree, judge_urls
 from tests.llm.samples import bag, table, with_clashing_columns
 
@@ -29,7 +32,7 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashing_columns(table(spark, [(None, url, None) for url, *_ in cases], PAGES))
-    judged = judge_urls(pages, rules, TemplateTree(max_depth=2))
+    judged = judge_urls(pages, rules)
     assert bag(judged.select("host", "path", "rule", "verdict").collect()) == bag(case[1:] for case in cases)
     assert judge_urls(pages.limit(0)).collect() == []
 
@@ -43,7 +46,7 @@ def test_templates_learnt_from_a_few_labels_judge_the_unlabelled_pages(spark, sp
         "https://big.example/user/{slug}/posts": (False, "/user/*/posts"),
         "https://big.example/user/{slug}/friends": (True, "/user/*/friends"),
         "https://other.example/tag/{n:032x}": (False, "/tag/{id}"),
-        "https://spam.example/a/b/c/{slug}": (True, "/a/b/**"),
+        "https://spam.example/a/b/c/{slug}": (True, "/a/b/c/*"),
     }
     pages = [
         (pattern.format(n=n, slug=slug(n)), n % 5 == 0, *truth)
@@ -51,7 +54,7 @@ def test_templates_learnt_from_a_few_labels_judge_the_unlabelled_pages(spark, sp
         for n in range(100)
     ]
     rows = [(page_id, url, bad if labelled else None) for page_id, (url, labelled, bad, _) in enumerate(pages)]
-    judged = judge_urls(table(spark, rows, PAGES), tree=TemplateTree(max_depth=3)).orderBy("page_id").collect()
+    judged = judge_urls(table(spark, rows, PAGES)).orderBy("page_id").collect()
     assert [(row.verdict == "block", row.template) for row in judged] == [page[2:] for page in pages]
 
 
@@ -72,3 +75,17 @@ def test_index_pages_are_leaves_apart_from_the_pages_under_them(spark):
     rows = [(n, f"https://site.example{path}", bad) for path, bad in paths.items() for n in range(30)]
     judged = judge_urls(table(spark, rows, PAGES)).selectExpr("path", "verdict = 'block'")
     assert bag(judged.collect()) == bag(list(paths.items()) * 30)
+
+
+def test_sections_are_told_apart_at_any_depth_and_only_forks_cost_a_pass(spark):
+    stems = {"/en/news/2024/05/17": "/en/news/{n}/{n}/{n}", "/x" * 300: "/x" * 300}
+    rows, expected = [], []
+    for site, (stem, template) in enumerate(stems.items()):
+        for section, bad in (("spam", True), ("story", False)):
+            rows += [(n, f"https://s{site}.example{stem}/{section}/{n}", bad if n % 2 else None) for n in range(60)]
+            expected += [(f"{template}/{section}/{{n}}", "block" if bad else "allow")] * 60
+    rows += [(n, f"https://trap.example{'/again' * n}/page", False) for n in range(100)]
+    with patch.object(urls, "_descend", wraps=urls._descend) as descend:
+        judged = judge_urls(table(spark, rows, PAGES)).collect()
+    assert bag((row.template, row.verdict) for row in judged if row.host != "trap.example") == bag(expected)
+    assert len(judged) == len(rows) and descend.call_count == 2
