@@ -55,6 +55,7 @@ SIGNALS = (
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.125),
     Signal("capitals", "n_capitals", "word_chars", 0.1),
     Signal("punctuation", "n_punctuation", "word_chars", 0.06),
+    Signal("echoed_words", "n_echoed_words", "n_words", 0.05),
 )
 
 
@@ -118,6 +119,7 @@ def _counts(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_punctuation": F.regexp_count(text, F.lit(r"\p{P}")),
+            "n_echoed_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 

@@ -123,15 +123,16 @@ counts AS (
            n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
            [word_chars / n_words, n_symbols / n_words, n_dup_lines / len(lines),
             len(regexp_extract_all(text, '\p{Lu}')) / word_chars,
-            len(regexp_extract_all(text, '\p{P}')) / word_chars] AS ratios
+            len(regexp_extract_all(text, '\p{P}')) / word_chars,
+            len([i FOR i IN range(2, len(words) + 1) IF words[i] = words[i - 1]]) / n_words] AS ratios
     FROM texts LEFT JOIN repeats USING (n)
 ),
 signals AS (
     SELECT *, unnest([[lang, source], [lang], []]) AS scope, ceil(ln(greatest(ratio, 1e-6)) / ln(1.02)) AS bucket
     FROM (
-        SELECT n, lang, source, unnest(ratios) AS ratio, unnest(range(5)) AS place,
-               unnest(['word_length', 'symbols', 'duplicate_lines', 'capitals', 'punctuation']) AS signal,
-               unnest([0.75, 0.035, 0.125, 0.1, 0.06]) AS least_spread
+        SELECT n, lang, source, unnest(ratios) AS ratio, unnest(range(6)) AS place,
+               unnest(['word_length', 'symbols', 'duplicate_lines', 'capitals', 'punctuation', 'echoed_words']) AS signal,
+               unnest([0.75, 0.035, 0.125, 0.1, 0.06, 0.05]) AS least_spread
         FROM counts WHERE NOT base_failed
     )
 ),

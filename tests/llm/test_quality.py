@@ -58,6 +58,14 @@ def test_a_text_is_judged_by_the_habits_of_its_own_group(spark, split_everything
     assert dict(rejected.collect()) == {1000: ["symbols"], 1002: ["symbols"], 1004: ["capitals"]}
 
 
+def test_a_text_that_says_each_word_several_times_is_rejected(spark):
+    # Made-up junk, too brief in its repeats for the base rule, and a sound text with one doubled word.
+    junk = [" ".join(word for word in prose(n, 40).split() for _ in range(n)) for n in (2, 5, 8)]
+    sound = [*[prose(seed, 60) for seed in range(100)], f"{prose('sound', 20)} had had"]
+    rejected = assess(table(spark, documents(sound) + documents(junk, 1000)), RULES).where("NOT kept").collect()
+    assert bag((row.doc_id, *row.outliers) for row in rejected) == bag((1000 + n, "echoed_words") for n in range(3))
+
+
 def test_a_stored_sketch_merges_with_that_of_a_later_batch(spark):
     earlier = sketch(assess(table(spark, documents([prose(seed, 60) for seed in range(100)])), RULES), RULES)
     batch = table(spark, documents([with_symbols(seed) for seed in range(5)]))
