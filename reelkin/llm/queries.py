@@ -20,7 +20,7 @@ from reelkin.llm.pii import find_personal_data
 from reelkin.llm.quality import assess
 from reelkin.llm.sharding import Sharding, plan_shards
 from reelkin.llm.simhash import near_duplicates
-from reelkin.llm.warc import index_captures, read_archives, write_archives
+from reelkin.llm.warc import index_captures, read_archives, refuse_gaps, write_archives
 from reelkin.runtime.files import glob_literal
 from reelkin.runtime.scratch import new_folder
 
@@ -168,10 +168,10 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in a new folder, and describe each page by what is read back from there."""
+    """Archive all pages in a new folder, and describe each page by what is read back from there. A gap is an error."""
     folder = new_folder(spark)
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    captures = index_captures(read_archives(spark, glob_literal(folder)))
+    captures = index_captures(refuse_gaps(read_archives(spark, glob_literal(folder))))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

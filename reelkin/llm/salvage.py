@@ -10,6 +10,7 @@ import re
 import sys
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -43,6 +44,7 @@ _MOST_HEADER_BYTES = 1 << 24
 _CHUNK = 1 << 13
 _BUFFER = 1 << 22
 _COMPRESSION_LEVEL = 4
+_TRUNCATED = "truncated member"
 
 
 class Damage(Exception):
@@ -79,54 +81,143 @@ def _read_record(stream: BinaryIO, most_bytes: int) -> tuple[str, bytes]:
     return header.decode(errors="replace"), block.partition(_BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else block
 
 
-def _read_member(stream: BinaryIO, most_bytes: int) -> list[tuple[str, bytes]]:
-    """The records of the gzip member at the stream's position. Its checksum must hold."""
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
+def _inflate(stream: BinaryIO, start: int) -> Iterator[bytes]:
+    """The content of the gzip member at ``start`` in pieces, as far as it can be had. Its checksum must hold."""
+    inflater = zlib.decompressobj(wbits=31)
+    stream.seek(start)
     while not inflater.eof:
         if not (chunk := stream.read(_CHUNK)):
-            raise Damage("truncated member")
+            raise Damage(_TRUNCATED)
+        before = inflater.copy()
         try:
-            content.write(inflater.decompress(chunk))
+            yield inflater.decompress(chunk)
         except zlib.error as error:
+            with suppress(zlib.error):
+                yield from (before.decompress(bytes([byte])) for byte in chunk)
             raise Damage("corrupt member") from error
-        if content.tell() > most_bytes:
-            raise Damage("oversized record")
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    size, records = content.tell(), []
-    content.seek(0)
-    while content.tell() < size:
-        records.append(_read_record(content, most_bytes))
-    return records
 
 
-def _next_start(stream: BinaryIO, position: int, size: int) -> int:
+class _Inflating:
+    """Pieces of content as a stream. It forgets what lies before a ``seek``, so no later one may go further back."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._held, self._start, self._at = pieces, bytearray(), 0, 0
+
+    def _hold(self, n_bytes: int) -> bool:
+        with suppress(Damage, StopIteration):
+            while len(self._held) < n_bytes:
+                self._held += next(self._pieces)
+        return len(self._held) >= n_bytes
+
+    def tell(self) -> int:
+        return self._start + self._at
+
+    def seek(self, position: int) -> None:
+        self._hold(position - self._start)
+        del self._held[: position - self._start]
+        self._start, self._at = position, 0
+
+    def read(self, n_bytes: int) -> bytes:
+        self._hold(self._at + n_bytes)
+        content = bytes(self._held[self._at : self._at + n_bytes])
+        self._at += len(content)
+        return content
+
+    def readline(self, limit: int) -> bytes:
+        searched, end = self._at, self._at + limit
+        while searched < end and self._hold(searched + 1):
+            if (found := self._held.find(b"\n", searched, end)) >= 0:
+                return self.read(found + 1 - self._at)
+            searched = len(self._held)
+        return self.read(limit)
+
+
+class _Member:
+    """A gzip member. It is inflated once to find its ``end`` and ``damage``, and a large one again to be read."""
+
+    def __init__(self, stream: BinaryIO, start: int):
+        self._stream, self._start, self._size, self._pieces, self._read_to = stream, start, 0, [], 0
+        self.damage = None
+        try:
+            for piece in _inflate(stream, start):
+                self._size += len(piece)
+                if self._size <= _BUFFER:
+                    self._pieces.append(piece)
+        except Damage as failure:
+            self.damage = str(failure)
+        self.end = stream.tell()
+
+    def entries(self, most_bytes: int) -> Iterator[tuple]:
+        """Damage, header and payload of each record, and of each gap in a sound member.
+
+        In a damaged member a record counts only if another begins after it and, unless the member is
+        merely cut off, a block digest vouches for it.
+        """
+        content = _Inflating(iter(self._pieces) if self._size <= _BUFFER else _inflate(self._stream, self._start))
+        position, in_gap = 0, False
+        while position < self._size:
+            content.seek(position)
+            try:
+                header, payload = _read_record(content, most_bytes)
+            except Damage as failure:
+                if not (in_gap or self.damage):
+                    yield str(failure), None, None
+                position, in_gap = _next_start(content, position + 1, self._size, _VERSION_LINE), True
+                continue
+            position, in_gap = content.tell(), False
+            is_vouched = self.damage in (None, _TRUNCATED) or _BLOCK_DIGEST.search(header.encode())
+            if is_vouched and (not self.damage or _VERSION_LINE.match(content.read(_LONGEST_START))):
+                self._read_to = position
+                yield None, header, payload
+
+    def salvaged_to(self) -> int:
+        """The place in the archive at which the last record of ``entries`` is complete."""
+        inflater, missing = zlib.decompressobj(wbits=31), self._read_to
+        self._stream.seek(self._start)
+        while missing:
+            missing -= len(inflater.decompress(self._stream.read(_CHUNK), missing))
+        return self._stream.tell() - len(inflater.unconsumed_tail)
+
+
+def _next_start(stream: BinaryIO, position: int, size: int, start: re.Pattern = _RECORD_START) -> int:
     """Where the next gzip member or version line may begin, or the archive's end."""
     while position < size:
         stream.seek(position)
-        if found := _RECORD_START.search(stream.read(_CHUNK + _LONGEST_START)):
+        if found := start.search(stream.read(_CHUNK + _LONGEST_START)):
             return position + found.start()
         position += _CHUNK
     return size
 
 
 def salvage(stream: BinaryIO, most_bytes: int) -> Iterator[tuple]:
-    """Offset, length, damage, header and payload of every valid record, and of every gap between them."""
+    """Offset, length, damage, header and payload of every valid record, and of every gap between them.
+
+    Whatever lies inside a gzip member has the offset and length of that member.
+    """
     size, position = stream.seek(0, io.SEEK_END), 0
     gap_start, damage = 0, None
     while position < size:
         stream.seek(position)
-        is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        member = _Member(stream, position) if stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC else None
         stream.seek(position)
         try:
-            records = _read_member(stream, most_bytes) if is_member else [_read_record(stream, most_bytes)]
+            entries = member.entries(most_bytes) if member else [(None, *_read_record(stream, most_bytes))]
         except Damage as failure:
             damage, position = damage or str(failure), _next_start(stream, position + 1, size)
             continue
-        if damage:
-            yield gap_start, position - gap_start, damage, None, None
-        end = stream.tell()
-        yield from ((position, end - position, None, *record) for record in records)
-        position, gap_start, damage = end, end, None
+        end = member.end if member else stream.tell()
+        for entry in entries:
+            if damage:
+                yield gap_start, position - gap_start, damage, None, None
+                damage = None
+            yield position, end - position, *entry
+        if member and member.damage:
+            end = member.salvaged_to()
+            gap_start, damage = (gap_start, damage) if damage else (end, member.damage)
+            position = _next_start(stream, max(end, position + 1), size)
+        else:
+            position, gap_start = end, gap_start if damage else end
     if damage:
         yield gap_start, size - gap_start, damage, None, None
 

@@ -130,7 +130,7 @@ def _field(name: str) -> Column:
 def read_archives(
     spark: SparkSession, location: str, max_record_bytes: int = 1 << 28, stream_above_bytes: int = 1 << 27
 ) -> DataFrame:
-    """Every record and every gap of the archives (gzipped by record, or plain) in a folder or glob.
+    """Every record and every gap of the archives (gzipped by record or as a whole, or plain) in a folder or glob.
 
     Both have ``archive``, ``offset`` and ``length``. A gap has its ``damage``, the first check that
     failed. A record has a null ``damage`` and its ``header``, ``payload`` (without the HTTP head),
@@ -138,7 +138,7 @@ def read_archives(
     An empty file or folder has no rows.
 
     Args:
-        max_record_bytes: a record or gzip member that claims or inflates to more is reported as a gap.
+        max_record_bytes: a record that claims more is reported as a gap. A gzip member may be of any size.
         stream_above_bytes: Spark hands a task smaller files whole. Larger ones are streamed through
             ``pyarrow.fs``, which must then be able to reach them.
     """
@@ -164,6 +164,12 @@ def quarantine_log(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("damage").isNotNull()).select("archive", "offset", "length", "damage")
 
 
+def refuse_gaps(entries: DataFrame) -> DataFrame:
+    """The entries of ``read_archives``, for archives that must be whole: reading a gap fails the job."""
+    message = F.format_string("gap in %s at byte %d: %s", "archive", "offset", "damage")
+    return entries.where(F.assert_true(F.col("damage").isNull(), message).isNull())
+
+
 def index_captures(entries: DataFrame) -> DataFrame:
     """Each response and revisit among the entries of ``read_archives``, with the size and SHA-256 of its full payload.
 

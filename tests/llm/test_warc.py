@@ -4,11 +4,13 @@ import base64
 import gzip
 import hashlib
 import io
+from functools import partial
 from itertools import accumulate
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
+from reelkin.llm import queries
 from reelkin.llm.salvage import salvage
 from reelkin.llm.warc import index_captures, quarantine_log, read_archives, write_archives
 from tests.llm.samples import bag, prose, table, with_clashing_columns
@@ -48,6 +50,38 @@ def test_long_garbage_a_bomb_and_a_cut_off_end_are_quarantined():
     assert [gap[2] for gap in gaps] == ["no record start", "oversized record", "truncated member"]
 
 
+def payloads_and_damage(content, most_bytes=1 << 20):
+    return [damage or payload for _, _, damage, _, payload in salvage(io.BytesIO(content), most_bytes)]
+
+
+@pytest.mark.parametrize("n_bytes", [10, 500_000])
+def test_an_archive_gzipped_as_a_whole_loses_only_its_bad_records(n_bytes):
+    payloads = [bytes([65 + n]) * n_bytes for n in range(20)]
+    records = [record(payload) for payload in payloads]
+    assert payloads_and_damage(gzip.compress(b"".join(records))) == payloads
+    # Made-up damage: a record that is cut short, and one beyond the size limit.
+    records[3], payloads[3] = records[3][:-9], "wrong content length"
+    records[9], payloads[9] = record(bytes(2 << 20)), "oversized record"
+    assert payloads_and_damage(gzip.compress(b"".join(records))) == payloads
+
+
+@pytest.mark.parametrize("level", [0, 9])
+def test_a_broken_member_keeps_the_records_before_the_break_once(level):
+    payloads = [prose(seed, 200).encode() for seed in range(40)]
+    whole = gzip.compress(b"".join(map(record, payloads)), level)
+    # Made-up damage within the last record.
+    assert payloads_and_damage(whole[:-100]) == [*payloads[:-1], "truncated member"]
+    *kept, damage = payloads_and_damage(whole[:-100] + b"\xff" * 100)
+    assert kept == payloads[:-1] and damage.endswith(" member")
+
+
+def test_the_round_trip_fails_rather_than_leave_out_a_page(spark, tmp_path, monkeypatch):
+    table(spark, [(1, None, "short"), (2, None, "x" * 2_000)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr(queries, "read_archives", partial(read_archives, max_record_bytes=1_000))
+    with pytest.raises(PySparkException, match="gap in .* oversized record"):
+        queries.archive_round_trip(spark, tmp_path).collect()
+
+
 def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, split_everything, tmp_path):
     shared, short, huge = "é" * 50, "x" * 99, "0123456789abcdef" * (1 << 20) + "!"
     responses = [
