@@ -42,6 +42,7 @@ _NUMBER_WORD = rf"(?:{'|'.join(_DIGIT_FOR)}|double|triple)\b"
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto)"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _LABEL = "[a-z0-9-]++"
+_DIGIT_WORD = rf"(?:{'|'.join(_DIGIT_FOR)})\b"
 _LOCAL_CHARACTERS = ascii_letters + digits + "._%+-"
 
 _DOMAIN = re.compile(r"@(?:[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -69,7 +70,7 @@ _TRANSDUCERS: list[tuple[re.Pattern, Callable[[re.Match], str]]] = [
         (r"&(?:#[0-9]{2,5}|#x[0-9a-f]{2,4}|commat|period);", lambda match: html.unescape(match[0]).lower()),
         (r"%(?:40|2e|2b)", lambda match: unquote(match[0])),
         (r"[^\x00-\x7fÀ-ſ]", _plain_character),
-        # A lone "one" or "un" is an ordinary word, even beside a number.
+        # A lone "one" or "un" may be an ordinary word, and is left to ``_LONE_DIGITS``.
         (rf"\b{_NUMBER_WORD}(?:[ -](?:(?:{_DOT}|[0-9]++)[ -])*+{_NUMBER_WORD})++", _in_figures),
         (r"(double|triple) ([0-9])\b", lambda match: " ".join(match[2] * (2 if match[1] == "double" else 3))),
         (r"[0-9](?<!\w[0-9])(?: [0-9]\b)++", lambda match: match[0].replace(" ", "")),
@@ -81,6 +82,15 @@ _TRANSDUCERS: list[tuple[re.Pattern, Callable[[re.Match], str]]] = [
     )
 ]
 
+# Lone digit words that can be part of an identifier, once the transducers have made its dots plain:
+# between figures, as the last or first part of an IP address, or as a country code.
+_LONE_DIGITS = re.compile(
+    rf"[0-9](?:[ .-]|\) ?| ?\(){_DIGIT_WORD}(?:\.{_DIGIT_WORD})*+(?=(?:[ .-]|\) ?| ?\()[0-9])"
+    rf"|\.(?<=[0-9]\.){_DIGIT_WORD}"
+    rf"|\b{_DIGIT_WORD}(?=\.[0-9])"
+    rf"|(?:\+|\bplus ){_DIGIT_WORD}(?=[ .-]\(?[0-9])"
+)
+
 
 class Rewritten:
     """A text after one transducer, which remembers where each of its characters came from."""
@@ -160,11 +170,17 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
             start, end = step.origin(start)[0], step.origin(end - 1)[1]
         return start, end
 
-    plain = _detect(text)
-    revealed = [[]] * len(KINDS) if normalised == lowered else _detect(normalised)
+    def reveal(already_searched: str) -> list[list[tuple[int, int]]]:
+        found = [[]] * len(KINDS) if steps[-1].text == already_searched else _detect(steps[-1].text)
+        return [sorted({in_source(*span) for span in kind_spans}) for kind_spans in found]
+
+    # A lone digit word may join an identifier to an unrelated number, so the text is searched both ways.
+    as_words = reveal(lowered)
+    steps.append(Rewritten(normalised, _LONE_DIGITS, lambda match: _in_figures(match).replace("plus ", "+")))
+    as_figures = reveal(normalised)
     spans = []
-    for kind, plain_spans, revealed_spans in zip(KINDS, plain, revealed):
-        mapped = {in_source(*span) for span in revealed_spans}
+    for kind, plain_spans, word_spans, figure_spans in zip(KINDS, _detect(text), as_words, as_figures):
+        mapped = figure_spans + [span for span in word_spans if not _is_inside(span, figure_spans)]
         added = [(kind, *span, True) for span in mapped if not _is_inside(span, plain_spans)]
         spans += sorted([(kind, *span, False) for span in plain_spans] + added)
     return spans

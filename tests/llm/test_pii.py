@@ -60,6 +60,13 @@ def test_the_plain_spans_are_those_of_the_textbook_patterns(text):
         ("email", "ja\u200bne@\u00admail.exampl\U0001d41e"),
         ("ip", "192[.]0[.]2[.]55"),
         ("ip", "one nine two dot zero dot two dot five five"),
+        ("ip", "192 dot 168 dot one dot 20"),
+        ("ip", "192[.]168[.]eins[.]20"),
+        ("ip", "192 dot 0 dot 2 dot one"),
+        ("ip", "one dot 20 dot 30 dot 40"),
+        ("card", "4111 1111 one 111 1111"),
+        ("phone", "+1 202 555 zero 143"),
+        ("phone", "plus one 202 555 0143"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "four triple one 1111 1111 one one double one"),
         ("phone", "plus one two zero two five five five zero one four three"),
@@ -78,7 +85,12 @@ def test_ordinary_sentences_are_left_alone():
     assert redact("Call +1 202 555 0143 one day") == "Call [PHONE] one day"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at ", " at a", "one ", "[", "ж"])
+def test_a_lone_digit_word_must_pass_the_checks_and_hides_nothing():
+    assert not find_spans("300 dot 168 dot one dot 20, 4111 1111 two 111 1111, +1 two 3")
+    assert redact("４１１１ １１１１ １１１１ １１１１ one 2") == "[CARD] one 2"
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at ", " at a", "one ", "[", "ж", "one.", "1.un."])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
     find_spans(unit * 200_000)
