@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from reelkin.llm.decontamination import find_contamination
 from reelkin.llm.deobfuscation import KINDS
 from reelkin.llm.licenses import scan_licenses
+from reelkin.llm.merkle import audit, build_manifest
 from reelkin.llm.mixing import mix
+from reelkin.llm.pieces import PieceTokenizer, installed_model
 from reelkin.llm.pii import find_personal_data
 from reelkin.llm.quality import assess
 from reelkin.llm.sharding import Sharding, plan_shards
@@ -200,3 +202,22 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, with an end id, counted and digested, and the digest of their decoding."""
+    tokenizer = PieceTokenizer(installed_model("piece_bpe_32k.model"))
+    return tokenizer.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def audit_report(originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Every original's leaf and digested proof in a new manifest, and whether its copy leads to the same root."""
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proof = F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256")
+    audited = audit(build_manifest(originals), copies)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
