@@ -16,7 +16,7 @@ from reelkin.settings import DEFAULT_MEAN
 
 RATING_KEY = ["user_id", "movie_id"]
 RATING_COLUMNS = [*RATING_KEY, "rating", "ts"]
-SEGMENT_LENGTH = 256
+SEGMENT_LENGTH = 1_000
 
 
 def pooled(log: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -80,11 +80,12 @@ def vector_segments(ratings: DataFrame, length: int = SEGMENT_LENGTH) -> DataFra
     """
     return (
         number_rows(ratings.select(*RATING_KEY, "rating"), ["user_id"], ["movie_id"])
-        .groupBy("user_id", F.ceil(F.col("position") / length).alias("segment"))
+        .groupBy("user_id", F.ceil(F.col("position") / length).cast("int").alias("segment_no"))
         .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("cells"))
         .select(
             "user_id",
-            "segment",
+            "segment_no",
+            F.size("cells").cast("long").alias("n_ratings"),
             F.col("cells.movie_id").alias("movie_ids"),
             F.col("cells.rating").alias("rating_values"),
         )
@@ -97,8 +98,8 @@ def rating_vectors(ratings: DataFrame) -> DataFrame:
         vector_segments(ratings)
         .groupBy("user_id")
         .agg(
-            F.sum(F.size("movie_ids")).alias("n_ratings"),
-            F.sort_array(F.collect_list(F.struct("segment", "movie_ids", "rating_values"))).alias("segments"),
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sort_array(F.collect_list(F.struct("segment_no", "movie_ids", "rating_values"))).alias("segments"),
         )
         .select(
             "user_id",

@@ -9,7 +9,6 @@ from reelkin.operators.cohorts import assign_cohorts
 from reelkin.operators.joins import for_users
 from reelkin.operators.ratings import (
     RATING_KEY,
-    SEGMENT_LENGTH,
     current_ratings,
     rating_vectors,
     user_means,
@@ -114,14 +113,14 @@ FROM rated GROUP BY user_id
 
 
 def user_rating_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sparse vector in numbered segments of bounded length, which holds for an account of any size."""
+    """Each user's sparse vector in numbered segments of 1,000 ratings, which holds for an account of any size."""
     return vector_segments(current_ratings(DataFolder(spark, data_dir).read("ratings")))
 
 
 VECTOR_SEGMENTS_SQL = f"""
 WITH {CURRENT}
-SELECT user_id, segment, list(movie_id ORDER BY movie_id) AS movie_ids, list(rating ORDER BY movie_id) AS rating_values
-FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY movie_id) - 1) // {SEGMENT_LENGTH} + 1 AS segment
-      FROM rated)
-GROUP BY user_id, segment
+SELECT user_id, ((place - 1) // 1000 + 1)::INT AS segment_no, count(*) AS n_ratings,
+       list(movie_id ORDER BY movie_id) AS movie_ids, list(rating ORDER BY movie_id) AS rating_values
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY movie_id) AS place FROM rated)
+GROUP BY user_id, segment_no
 """

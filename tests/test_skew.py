@@ -10,7 +10,7 @@ from reelkin.operators.lift import top_lifts
 from reelkin.operators.neighbours import approximate_neighbours, nearest_neighbours
 from reelkin.operators.overlap import Overlaps
 from reelkin.operators.ranking import first_unseen, number_rows, top_rows
-from reelkin.operators.ratings import RatingMatrix
+from reelkin.operators.ratings import RatingMatrix, vector_segments
 from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram
 from reelkin.runtime.scratch import materialize
 from tests.helpers import configured, rows_of
@@ -81,6 +81,19 @@ def test_a_reader_gets_past_everything_they_have_seen(spark):
     assert rows_of(found, "user_id", "rank", "item") == [(0, 1, 0), (0, 2, 1), (1, 1, 90), (1, 2, 91), (2, 1, 99)]
 
 
+def test_a_long_vector_is_cut_into_segments_of_a_thousand(spark):
+    histories = "SELECT bigint(n) AS user_id, explode(sequence(1L, n)) AS movie_id FROM VALUES 1000, 1001, 2500 t(n)"
+    segments = vector_segments(spark.sql(histories).withColumn("rating", F.col("movie_id") % 2 + 1.5))
+    assert segments.schema.simpleString() == (
+        "struct<user_id:bigint,segment_no:int,n_ratings:bigint,movie_ids:array<bigint>,rating_values:array<double>>"
+    )
+    spans = [(1000, 1, 1, 1000), (1001, 1, 1, 1000), (1001, 2, 1001, 1)]
+    spans += [(2500, 1, 1, 1000), (2500, 2, 1001, 1000), (2500, 3, 2001, 500)]
+    assert sorted(rows_of(segments)) == [
+        (user, number, n, list(range(first, first + n)), ([2.5, 1.5] * 500)[:n]) for user, number, first, n in spans
+    ]
+
+
 def test_a_movie_that_everyone_rated_forms_no_pairs(spark):
     # Everyone rates movie 0 and one movie of their own, which makes 1.8 billion overlapping pairs.
     ratings = spark.sql(
