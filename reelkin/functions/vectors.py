@@ -19,3 +19,13 @@ def length(vector: str) -> Column:
 def scaled(vector: Column | str, factor: Column) -> Column:
     """The vector with every entry multiplied by ``factor``."""
     return F.transform(vector, lambda entry: entry * factor)
+
+
+def unit(vector: str) -> Column:
+    """The vector at length 1. A zero vector stays as it is."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda squares, entry: squares + entry * entry,
+        lambda squares: scaled(vector, F.when(squares > 0, 1 / F.sqrt(squares)).otherwise(0.0)),
+    )

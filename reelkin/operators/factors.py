@@ -3,42 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
-from threading import Lock
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import dot, length, scaled
-from reelkin.operators.joins import for_users, gather, lookup, note_counts
-from reelkin.operators.kernels import (
-    as_lists,
-    as_matrix,
-    complete_vectors,
-    normal_equations,
-    pack_batches,
-    ridge_solutions,
-    solve_blocks,
-)
+from reelkin.functions.vectors import dot, scaled, unit
+from reelkin.operators.joins import for_users, gather, lookup
+from reelkin.operators.kernels import as_lists, as_matrix, normal_equations, run_starts
 from reelkin.operators.ranking import top_rows
+from reelkin.operators.rating_blocks import OPPOSITE, RatingBlocks, solve_sums
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
-from reelkin.runtime.concurrency import in_parallel
-from reelkin.runtime.limits import BROADCAST_FACTORS, task_count
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import FactorSettings
 
-VECTORS_SCHEMA = "side string, entity_id long, n_ratings long, factors array<double>"
-
-# In the order in which an iteration solves the sides.
-_OPPOSITE = {"movie": "user", "user": "movie"}
+# The vectors are written after this many half-steps, which is the most that a lost executor can cost.
+_STEPS_PER_WRITE = 5
+# In a warm start, a new user's vector is too short to disturb the movies before it has been solved once.
+_NEWCOMER_SCALE = 0.01
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Fitted vectors (``VECTORS_SCHEMA``, with the sides ``user`` and ``movie``) and their settings."""
+    """Fitted vectors (``side``, ``entity_id``, ``n_ratings`` and ``factors``) of users and movies, with settings."""
 
     vectors: DataFrame
     settings: FactorSettings
@@ -62,11 +50,7 @@ class FactorModel:
 
     def similar_movies(self, n: int = 10) -> DataFrame:
         """Each movie's ``n`` nearest other movies by cosine. The cosine with a zero vector is 0."""
-        units = materialize(
-            self._side("movie", "item_id")
-            .withColumn("inverse", F.coalesce(F.try_divide(F.lit(1.0), length("vector")), F.lit(0.0)))
-            .select("item_id", scaled("vector", F.col("inverse")).alias("vector"))
-        )
+        units = self._side("movie", "item_id").withColumn("vector", unit("vector"))
         found = nearest_directions(units, n + 1).withColumnRenamed("rank", "place")
         others = top_rows(found.where(F.col("query_id") != F.col("item_id")), ["query_id"], ["place"], n)
         return others.select(
@@ -82,110 +66,53 @@ class FactorModel:
         Each minimises the fit's own objective over the ratings whose other side has a vector;
         ``n_ratings`` counts those. The normal equations are sums, so many tasks can share one user.
         """
-        k, regularisation = self.settings.n_factors, self.settings.regularisation
-        own_id, other_id = f"{side}_id", f"{_OPPOSITE[side]}_id"
+        own_id, other_id = f"{side}_id", f"{OPPOSITE[side]}_id"
 
         def add_up(batches):
             for batch in filter(len, batches):
-                inputs = batch[own_id].to_numpy(), as_matrix(batch["vector"]), batch["rating"].to_numpy()
-                ids, counts, systems = normal_equations(*inputs)
-                yield pa.record_batch({"entity_id": ids, "n_ratings": counts, "system": as_lists(systems)})
+                starts = run_starts(batch[own_id].to_numpy())
+                counts = np.diff(starts, append=len(batch))
+                systems = as_lists(normal_equations(counts, as_matrix(batch["vector"]), batch["rating"].to_numpy()))
+                yield pa.record_batch({"entity_id": batch[own_id].take(starts), "n_ratings": counts, "system": systems})
 
-        def solve(batches):
-            for batch in filter(len, batches):
-                systems = as_matrix(batch["system"]).reshape(-1, k, k + 1)
-                factors = ridge_solutions(systems, regularisation * batch["n_ratings"].to_numpy())
-                yield batch.drop_columns(["system"]).append_column("factors", as_lists(factors))
-
-        terms = lookup(ratings, self._side(_OPPOSITE[side], other_id), other_id)
-        whole_system = vector_to_array(Summarizer.sum(array_to_vector("system")))
-        return (
-            gather(terms.select(own_id, other_id, "vector", "rating"), own_id, skew_of=ratings)
-            .mapInArrow(add_up, "entity_id long, n_ratings long, system array<double>")
-            .groupBy("entity_id")
-            .agg(F.sum("n_ratings").alias("n_ratings"), whole_system.alias("system"))
-            .mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
-            .select(F.lit(side).alias("side"), "*")
-        )
+        terms = lookup(ratings, self._side(OPPOSITE[side], other_id), other_id)
+        together = gather(terms.select(own_id, other_id, "vector", "rating"), own_id, skew_of=ratings)
+        parts = together.mapInArrow(add_up, "entity_id long, n_ratings long, system array<double>")
+        return solve_sums(parts, self.settings).select(F.lit(side).alias("side"), "*")
 
 
 class FactorTrainer:
     """Ratings to be fitted under any number of settings.
 
     The users start from a hash of their id. Each iteration then solves every movie's vector exactly
-    against the users', and every user's against the movies'. A vector's normal equations are sums, so
-    the ratings of a giant account or a blockbuster are shared among tasks without changing anything.
-    (MLlib's fit keeps each id's ratings in one task, and takes 32-bit ids only.)
-
-    The size of the model only decides how the vectors reach the ratings: by a broadcast up to
-    ``BROADCAST_FACTORS``, and by a join beyond it. The arithmetic and the result are the same.
+    against the users', and every user's against the movies'. Only vectors move between these half-steps,
+    and never through the driver; see ``rating_blocks``. (MLlib's fit keeps each id's ratings in one
+    task, and takes 32-bit ids only.)
 
     Args:
         ratings: one valid row per user and movie, cheap to scan repeatedly.
     """
 
     def __init__(self, ratings: DataFrame):
-        self._ratings = ratings
-        self._spark = ratings.sparkSession
-        sides = F.stack(F.lit(2), F.lit("user"), "user_id", F.lit("movie"), "movie_id").alias("side", "entity_id")
-        self._counts = materialize(ratings.select(sides).groupBy("side", "entity_id").count())
-        for side in _OPPOSITE:
-            note_counts(ratings, self._counts.where(F.col("side") == side).drop("side").toDF(f"{side}_id", "count"))
-        self._n_vectors, both_sides = self._counts.agg(F.count("*"), F.sum("count")).first()
-        self._n_ratings = (both_sides or 0) // 2
-        self._blocks: dict[str, DataFrame] = {}
-        self._packing = Lock()
-
-    def starting_vectors(self, settings: FactorSettings) -> DataFrame:
-        """Each user's ``entity_id`` with pseudo-random positive ``factors``, whatever the partitioning."""
-        draws = [F.xxhash64("entity_id", F.lit(settings.seed), F.lit(factor)) for factor in range(settings.n_factors)]
-        factors = F.array(*[draw / 2.0**64 + 0.5 for draw in draws])
-        return self._counts.where(F.col("side") == "user").select("side", "entity_id", factors.alias("factors"))
-
-    def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
-        """Fit one model for all users; its vectors are a scratch table."""
-        if self._n_ratings == 0:
-            return FactorModel(materialize(self._spark.createDataFrame([], VECTORS_SCHEMA)), settings)
-        if self._fits_broadcast(settings.n_factors):
-            return FactorModel(self._alternate_by_broadcast(settings), settings)
-        return FactorModel(self._alternate_by_join(settings), settings)
-
-    def _fits_broadcast(self, k: int) -> bool:
-        """Whether the vectors, and the two unfinished systems that each block returns, are few enough numbers."""
-        block_ratings = max(1, int(self._spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
-        n_blocks = self._n_ratings // block_ratings + task_count(self._spark, self._n_ratings)
-        return self._n_vectors * k + 2 * n_blocks * k * (k + 1) <= BROADCAST_FACTORS.of(self._spark)
-
-    def _alternate_by_join(self, settings: FactorSettings) -> DataFrame:
-        vectors = {"user": materialize(self.starting_vectors(settings))}
-        for side, opposite in [*_OPPOSITE.items()] * settings.iterations:
-            vectors[side] = materialize(FactorModel(vectors[opposite], settings).fold_in(self._ratings, side))
-        return vectors["user"].unionByName(vectors["movie"])
-
-    def _pack(self, side: str) -> DataFrame:
-        """The ratings in the side's id order, one Arrow batch to a row. One id may span many rows and tasks."""
-        order = [f"{side}_id", f"{_OPPOSITE[side]}_id"]
-        return materialize(
-            self._ratings.select(*[F.col(name).cast("long") for name in order], F.col("rating").cast("double"))
-            .repartitionByRange(task_count(self._spark, self._n_ratings), *order)
-            .sortWithinPartitions(*order)
-            .toDF("ids", "others", "ratings")
-            .mapInArrow(pack_batches, "ids array<long>, others array<long>, ratings array<double>")
-        )
+        self.blocks = RatingBlocks(ratings)
 
-    def _alternate_by_broadcast(self, settings: FactorSettings) -> DataFrame:
-        with self._packing:
-            if not self._blocks:
-                packed = in_parallel(self._spark, *[partial(self._pack, side) for side in _OPPOSITE])
-                self._blocks = dict(zip(_OPPOSITE, packed))
-
-        vectors = {"user": self.starting_vectors(settings).toArrow()}
-        for side, opposite in [*_OPPOSITE.items()] * settings.iterations:
-            known = vectors[opposite].sort_by("entity_id")
-            shared = self._spark.sparkContext.broadcast((known["entity_id"].to_numpy(), as_matrix(known["factors"])))
-            solve = partial(solve_blocks, known=shared, regularisation=settings.regularisation)
-            parts = self._blocks[side].mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
-            vectors[side] = complete_vectors(parts.toArrow(), settings.n_factors, settings.regularisation)
-            shared.unpersist()
-        sides = [table.add_column(0, "side", pa.repeat(side, len(table))) for side, table in vectors.items()]
-        return materialize(self._spark.createDataFrame(pa.concat_tables(sides), VECTORS_SCHEMA))
+    def starting_vectors(self, settings: FactorSettings, start: FactorModel | None = None) -> DataFrame:
+        """Each user's vector in ``start``, or else pseudo-random positive ``factors``, whatever the partitioning."""
+        draws = [F.xxhash64("entity_id", F.lit(settings.seed), F.lit(factor)) for factor in range(settings.n_factors)]
+        users, factors = self.blocks.routes("user"), F.array(*[draw / 2.0**64 + 0.5 for draw in draws])
+        if start is not None:
+            earlier = start.vectors.where((F.col("side") == "user") & (F.size("factors") == settings.n_factors))
+            users = users.join(earlier.select("entity_id", "factors"), "entity_id", "left")
+            factors = F.coalesce("factors", scaled(factors, F.lit(_NEWCOMER_SCALE)))
+        return users.select(F.lit("user").alias("side"), "entity_id", factors.alias("factors"), "readers")
+
+    def fit(self, settings: FactorSettings = FactorSettings(), start: FactorModel | None = None) -> FactorModel:
+        """Fit one model for all users, as scratch tables. From an earlier model, a few iterations will do."""
+        vectors = {"user": self.starting_vectors(settings, start)}
+        steps = [*OPPOSITE.items()] * settings.iterations
+        for done, (side, opposite) in enumerate(steps, 1):
+            vectors[side] = self.blocks.half_step(side, vectors[opposite], settings)
+            if done % _STEPS_PER_WRITE == 0 or done >= len(steps) - 1:
+                vectors[side] = materialize(vectors[side])
+        users, movies = (rows.select(F.lit(side).alias("side"), "*").drop("readers") for side, rows in vectors.items())
+        return FactorModel(users.unionByName(movies), settings)

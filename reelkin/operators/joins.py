@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
+from reelkin.operators.kernels import introduce
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK, fits_broadcast, task_count
 from reelkin.runtime.scratch import materialize
 
@@ -133,6 +135,26 @@ def gather(rows: DataFrame, key: str, *, skew_of: DataFrame | None = None) -> Da
     return rows.repartition(key, *salts).sortWithinPartitions(key)
 
 
+def meet(visitors: DataFrame, residents: DataFrame, key: str, kernel: Callable, schema: StructType | str) -> DataFrame:
+    """The rows of ``kernel(visitors, residents)``, a function of Arrow batches, for each integer ``key`` of both.
+
+    A key has a bounded number of residents, which the kernel sees all at once. Its visitors may be any number:
+    they stream past in batches, and those of a hot key are shared among tasks that each get the residents.
+    """
+    n_salts = None if fits_broadcast(visitors) else _salt_counts(visitors, [key])
+    salt, salts = F.lit(0), F.lit(0)
+    if n_salts is not None:
+        salt, salts = _salt(visitors, n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    arriving = visitors.select(F.col(key).alias("key"), salt.alias("salt"), F.struct("*").alias("visitor"))
+    waiting = residents.select(F.col(key).alias("key"), salts.alias("salt"), F.struct("*").alias("resident"))
+    return (
+        arriving.unionByName(waiting, allowMissingColumns=True)
+        .repartition("key", "salt")
+        .sortWithinPartitions("key", "salt", F.isnull("resident"))
+        .mapInArrow(partial(introduce, kernel=kernel), schema)
+    )
+
+
 def for_users(rows: DataFrame, users: DataFrame | None, *, skew_of: DataFrame | None = None) -> DataFrame:
     """The rows of the users in ``users`` (one row per ``user_id``), or all rows if that is ``None``."""
     if users is None:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,6 +20,9 @@ _PRODUCTS_AT_ONCE = 1 << 16
 _QUERIES_PER_MERGE = 1_024
 _NEAR_PIVOTS = 4
 _SAFETY = 1e-7
+_TIE = 1e-15
+_PIVOT_PASSES = 5
+_SYSTEMS_AT_ONCE = 2_048
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,12 +36,34 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix[0].size, matrix.ravel())
 
 
-def normal_equations(ids: np.ndarray, vectors: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each run of equal ids: the id, the run's length, and the sum of ``v [v, target]`` as a k by k + 1 matrix."""
-    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    augmented = np.column_stack([vectors, targets])
-    rows = [np.add.reduceat(entry[:, None] * augmented, starts) for entry in vectors.T]
-    return ids[starts], np.diff(starts, append=len(ids)), np.stack(rows, axis=1)
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of rows with equal keys begins."""
+    return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
+
+
+def introduce(batches: Iterator[pa.RecordBatch], kernel: Callable) -> Iterator[pa.RecordBatch]:
+    """Hold each group's ``resident`` rows, which come first, and pass its ``visitor`` rows by them in batches."""
+    current, held = None, []
+    for batch in filter(len, batches):
+        keys, salts = batch["key"].to_numpy(), batch["salt"].to_numpy()
+        for first, end in pairwise([*run_starts(keys, salts), len(batch)]):
+            if (keys[first], salts[first]) != current:
+                current, held = (keys[first], salts[first]), []
+            middle = first + batch["visitor"][first:end].null_count
+            if first < middle:
+                held.append(pa.RecordBatch.from_struct_array(batch["resident"][first:middle]))
+            if held and middle < end:
+                yield kernel(pa.RecordBatch.from_struct_array(batch["visitor"][middle:end]), pa.concat_batches(held))
+
+
+def normal_equations(counts: np.ndarray, vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each run of ``counts`` rows, the sum of ``v [v, target]`` as a k by k + 1 matrix."""
+    augmented, starts = np.column_stack([vectors, targets]), counts.cumsum() - counts
+    systems = np.empty((len(counts), vectors.shape[1], augmented.shape[1]))
+    for count in np.unique(counts):
+        runs = augmented[starts[counts == count, None] + np.arange(count)]
+        systems[counts == count] = runs[:, :, :-1].transpose(0, 2, 1) @ runs
+    return systems
 
 
 def ridge_solutions(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -47,44 +72,44 @@ def ridge_solutions(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :k] + penalties[:, None, None] * np.eye(k), systems[:, :, k:])
 
 
-def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as a single row of lists."""
-    for batch in filter(len, batches):
-        yield pa.record_batch({name: as_lists(batch[name].to_numpy()[None]) for name in batch.column_names})
-
-
-def _vector_rows(ids: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"entity_id": ids, "n_ratings": counts, "factors": as_lists(factors)})
-
-
-def solve_blocks(
-    batches: Iterator[pa.RecordBatch], known: Broadcast, regularisation: float
-) -> Iterator[pa.RecordBatch]:
-    """The vectors of the ids in sorted blocks of ratings, against the ``known`` sorted ids and their vectors.
+def pack_block(ratings: pa.Table) -> pa.Table:
+    """A block's ratings as one row, by ``entity_id``; those with equally many ratings stand together.
 
-    A block's first and last id may have ratings in other blocks too, so they get their unsolved systems.
+    A rating's slot is the place of its ``other_id`` among the block's distinct ones. An entity's readers are the
+    blocks of the other side that hold these same ratings.
     """
-    known_ids, known_vectors = known.value
-    for batch in batches:
-        for block in zip(*batch.columns):
-            own, others, ratings = (column.values.to_numpy() for column in block)
-            ids, counts, systems = normal_equations(own, known_vectors[np.searchsorted(known_ids, others)], ratings)
-            ends = np.unique([0, len(ids) - 1])
-            yield _vector_rows(ids[ends], counts[ends], systems[ends])
-            if len(ids) > 2:
-                solved = ridge_solutions(systems[1:-1], regularisation * counts[1:-1])
-                yield _vector_rows(ids[1:-1], counts[1:-1], solved)
-
-
-def complete_vectors(parts: pa.Table, k: int, regularisation: float) -> pa.Table:
-    """The output of ``solve_blocks`` with the systems from the blocks' ends added up and solved."""
-    is_solved = pc.equal(pc.list_value_length(parts["factors"]), k)
-    ends = parts.filter(pc.invert(is_solved)).sort_by("entity_id")
-    ids, starts = np.unique(ends["entity_id"].to_numpy(), return_index=True)
-    counts = np.add.reduceat(ends["n_ratings"].to_numpy(), starts)
-    systems = np.add.reduceat(as_matrix(ends["factors"]), starts).reshape(-1, k, k + 1)
-    completed = pa.table(_vector_rows(ids, counts, ridge_solutions(systems, regularisation * counts)))
-    return pa.concat_tables([parts.filter(is_solved), completed.cast(parts.schema)])
+    _, entities, lengths = np.unique(ratings["entity_id"].to_numpy(), return_inverse=True, return_counts=True)
+    order = np.lexsort((ratings["other_id"].to_numpy(), ratings["reader"].to_numpy(), entities, lengths[entities]))
+    rows = {name: ratings[name].to_numpy()[order] for name in ratings.column_names}
+    starts, routes = run_starts(rows["entity_id"]), run_starts(rows["entity_id"], rows["reader"])
+    lists = {
+        "entity_id": rows["entity_id"][starts],
+        "n_ratings": np.diff(starts, append=len(ratings)),
+        "is_whole": rows["is_whole"][starts],
+        "readers": pa.ListArray.from_arrays(routes.searchsorted([*starts, len(ratings)]), rows["reader"][routes]),
+        "slots": np.unique(rows["other_id"], return_inverse=True)[1].astype(np.int32),
+        "ratings": rows["rating"],
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+    return pa.table({"block": rows["block"][:1], **packed})
+
+
+def solve_block(block: pa.Table, received: pa.Table, regularisation: float) -> pa.Table:
+    """The ``factors`` of a packed block's entities, against just the vectors that its ratings name.
+
+    An entity that has ratings in other blocks too gets its unsolved system instead.
+    """
+    entities = pa.table({name: block[name][0].values for name in ("entity_id", "n_ratings", "is_whole", "readers")})
+    counts, is_whole = entities["n_ratings"].to_numpy(), entities["is_whole"].to_numpy()
+    slots, ratings = (block[name][0].values.to_numpy() for name in ("slots", "ratings"))
+    known = as_matrix(received["factors"])[received["entity_id"].to_numpy().argsort()]
+    offsets, parts = np.append(0, counts.cumsum()), []
+    for first, end in pairwise([*run_starts(np.arange(len(counts)) // _SYSTEMS_AT_ONCE, is_whole), len(counts)]):
+        own = slice(offsets[first], offsets[end])
+        systems = normal_equations(counts[first:end], known[slots[own]], ratings[own])
+        solved = ridge_solutions(systems, regularisation * counts[first:end]) if is_whole[first] else systems
+        parts.append(as_lists(solved))
+    return entities.append_column("factors", pa.chunked_array(parts))
 
 
 def longest_first(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,33 +123,59 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1.0)
 
 
-def angles(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The angle between each vector and each pivot. A zero vector is at a right angle to everything."""
-    return np.arccos(np.clip(_directions(vectors) @ _directions(pivots).T, -1.0, 1.0))
+def _nearest(units: np.ndarray, pivots: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest pivot. Its random draw settles a tie, so equal vectors can be parted."""
+    cosines = units @ pivots.T
+    tied = (cosines >= cosines.max(axis=1, keepdims=True) - _TIE).cumsum(axis=1)
+    return (tied > (draws % tied[:, -1])[:, None]).argmax(axis=1)
+
+
+def choose_pivots(node: pa.RecordBatch, sample: pa.RecordBatch) -> pa.RecordBatch:
+    """``n_pivots`` unit (or zero) vectors for one node, by spherical k-means on a sample of its vectors."""
+    sample = sample.sort_by("draw")
+    units, draws = _directions(as_matrix(sample["vector"])), sample["draw"].to_numpy()
+    pivots = units[: node["n_pivots"][0].as_py()]
+    places = np.arange(len(pivots))
+    for _ in range(_PIVOT_PASSES):
+        pivots = _directions((places[:, None] == _nearest(units, pivots, draws)) @ units)
+    return pa.record_batch({"node": sample["node"][: len(pivots)], "place": places, "pivot": as_lists(pivots)})
+
+
+def _moved(rows: pa.RecordBatch, children: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
+    return rows.set_column(rows.schema.get_field_index("node"), "node", children["child"].take(places))
+
+
+def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch) -> pa.RecordBatch:
+    """Move each row's ``node`` to the child with the nearest ``pivot``, and add the ``angle`` to that pivot."""
+    children = children.sort_by("child")
+    units, pivots = _directions(as_matrix(rows["vector"])), as_matrix(children["pivot"])
+    nearest = _nearest(units, pivots, rows["draw"].to_numpy())
+    # No bound is below the product with a zero vector, so such a vector need not widen its cone.
+    cosines = np.where(units.any(axis=1), (units * pivots[nearest]).sum(axis=1), 1.0)
+    return _moved(rows, children, nearest).append_column("angle", pa.array(np.arccos(cosines.clip(-1.0, 1.0))))
 
 
-def nearest_pivots(to_pivots: np.ndarray) -> np.ndarray:
-    """For each row of ``angles``, the numbers of the few nearest pivots."""
-    few = min(_NEAR_PIVOTS, to_pivots.shape[1])
-    return np.argpartition(to_pivots, few - 1, axis=1)[:, :few]
+def to_promising_children(queries: pa.RecordBatch, children: pa.RecordBatch) -> pa.RecordBatch:
+    """Each query once for every child whose vectors could beat its ``floor``."""
+    outlines = as_matrix(children["pivot"]), children["radius"].to_numpy(), children["length"].to_numpy()
+    bounds = cone_bounds(as_matrix(queries["vector"]), *outlines)
+    rows, places = np.nonzero(bounds > queries["floor"].to_numpy()[:, None])
+    return _moved(queries.take(rows), children, places)
 
 
-def cone_bounds(
-    queries: np.ndarray, pivots: np.ndarray, cone_pivots: np.ndarray, radii: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """For each query and cone, a dot product that no vector of the cone exceeds.
+def cone_bounds(queries: np.ndarray, pivots: np.ndarray, radii: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each query and each of some sibling cones, a dot product that no vector of the cone exceeds.
 
     A cone's vectors lie within its radius of its pivot, and on that pivot's side of the plane halfway to
     any other. The radius, and the planes to the pivots near the query, limit how close they come to it.
     """
-    to_pivots, units = angles(queries, pivots), _directions(pivots)
-    cosines, squares = np.cos(to_pivots), (units**2).sum(axis=1)
+    cosines = (_directions(queries) @ pivots.T).clip(-1.0, 1.0)
+    apart = np.linalg.norm(pivots[:, None] - pivots, axis=2) + _SAFETY
     beyond_planes = np.zeros_like(cosines)
-    for near in nearest_pivots(to_pivots).T:
-        apart = np.sqrt(np.maximum(squares[near, None] + squares - 2 * units[near] @ units.T, 0.0))
+    for near in np.argsort(-cosines, axis=1)[:, :_NEAR_PIVOTS].T:
         lead = np.take_along_axis(cosines, near[:, None], axis=1) - cosines
-        beyond_planes = np.maximum(beyond_planes, lead / (apart + _SAFETY))
-    gaps = np.maximum(to_pivots[:, cone_pivots] - radii, np.arcsin(np.minimum(beyond_planes, 1.0))[:, cone_pivots])
+        beyond_planes = np.maximum(beyond_planes, lead / apart[near])
+    gaps = np.maximum(np.arccos(cosines) - radii, np.arcsin(np.minimum(beyond_planes, 1.0)))
     best_cosines = np.maximum(np.cos(gaps), 0.0) + _SAFETY
     return np.linalg.norm(queries, axis=1, keepdims=True) * lengths * best_cosines
 

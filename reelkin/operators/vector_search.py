@@ -2,8 +2,8 @@
 
 The longest items form a *head* of bounded size that is broadcast and searched first. Long vectors
 give high products, so this leaves every query with a floor close to its true n-th best. Any further
-items stay distributed, grouped into cones by direction and length, and a query visits only the
-cones that could beat its floor. The result is exact. (Length and cone bounds: Teflioudi, Gemulla
+items stay distributed, in one pivot tree for each band of lengths, and a query visits only the
+leaves that could beat its floor. The result is exact. (Length and cone bounds: Teflioudi, Gemulla
 and Mykytiuk, SIGMOD 2015; Ram and Gray, KDD 2012.)
 """
 
@@ -13,29 +13,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import length
-from reelkin.operators.kernels import (
-    angles,
-    as_lists,
-    as_matrix,
-    best_products,
-    cone_bounds,
-    longest_first,
-    nearest_pivots,
-)
+from reelkin.operators.kernels import as_lists, as_matrix, best_products, longest_first
+from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.ranking import top_rows
-from reelkin.runtime.limits import SEARCH_GROUP, SEARCH_HEAD, task_count
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.limits import SEARCH_HEAD, task_count
+from reelkin.runtime.scratch import materialize, materialize_measured
 
 _PRODUCTS_SCHEMA = "query_id long, rank int, item_id long, product double"
-_MOST_PIVOTS = 2_048
 _LENGTH_BANDS = 8
-# A cell has to fill a list before it gives a floor, so on average it holds enough for several.
-_LISTS_PER_CELL = 4
-_BOUNDS_AT_ONCE = 1 << 21
 # About this many dot products cost as much as one row does elsewhere in Spark.
 _PRODUCTS_PER_ROW = 200
 _FIRST_PILOT = 1_000
@@ -62,39 +51,33 @@ def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     items = items.withColumn("length", length("vector"))
     head = _longest(items, n_items, head_size)
     found = materialize(_search_head(queries, head, n))
-    floored = found.select("query_id", "vector", F.element_at("products", -1).alias("floor"))
-    tail = items.join(F.broadcast(head.select("item_id")), "item_id", "left_anti")
-    coned, pivots = _into_cones(tail, math.ceil(_LENGTH_BANDS * (n_items - head_size) / SEARCH_GROUP.of(spark)))
-    better = _search_cones(_visits(floored, coned, pivots), coned, n)
-    return _best(_as_rows(found).drop("rank").unionByName(better), n)
+    rest = items.join(F.broadcast(head.select("item_id")), "item_id", "left_anti")
+    tail, (longest,) = materialize_measured(rest, longest=F.max("length"))
+    band_width = (longest or 1.0) / _LENGTH_BANDS
+    tree = PivotTree(tail.select(F.ceil(F.col("length") / band_width).alias("node"), "item_id", "vector"))
+    floored = (
+        found.select("query_id", "vector", F.element_at("products", -1).alias("floor"))
+        .withColumn("node", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_LENGTH_BANDS))))
+        .where(length("vector") * F.col("node") * band_width > F.col("floor"))
+    )
+    return _best(_as_rows(found).drop("rank").unionByName(_search_leaves(tree, tree.visits(floored), n)), n)
 
 
 def nearest_directions(units: DataFrame, n: int) -> DataFrame:
     """``top_products`` of unit (or zero) vectors among themselves, where lengths tell nothing.
 
-    The vectors are divided into cells around pivots. Each takes its floor from the few cells nearest to
-    it, and then visits only the cells that could beat that floor.
+    Each vector takes its floor from the leaf nearest to it, and then visits only the leaves that could
+    beat that floor. Nothing beats 1, so a mass of equal vectors is settled at home.
     """
-    n_items = units.count()
-    if n_items == 0:
-        return units.sparkSession.createDataFrame([], _PRODUCTS_SCHEMA)
-    cell_size = max(math.sqrt(n_items), _LISTS_PER_CELL * n)
-    coned, pivots = _into_cones(units.withColumn("length", length("vector")), math.ceil(n_items / cell_size))
-
-    def find_homes(batches):
-        for batch in filter(len, batches):
-            near = nearest_pivots(angles(as_matrix(batch["vector"]), pivots))
-            yield batch.append_column("homes", as_lists(near * _LENGTH_BANDS))
-
-    queries = units.select(F.col("item_id").alias("query_id"), "vector", F.lit(-math.inf).alias("floor"))
-    schema = "query_id long, vector array<double>, floor double, homes array<long>"
-    homed = materialize(queries.mapInArrow(find_homes, schema))
-    nearby = materialize(_best(_search_cones(homed.withColumn("cone", F.explode("homes")), coned, n), n))
-    floored = homed.join(nearby.where(F.col("rank") == n), "query_id", "left")
-    floored = floored.withColumn("floor", F.coalesce("product", "floor")).select(homed.columns)
-    spread = floored.repartition(task_count(units.sparkSession, n_items * len(pivots)), "query_id")
-    visits = _visits(spread, coned, pivots).where(~F.array_contains("homes", F.col("cone"))).drop("homes")
-    return _best(nearby.drop("rank").unionByName(_search_cones(visits, coned, n)), n)
+    rooted = materialize(units.selectExpr("0L AS node", "item_id", "vector"))
+    tree = PivotTree(rooted)
+    homed = tree.homes(rooted.withColumnRenamed("item_id", "query_id").withColumn("floor", F.lit(-math.inf)), n)
+    nearby = materialize(_best(_search_leaves(tree, homed, n), n))
+    floored = homed.join(nearby.where(F.col("rank") == n), "query_id", "left").selectExpr(
+        "0L AS node", "query_id", "vector", "coalesce(product, floor) AS floor", "node AS home"
+    )
+    visits = tree.visits(floored.where(F.col("floor") < 1)).where(F.col("node") != F.col("home"))
+    return _best(nearby.drop("rank").unionByName(_search_leaves(tree, visits, n)), n)
 
 
 def _best(products: DataFrame, n: int) -> DataFrame:
@@ -157,73 +140,14 @@ def _search_head(queries: DataFrame, head: DataFrame, n: int) -> DataFrame:
     return queries.mapInArrow(search, schema)
 
 
-def _into_cones(items: DataFrame, n_pivots: int) -> tuple[DataFrame, np.ndarray]:
-    """Give each item the ``cone`` of its nearest pivot and its band of lengths. Also returns the pivots."""
-    (longest,) = items.agg(F.max("length")).first()
-    chosen = items.orderBy(F.xxhash64("item_id")).limit(min(n_pivots, _MOST_PIVOTS))
-    pivots = as_matrix(materialize(chosen).toArrow()["vector"])
-
-    def assign(batches):
-        for batch in filter(len, batches):
-            to_pivots = angles(as_matrix(batch["vector"]), pivots)
-            batch = batch.append_column("pivot", pa.array(to_pivots.argmin(axis=1)))
-            yield batch.append_column("angle", pa.array(to_pivots.min(axis=1)))
+def _search_leaves(tree: PivotTree, visits: DataFrame, n: int) -> DataFrame:
+    """The products that beat a query's ``floor``, at most ``n`` from each leaf that it visits."""
 
-    band = F.least(F.floor(_LENGTH_BANDS * (1 - F.col("length") / (longest or 1.0))), F.lit(_LENGTH_BANDS - 1))
-    assigned = items.select("item_id", "vector", "length").mapInArrow(
-        assign, "item_id long, vector array<double>, length double, pivot long, angle double"
-    )
-    return materialize(assigned.withColumn("cone", F.col("pivot") * _LENGTH_BANDS + band)), pivots
-
-
-def _visits(queries: DataFrame, coned: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """One row for each query and each cone that could beat its floor."""
-    outlines = coned.groupBy("cone", "pivot").agg(F.max("angle"), F.max("length")).toArrow()
-    shared = queries.sparkSession.sparkContext.broadcast([pivots, *(column.to_numpy() for column in outlines.columns)])
-
-    def visit(batches):
-        directions, cones, cone_pivots, radii, lengths = shared.value
-        step = _BOUNDS_AT_ONCE // len(cones)
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.slice(start, step)
-                bounds = cone_bounds(as_matrix(part["vector"]), directions, cone_pivots, radii, lengths)
-                rows, columns = np.nonzero(bounds > part["floor"].to_numpy()[:, None])
-                yield part.take(rows).append_column("cone", pa.array(cones[columns]))
-
-    return materialize(queries.mapInArrow(visit, queries.withColumn("cone", F.lit(None).cast("long")).schema))
-
-
-def _search_cones(visits: DataFrame, coned: DataFrame, n: int) -> DataFrame:
-    """The products that beat a query's ``floor``, at most ``n`` from each group that it visits.
-
-    A cone's items are cut into pages and its visitors into lanes, so that a popular or crowded cone
-    becomes many groups of bounded size.
-    """
-    parts = F.ceil(F.count("*") / SEARCH_GROUP.of(visits.sparkSession))
-    pages, lanes = coned.groupBy("cone").agg(parts.alias("pages")), visits.groupBy("cone").agg(parts.alias("lanes"))
-    layout = materialize(pages.join(lanes, "cone"))
-
-    def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
-        # One row per cone, of which there are at most _MOST_PIVOTS * _LENGTH_BANDS.
-        counts = F.broadcast(layout.select("cone", f"{own}s", f"{other}s").toDF("cone", "own_parts", "other_parts"))
-        return (
-            rows.join(counts, "cone")
-            .withColumn(own, F.pmod(F.xxhash64(identity), "own_parts"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
-            .drop("own_parts", "other_parts")
-            .groupBy("cone", "page", "lane")
-        )
-
-    def search(visitors, page):
-        if not len(visitors) or not len(page):
-            return pa.schema({"query_id": pa.int64(), "item_id": pa.int64(), "product": pa.float64()}).empty_table()
-        ids, vectors = longest_first(page["item_id"].to_numpy(), as_matrix(page["vector"]))
+    def search(visitors, leaf):
+        ids, vectors = longest_first(leaf["item_id"].to_numpy(), as_matrix(leaf["vector"]))
         products, places = best_products(as_matrix(visitors["vector"]), vectors, n, visitors["floor"].to_numpy())
         filled = np.nonzero(np.isfinite(products))
         query_ids = visitors["query_id"].to_numpy()[filled[0]]
-        return pa.table({"query_id": query_ids, "item_id": ids[places[filled]], "product": products[filled]})
+        return pa.record_batch({"query_id": query_ids, "item_id": ids[places[filled]], "product": products[filled]})
 
-    residents = coned.select("cone", "item_id", "vector")
-    groups = tiled(visits, "query_id", "lane", "page").cogroup(tiled(residents, "item_id", "page", "lane"))
-    return groups.applyInArrow(search, "query_id long, item_id long, product double")
+    return tree.search(visits, search, "query_id long, item_id long, product double")

@@ -26,16 +26,14 @@ HOT_KEY_ROWS = Limit("spark.reelkin.hotKeyRows", 50_000)
 ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 1_000_000)
 # Raters of one movie that are packed into one row.
 AUDIENCE_CHUNK = Limit("spark.reelkin.audienceChunk", 2_048)
-# A movie (or user) that alone forms more pairs than this per rating in the table is a hub.
+# The busiest movies (or users) are hubs if together they form more pairs than this per rating in the table.
 HUB_PAIRS_PER_RATING = Limit("spark.reelkin.hubPairsPerRating", 16)
 # A history longer than this is never packed into one row or copied to each follower.
 LONG_HISTORY = Limit("spark.reelkin.longHistory", 16_384)
-# Numbers in a factor model up to which the fit broadcasts its vectors; beyond that it joins them.
-BROADCAST_FACTORS = Limit("spark.reelkin.broadcastFactors", 4_000_000)
 # Vectors that the top-n search broadcasts; the others are searched through a shuffle.
 SEARCH_HEAD = Limit("spark.reelkin.searchHead", 250_000)
-# Vectors per side in one group of the shuffled search.
-SEARCH_GROUP = Limit("spark.reelkin.searchGroup", 32_768)
+# Vectors in one leaf of a pivot tree.
+TREE_LEAF = Limit("spark.reelkin.treeLeaf", 256)
 # Partitions of a stored table that is read by user. A stream's batch reads only those of its own users.
 USER_BUCKETS = Limit("spark.reelkin.userBuckets", 31)
 

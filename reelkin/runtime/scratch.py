@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from reelkin.runtime.files import glob_literal, hadoop_path
 
@@ -56,6 +56,27 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(glob_literal(folder))
 
 
+def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, and aggregates over all rows. They are observed during the write and cost no job."""
+    observation = Observation()
+    table = materialize(frame.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    observed = observation.get
+    return table, Row(**{name: observed[name] for name in aggregates})
+
+
+def materialize_bucketed(frame: DataFrame, n_buckets: int, key: str) -> DataFrame:
+    """``materialize`` in hash buckets, so that joins and groupings on ``key`` leave these rows where they are.
+
+    Spark learns of buckets through the catalog only. The entry is needed just until the scan is resolved.
+    """
+    spark, name = frame.sparkSession, f"reelkin_{uuid.uuid4().hex}"
+    frame.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=new_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a folder of their own, and remove that folder on leaving."""

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelkin.operators.pivot_tree import PivotTree
 from reelkin.runtime import limits
 from reelkin.sources.versioned import Output
 
@@ -27,8 +28,7 @@ SPLIT_EVERYTHING = {
     limits.HUB_PAIRS_PER_RATING.setting: 1,
     limits.LONG_HISTORY.setting: 25,
     limits.SEARCH_HEAD.setting: 16,
-    limits.SEARCH_GROUP.setting: 32,
-    limits.BROADCAST_FACTORS.setting: 0,
+    limits.TREE_LEAF.setting: 32,
 }
 
 
@@ -101,6 +101,21 @@ def rmse(predicted, actual):
     return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
 
 
+@contextmanager
+def leaf_comparisons():
+    """A list that gains, for each search of a pivot tree in the block, how many pairs of vectors it compares."""
+    counts, search = [], PivotTree.search
+
+    def counted(tree, visits, *rest):
+        met = visits.select("node").join(tree.leaves.groupBy("node").count(), "node")
+        counts.append(met.agg({"count": "sum"}).first()[0] or 0)
+        return search(tree, visits, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PivotTree, "search", counted)
+        yield counts
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

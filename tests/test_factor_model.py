@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from reelkin.operators import vector_search
 from reelkin.operators.factors import FactorModel, FactorTrainer
 from reelkin.operators.kernels import best_products, longest_first
+from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
 from reelkin.plans.blend import train_blend
 from reelkin.plans.factors import fit_model, fold_in_newcomers, train_model, tune_model
@@ -17,7 +17,16 @@ from reelkin.runtime import limits
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import FactorSettings
 from reelkin.sources.store import Store
-from tests.helpers import SPLIT_EVERYTHING, assert_matches_sql, assert_same_rows, configured, rmse, rows_of, run_duckdb
+from tests.helpers import (
+    SPLIT_EVERYTHING,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    leaf_comparisons,
+    rmse,
+    rows_of,
+    run_duckdb,
+)
 
 
 @pytest.fixture(scope="module")
@@ -85,18 +94,23 @@ def test_the_search_by_direction_is_exact_with_zero_and_repeated_vectors(spark,
     assert_best_lists(rows_of(nearest_directions(as_frame(spark, "item_id", units), 5)), units, units, 5)
 
 
-def test_the_search_by_direction_compares_far_fewer_than_all_pairs(spark, monkeypatch):
-    products, search = [], vector_search._search_cones
+def test_the_search_by_direction_compares_an_ever_smaller_share_of_all_pairs(spark):
+    products = []
+    for size in (2_000, 16_000, 64_000):
+        with leaf_comparisons() as counts:
+            nearest_directions(as_frame(spark, "item_id", dict(enumerate(directions(size, 8)))), 10)
+        products.append(sum(counts))
+    assert products[1] < products[0] * 8**1.7 and products[2] < products[1] * 4**1.5
 
-    def counted(visits, coned, n):
-        products[-1] += visits.join(coned.groupBy("cone").count(), "cone").agg({"count": "sum"}).first()[0]
-        return search(visits, coned, n)
 
-    monkeypatch.setattr(vector_search, "_search_cones", counted)
-    for size in (2_000, 16_000):
-        products.append(0)
-        nearest_directions(as_frame(spark, "item_id", dict(enumerate(directions(size, 8)))), 10)
-    assert products[1] < products[0] * 8**1.7
+def test_a_mass_of_equal_vectors_is_divided_into_bounded_leaves_and_settled_there(spark):
+    units = as_frame(spark, "item_id", dict(enumerate([*directions(300, 4), *[np.eye(4)[0]] * 20_000])))
+    tree = PivotTree(materialize(units.selectExpr("0L AS node", "*")))
+    sizes = [size for (size,) in rows_of(tree.leaves.groupBy("node").count(), "count")]
+    assert tree.depth > 1 and sum(sizes) == 20_300 and max(sizes) <= limits.TREE_LEAF.default
+    with leaf_comparisons() as counts:
+        assert nearest_directions(units, 10).count() == 203_000
+    assert sum(counts) < 20_300 * limits.TREE_LEAF.default
 
 
 def test_the_shortlist_misses_little(spark):
@@ -154,15 +168,15 @@ def fitted_by_hand(rated, users, settings):
         ({"spark.sql.execution.arrow.maxRecordsPerBatch": 20, limits.ROWS_PER_TASK.setting: 400}, 3),
         (SPLIT_EVERYTHING, 3),
     ],
-    ids=["broadcast", "small blocks", "joined"],
+    ids=["one block", "small blocks", "divided giants"],
 )
 def test_the_fit_is_plain_alternating_least_squares_under_any_thresholds(
     spark, small_dir, rated, thresholds, iterations
 ):
     settings = FactorSettings(iterations=iterations)
-    trainer = FactorTrainer(DataFolder(spark, small_dir).matrix().ratings)
-    start = vectors_of(FactorModel(trainer.starting_vectors(settings), settings), "user")
     with configured(spark, thresholds):
+        trainer = FactorTrainer(DataFolder(spark, small_dir).matrix().ratings)
+        start = vectors_of(FactorModel(trainer.starting_vectors(settings), settings), "user")
         fitted = trainer.fit(settings)
     for side, expected in fitted_by_hand(rated, start, settings).items():
         found = vectors_of(fitted, side)
@@ -170,6 +184,17 @@ def test_the_fit_is_plain_alternating_least_squares_under_any_thresholds(
         np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-8)
 
 
+def test_a_warm_start_carries_on_from_the_earlier_model_and_takes_in_newcomers(spark, small_dir, model, rated):
+    ratings, brief = DataFolder(spark, small_dir).matrix().ratings, FactorSettings(iterations=2)
+    trainer = FactorTrainer(ratings)
+    found = vectors_of(trainer.fit(brief, start=model), "user")
+    expected = fitted_by_hand(rated, vectors_of(model, "user"), brief)["user"]
+    np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-8)
+
+    partial_model = FactorModel(model.vectors.where("entity_id % 5 > 0"), model.settings)
+    assert training_rmse(trainer.fit(brief, start=partial_model), rated) < 1.05 * training_rmse(model, rated)
+
+
 def test_recommendations_are_the_highest_dot_products(model):
     assert_best_lists(rows_of(model.recommend()), vectors_of(model, "user"), vectors_of(model, "movie"), 50)
 

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.joins import lookup
 from reelkin.operators.lift import top_lifts
 from reelkin.operators.ratings import raters
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
-from reelkin.runtime.limits import USER_BUCKETS
-from reelkin.settings import WITHOUT_FACTORS
+from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK, USER_BUCKETS
+from reelkin.settings import WITHOUT_FACTORS, FactorSettings
 from reelkin.sources.store import Store
 from tests.helpers import configured, rows_of
 
@@ -46,6 +47,24 @@ def test_neighbours_ratings_are_summed_and_ranked_without_being_shuffled(recomme
     assert "WindowGroupLimit" in after_unpacking and "Exchange" not in after_unpacking
 
 
+def test_a_half_step_of_the_fit_shuffles_vectors_and_no_ratings(spark, recommender, plan):
+    with configured(spark, {ROWS_PER_TASK.setting: 5_000}):
+        trainer, settings = FactorTrainer(recommender.matrix.ratings), FactorSettings()
+    movies = trainer.blocks.half_step("movie", trainer.starting_vectors(settings), settings)
+    text = re.sub(r"#\d+L?", "", plan(trainer.blocks.half_step("user", movies, settings)))
+    assert re.findall(r"Exchange .*\n\W*(.*)", text) == ["Project [block, entity_id, factors]"] * 2
+    assert len(re.findall(r"FileScan .*slots,ratings\].* Bucketed: true", text)) == 2
+
+
+def test_a_vector_goes_once_to_each_block_that_needs_it_and_a_giant_fills_no_block(spark):
+    ratings = spark.sql("SELECT if(id % 3 = 0, 0, id) AS user_id, id AS movie_id, 3d AS rating FROM range(30000)")
+    with configured(spark, {ROWS_PER_TASK.setting: 3_000, HOT_KEY_ROWS.setting: 100}):
+        blocks = FactorTrainer(ratings).blocks
+    readers = dict(rows_of(blocks.routes("user")))
+    assert sorted(readers.pop(0)) == list(range(10)) and [*map(len, readers.values())] == [1] * 20_000
+    assert max(rows_of(blocks._blocks["user"].selectExpr("size(ratings)")))[0] < 1.5 * 3_000
+
+
 def test_scoring_stays_in_the_jvm_and_needs_no_shuffle_of_its_own(recommender, plan):
     assert not re.search("Python|Arrow|hashpartitioning", plan(recommender.scored_profiles()))
 
