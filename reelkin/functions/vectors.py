@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str) -> Column:
+def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product; null if either vector is null."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def length(vector: str) -> Column:
+def length(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(vector, vector))
 

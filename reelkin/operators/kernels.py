@@ -231,3 +231,42 @@ def _admit(products: np.ndarray, places: np.ndarray, rows: np.ndarray, columns:
     order = np.argsort(-merged, axis=1, kind="stable")[:, :n]
     products[changed] = np.take_along_axis(merged, order, axis=1)
     places[changed] = np.take_along_axis(merged_places, order, axis=1)
+
+
+def _scattered(lists: pa.Array, columns: np.ndarray, values: pa.Array | None = None) -> np.ndarray:
+    """A row for each list of keys, with its ``values`` (or ones) under those of the sorted ``columns`` that it names."""
+    keys, matrix = lists.flatten().to_numpy(), np.zeros((len(lists), len(columns)))
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+    places = columns.searchsorted(keys).clip(max=len(columns) - 1)
+    is_named = columns[places] == keys
+    matrix[rows[is_named], places[is_named]] = 1.0 if values is None else values.flatten().to_numpy()[is_named]
+    return matrix
+
+
+def best_on_hubs(
+    seekers: pa.RecordBatch, leaf: pa.RecordBatch, k: int | None, min_common: int, keep_ties: bool
+) -> pa.RecordBatch:
+    """Each seeker's neighbours within one leaf, by the cosine over the hubs that their two leanings share.
+
+    Passed over are the seeker's ``taken`` ids, whoever has a ``barred`` hub, and similarities below ``least``.
+    """
+    leaf = leaf.sort_by("item_id")
+    (own_hubs, own), (other_hubs, other) = seekers["leaning"].flatten(), leaf["leaning"].flatten()
+    ids, hubs = leaf["item_id"].to_numpy(), np.unique(other_hubs.flatten())
+    x, y = _scattered(own_hubs, hubs, own), _scattered(other_hubs, hubs, other).T
+    has_x, has_y = _scattered(own_hubs, hubs), _scattered(other_hubs, hubs).T
+    products, n_common = x @ y, has_x @ has_y
+    is_free = _scattered(seekers["barred"], hubs) @ has_y + _scattered(seekers["taken"], ids) == 0
+    counts = is_free & (products > 0) & (n_common >= min_common)
+    lengths = np.sqrt(x * x @ has_y) * np.sqrt(has_x @ (y * y))
+    similarities = np.floor(np.divide(products, lengths, out=np.zeros_like(products), where=counts) * 1e9 + 0.5) / 1e9
+
+    order = similarities.argsort(axis=1, kind="stable")[:, ::-1]
+    ranked = np.take_along_axis(similarities, order, axis=1)
+    is_kept = (ranked > 0) & (ranked >= seekers["least"].to_numpy()[:, None])
+    if not keep_ties:
+        is_kept[:, 1:] &= ranked[:, 1:] < ranked[:, :-1]
+    rows, ranks = np.nonzero(is_kept & (is_kept.cumsum(axis=1) <= (k or len(ids))))
+    columns = order[rows, ranks]
+    edges = seekers["user_id"].take(rows), ids[columns], n_common[rows, columns].astype(np.int64), ranked[rows, ranks]
+    return pa.record_batch(list(edges), ["user_id", "other_id", "n_common", "similarity"])

@@ -8,30 +8,28 @@ similarity. Only entities that share a link ever meet. Three things keep the pro
   order, each takes the packed run behind it to its own partition, and pairs are summed there. The
   shuffle moves one row per cell instead of one per pair, and a giant entity owns next to nothing.
 * **A crowded link is cut into chunks** that meet each other in separate tasks.
-* **Hubs form no pairs** when a minimum overlap is asked for. Two entities that share ``t`` links
-  still share one after each sets aside its ``t - 1`` busiest (prefix filtering; Chaudhuri, Ganti
-  and Kaushik, ICDE 2006). The hubs' terms are added afterwards, so the sums stay exact.
+* **Hubs form no pairs** when a minimum overlap is asked for. Two entities that share ``t`` hubs and
+  nothing else still share two after each sets aside its ``t - 2`` busiest (prefix filtering; Chaudhuri,
+  Ganti and Kaushik, ICDE 2006), so they meet on a link made of those two. The hubs' terms are added
+  afterwards, so the sums stay exact.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import normalised_product
 from reelkin.functions.rounding import round9
+from reelkin.operators.hubs import choose_hubs, ids, leaning, with_hub_sums
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
-from reelkin.runtime.limits import AUDIENCE_CHUNK, HUB_PAIRS_PER_RATING, LONG_HISTORY, ROWS_PER_TASK, task_count
+from reelkin.runtime.limits import AUDIENCE_CHUNK, LONG_HISTORY, ROWS_PER_TASK, task_count
 from reelkin.runtime.scratch import materialize
 
-# Each hub adds a column to the pair table. Any further busy link is paired chunk by chunk.
-_MOST_HUBS = 16
-
 # Two bystanders never pair. With the tiers in this order, what an entity owns is one unbroken run.
 _WANTED, _BYSTANDER, _WANTED_GIANT = 0, 1, 2
 _PACKING_ORDER = ("tier", "weight", "entity")
@@ -70,13 +68,15 @@ class Overlaps:
         self._scope = list(scope)
         self._link = [*scope, "link"]
         self._spark = cells.sparkSession
+        shares = F.sum(1 / F.col("weight"))
         self._audiences = (
             cells.groupBy(self._link)
-            .agg(F.count("*").alias("audience"), F.count_if("wanted").alias("n_wanted"))
+            .agg(F.count("*").alias("audience"), F.count_if("wanted").alias("n_wanted"), shares.alias("shares"))
             .withColumn("n_pairs", F.col("n_wanted") * (F.col("audience") - (F.col("n_wanted") + 1) / 2))
         )
         totals = self._audiences.agg(
             F.sum("audience").alias("cells"),
+            F.sum("shares").alias("entities"),
             F.sum("n_pairs").alias("pairs"),
             F.max("audience").alias("largest_audience"),
             F.sum(F.when(F.col("n_pairs") == 0, F.col("audience"))).alias("idle_cells"),
@@ -86,12 +86,13 @@ class Overlaps:
     @cached_property
     def hubs(self) -> list[int]:
         """The few links whose own pairs would dwarf the matrix, busiest first."""
-        hub_audience = math.sqrt(2 * HUB_PAIRS_PER_RATING.of(self._spark) * self._totals.cells)
-        if self._totals.largest_audience <= hub_audience:
-            return []
-        is_hub = (F.col("audience") > hub_audience) & (F.col("n_pairs") > 0)
-        busiest = self._audiences.where(is_hub).orderBy(F.desc("audience"), "link")
-        return list(dict.fromkeys(row.link for row in busiest.take(_MOST_HUBS)))
+        return choose_hubs(self._audiences, self._totals)
+
+    @cached_property
+    def leanings(self) -> DataFrame:
+        """The ``leaning`` of each entity that has a hub, beside its ``weight`` and ``wanted``."""
+        on_hubs = self._cells.where(F.col("link").isin(self.hubs))
+        return materialize(on_hubs.groupBy(*self._scope, "entity", "weight", "wanted").agg(leaning()))
 
     def all_pairs(self) -> DataFrame:
         """Every pair that shares a link."""
@@ -117,57 +118,36 @@ class Overlaps:
         loads = runs.groupBy(*self._scope, "entity").agg(F.sum("n_others").alias("load"))
         return loads.where(F.col("load") > limit).isEmpty()
 
-    def pairs_covering(self, min_common: int, leading_hubs: int = 0) -> DataFrame:
-        """At least every pair that shares ``min_common`` links, other than just two leading hubs, with exact sums.
+    def pairs_beyond_hubs(self) -> DataFrame:
+        """Every pair that shares a link other than the hubs, with exact sums; see ``with_hub_sums``."""
+        return self._add_hub_terms(Overlaps(self._beyond_hubs(), self._scope).all_pairs())
 
-        For a minimum of 2, a pair can be missing only if it shares one hub and nothing else, or nothing
-        but two of the busiest ``leading_hubs``. ``n_hubs`` counts the hubs that a pair shares; it is 0
-        when none had to be set aside.
-        """
+    def pairs_covering(self, min_common: int) -> DataFrame:
+        """At least every pair that shares ``min_common`` links, with exact sums."""
         if min_common == 1 or not self.hubs:
-            return self.all_pairs().withColumn("n_hubs", F.lit(0))
+            return self.all_pairs()
 
-        owner = [*self._scope, "entity"]
-        on_hub = F.col("link").isin(self.hubs)
-        hub_cells = self._cells.where(on_hub).withColumn("hub", F.array_position(F.lit(self.hubs), F.col("link")))
-        n_set_aside = F.when(F.col("hub") <= leading_hubs, max(min_common - 1, 2)).otherwise(min_common - 1)
-        # The hub cells that stay in only introduce pairs; their null value keeps them out of the sums.
+        n_hubs = len(self.hubs)
+        kept = F.slice(F.array_intersect(ids(self.hubs), "leaning.hubs"), min_common - 1, n_hubs)
+        # These cells only introduce pairs; their null value keeps them out of the sums.
         introducing = (
-            hub_cells.withColumn("nth", F.row_number().over(Window.partitionBy(owner).orderBy("hub")))
-            .where(F.col("nth") > n_set_aside)
-            .withColumn("value", F.lit(None).cast("double"))
+            self.leanings.select("*", F.posexplode(kept).alias("at", "first"))
+            .withColumn("second", F.explode(F.slice(kept, F.col("at") + 2, n_hubs)))
+            .withColumns({"link": F.xxhash64("first", "second"), "value": F.lit(None).cast("double")})
             .select(self._cells.columns)
         )
-        remaining = self._cells.where(~on_hub).unionByName(materialize(introducing))
-        pairs = Overlaps(remaining, self._scope).all_pairs()
-        return self._add_hub_terms(pairs.where(F.col("n_common") + len(self.hubs) >= min_common), hub_cells)
-
-    def _add_hub_terms(self, pairs: DataFrame, hub_cells: DataFrame) -> DataFrame:
-        numbers = range(1, len(self.hubs) + 1)
-        by_hub = F.array(*[F.max(F.when(F.col("hub") == hub, F.col("value"))) for hub in numbers])
-        values = materialize(hub_cells.groupBy(*self._scope, "entity").agg(by_hub.alias("hub_values")))
-        for side in ("entity", "other"):
-            pairs = lookup(
-                pairs,
-                values.toDF(*self._scope, side, f"{side}_hubs"),
-                [*self._scope, side],
-                "left",
-                skew_of=self._cells.withColumnRenamed("entity", side),
-            )
-
-        terms = [(F.get("entity_hubs", hub - 1), F.get("other_hubs", hub - 1)) for hub in numbers]
-
-        def over_shared_hubs(term) -> Column:
-            return sum(F.when(x.isNotNull() & y.isNotNull(), term(x, y)).otherwise(0) for x, y in terms)
-
-        additions = {
-            "n_common": over_shared_hubs(lambda x, y: 1),
-            "products": over_shared_hubs(lambda x, y: x * y),
-            "own_squares": over_shared_hubs(lambda x, y: x * x),
-            "other_squares": over_shared_hubs(lambda x, y: y * y),
-        }
-        completed = {name: F.coalesce(name, F.lit(0)) + addition for name, addition in additions.items()}
-        return pairs.withColumns({**completed, "n_hubs": additions["n_common"]}).drop("entity_hubs", "other_hubs")
+        pairs = Overlaps(self._beyond_hubs().unionByName(introducing), self._scope).all_pairs()
+        return self._add_hub_terms(pairs.where(F.col("n_common") + n_hubs >= min_common))
+
+    def _beyond_hubs(self) -> DataFrame:
+        return self._cells.where(~F.col("link").isin(self.hubs))
+
+    def _add_hub_terms(self, pairs: DataFrame) -> DataFrame:
+        for side, name in {"entity": "leaning", "other": "other_leaning"}.items():
+            leanings = self.leanings.select(*self._scope, F.col("entity").alias(side), F.col("leaning").alias(name))
+            skew_of = self._cells.withColumnRenamed("entity", side)
+            pairs = lookup(pairs, leanings, [*self._scope, side], "left", skew_of=skew_of)
+        return with_hub_sums(pairs)
 
     def _tiles(self, tasks: int) -> DataFrame:
         """Pairs of packed chunks of one link, in which each of ``owners`` owns a run at the end of ``members``."""

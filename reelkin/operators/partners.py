@@ -1,30 +1,14 @@
-"""Ranking a user's partners, and looking up the best of those who share nothing but blockbusters.
-
-Nearly every two users share a blockbuster, so such pairs cannot all be formed. But their similarity
-follows from the two users' deviations on the blockbusters alone, which lets each user's few winners
-be looked up. In both lookups, ``taken`` holds the ``user_id`` and ``other_id`` of the partners to
-pass over: the user themselves, and those with whom they share more. ``hubs`` is the set of leading
-hubs that a user has rated, as a bit mask.
-"""
+"""Ranking a user's partners into their neighbours."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.ratings import normalised_product
-from reelkin.functions.rounding import round9
-from reelkin.operators.joins import count_up, lookup
-from reelkin.operators.ranking import first_unseen, number_rows, top_rows
-from reelkin.runtime.scratch import materialize
+from reelkin.operators.ranking import top_rows
 from reelkin.settings import NeighbourRule
 
 EDGE_COLUMNS = ["user_id", "other_id", "n_common", "similarity"]
-# A user is looked up once for each set of leading hubs that occurs, so every further one may double the lookups.
-LEADING_HUBS = 4
 
 
 def rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
@@ -43,121 +27,3 @@ def rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
             F.max("other_id").alias("other_id"), F.max_by("n_common", "other_id").alias("n_common")
         )
     return top_rows(edges, ["user_id"], [F.desc("similarity"), F.desc("other_id")], rule.k)
-
-
-def hub_leanings(cells: DataFrame, leading: Sequence[int]) -> DataFrame:
-    """The raters of the ``leading`` hubs: ``user_id``, ``wanted``, ``hubs`` and their ``deviations`` by hub."""
-    deviations = [F.max(F.when(F.col("link") == hub, F.col("value"))) for hub in leading]
-    hubs = sum(F.when(deviation.isNotNull(), 1 << bit).otherwise(0) for bit, deviation in enumerate(deviations))
-    raters = cells.where(F.col("link").isin(*leading)).groupBy(F.col("entity").alias("user_id"), "wanted")
-    return materialize(raters.agg(hubs.alias("hubs"), F.array(*deviations).alias("deviations")))
-
-
-def _shared_hubs() -> Column:
-    return F.col("hubs").bitwiseAND(F.col("other_hubs"))
-
-
-def one_hub_partners(hub_cells: DataFrame, leanings: DataFrame, taken: DataFrame, n: int) -> DataFrame:
-    """Pair each wanted user with the ``n`` highest ids who share one hub with them and lean the same way on it.
-
-    Such pairs all tie at 1. A user reads only the camps with which they share at most one leading hub.
-    """
-    camp = ["link", "liked", "other_hubs"]
-    members = materialize(
-        hub_cells.where(F.col("value") != 0)
-        .select(F.col("entity").alias("user_id"), "link", (F.col("value") > 0).alias("liked"), "wanted")
-        .join(leanings.select("user_id", "hubs"), "user_id", "left")
-        .fillna(0, ["hubs"])
-    )
-    entries = members.withColumnsRenamed({"user_id": "other_id", "hubs": "other_hubs"}).select(*camp, "other_id")
-    # There are at most two camps for each hub and set of leading hubs.
-    camps = F.broadcast(entries.select(camp).distinct())
-    readers = members.where("wanted").join(camps, ["link", "liked"]).where(F.bit_count(_shared_hubs()) < 2)
-    order = [F.desc("other_id")]
-    winners = first_unseen(readers.select("user_id", *camp), entries, taken, chart=camp, order=order, n=n)
-    return winners.withColumns({"n_common": F.lit(1).cast("long"), "similarity": F.lit(1.0)}).select(EDGE_COLUMNS)
-
-
-def _aimed(leanings: DataFrame) -> DataFrame:
-    """Each user once for each set of hubs with which they share just two, at the ``angle`` of those two deviations.
-
-    The users with that set find this user on ``own_wheel``, and are themselves found on ``faced_wheel``.
-    """
-    occurring = sorted(hubs for (hubs,) in leanings.select("hubs").distinct().collect())
-    shared = F.filter("deviations", lambda _, bit: F.getbit(_shared_hubs(), bit) == 1)
-    longer = F.greatest(F.abs("x"), F.abs("y"))
-    return materialize(
-        leanings.withColumn("other_hubs", F.explode(F.lit(occurring).cast("array<int>")))
-        .where(F.bit_count(_shared_hubs()) == 2)
-        .withColumns({"x": F.get(shared, 0), "y": F.get(shared, 1)})
-        .where(longer > 0)
-        .select(
-            "user_id",
-            "wanted",
-            "x",
-            "y",
-            F.atan2(F.col("y") / longer, F.col("x") / longer).alias("angle"),
-            (F.shiftleft("hubs", LEADING_HUBS) + F.col("other_hubs")).alias("own_wheel"),
-            (F.shiftleft("other_hubs", LEADING_HUBS) + F.col("hubs")).alias("faced_wheel"),
-        )
-    )
-
-
-def _on_the_wheels(aimed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The seekers and the others, each at a ``spoke`` of a ``wheel``. A wheel's directions are numbered by angle.
-
-    A seeker starts from the last of the ``n_spokes`` that is not past their own direction. The others
-    have a ``position`` on their spoke by descending id.
-    """
-    place = ["wheel", "angle"]
-    seekers = aimed.where("wanted").withColumnRenamed("faced_wheel", "wheel")
-    others = aimed.select("user_id", "own_wheel", "angle", "x", "y").toDF("other_id", *place, "u", "v")
-    marked = others.select(*place, F.lit(1).alias("is_spoke")).union(seekers.select(*place, F.lit(0)))
-    angles = marked.groupBy(place).agg(F.max("is_spoke").alias("is_spoke"))
-    spokes = materialize(
-        number_rows(angles, ["wheel"], ["angle"], weight="is_spoke")
-        .where(F.col("group_size") > 0)
-        .select(*place, (F.col("position") - 1).alias("spoke"), F.col("group_size").alias("n_spokes"))
-    )
-    on_spokes = lookup(others, spokes, place).drop("angle", "n_spokes")
-    seated = number_rows(on_spokes, ["wheel", "spoke"], [F.desc("other_id")]).drop("group_size")
-    return lookup(seekers.select("user_id", *place, "x", "y"), spokes, place), materialize(seated)
-
-
-def two_hub_partners(leanings: DataFrame, taken: DataFrame, rule: NeighbourRule) -> DataFrame:
-    """Each wanted user's best partners among those who share just two of the leading hubs with them.
-
-    The similarity is the cosine of the angle between two pairs of deviations, so the best partners sit
-    on the nearest spokes. Each user looks a few spokes to either side on every wheel that they face, and
-    further only where an unseen spoke could still win.
-    """
-    searching, others = _on_the_wheels(_aimed(leanings))
-    search, n_spokes = ["user_id", "wheel"], F.col("n_spokes")
-    taken = materialize(lookup(taken, others.select("other_id", "wheel", "spoke"), "other_id"))
-    n_taken = taken.groupBy(*search, "spoke").count()
-    x, y, u, v = map(F.col, "xyuv")
-    figures = {
-        "n_common": F.lit(2).cast("long"),
-        "similarity": round9(normalised_product(x * u + y * v, x * x + y * y, u * u + v * v)),
-    }
-
-    reach, found = rule.k + 1, []
-    while True:
-        back, forward = (F.least(F.lit(reach), F.shiftright(n, 1)) for n in (n_spokes, n_spokes - 1))
-        visits = searching.withColumn("step", F.explode(F.sequence(-back, forward)))
-        visits = visits.withColumn("spoke", F.pmod(F.col("spoke") + F.col("step"), n_spokes))
-        depth = F.coalesce("count", F.lit(0)) + rule.tie_winners
-        places = count_up(visits.join(n_taken, [*search, "spoke"], "left"), depth, "position")
-        scored = lookup(places, others, ["wheel", "spoke", "position"]).withColumns(figures)
-        at_frontier = (F.abs("step") == reach) & (n_spokes > 2 * reach + 1)
-        met = materialize(scored.select(*EDGE_COLUMNS, "wheel", at_frontier.alias("at_frontier")))
-        best = materialize(rank_partners(met.join(taken, ["user_id", "other_id"], "left_anti"), rule))
-        found.append(best.select(EDGE_COLUMNS))
-
-        frontier = met.where("at_frontier").groupBy(search).agg(F.max("similarity").alias("frontier"))
-        last = best.where(F.col("rank") == rule.k).select("user_id", "similarity")
-        could_win = (F.col("frontier") > 0) & (F.col("frontier") >= F.coalesce("similarity", F.lit(0.0)))
-        unsettled = frontier.join(last, "user_id", "left").where(could_win)
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, found)
-        searching, reach = materialize(searching.join(unsettled, search, "left_semi")), 4 * reach

@@ -6,17 +6,19 @@ movies only. That is not ``corr``, which would centre on the overlap.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import deviation
+from reelkin.operators.hub_search import hub_partners
 from reelkin.operators.joins import lookup
 from reelkin.operators.overlap import Overlaps, cosine, pair_sums
-from reelkin.operators.partners import LEADING_HUBS, hub_leanings, one_hub_partners, two_hub_partners
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RatingMatrix
+from reelkin.runtime.concurrency import in_parallel
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
 
@@ -77,28 +79,29 @@ def contending_similarities(
 ) -> DataFrame:
     """The part of ``user_similarities`` that is needed to rank neighbours exactly under ``rule``.
 
-    It leaves out the pairs that are not eligible, and the mass of pairs who share only one blockbuster
-    or only two of the largest. Each user's winners among those are looked up without forming the rest.
+    It leaves out the pairs that are not eligible, and the mass of pairs who share nothing but blockbusters.
+    Each user's winners among those are searched for without forming the rest.
     """
-    cells = _user_cells(matrix, users)
-    overlaps = Overlaps(cells)
-    eligible = (F.col("similarity") > 0) & (F.col("n_common") >= rule.min_common)
-    looks_up_one = rule.min_common == 1 and rule.tie_winners is not None and len(overlaps.hubs) >= 1
-    looks_up_two = rule.min_common <= 2 and rule.k is not None and len(overlaps.hubs) >= 2
-    if not (looks_up_one or looks_up_two):
-        return _as_similarities(overlaps.pairs_covering(rule.min_common)).where(eligible)
-
-    shares_hub = F.col("n_hubs") > 0
-    leading = overlaps.hubs[: LEADING_HUBS if looks_up_two else 1]
-    pairs = overlaps.pairs_covering(2, leading_hubs=len(leading))
-    formed = materialize(_as_similarities(pairs, "n_hubs").where(eligible | shares_hub))
-    hub_cells = cells.where(F.col("link").isin(overlaps.hubs))
-    themselves = hub_cells.select("entity", "entity").toDF(*PAIR_KEY).distinct()
-    taken = both_directions(formed.where(shares_hub).select(PAIR_KEY)).unionByName(themselves)
-    leanings = hub_leanings(cells, leading)
-    looked_up = [one_hub_partners(hub_cells, leanings, taken, rule.tie_winners)] if looks_up_one else []
-    looked_up += [two_hub_partners(leanings, taken, rule)] if looks_up_two else []
-    return formed.where(eligible).drop("n_hubs").unionByName(once_per_pair(reduce(DataFrame.union, looked_up)))
+    return contending_under_any(matrix, [rule], users)
+
+
+def contending_under_any(
+    matrix: RatingMatrix, rules: Sequence[NeighbourRule], users: DataFrame | None = None
+) -> DataFrame:
+    """``contending_similarities`` for several rules at once. All but the search among hubs is shared."""
+    overlaps, min_common = Overlaps(_user_cells(matrix, users)), min(rule.min_common for rule in rules)
+    eligible = (F.col("similarity") > 0) & (F.col("n_common") >= min_common)
+    if any(rule.tie_winners is None for rule in rules) or len(overlaps.hubs) < min_common:
+        return _as_similarities(overlaps.pairs_covering(min_common)).where(eligible)
+
+    pairs = _as_similarities(overlaps.pairs_beyond_hubs(), "n_hubs", "hub_similarity")
+    formed = materialize(pairs.where(eligible | (F.col("hub_similarity") > 0)))
+    raters = overlaps.leanings.selectExpr("entity AS user_id", "entity AS other_id", "0 AS scope", "leaning", "wanted")
+    sides = raters.where("wanted").drop("wanted"), raters.drop("user_id", "wanted")
+    search = partial(hub_partners, *sides, both_directions(formed), overlaps.hubs)
+    searches = [partial(search, rule) for rule in rules if rule.min_common <= len(overlaps.hubs)]
+    found = once_per_pair(reduce(DataFrame.union, in_parallel(matrix.spark, *searches)))
+    return formed.where(eligible).select(found.columns).union(found)
 
 
 def sampled_similarities(matrix: RatingMatrix, circle_size: int) -> DataFrame:

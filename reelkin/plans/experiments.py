@@ -21,7 +21,7 @@ from reelkin.operators.lift import lifted_mean, neighbour_predictions, neighbour
 from reelkin.operators.neighbours import nearest_neighbours
 from reelkin.operators.pool import pool_lists
 from reelkin.operators.ratings import RATING_COLUMNS, RATING_KEY, RatingMatrix, current_ratings
-from reelkin.operators.similarity import contending_similarities
+from reelkin.operators.similarity import contending_under_any
 from reelkin.operators.taste import learn_tastes, match_genres, select_profiles
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.concurrency import in_parallel
@@ -166,15 +166,15 @@ def sweep_neighbour_counts(
 
     The similarities are computed once, and the neighbours' ratings are fetched once, for the largest count.
     """
-    train = holdout.train
-    similarities = materialize(contending_similarities(train, NeighbourRule(min_common=min(overlaps))))
+    train, rules = holdout.train, [NeighbourRule(max(counts), min_common) for min_common in overlaps]
+    similarities = materialize(contending_under_any(train, rules))
 
-    def neighbours(min_common: int) -> DataFrame:
-        found = nearest_neighbours(train, NeighbourRule(max(counts), min_common), similarities=similarities)
-        return found.select("user_id", "neighbour_id", "rank", F.lit(min_common).alias("min_common"))
+    def neighbours(rule: NeighbourRule) -> DataFrame:
+        found = nearest_neighbours(train, rule, similarities=similarities)
+        return found.select("user_id", "neighbour_id", "rank", F.lit(rule.min_common).alias("min_common"))
 
     axes = ["k", "min_common"]
-    by_overlap = in_parallel(holdout.spark, *[partial(neighbours, overlap) for overlap in overlaps])
+    by_overlap = in_parallel(holdout.spark, *[partial(neighbours, rule) for rule in rules])
     lifts = (
         neighbour_votes(train, reduce(DataFrame.unionByName, by_overlap), holdout.test)
         .select("*", each_of(k=counts))

@@ -4,7 +4,7 @@ import math
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from reelkin.operators.neighbours import nearest_neighbours
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.operators.similarity import user_similarities
+from reelkin.queries import holdout
 from reelkin.queries.folder import DataFolder
 from reelkin.runtime import limits
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import NeighbourRule
-from tests.helpers import assert_same_rows, configured, rows_of
+from tests import awkward
+from tests.helpers import assert_matches_sql, assert_same_rows, configured, leaf_comparisons, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,17 +58,52 @@ def test_every_rule_is_exact(matrix, split_everything, rule):
     assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, rule))), brute_force(matrix, rule))
 
 
-@pytest.mark.parametrize("rule", [NeighbourRule(), NeighbourRule(k=2, min_common=2, keep_ties=True)], ids=str)
-@pytest.mark.parametrize("audiences", [[0.95, 0.9, 0.3] + [0.12] * 9, [0.5] * 6 + [0.05] * 4], ids=["two", "six"])
-def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule, audiences):
+AUDIENCES = {
+    "two": [0.95, 0.9, 0.3] + [0.12] * 9,
+    "six": [0.5] * 6 + [0.05] * 4,
+    "five for all": [1.0] * 5 + [0.2, 0.02],
+    "thirty": [0.15] * 30 + [0.03] * 5,
+}
+SMALL_LEAVES = {limits.HUB_PAIRS_PER_RATING.setting: 1, limits.TREE_LEAF.setting: 12}
+
+
+def crowd_of(spark, audiences, n_users=300):
+    """Users who rate each movie with its chance in ``audiences``, and one movie of their own."""
     chance, shares = random.Random(4), dict(enumerate(audiences))
     histories = {
-        user: [movie for movie in shares if chance.random() < shares[movie]] + [100 + user] for user in range(300)
+        user: [movie for movie in shares if chance.random() < shares[movie]] + [100 + user] for user in range(n_users)
     }
     rows = [(user, movie, chance.randint(1, 10) / 2) for user, movies in histories.items() for movie in movies]
-    crowd = RatingMatrix(materialize(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")))
-    with configured(spark, {limits.HUB_PAIRS_PER_RATING.setting: 1}):
+    return RatingMatrix(materialize(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")))
+
+
+@pytest.mark.parametrize(
+    ("audiences", "rule"),
+    [
+        *product(["two", "six"], [NeighbourRule(), NeighbourRule(k=2, min_common=2, keep_ties=True)]),
+        ("five for all", NeighbourRule(k=4, min_common=3)),
+        ("thirty", NeighbourRule(k=3)),
+        ("thirty", NeighbourRule(k=70, keep_ties=True)),
+    ],
+    ids=str,
+)
+def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule, audiences):
+    crowd = crowd_of(spark, AUDIENCES[audiences])
+    with configured(spark, SMALL_LEAVES), leaf_comparisons() as searches:
         assert_same_rows(sorted(rows_of(nearest_neighbours(crowd, rule))), brute_force(crowd, rule))
+    assert len(searches) == 2 and all(searches)
+
+
+def test_the_sweep_over_neighbour_counts_is_exact_among_blockbusters(spark, tmp_path):
+    chance = random.Random(9)
+    # Each user's last rating is held out, and is of a movie that few others have rated.
+    histories = {user: enumerate([0, 1, *chance.sample(range(10, 900), 3)]) for user in range(1_000)}
+    rows = [(user, movie, chance.randint(1, 10) / 2, ts) for user in histories for ts, movie in histories[user]]
+    awkward.write_rows(tmp_path / "ratings.parquet", "ratings", rows)
+    with leaf_comparisons() as searches:
+        sweep = holdout.neighbour_count_sweep(spark, tmp_path)
+    assert searches
+    assert_matches_sql(sweep, tmp_path, holdout.ERRORS_BY_NEIGHBOUR_COUNT_SQL)
 
 
 @pytest.mark.parametrize("chosen", [range(1, 3), range(2, 40), range(7, 8)], ids=["giants", "most", "one"])
