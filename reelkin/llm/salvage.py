@@ -245,10 +245,23 @@ def salvage_files(files: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[
                 yield pa.record_batch(list(zip(*rows)), ENTRIES)
 
 
-def member_less_final_zero(record: bytes) -> bytes:
-    """A record as a gzip member that lacks its last byte, which is zero.
+def _member(record: bytes) -> bytes:
+    """A record as a gzip member whose last byte is zero.
 
     That byte is the top of the record's length. From 16 MiB on it is not zero, so an empty member is added.
     """
     member = gzip.compress(record, _COMPRESSION_LEVEL, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def pack_archives(records: Iterator[pa.RecordBatch], most_records: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows' ``record`` gzipped into archives of bounded size, each as one row that lacks its final zero."""
+    members, n_bytes = [], 0
+    for member in (_member(record.as_py()) for batch in records for record in batch["record"]):
+        if members and (len(members) >= most_records or n_bytes + len(member) > most_bytes):
+            yield pa.record_batch({"archive": [b"".join(members)[:-1]]})
+            members, n_bytes = [], 0
+        members.append(member)
+        n_bytes += len(member)
+    if members:
+        yield pa.record_batch({"archive": [b"".join(members)[:-1]]})

@@ -10,13 +10,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelkin.llm.arrays import let
-from reelkin.llm.salvage import ENTRIES, member_less_final_zero, salvage_files
+from reelkin.llm.salvage import ENTRIES, pack_archives, salvage_files
 from reelkin.llm.words import or_empty
 from reelkin.operators.joins import lookup
 from reelkin.runtime.files import glob_literal, hadoop_path
@@ -84,6 +83,7 @@ def write_archives(
     date: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = 100,
     records_per_archive: int = 20_000,
+    bytes_per_archive: int = 1 << 25,
     suffix: str | None = ".warc.gz",
 ) -> None:
     """Write one gzipped record per page into archives in ``folder``, which must not exist yet.
@@ -94,18 +94,16 @@ def write_archives(
     ``about:blank``, and a null id is left out of the header. A page of any length is one record, other
     columns are ignored, and an empty table gives a folder without records.
 
-    The bytes go through Spark's text writer, with each member's final zero as the line separator. So
+    An archive has at most ``records_per_archive`` records and, unless it has just one, ``bytes_per_archive``.
+    It goes through Spark's text writer as one row, with its final zero as the line separator. So
     any file system will do, and a failed or repeated task leaves nothing behind. The files are then
     renamed to end in ``suffix``; pass ``None`` where renaming means copying, as in an object store.
     """
-
-    @F.arrow_udf("binary")
-    def members(records: pa.Array) -> pa.Array:
-        return pa.array([member_less_final_zero(record.as_py()) for record in records], pa.binary())
-
     captures = _captures(pages)
     linked = lookup(captures, _originals(captures, min_revisit_bytes), "digest", "left")
-    writer = linked.select(members(_record(date)).cast("string")).write.option("maxRecordsPerFile", records_per_archive)
+    pack = partial(pack_archives, most_records=records_per_archive, most_bytes=bytes_per_archive)
+    archives = linked.select(_record(date).alias("record")).mapInArrow(pack, "archive binary")
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\0")
     if suffix:
         _name_archives(pages.sparkSession, folder, suffix)
@@ -128,7 +126,7 @@ def _field(name: str) -> Column:
 
 
 def read_archives(
-    spark: SparkSession, location: str, max_record_bytes: int = 1 << 28, stream_above_bytes: int = 1 << 27
+    spark: SparkSession, location: str, max_record_bytes: int = 1 << 28, stream_above_bytes: int | None = None
 ) -> DataFrame:
     """Every record and every gap of the archives (gzipped by record or as a whole, or plain) in a folder or glob.
 
@@ -139,11 +137,12 @@ def read_archives(
 
     Args:
         max_record_bytes: a record that claims more is reported as a gap. A gzip member may be of any size.
-        stream_above_bytes: Spark hands a task smaller files whole. Larger ones are streamed through
-            ``pyarrow.fs``, which must then be able to reach them.
+        stream_above_bytes: by default Spark opens every file, on any file system that it knows, and hands it
+            to a task whole; it refuses files above 2 GB. Where ``pyarrow.fs`` can reach the files, those
+            above this size can be streamed instead, which takes the memory of one record only.
     """
     files = spark.read.format("binaryFile").load(location)
-    is_large = F.col("length") > stream_above_bytes
+    is_large = F.lit(False) if stream_above_bytes is None else F.col("length") > stream_above_bytes
     whole = files.where(~is_large).select("path", "content")
     streamed = files.where(is_large).select("path", F.lit(None).cast("binary").alias("content"))
     read = partial(salvage_files, most_bytes=max_record_bytes)

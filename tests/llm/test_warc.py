@@ -114,7 +114,7 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, split_ev
     assert len(contents) >= 7 and b"".join(contents).count(b"WARC/1.1\r\nWARC-Type: ") == len(expected)
 
 
-@pytest.mark.parametrize("stream_above_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("stream_above_bytes", [0, None])
 def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_path, stream_above_bytes):
     pages = table(spark, [(n, f"https://a.example/{n}", prose(n % 3, 100)) for n in range(4)], PAGES)
     write_archives(pages.coalesce(1), str(tmp_path / "whole"))
@@ -129,6 +129,14 @@ def test_a_lost_response_is_logged_and_leaves_its_revisit_unresolved(spark, tmp_
     assert bag(unresolved.collect()) == [(1, False), (2, False), (3, True)]
 
 
+def test_archives_are_bounded_by_their_bytes(spark, tmp_path):
+    pages = table(spark, [(n, f"https://a.example/{n}", prose(n, 300)) for n in range(60)], PAGES).coalesce(1)
+    write_archives(pages, str(tmp_path / "archives"), bytes_per_archive=10_000)
+    sizes = sorted(path.stat().st_size for path in (tmp_path / "archives").glob("*.warc.gz"))
+    assert 8_000 < sizes[1] <= sizes[-1] <= 10_000
+    assert bag(read_archives(spark, str(tmp_path / "archives")).select("page_id").collect()) == bag(zip(range(60)))
+
+
 def test_no_pages_give_no_records_and_a_folder_is_never_overwritten(spark, tmp_path):
     pages, folder = table(spark, [], PAGES), str(tmp_path / "archives")
     write_archives(pages, folder)
