@@ -13,6 +13,7 @@ can judge many addresses. The tree is grown from each host's root, one path segm
 
 Every step is an aggregation or a skew-safe join over distinct path shapes, so no host has to fit into a task.
 Paths are followed to any depth. One pass takes a node down to its next fork, however far below that lies.
+Where there are no labels, nothing forks, so an unlabelled crawler trap costs no further pass.
 """
 
 from __future__ import annotations
@@ -91,7 +92,8 @@ def _branch(tree: TemplateTree) -> Column:
     others_rate = F.try_divide(parent.n_unwanted - unwanted, n_others)
     variance = F.try_divide(pooled * (1 - pooled) * parent.n_labelled, labelled.cast("double") * n_others)
     band = (
-        F.when(F.col("n_urls") < tree.min_support, _RARE)
+        F.when(parent.n_labelled == 0, _TYPICAL)
+        .when(F.col("n_urls") < tree.min_support, _RARE)
         .when(F.abs(rate - others_rate) > tree.critical_z * F.sqrt(variance), F.round(rate / tree.rate_step))
         .otherwise(_TYPICAL)
     )

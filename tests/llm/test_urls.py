@@ -1,5 +1,9 @@
 """URL rules and path templates, on made-up sites."""
 
+import math
+import random
+import re
+from collections import defaultdict
 from unittest.mock import patch
 
 import pytest
@@ -89,3 +93,56 @@ def test_sections_are_told_apart_at_any_depth_and_only_forks_cost_a_pass(spark):
         judged = judge_urls(table(spark, rows, PAGES)).collect()
     assert bag((row.template, row.verdict) for row in judged if row.host != "trap.example") == bag(expected)
     assert len(judged) == len(rows) and descend.call_count == 2
+
+
+def test_an_unlabelled_trap_with_many_forks_takes_one_pass(spark):
+    paths = [f"{'/again' * depth}/{slug(depth)}/page" for depth in range(200)]
+    with patch.object(urls, "_descend", wraps=urls._descend) as descend:
+        judged = judge_urls(table(spark, [(0, f"https://trap.example{path}", None) for path in paths], PAGES))
+    assert bag(judged.select("verdict").collect()) == [("allow",)] * 200 and descend.call_count == 1
+
+
+def purities_by_hand(pages, prior, tree):
+    """The purity of each page below one node, by plain recursion. A page is its id, remaining segments and label."""
+
+    def counted(some):
+        return sum(label is True for *_, label in some), sum(label is not None for *_, label in some)
+
+    def smoothed(unwanted, labelled, towards):
+        return (unwanted + tree.smoothing * towards) / (labelled + tree.smoothing)
+
+    (all_unwanted, all_labelled), children, branches = counted(pages), defaultdict(list), defaultdict(list)
+    for page_id, (segment, *rest), label in pages:
+        children[segment].append((page_id, rest, label))
+    for segment, below in children.items():
+        (unwanted, labelled), band = counted(below), "typical"
+        if all_labelled and len(below) < tree.min_support:
+            band = "rare"
+        elif 0 < labelled < all_labelled:
+            rate, pooled, others = unwanted / labelled, all_unwanted / all_labelled, all_labelled - labelled
+            error = math.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / others))
+            if abs(rate - (all_unwanted - unwanted) / others) > tree.critical_z * error:
+                band = math.floor(rate / tree.rate_step + 0.5)
+        branches[segment.endswith("/"), band] += below
+    for (is_folder, _), below in branches.items():
+        unwanted, labelled = counted(below)
+        around = smoothed(all_unwanted - unwanted, all_labelled - labelled, prior)
+        if is_folder:
+            yield from purities_by_hand(below, around, tree)
+        else:
+            yield from ((page_id, smoothed(unwanted, labelled, around)) for page_id, *_ in below)
+
+
+def test_the_tree_equals_a_plain_recursion_on_random_sites(spark):
+    chance, sites = random.Random(3), defaultdict(list)
+    for page_id in range(4_000):
+        host, names = f"{chance.choice('abc')}.example", ["tag", "news", "user", slug(page_id)]
+        path = "/".join(chance.choices(names, [5, 3, 2, 1], k=chance.randint(1, 4))) + chance.choice(["", "", "/"])
+        rate = random.Random(host + path[:8]).choice([0.02, 0.4, 0.95])
+        label = chance.random() < rate if chance.random() < 0.4 and not path.startswith("user/") else None
+        sites[host].append((page_id, re.split("(?<=/)", path), label))
+    rows = [(n, f"https://{host}/{''.join(path)}", label) for host in sites for n, path, label in sites[host]]
+    expected = dict(entry for pages in sites.values() for entry in purities_by_hand(pages, 0.25, TemplateTree()))
+    judged = judge_urls(table(spark, rows, PAGES)).collect()
+    assert {row.page_id: row.purity for row in judged} == pytest.approx(expected)
+    assert len({(row.host, row.verdict) for row in judged}) == 6
