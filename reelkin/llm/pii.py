@@ -36,7 +36,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """The rows with each span of their ``text`` replaced by a mark such as ``[EMAIL]``. A null text stays null."""
+    """The rows with each span of their ``text`` replaced by a mark such as ``[EMAIL]``.
+
+    A null text stays null, and one of any length is searched whole. Repeated rows and all other columns
+    stay as they are, and an empty table gives no rows.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.llm.chat import format_conversations, part_of, read_loss_texts, read_turns
 from reelkin.llm.decontamination import find_contamination
 from reelkin.llm.deobfuscation import KINDS
 from reelkin.llm.licenses import scan_licenses
@@ -23,8 +24,9 @@ from reelkin.llm.quality import assess
 from reelkin.llm.sharding import Sharding, plan_shards
 from reelkin.llm.simhash import near_duplicates
 from reelkin.llm.warc import index_captures, read_archives, refuse_gaps, write_archives
+from reelkin.operators.joins import lookup
 from reelkin.runtime.files import glob_literal
-from reelkin.runtime.scratch import new_folder
+from reelkin.runtime.scratch import materialize, new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +34,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def _read_back(events: DataFrame) -> DataFrame:
+    """Format the conversations, and parse each rendered part again."""
+    parts = format_conversations(events).withColumn("turns", read_turns("formatted"))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.concat_ws("", lines).alias("transcript"),
+        F.concat_ws("", read_loss_texts("formatted", "loss_spans")).alias("loss"),
+    )
+
+
+def conversation_digests(events: DataFrame) -> DataFrame:
+    """Counts and digests of every conversation in an event log, read back from its rendered text and loss mask.
+
+    Odd events are treated as in ``fold_events``. One SHA-256 over a whole conversation cannot be split, so
+    the parts of a long one meet in one row for that last step, which must fit into a task's memory and 2 GB.
+    The other conversations are digested where they were rendered.
+    """
+    events = events.withColumn("conversation", F.struct("conv_id"))
+    n_parts = events.groupBy("conversation").agg(F.count_distinct(F.struct(part_of("turn"))).alias("n"))
+    divided = materialize(n_parts.where(F.col("n") > 1))
+    short, long = (_read_back(lookup(events, divided, "conversation", how)) for how in ("left_anti", "left_semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "transcript", "loss")))
+    joined = long.groupBy("conv_id").agg(
+        *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
+        *[F.concat_ws("", in_order[name]).alias(name) for name in ("transcript", "loss")],
+    )
+    return joined.unionByName(short.drop("part")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mixture as large as the corpus, in which a source weighs the square root of its size."""
     return mix(read_table(spark, data_dir, "documents"))
