@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from itertools import accumulate, count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reelkin.llm.mixing import Mixture, mix, source_rates
@@ -66,3 +68,17 @@ def test_the_sample_mixture_is_about_as_large_as_the_corpus(spark, medium_dir):
     before, after = read_table(spark, medium_dir, "documents"), source_mixture(spark, medium_dir)
     assert after.count() == pytest.approx(before.count(), rel=0.15)
     assert after.select(before.columns).subtract(before).isEmpty()
+
+
+def test_each_document_s_count_is_the_inverse_poisson_of_its_hash(docs):
+    def copies(doc_id, text, source):
+        draw = 42
+        for part in filter(None, [bytes(4), doc_id.to_bytes(8, "little"), text.encode(), source and source.encode()]):
+            draw = xxhash.xxh64_intdigest(part, draw)
+        rate = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values())) * sizes.total() / sizes[source]
+        masses = (math.exp(n * math.log(rate) - rate - math.lgamma(n + 1)) for n in count())
+        return next(n for n, mass in enumerate(accumulate(masses)) if mass > (draw >> 11) / 2**53)
+
+    rows = docs.collect()
+    sizes = Counter(row.source for row in rows)
+    assert Counter(row.doc_id for row in mix(docs).collect()) == Counter({row.doc_id: copies(*row) for row in rows})

@@ -1,11 +1,13 @@
 """Quality rules against plain counting, and the adaptation of their thresholds."""
 
+import math
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from reelkin.llm.quality import QualityRules, assess, keep_good, sketch
+from reelkin.llm.quality import QualityRules, Signal, assess, keep_good, sketch
 from reelkin.llm.queries import quality_verdicts, read_table
 from tests.llm.samples import bag, documents, odd_documents, prose, table, with_clashing_columns
 
@@ -86,3 +88,20 @@ def test_the_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     judged = quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
+
+
+def test_the_fences_follow_from_each_group_s_quartiles_and_a_value_on_one_is_kept(spark):
+    def high_fence(values):
+        ordered = sorted(1.02 ** math.ceil(math.log(value, 1.02)) for value in values)
+        first, third = (ordered[math.ceil(share * len(ordered)) - 1] for share in (0.25, 0.75))
+        return third + max(third - first, 0.25)
+
+    chance = random.Random(2)
+    symbols = {source: [1 + int(chance.expovariate(1 / mean)) for _ in range(150)] for source, mean in enumerate((4, 60))}
+    symbols[2] = [40] * 50 + [50, 51]
+    rows = [(n, "#" * n + prose(n, 40), "en", str(source)) for source, counts in symbols.items() for n in counts]
+    rules = QualityRules(fence=1, min_documents=30, signals=(Signal("symbols", "n_symbols", "n_words", 0.25),))
+    fences = {str(source): high_fence([n / 40 for n in counts]) for source, counts in symbols.items()}
+    assert fences["2"] == 50 / 40 and fences["1"] > 5 * fences["0"]
+    expected = [(n, source, n / 40 <= fences[source]) for n, _, _, source in rows]
+    assert bag(assess(table(spark, rows), rules).select("doc_id", "source", "kept").collect()) == bag(expected)
