@@ -99,8 +99,9 @@ def _stream_trending(spark, args):
     "ratings",
     "movies",
     list_length(10),
-    option("--period-seconds", type=int, default=serving.Schedule.period_seconds, help="how often raters are renewed"),
-    option("--periods-per-refit", type=int, default=serving.Schedule.periods_per_refit, help="how often everyone is"),
+    option("--period-seconds", type=int, default=serving.Schedule.period_seconds, help="how stale a list may be"),
+    option("--periods-per-refit", type=int, default=serving.Schedule.periods_per_refit, help="how often to refit"),
+    option("--refit-iterations", type=int, default=serving.Schedule.refit_iterations, help="passes of a refit"),
     *_STREAM,
     _FORGET,
 )

@@ -135,21 +135,31 @@ def gather(rows: DataFrame, key: str, *, skew_of: DataFrame | None = None) -> Da
     return rows.repartition(key, *salts).sortWithinPartitions(key)
 
 
-def meet(visitors: DataFrame, residents: DataFrame, key: str, kernel: Callable, schema: StructType | str) -> DataFrame:
+def hot_key_salt(rows: DataFrame, key: str, *, skew_of: DataFrame) -> Column | None:
+    """A number that divides a hot key's rows among tasks, and is null for other keys; ``None`` if no key is hot."""
+    n_salts = None if fits_broadcast(skew_of) else _salt_counts(skew_of, [key])
+    return None if n_salts is None else F.when(n_salts > 1, _salt(rows, n_salts))
+
+
+def meet(
+    visitors: DataFrame, residents: DataFrame, key: str, kernel: Callable, schema: StructType | str, lanes: int = 1
+) -> DataFrame:
     """The rows of ``kernel(visitors, residents)``, a function of Arrow batches, for each integer ``key`` of both.
 
     A key has a bounded number of residents, which the kernel sees all at once. Its visitors may be any number:
     they stream past in batches, and those of a hot key are shared among tasks that each get the residents.
+    A kernel that multiplies its rows can ask that every key be shared among at least so many ``lanes``.
     """
     n_salts = None if fits_broadcast(visitors) else _salt_counts(visitors, [key])
-    salt, salts = F.lit(0), F.lit(0)
-    if n_salts is not None:
-        salt, salts = _salt(visitors, n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    n_salts = F.greatest(F.lit(n_salts), F.lit(lanes))
+    salt, salts = _salt(visitors, n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    # A stated number of tasks keeps adaptive execution from merging the lanes again.
+    tasks = [max(lanes, int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions")))] if lanes > 1 else []
     arriving = visitors.select(F.col(key).alias("key"), salt.alias("salt"), F.struct("*").alias("visitor"))
     waiting = residents.select(F.col(key).alias("key"), salts.alias("salt"), F.struct("*").alias("resident"))
     return (
         arriving.unionByName(waiting, allowMissingColumns=True)
-        .repartition("key", "salt")
+        .repartition(*tasks, "key", "salt")
         .sortWithinPartitions("key", "salt", F.isnull("resident"))
         .mapInArrow(partial(introduce, kernel=kernel), schema)
     )

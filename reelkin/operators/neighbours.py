@@ -40,10 +40,13 @@ def nearest_neighbours(
     """
     if similarities is None:
         similarities = contending_similarities(matrix, rule, users)
-    ranked = rank_partners(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule)
-    return materialize(
-        ranked.select("user_id", "rank", F.col("other_id").alias("neighbour_id"), "similarity", "n_common")
-    )
+    return materialize(ranked_neighbours(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule))
+
+
+def ranked_neighbours(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
+    """The columns of ``nearest_neighbours``, from each user's own side of their similarities."""
+    ranked = rank_partners(edges.where(F.col("user_id") != F.col("other_id")), rule)
+    return ranked.select("user_id", "rank", F.col("other_id").alias("neighbour_id"), "similarity", "n_common")
 
 
 def _least_active(matrix: RatingMatrix, share: float) -> Column:

@@ -13,9 +13,7 @@ EDGE_COLUMNS = ["user_id", "other_id", "n_common", "similarity"]
 
 def rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
     """The rows of ``EDGE_COLUMNS`` that make each user's neighbours under the rule, with their ``rank``."""
-    edges = edges.select(EDGE_COLUMNS).where(
-        (F.col("similarity") > 0) & (F.col("n_common") >= rule.min_common) & (F.col("user_id") != F.col("other_id"))
-    )
+    edges = edges.select(EDGE_COLUMNS).where((F.col("similarity") > 0) & (F.col("n_common") >= rule.min_common))
     if not rule.keep_ties:
         if rule.k is not None:
             # Spark applies this limit before the shuffle. The mass of ties at 1 is trimmed by id.

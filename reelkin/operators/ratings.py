@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import deviation, is_valid, pct_deviation, recency
 from reelkin.functions.rounding import round9
-from reelkin.operators.joins import lookup, note_counts
+from reelkin.operators.joins import hot_key_salt, lookup, note_counts
 from reelkin.operators.ranking import number_rows
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import DEFAULT_MEAN
@@ -44,12 +44,16 @@ def raters(log: DataFrame) -> DataFrame:
     return log.where(is_valid()).select("user_id").distinct()
 
 
+def _mean() -> Column:
+    return F.col("rating_sum") / F.col("n_ratings")
+
+
 def user_means(ratings: DataFrame) -> DataFrame:
     """Count, sum and mean of each user's ratings. Sums of half stars are exact in any order."""
     return (
         ratings.groupBy("user_id")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-        .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
+        .withColumn("mean_rating", _mean())
     )
 
 
@@ -131,8 +135,23 @@ class RatingMatrix:
     def from_log(
         cls, log: DataFrame, stored_means: DataFrame | None = None, default_mean: float = DEFAULT_MEAN
     ) -> RatingMatrix:
-        """Build the matrix from raw rows, leaving out the invalid and superseded ones."""
-        return cls(rating_triples(log), stored_means, default_mean)
+        """Build the matrix from raw rows, leaving out the invalid and superseded ones.
+
+        The ratings are written once, by user and with that user's count and sum, and so serve as ``cells`` too.
+        Only a hot account, whose rows are divided among tasks, gets its figures by a join.
+        """
+        if stored_means is not None:
+            return cls(rating_triples(log), stored_means, default_mean)
+        triples = current_ratings(log).select(*RATING_KEY, "rating")
+        salt = hot_key_salt(triples, "user_id", skew_of=log)
+        together = Window.partitionBy("user_id") if salt is None else Window.partitionBy("user_id", salt)
+        figures = {"n_ratings": F.count("*").over(together), "rating_sum": F.sum("rating").over(together)}
+        table = materialize(triples.withColumns({**figures, "is_whole": F.lit(salt).isNull()}))
+        matrix, is_whole = cls(table), F.col("is_whole")
+        matrix.cells = table.where(is_whole).drop("is_whole").withColumn("mean_rating", _mean())
+        if salt is not None:
+            matrix.cells = matrix.cells.unionByName(matrix.with_means(table.where(~is_whole).select(triples.columns)))
+        return matrix
 
     @property
     def spark(self) -> SparkSession:
@@ -146,11 +165,3 @@ class RatingMatrix:
     def cells(self) -> DataFrame:
         """Every rating beside its user's statistics."""
         return materialize(self.with_means(self.ratings))
-
-
-class MatrixExcerpt(RatingMatrix):
-    """Some of the current ratings, with the stored ``user_means`` of their users' whole histories."""
-
-    def __init__(self, ratings: DataFrame, stored_means: DataFrame):
-        self.ratings = materialize(ratings.select(*RATING_KEY, "rating"))
-        self.means = materialize(stored_means.join(self.ratings.select("user_id").distinct(), "user_id", "left_semi"))

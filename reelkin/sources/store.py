@@ -25,16 +25,17 @@ class Store:
         self.path = path.rstrip("/")
 
     def table(self, name: str, by_user: bool = False) -> StoredTable:
-        """A Parquet table in the store. The ``ratings``, which many jobs write, are always partitioned by user."""
+        """A Parquet table in the store. The ``ratings``, which many jobs write, are always sorted by user."""
         return StoredTable(self.spark, f"{self.path}/{name}", by_user or name == "ratings")
 
     def files(self, name: str) -> Output:
         """A report or CSV export in the store."""
         return Output(self.spark, f"{self.path}/{name}")
 
-    def save_model(self, model: FactorModel) -> FactorModel:
+    def save_model(self, model: FactorModel, label: str = "") -> FactorModel:
         """Store vectors and parameters in one write, replacing any earlier model, and load them again."""
-        self.table("factor_model").replace(model.vectors.withColumn("settings", settings_column(model.settings)))
+        rows = model.vectors.withColumn("settings", settings_column(model.settings))
+        self.table("factor_model").replace(rows, label)
         return self.load_model()
 
     def load_model(self) -> FactorModel:

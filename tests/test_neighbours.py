@@ -26,9 +26,9 @@ def matrix(spark, awkward_dir):
     return DataFolder(spark, awkward_dir).matrix()
 
 
-def brute_force(matrix, rule):
+def brute_force(ratings, rule):
     histories = defaultdict(dict)
-    for user, movie, rating in matrix.ratings.collect():
+    for user, movie, rating in ratings:
         histories[user][movie] = Fraction(rating)
     centred = {
         user: {movie: rating - sum(history.values()) / len(history) for movie, rating in history.items()}
@@ -55,7 +55,7 @@ def brute_force(matrix, rule):
     ids=str,
 )
 def test_every_rule_is_exact(matrix, split_everything, rule):
-    assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, rule))), brute_force(matrix, rule))
+    assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, rule))), brute_force(matrix.ratings.collect(), rule))
 
 
 AUDIENCES = {
@@ -89,8 +89,9 @@ def crowd_of(spark, audiences, n_users=300):
 )
 def test_users_who_share_only_blockbusters_are_ranked_exactly(spark, rule, audiences):
     crowd = crowd_of(spark, AUDIENCES[audiences])
+    expected = brute_force(crowd.ratings.collect(), rule)
     with configured(spark, SMALL_LEAVES), leaf_comparisons() as searches:
-        assert_same_rows(sorted(rows_of(nearest_neighbours(crowd, rule))), brute_force(crowd, rule))
+        assert_same_rows(sorted(rows_of(nearest_neighbours(crowd, rule))), expected)
     assert len(searches) == 2 and all(searches)
 
 
@@ -109,7 +110,7 @@ def test_the_sweep_over_neighbour_counts_is_exact_among_blockbusters(spark, tmp_
 @pytest.mark.parametrize("chosen", [range(1, 3), range(2, 40), range(7, 8)], ids=["giants", "most", "one"])
 def test_a_subset_gets_the_neighbours_that_it_gets_among_all(spark, matrix, split_everything, chosen):
     users = spark.range(chosen.start, chosen.stop).toDF("user_id")
-    expected = [row for row in brute_force(matrix, NeighbourRule()) if row[0] in chosen]
+    expected = [row for row in brute_force(matrix.ratings.collect(), NeighbourRule()) if row[0] in chosen]
     assert_same_rows(sorted(rows_of(nearest_neighbours(matrix, users=users))), expected)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelkin.operators import partners
+from reelkin.operators import hub_search
 from reelkin.operators.joins import count_up, lookup
 from reelkin.operators.lift import top_lifts
 from reelkin.operators.neighbours import approximate_neighbours, nearest_neighbours
@@ -13,7 +13,7 @@ from reelkin.operators.ranking import first_unseen, number_rows, top_rows
 from reelkin.operators.ratings import RatingMatrix, vector_segments
 from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram
 from reelkin.runtime.scratch import materialize
-from tests.helpers import configured, rows_of
+from tests.helpers import configured, leaf_comparisons, rows_of
 
 CROWD = 60_000
 
@@ -110,16 +110,21 @@ def test_a_movie_that_everyone_rated_forms_no_pairs(spark):
 
 @pytest.fixture
 def pairs_formed(monkeypatch):
-    """The number of pairs that each sparse product, or lookup by angle, has formed in this test."""
-    counts, all_pairs, rank = [], Overlaps.all_pairs, partners.rank_partners
+    """The number of pairs that each sparse product, search by direction or reading by id has formed in this test."""
+    counts = []
 
-    def counted(pairs):
-        pairs = materialize(pairs)
-        counts.append(pairs.count())
-        return pairs
+    def count_results(owner, name):
+        def counted(*arguments):
+            pairs = materialize(form(*arguments))
+            counts.append(pairs.count())
+            return pairs
 
-    monkeypatch.setattr(Overlaps, "all_pairs", lambda self: counted(all_pairs(self)))
-    monkeypatch.setattr(partners, "rank_partners", lambda edges, rule: rank(counted(edges), rule))
+        form = getattr(owner, name)
+        monkeypatch.setattr(owner, name, counted)
+
+    count_results(Overlaps, "all_pairs")
+    count_results(hub_search, "_search_by_direction")
+    count_results(hub_search, "count_up")
     return counts
 
 
@@ -140,6 +145,28 @@ def test_any_two_of_three_blockbusters_form_a_few_pairs_per_user(spark, pairs_fo
     assert sum(pairs_formed) < 30 * CROWD
 
 
+@pytest.mark.parametrize("n_hubs", [3, 5])
+def test_the_work_on_movies_that_everyone_rated_grows_far_more_slowly_than_the_square(spark, pairs_formed, n_hubs):
+    compared = []
+    for n_users in (3_000, 24_000):
+        pairs_formed.clear()
+        with leaf_comparisons() as counts:
+            neighbours = nearest_neighbours(crowd_of(spark, n_users, ", ".join(map(str, range(-n_hubs, 0)))))
+        assert neighbours.count() > 9.9 * n_users and sum(pairs_formed) < 30 * n_users
+        compared.append(sum(counts))
+    assert compared[1] < compared[0] * 8**1.4
+
+
+def test_users_who_share_one_of_thirty_popular_movies_are_not_paired(spark, pairs_formed):
+    n_users, hits = 12_000, ", ".join(f"-1 - {10 * pick} - pmod(xxhash64(id, {pick}), 10)" for pick in range(3))
+    crowd = crowd_of(spark, n_users, hits)
+    assert nearest_neighbours(crowd).count() > 9.9 * n_users
+    assert sum(pairs_formed) < 60 * n_users
+    pairs_formed.clear()
+    overlaps = dict(rows_of(overlap_histogram(crowd), "n_common", "n_pairs"))
+    assert sum(pairs_formed) == overlaps[2] + overlaps[3] < overlaps[1] / 8
+
+
 def test_the_approximate_search_forms_a_bounded_number_of_pairs_per_user(spark, pairs_formed):
     for n_users in (2_000, 8_000):
         pairs_formed.clear()

@@ -1,6 +1,7 @@
 """The streaming jobs over shuffled rows in several batches, with a stop in the middle of one."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from reelkin.streaming.ingest import file_accounts, ingest_rating_lines
 from reelkin.streaming.monitors import chart_trending
 from reelkin.streaming.requests import answer_score_requests
 from reelkin.streaming.runner import read_line_stream, read_stream
-from reelkin.streaming.serving import serve_lists
+from reelkin.streaming.serving import SERVING_SETTINGS, serve_lists
 from tests import awkward
 from tests.helpers import assert_matches_sql, rows_of, run_duckdb, stopping_at
 
@@ -201,3 +202,44 @@ def test_a_rating_changes_later_answers_only_even_across_stops_and_late_requests
     assert store.load_model().vectors.where("side = 'movie' AND entity_id IN (80, 90)").count() == 2
     renewed = nearest_neighbours(RatingMatrix(store.table("ratings").read())).where("user_id = 1")
     assert rows_of(store.table("neighbours").read().where("user_id = 1")) == rows_of(renewed)
+
+
+def served(spark, folder_path, batches, movies=None):
+    """Stream batches of made-up (feed rows, requests) with their times in hours. Gives the answers and jobs per batch."""
+    store, scheduler, n_jobs = Store(spark, f"{folder_path}/out"), spark.sparkContext._jsc.sc().dagScheduler(), []
+    folder_path.mkdir()
+    data = DataFolder(spark, awkward.write_tables(folder_path, awkward.tables()))
+    names, settings = ("new_ratings", "rec_requests"), replace(SERVING_SETTINGS, factors=FactorSettings(2, 1))
+    for number, batch in enumerate(batches):
+        for name, rows in zip(names, batch):
+            (folder_path / name).mkdir(exist_ok=True)
+            timed = [(*row[:-1], awkward.moment(awkward.FEED_START + row[-1] * 3_600)) for row in rows]
+            awkward.write_rows(folder_path / name / f"{number}.parquet", name, timed)
+        feed, calls = (read_stream(spark, str(folder_path / name), folder.TABLES[name]) for name in names)
+        jobs_before = scheduler.numTotalJobs()
+        serve_lists(calls, feed, data.read("ratings"), movies or data.read("movies"), store, settings).awaitTermination()
+        n_jobs.append(scheduler.numTotalJobs() - jobs_before)
+    return rows_of(store.table("list_answers").read()), n_jobs
+
+
+def traffic(hours):
+    """In each of the hours two users rate an old movie and a new one, and three ask for a list."""
+    rated = [(user, movie, hour) for hour in hours for user in (3, 70) for movie in (100 + int(hour) % 9, 500 + int(hour))]
+    feed = [(user, movie, 1 + (user + movie + int(hour * 2)) % 5, 2**40, hour) for user, movie, hour in rated]
+    return feed, [(int(hour * 1_000) + user, user, None, hour) for hour in hours for user in (3, 4, 70)]
+
+
+def test_answers_do_not_depend_on_the_batches_and_a_batch_s_jobs_not_on_its_days(spark, tmp_path):
+    # The model is refitted at hour 24. The second batch begins in the middle of an hour, and the third spans six days.
+    parts = [22, 23, 25], [25.5, 26, 27], range(30, 174, 6)
+    in_parts, n_jobs = served(spark, tmp_path / "parts", map(traffic, parts))
+    at_once, _ = served(spark, tmp_path / "whole", [traffic([hour for part in parts for hour in part])])
+    assert in_parts == at_once and len(at_once) == 30 * 3 * 10
+    assert len(list((tmp_path / "whole" / "out" / "fits").iterdir())) == 2
+    assert n_jobs[2] < 1.15 * n_jobs[1]
+
+
+def test_a_request_is_answered_even_from_an_empty_catalogue(spark, tmp_path):
+    nothing = spark.createDataFrame([], schemas.MOVIES)
+    answers, _ = served(spark, tmp_path / "empty", [([], [(1, 3, None, 0), (2, None, None, 0)])], nothing)
+    assert answers == [(1, 3, None, None, None, "none", None), (2, None, None, None, None, "none", None)]
