@@ -32,10 +32,8 @@ HUB_PAIRS_PER_RATING = Limit("spark.reelkin.hubPairsPerRating", 16)
 LONG_HISTORY = Limit("spark.reelkin.longHistory", 16_384)
 # Vectors that the top-n search broadcasts; the others are searched through a shuffle.
 SEARCH_HEAD = Limit("spark.reelkin.searchHead", 250_000)
-# Vectors in one leaf of a pivot tree.
-TREE_LEAF = Limit("spark.reelkin.treeLeaf", 256)
-# Partitions of a stored table that is read by user. A stream's batch reads only those of its own users.
-USER_BUCKETS = Limit("spark.reelkin.userBuckets", 31)
+# The most vectors in one leaf of a pivot tree.
+TREE_LEAF = Limit("spark.reelkin.treeLeaf", 512)
 
 _SMALLEST_TASK_ROWS = 50_000
 _MOST_TASKS = 1_000_000
@@ -52,11 +50,14 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return min(max(1, to_fill_cluster, to_fit_memory), _MOST_TASKS)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of the files behind the table.
 
-    The size is that of the files behind the table. Spark sizes an unwritten join as the product of
-    its sides, so write such a table first to have it considered.
+    Spark sizes an unwritten join as the product of its sides, so write such a table first to have it considered.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's ``size_in_bytes`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

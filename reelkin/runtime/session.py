@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Up to this many ids, Parquet tests each against every page. A longer list skips only whole row groups.
+PUSHED_IDS = {"spark.sql.parquet.pushdown.inFilterThreshold": "512"}
+
 SESSION_SETTINGS = {
+    **PUSHED_IDS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -6,6 +6,7 @@ new numbered folder under the output's path and counts once Spark has marked it
     000001.full.5f0c2a9e/        all rows; supersedes every earlier folder
     000002.append.batch-7.91be04d3/   further rows
     000003.upsert.03a7c1f8/      rows that replace or delete those with the same key
+    000019.digest.77d0e215/      the outcome of all earlier upserts, which it supersedes
 
 A stopped job therefore leaves the earlier state readable, and a batch of changes costs its own size
 and not the table's. Nothing is ever deleted; ``superseded_folders`` lists what may be. An output
@@ -18,19 +19,20 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.runtime.files import finished_folders, glob_literal, hadoop_path
-from reelkin.runtime.limits import USER_BUCKETS
+from reelkin.runtime.limits import size_in_bytes
 
-# Reading merges the upserts since the last full write. At this many, the table is written anew.
-_UPSERTS_PER_REWRITE = 16
-_BUCKET = "user_bucket"
-
-
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(n_buckets)).alias(_BUCKET)
+# Reading merges the upserts since the last full write. At this many they are digested into one, or the
+# table is written anew if they have reached this share of its bytes.
+_MOST_UPSERTS = 16
+_REWRITE_SHARE = 0.1
+_UPSERTING = ("upsert", "digest")
+# Parquet skips whole pages and row groups, so these sizes are what one wanted user costs at the least.
+_FINE_GRAINED = {"parquet.page.row.count.limit": 512, "parquet.block.size": 16 << 20}
+_MOST_PUSHED_USERS = 10_000
 
 
 class Write(NamedTuple):
@@ -59,7 +61,8 @@ class Output:
         if not history:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         start = max((at for at, write in enumerate(history) if write.kind == "full"), default=0)
-        return history[start:]
+        digested = max((write.number for write in history if write.kind == "digest"), default=0)
+        return [write for write in history[start:] if write.number >= digested or write.kind not in _UPSERTING]
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -78,8 +81,14 @@ class Output:
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for the owner of the path to expire."""
-        first_needed = self._in_force()[0]
-        return [write.folder for write in self._history() if write < first_needed]
+        needed = self._in_force()
+        return [write.folder for write in self._history() if write < needed[-1] and write not in needed]
+
+    def unused_folders(self) -> list[str]:
+        """The ``superseded_folders``, and those of writes that were stopped or are still running."""
+        system, path = hadoop_path(self.spark, self.path)
+        folders = {f"{self.path}/{status.getPath().getName()}" for status in system.listStatus(path)}
+        return sorted(folders - {write.folder for write in self._in_force()})
 
     def publish(self, writer: DataFrameWriter, kind: str = "full", label: str = "") -> None:
         """Run ``writer`` into a new folder, unless a write with this (non-empty) label is already complete."""
@@ -97,7 +106,8 @@ class StoredTable(Output):
     """A Parquet table that is replaced, and then either appended to or upserted into.
 
     A ``label``, such as a stream's batch number, makes a write happen once however often it is retried.
-    A table that is ``by_user`` is partitioned by a hash of ``user_id``, so that a few users are read cheaply.
+    A table that is ``by_user`` is sorted by ``user_id`` across its files. Reading some users pushes their
+    ids into the scan, which then skips the row groups and pages of all others.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_user: bool = False):
@@ -107,28 +117,13 @@ class StoredTable(Output):
     def _whole(self, rows: DataFrame) -> DataFrameWriter:
         if not self._by_user:
             return rows.write.format("parquet")
-        # One row of nulls in the bucket -n records the number of buckets, and the schema of an empty table.
-        n_buckets = USER_BUCKETS.of(self.spark)
-        marker = self.spark.range(1).select(F.lit(-n_buckets).alias(_BUCKET))
-        bucketed = rows.select("*", _bucket(n_buckets)).unionByName(marker, allowMissingColumns=True)
-        return bucketed.hint("rebalance", _BUCKET).write.format("parquet").partitionBy(_BUCKET)
-
-    def _scan(self, folders: Sequence[str], users: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.parquet(*folders)
-        if _BUCKET not in rows.columns:
-            return rows
-        if users is None:
-            return rows.where(F.col(_BUCKET) >= 0).drop(_BUCKET)
-        system, marker = hadoop_path(self.spark, f"{folders[0]}/{_BUCKET}=-*")
-        n_buckets = int(system.globStatus(marker)[0].getPath().getName().rpartition("-")[2])
-        buckets = [bucket for (bucket,) in users.select(_bucket(n_buckets)).distinct().collect()]
-        return rows.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+        # The hash lets a giant account span many files.
+        ordered = rows.repartitionByRange("user_id", F.xxhash64(*rows.columns)).sortWithinPartitions("user_id")
+        return ordered.write.format("parquet").options(**_FINE_GRAINED)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return the table as stored."""
         self.publish(self._whole(rows), "full", label)
-        if self._by_user:
-            return self.read()
         return self.spark.read.schema(rows.schema).parquet(glob_literal(self.current_folder()))
 
     def start_with(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
@@ -147,30 +142,49 @@ class StoredTable(Output):
             changes = changes.unionByName(delete.select(*key, F.lit(False).alias("_kept")), allowMissingColumns=True)
         stamped = changes.withColumns({"_key": F.struct(*key), "_after": F.lit(history[-1].number if history else 0)})
         self.publish(stamped.write.format("parquet"), "upsert", label)
-        if sum(write.kind == "upsert" for write in self._in_force()) >= _UPSERTS_PER_REWRITE:
-            # The rewrite repeats the label, so a retry is still recognised once older folders have expired.
-            self._write(self._history(), self._whole(self.read()), "full", label)
+        plain, upserts = self._folders()
+        # Either write repeats the label, so a retry is still recognised once older folders have expired.
+        if len(upserts) >= _MOST_UPSERTS:
+            if self._bytes(upserts) < _REWRITE_SHARE * self._bytes(plain):
+                self._write(self._history(), self._latest(upserts).write.format("parquet"), "digest", label)
+            else:
+                self._write(self._history(), self._whole(self.read()), "full", label)
 
     def read(self, users: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows for ``users``. The frame keeps showing this state after later writes."""
-        rows = self._merged(users)
-        return rows if users is None else rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
-
-    def _merged(self, users: DataFrame | None) -> DataFrame:
+        if users is None:
+            return self._merged()
+        wanted = users.select("user_id").dropna().distinct()
+        ids = [user_id for (user_id,) in wanted.take(_MOST_PUSHED_USERS + 1)]
+        if len(ids) > _MOST_PUSHED_USERS:
+            return self._merged().join(wanted, "user_id", "left_semi")
+        return self._merged().where(f"user_id IN ({', '.join(f'{each:d}L' for each in ids)})" if ids else "false")
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """Patterns for the folders in force: those with plain rows, and those with upserts."""
         writes = self._in_force()
-        plain = [glob_literal(write.folder) for write in writes if write.kind != "upsert"]
-        upserts = [glob_literal(write.folder) for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return self._scan(plain, users)
+        plain = [glob_literal(write.folder) for write in writes if write.kind not in _UPSERTING]
+        return plain, [glob_literal(write.folder) for write in writes if write.kind in _UPSERTING]
+
+    def _bytes(self, folders: Sequence[str]) -> int:
+        return size_in_bytes(self.spark.read.parquet(*folders)) if folders else 0
 
+    def _latest(self, upserts: Sequence[str]) -> DataFrame:
+        """The last change of each key."""
         changes = self.spark.read.parquet(*upserts)
-        key = changes.schema["_key"].dataType.fieldNames()
-        columns = [name for name in changes.columns if name not in ("_kept", "_key", "_after")]
-        latest = changes
-        if len(upserts) > 1:
-            newest = changes.groupBy(key).agg(F.max("_after").alias("_after"))
-            latest = changes.join(newest, [*key, "_after"], "left_semi")
-        rows = latest.where("_kept").select(columns)
+        if len(upserts) == 1:
+            return changes
+        newest = changes.groupBy(changes.schema["_key"].dataType.fieldNames()).agg(F.max("_after").alias("_after"))
+        return changes.join(newest, newest.columns, "left_semi").select(changes.columns)
+
+    def _merged(self) -> DataFrame:
+        plain, upserts = self._folders()
+        if not upserts:
+            return self.spark.read.parquet(*plain)
+
+        latest = self._latest(upserts)
+        rows, key = latest.where("_kept").drop("_kept", "_key", "_after"), latest.schema["_key"].dataType.fieldNames()
         if plain:
-            rows = rows.unionByName(self._scan(plain, users).join(changes, key, "left_anti"))
+            changes = self.spark.read.schema(latest.schema).parquet(*upserts)
+            rows = rows.unionByName(self.spark.read.parquet(*plain).join(changes, key, "left_anti"))
         return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.runtime.files import glob_literal
 from reelkin.runtime.scratch import materialize, scratch_scope
+from reelkin.runtime.session import PUSHED_IDS
 from reelkin.sources import schemas
 from reelkin.sources.inputs import STRICT_CSV, csv_schema, parse_location
 from reelkin.sources.store import Store
@@ -79,11 +80,11 @@ def empty_batch(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these need only hold until then."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for the length of a block those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -107,10 +108,11 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark):
+        with scratch_scope(store.spark), _unless_set(store.spark, PUSHED_IDS):
             handle(materialize(batch, store.spark), f"{name}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(store.spark):
+    # A query copies the session's settings when it starts, so these need only hold until then.
+    with _unless_set(store.spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.path}/checkpoints/{name}").start()

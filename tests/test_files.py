@@ -183,3 +183,14 @@ def test_every_cohort_is_one_headed_square_file_under_any_thresholds(spark, awkw
         header, *lines = (line.split(", ") for line in file.read_text().splitlines())
         assert header == ["userId", *(line[0] for line in lines)] == ["userId", *sorted(header[1:], key=int)]
         assert {len(line) for line in lines} == {len(header)}
+
+
+def test_small_upserts_into_a_large_table_are_digested_and_leave_its_files_alone(spark, table):
+    table.replace(spark.sql("SELECT id AS key, md5(string(id)) AS value FROM range(100000)"))
+    base = table.current_folder()
+    for step in range(18):
+        changed = spark.sql(f"SELECT bigint({step % 5}) AS key, '{step}' AS value")
+        table.upsert(changed, ["key"], delete=spark.sql(f"SELECT bigint({10 + step}) AS key"), label=f"step-{step}")
+    assert base not in table.superseded_folders() and len(table.superseded_folders()) == 16
+    assert rows_of(table.read().where("key < 5")) == [(0, "15"), (1, "16"), (2, "17"), (3, "13"), (4, "14")]
+    assert table.read().count() == 100_000 - 18

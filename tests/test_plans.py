@@ -10,7 +10,7 @@ from reelkin.operators.lift import top_lifts
 from reelkin.operators.ratings import raters
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
-from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK, USER_BUCKETS
+from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.settings import WITHOUT_FACTORS, FactorSettings
 from reelkin.sources.store import Store
 from tests.helpers import configured, rows_of
@@ -61,10 +61,14 @@ def test_a_vector_goes_once_to_each_block_that_needs_it_and_a_giant_fills_no_blo
     with configured(spark, {ROWS_PER_TASK.setting: 3_000, HOT_KEY_ROWS.setting: 100}):
         blocks = FactorTrainer(ratings).blocks
     readers = dict(rows_of(blocks.routes("user")))
-    assert sorted(readers.pop(0)) == list(range(10)) and [*map(len, readers.values())] == [1] * 20_000
+    assert len(readers[0]) == len(set(readers.pop(0))) == 10 and [*map(len, readers.values())] == [1] * 20_000
     assert max(rows_of(blocks._blocks["user"].selectExpr("size(ratings)")))[0] < 1.5 * 3_000
 
 
+def test_the_ratings_are_written_once_and_serve_as_the_cells_too(recommender):
+    assert set(recommender.matrix.cells.inputFiles()) == set(recommender.matrix.ratings.inputFiles())
+
+
 def test_scoring_stays_in_the_jvm_and_needs_no_shuffle_of_its_own(recommender, plan):
     assert not re.search("Python|Arrow|hashpartitioning", plan(recommender.scored_profiles()))
 
@@ -76,11 +80,21 @@ def test_a_table_is_broadcast_only_within_the_session_s_limit(spark, recommender
         assert "Broadcast" not in plan(lookup(matrix.ratings, matrix.means, "user_id"))
 
 
-def test_a_batch_of_one_user_reads_one_partition_of_the_stored_ratings(spark, recommender, plan, tmp_path):
+def test_a_batch_s_users_reach_the_scans_of_the_stored_ratings_and_of_their_upserts(spark, recommender, plan, tmp_path):
     ratings, table = recommender.matrix.ratings, Store(spark, str(tmp_path)).table("ratings")
-    with configured(spark, {USER_BUCKETS.setting: 9}):
-        table.replace(ratings)
+    table.replace(ratings)
     table.upsert(ratings.where("movie_id = 11"), ["user_id", "movie_id"])
     history = table.read(spark.range(1, 2).toDF("user_id"))
-    assert re.search(r"PartitionFilters: \[[^]]*user_bucket#\d+ = [0-8]\)", plan(history))
+    assert ["EqualTo(user_id,1)" in pushed for pushed in re.findall("PushedFilters: .*", plan(history))] == [True] * 3
     assert rows_of(history) == rows_of(ratings.where("user_id = 1"))
+
+
+def test_a_batch_of_hundreds_of_users_reads_a_small_share_of_the_stored_ratings(spark, tmp_path):
+    table = Store(spark, str(tmp_path)).table("ratings")
+    table.replace(spark.sql("SELECT id % 100000 AS user_id, id AS movie_id, 3d AS rating FROM range(5000000)"))
+    for n_users in (200, 500):
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            histories = table.read(spark.range(0, 100_000, 100_000 // n_users).toDF("user_id"))
+            assert len(histories.collect()) == 50 * n_users
+        scan = histories._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 50 * n_users <= scan.metrics().apply("numOutputRows").value() < 700 * n_users
