@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,7 @@ from reelkin.cli.options import (
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.plans import blend, delivery, experiments, exports, factors, hybrid, ingest, neighbourhood, refresh
 from reelkin.plans.audiences import find_audiences
+from reelkin.plans.erasure import erase_dormant_accounts
 from reelkin.plans.recommender import Recommender
 from reelkin.plans.segments import segment_users
 from reelkin.queries import find_query
@@ -205,6 +207,21 @@ def _refresh_lists(spark, args):
     refresh.refresh_neighbour_lists(spark, args.ratings, args.new_ratings, args.output, rule, args.n)
 
 
+@JOBS.add(
+    "erase-dormant",
+    "ratings",
+    "tags",
+    "new-ratings",
+    "requests",
+    option("--cutoff", type=datetime.fromisoformat, required=True, help="erase whoever has been inactive since then"),
+    neighbour_options,
+)
+def _erase_dormant(spark, args):
+    """Erase long-inactive accounts from the stored tables, and repair the neighbour lists that named them."""
+    inputs = args.ratings, args.tags, args.new_ratings, args.requests
+    erase_dormant_accounts(spark, *inputs, args.output, args.cutoff, settings_from(NeighbourRule, args))
+
+
 @JOBS.add("export-means", "ratings")
 def _export_means(spark, args):
     """Write user means as CSV."""

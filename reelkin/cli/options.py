@@ -17,6 +17,7 @@ LOCATIONS = {
     "ratings": "the rating log",
     "new-ratings": "a batch or feed of new ratings",
     "movies": "the catalogue",
+    "tags": "the users' tags of movies",
     "cohorts": "the table of user-id ranges",
     "requests": "the calls to the service",
     "rating-lines": "delivered rating files (csv:PATH) or a table of their lines",

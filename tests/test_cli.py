@@ -179,6 +179,8 @@ OTHER_JOBS = {
     "merge-movies --movies {movies} --movie-lines {movie_lines}": "movies",
     "refresh-similarities --ratings {ratings} --new-ratings {new_ratings}": "similarities",
     "refresh-lists --ratings {ratings} --new-ratings {new_ratings} -n 3": "neighbour_lists",
+    "erase-dormant --ratings {ratings} --tags {movie_tags} --new-ratings {new_ratings} --requests {rec_requests} "
+    "--cutoff 2020-01-01": "folders_to_expire",
     "export-means --ratings {ratings}": "user_means_csv",
     "export-matrices --ratings {ratings} --cohorts {cohorts}": "similarity_matrices",
     "evaluate-cohorts --ratings {ratings} --movies {movies} --cohorts {cohorts} --budget 50": "cohort_errors",
