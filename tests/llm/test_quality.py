@@ -96,8 +96,8 @@ def test_the_fences_follow_from_each_group_s_quartiles_and_a_value_on_one_is_kep
         first, third = (ordered[math.ceil(share * len(ordered)) - 1] for share in (0.25, 0.75))
         return third + max(third - first, 0.25)
 
-    chance = random.Random(2)
-    symbols = {source: [1 + int(chance.expovariate(1 / mean)) for _ in range(150)] for source, mean in enumerate((4, 60))}
+    chance, means = random.Random(2), enumerate((4, 60))
+    symbols = {source: [1 + int(chance.expovariate(1 / mean)) for _ in range(150)] for source, mean in means}
     symbols[2] = [40] * 50 + [50, 51]
     rows = [(n, "#" * n + prose(n, 40), "en", str(source)) for source, counts in symbols.items() for n in counts]
     rules = QualityRules(fence=1, min_documents=30, signals=(Signal("symbols", "n_symbols", "n_words", 0.25),))
