@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,14 @@ _NEWCOMER_SCALE = 0.01
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Fitted vectors (``side``, ``entity_id``, ``n_ratings`` and ``factors``) of users and movies, with settings."""
+    """Fitted vectors (``side``, ``entity_id``, ``n_ratings`` and ``factors``) of users and movies, with settings.
+
+    ``n_vectors`` has their number by side where that is known, which spares counting them.
+    """
 
     vectors: DataFrame
     settings: FactorSettings
+    n_vectors: Mapping[str, int] = field(default_factory=dict)
 
     def _side(self, side: str, id_name: str, vector_name: str = "vector") -> DataFrame:
         return self.vectors.where(F.col("side") == side).select(
@@ -45,7 +51,8 @@ class FactorModel:
     def recommend(self, n: int = 50, users: DataFrame | None = None, *, exact: bool = True) -> DataFrame:
         """The ``n`` best-predicted movies, rated ones included, of all users or the known ones in ``users``."""
         queries = for_users(self._side("user", "user_id"), users).withColumnRenamed("user_id", "query_id")
-        search = top_products if exact else shortlisted_products
+        sizes = {"n_queries": None if users else self.n_vectors.get("user"), "n_items": self.n_vectors.get("movie")}
+        search = partial(top_products, **sizes) if exact else shortlisted_products
         return search(queries, self._side("movie", "item_id"), n).toDF("user_id", "rank", "movie_id", "predicted")
 
     def similar_movies(self, n: int = 10) -> DataFrame:
@@ -115,4 +122,4 @@ class FactorTrainer:
             if done % _STEPS_PER_WRITE == 0 or done >= len(steps) - 1:
                 vectors[side] = materialize(vectors[side])
         users, movies = (rows.select(F.lit(side).alias("side"), "*").drop("readers") for side, rows in vectors.items())
-        return FactorModel(users.unionByName(movies), settings)
+        return FactorModel(users.unionByName(movies), settings, self.blocks.n_vectors)

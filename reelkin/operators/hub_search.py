@@ -111,8 +111,8 @@ class _Shelving:
         """
         cores = self._cores(seekers, self._bases).where(F.size("core") + F.size("weaker") >= min_common)
         stretch = length(_deviations(F.concat("core", "weaker"))) / length(_deviations("core"))
-        aimed = self._aimed(cores.withColumn("node", _shelf("faced")), F.col("core"))
-        return aimed.select("user_id", "node", "spoke", "vector", "leaning", "barred", "least", stretch.alias("stretch"))
+        aimed = self._aimed(cores.withColumn("node", _shelf("faced")), F.col("core")).withColumn("stretch", stretch)
+        return aimed.select("user_id", "node", "spoke", "vector", "leaning", "barred", "least", "stretch")
 
     def members(self, visits: DataFrame) -> DataFrame:
         """The others on each visited shelf, with their ``position`` on their spoke by descending id."""
@@ -140,7 +140,8 @@ def _raise_floors(rows: DataFrame, edges: DataFrame, rule: NeighbourRule) -> Dat
     if rule.k is None:
         return rows
     last = rank_partners(edges, rule).where(F.col("rank") == rule.k).select("user_id", "similarity")
-    return rows.join(last, "user_id", "left").withColumn("least", F.greatest("least", "similarity")).select(rows.columns)
+    raised = rows.join(last, "user_id", "left").withColumn("least", F.greatest("least", "similarity"))
+    return raised.select(rows.columns)
 
 
 def _read_by_id(visits: DataFrame, members: DataFrame, taken: DataFrame, n: int) -> DataFrame:
@@ -170,7 +171,8 @@ def _read_by_id(visits: DataFrame, members: DataFrame, taken: DataFrame, n: int)
         free = met.where(~F.col("is_barred")).join(taken, ["user_id", "other_id"], "left_anti").select(EDGE_COLUMNS)
         if best is None and not n_barred:
             return free
-        best = materialize(top_rows(free if best is None else free.union(best.drop("rank")), tie, [F.desc("other_id")], n))
+        so_far = free if best is None else free.union(best.drop("rank"))
+        best = materialize(top_rows(so_far, tie, [F.desc("other_id")], n))
         lowest = best.where(F.col("rank") == n).select(*tie, F.col("other_id").alias("lowest"))
         frontier = met.where((F.col("step") == F.col("stride")) & (F.col("position") < F.col("group_size")))
         unsettled = frontier.join(lowest, tie, "left").where(F.isnull("lowest") | (F.col("other_id") > F.col("lowest")))

@@ -142,11 +142,20 @@ def choose_pivots(node: pa.RecordBatch, sample: pa.RecordBatch) -> pa.RecordBatc
 
 
 def _moved(rows: pa.RecordBatch, children: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
-    return rows.set_column(rows.schema.get_field_index("node"), "node", children["child"].take(places))
+    for own, theirs in {"node": "child", "is_inner": "is_inner"}.items():
+        if own in rows.column_names:
+            rows = rows.set_column(rows.column_names.index(own), own, children[theirs].take(places))
+    return rows
 
 
-def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch) -> pa.RecordBatch:
-    """Move each row's ``node`` to the child with the nearest ``pivot``, and add the ``angle`` to that pivot."""
+def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch, least_size: int) -> pa.RecordBatch:
+    """Move each row's ``node`` to the child with the nearest ``pivot``, and add the ``angle`` to that pivot.
+
+    Children below ``least_size`` are passed over, except for the largest.
+    """
+    if least_size:
+        sizes = children["size"].to_numpy()
+        children = children.filter(sizes >= min(least_size, sizes.max()))
     children = children.sort_by("child")
     units, pivots = _directions(as_matrix(rows["vector"])), as_matrix(children["pivot"])
     nearest = _nearest(units, pivots, rows["draw"].to_numpy())
@@ -234,7 +243,7 @@ def _admit(products: np.ndarray, places: np.ndarray, rows: np.ndarray, columns:
 
 
 def _scattered(lists: pa.Array, columns: np.ndarray, values: pa.Array | None = None) -> np.ndarray:
-    """A row for each list of keys, with its ``values`` (or ones) under those of the sorted ``columns`` that it names."""
+    """A row for each list of keys, with its ``values`` (or ones) under the sorted ``columns`` that it names."""
     keys, matrix = lists.flatten().to_numpy(), np.zeros((len(lists), len(columns)))
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
     places = columns.searchsorted(keys).clip(max=len(columns) - 1)

@@ -1,6 +1,6 @@
 """An index of vectors by direction, of any size and depth, whose nodes are rows of tables.
 
-A node with more than ``TREE_LEAF`` vectors is divided among up to 32 pivots, and so on down. A child's
+A node with more than ``TREE_LEAF`` vectors is divided among up to 128 pivots, and so on down. A child's
 *outline* is its pivot, the widest angle from it, and its longest vector; from those follows a dot product
 that none of its vectors can beat. Queries go down one level per step, by meeting their node's children, so
 neither the driver nor any task holds more than one node. The pivots come from a sample, but every vector
@@ -10,26 +10,27 @@ is placed and every outline is exact, so the sample decides only how much is pru
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import length
 from reelkin.operators.joins import lookup, meet
 from reelkin.operators.kernels import choose_pivots, to_nearest_child, to_promising_children
-from reelkin.operators.ranking import top_rows
-from reelkin.runtime.limits import TREE_LEAF
+from reelkin.runtime.limits import TREE_LEAF, task_count
 from reelkin.runtime.scratch import materialize, materialize_measured
 
-_MOST_CHILDREN = 32
-_SAMPLE_SIZE = 1_000
+_MOST_CHILDREN = 128
+# Children are uneven. If they average this share of a leaf's bound, few need another level.
+_FILL = 0.25
+_SAMPLED_PER_PIVOT = 16
 
 
-def _to_nearest(rows: DataFrame, children: DataFrame, identity: str) -> DataFrame:
+def _to_nearest(rows: DataFrame, children: DataFrame, identity: str, least_size: int = 0) -> DataFrame:
     drawn = rows.withColumn("draw", F.xxhash64("node", identity))
     schema = drawn.withColumn("angle", F.lit(0.0)).schema.toNullable()
-    return meet(drawn, children, "node", to_nearest_child, schema).drop("draw")
+    return meet(drawn, children, "node", partial(to_nearest_child, least_size=least_size), schema).drop("draw")
 
 
 class PivotTree:
@@ -45,62 +46,58 @@ class PivotTree:
 
     def __init__(self, items: DataFrame):
         leaf_size, size = TREE_LEAF.of(items.sparkSession), F.col("size")
-        # With twice as many pivots as the least that would do, most children are leaves.
-        n_pivots = F.least(F.ceil(2 * size / leaf_size), F.lit(_MOST_CHILDREN)).alias("n_pivots")
+        n_pivots = F.least(F.ceil(size / (_FILL * leaf_size)), F.lit(_MOST_CHILDREN)).alias("n_pivots")
         figures = F.count("*").alias("size"), F.max("angle").alias("radius"), F.max(length("vector")).alias("length")
         roots = items.groupBy(F.col("node").alias("child")).agg(figures[0]).where(size > leaf_size)
-        outlines, (n_crowded,) = materialize_measured(roots, n_crowded=F.count("*"))
-        self._levels: list[tuple[DataFrame, DataFrame]] = []
-        settled = []
-        while n_crowded:
-            crowded = outlines.where(size > leaf_size).select(F.col("child").alias("node"), n_pivots)
+        outlines, (n_inner,) = materialize_measured(roots.withColumn("is_inner", F.lit(True)), n=F.count("*"))
+        self._inner_roots, self._levels, settled = outlines.selectExpr("child AS node", "is_inner"), [], []
+        while n_inner:
+            crowded = outlines.where("is_inner").select(F.col("child").alias("node"), size, n_pivots)
             inner, outer = (lookup(items, crowded, "node", how) for how in ("left_semi", "left_anti"))
-            drawn = inner.select("node", "vector", F.xxhash64("item_id", "node").alias("draw"))
-            sample = top_rows(drawn, ["node"], ["draw"], _SAMPLE_SIZE)
+            drawn = items.select("node", "vector", F.xxhash64("item_id", "node").alias("draw"))
+            is_sampled = F.pmod("draw", size) < _SAMPLED_PER_PIVOT * F.col("n_pivots")
+            sample = lookup(drawn, crowded, "node", skew_of=items).where(is_sampled)
             pivots = meet(crowded, sample, "node", choose_pivots, "node long, place long, pivot array<double>")
             children = materialize(pivots.select("node", F.xxhash64("node", "place").alias("child"), "pivot"))
             placed = materialize(_to_nearest(inner, children, "item_id"))
-            outlines, (n_crowded,) = materialize_measured(
-                children.join(placed.groupBy(F.col("node").alias("child")).agg(*figures), "child"),
-                n_crowded=F.count_if(size > leaf_size),
+            n_parents = n_inner
+            measured = children.join(placed.groupBy(F.col("node").alias("child")).agg(*figures), "child")
+            outlines, (n_inner,) = materialize_measured(
+                measured.withColumn("is_inner", size > leaf_size), n=F.count_if("is_inner")
             )
-            self._levels.append((crowded, outlines))
+            self._levels.append((outlines, n_parents))
             settled.append(outer)
             items = placed.drop("angle")
-        self.leaves = reduce(DataFrame.unionByName, settled, items)
+        self.leaves = materialize(reduce(DataFrame.unionByName, settled, items)) if settled else items
 
     @property
     def depth(self) -> int:
         """The most steps from a root to a leaf. At 0, every tree is a single leaf."""
         return len(self._levels)
 
-    def _descend(self, queries: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        arrived = []
-        for crowded, outlines in self._levels:
-            inner, outer = (lookup(queries, crowded, "node", how) for how in ("left_semi", "left_anti"))
-            arrived.append(outer)
-            queries = materialize(step(inner, outlines))
-        return reduce(DataFrame.unionByName, arrived, queries)
+    def _descend(self, queries: DataFrame, step: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
+        """Take ``step(queries at inner nodes, outlines of the children, lanes)`` until all queries are at leaves."""
+        moving, stops = lookup(queries, self._inner_roots, "node", "left").fillna(False, ["is_inner"]), []
+        for outlines, n_parents in self._levels:
+            stop, (n_inner,) = materialize_measured(moving, n=F.count_if("is_inner"))
+            lanes = task_count(queries.sparkSession, n_inner * _MOST_CHILDREN) // n_parents
+            moving, stops = step(stop.where("is_inner"), outlines, max(lanes, 1)), [*stops, stop]
+        return reduce(DataFrame.union, stops, materialize(moving)).where(~F.col("is_inner")).drop("is_inner")
 
     def homes(self, queries: DataFrame, n: int) -> DataFrame:
         """Move each query's ``node`` from a root to one leaf near its ``vector``, if possible with ``n`` items.
 
         Queries with equal vectors are spread over equally near leaves by their ``query_id``.
         """
-
-        def step(inner: DataFrame, outlines: DataFrame) -> DataFrame:
-            enough = F.least(F.max("size").over(Window.partitionBy("node")), F.lit(n))
-            large = outlines.withColumn("enough", enough).where(F.col("size") >= F.col("enough"))
-            return _to_nearest(inner, large, "query_id").drop("angle")
-
-        return self._descend(queries, step)
+        return self._descend(queries, lambda inner, below, _: _to_nearest(inner, below, "query_id", n).drop("angle"))
 
     def visits(self, queries: DataFrame) -> DataFrame:
         """Each query once for every leaf under its ``node`` where a product with its ``vector`` may beat ``floor``."""
-        return self._descend(
-            materialize(queries),
-            lambda inner, outlines: meet(inner, outlines, "node", to_promising_children, inner.schema.toNullable()),
-        )
+
+        def step(inner: DataFrame, outlines: DataFrame, lanes: int) -> DataFrame:
+            return meet(inner, outlines, "node", to_promising_children, inner.schema.toNullable(), lanes)
+
+        return self._descend(queries, step)
 
     def search(self, visits: DataFrame, kernel: Callable, schema: str) -> DataFrame:
         """The rows of ``kernel(visitors, items)`` for every leaf that has visitors; see ``meet``."""

@@ -11,11 +11,12 @@ are sums, so adding up these pieces changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup, note_counts
@@ -28,6 +29,7 @@ from reelkin.settings import FactorSettings
 # In the order in which an iteration solves the sides.
 OPPOSITE = {"movie": "user", "user": "movie"}
 
+_FEW_BLOCKS = 8_192
 _BLOCK_SCHEMA = (
     "block int, entity_id array<long>, n_ratings array<long>, is_whole array<boolean>, readers array<array<int>>, "
     "slots array<int>, ratings array<double>"
@@ -50,6 +52,18 @@ def solve_sums(parts: DataFrame, settings: FactorSettings) -> DataFrame:
     return sums.mapInArrow(solve, "entity_id long, n_ratings long, factors array<double>")
 
 
+def _block_numbers(spark: SparkSession, n_blocks: int) -> Callable[[Column], Column]:
+    """From a block's place to a number that hashes to a bucket of its own, so that no task has to take several.
+
+    Where there are many blocks, the buckets even out by themselves.
+    """
+    if not 1 < n_blocks <= _FEW_BLOCKS:
+        return lambda place: place
+    numbers = spark.range(64 * n_blocks, numPartitions=1).selectExpr("int(id) AS number")
+    firsts = numbers.groupBy(F.pmod(F.hash("number"), F.lit(n_blocks))).agg(F.min("number")).collect()
+    return partial(F.get, F.lit(sorted(number for _, number in firsts)))
+
+
 class RatingBlocks:
     """Both sides' blocks of about ``ROWS_PER_TASK`` ratings, as bucketed scratch tables."""
 
@@ -60,26 +74,28 @@ class RatingBlocks:
         counts, sizes = materialize_measured(
             ratings.select(sides).groupBy("side", "entity_id").count(),
             both_sides=F.sum(count),
-            **{side: F.count_if((F.col("side") == side) & (count > piece_size)) for side in OPPOSITE},
+            **{side: F.count_if(F.col("side") == side) for side in OPPOSITE},
+            with_giants=F.collect_set(F.when(count > piece_size, F.col("side"))),
         )
+        self.n_vectors = {side: sizes[side] for side in OPPOSITE}
         n_blocks = task_count(spark, (sizes.both_sides or 0) / 2)
         self._n_buckets = min(n_blocks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
-        placed = ratings.select("user_id", "movie_id", "rating")
+        placed, number = ratings.select("user_id", "movie_id", "rating"), _block_numbers(spark, n_blocks)
         for side, opposite in OPPOSITE.items():
             own = counts.where(F.col("side") == side).drop("side").toDF(f"{side}_id", "count")
             note_counts(ratings, own)
             n_pieces = F.lit(1)
-            if sizes[side]:
+            if side in sizes.with_giants:
                 giants = materialize(own.where(count > piece_size))
                 placed = lookup(placed, giants, f"{side}_id", "left", skew_of=ratings)
                 n_pieces = F.coalesce(F.ceil(count / piece_size), n_pieces)
             block = F.pmod(F.xxhash64(f"{side}_id", F.pmod(F.xxhash64(f"{opposite}_id"), n_pieces)), F.lit(n_blocks))
-            place = F.struct(block.cast("int").alias("block"), (n_pieces == 1).alias("is_whole"))
+            place = F.struct(number(block.cast("int")).alias("block"), (n_pieces == 1).alias("is_whole"))
             placed = placed.withColumn(side, place).drop("count")
         packed = in_parallel(spark, *[partial(self._pack, placed, side) for side in OPPOSITE])
         self._blocks = dict(zip(OPPOSITE, packed))
-        self._giants = {side: materialize(self._routes_of_giants(side)) for side in OPPOSITE if sizes[side]}
+        self._giants = {side: materialize(self._routes_of_giants(side)) for side in sizes.with_giants}
 
     def _pack(self, placed: DataFrame, side: str) -> DataFrame:
         rows = placed.selectExpr(

@@ -32,18 +32,21 @@ _FIRST_PILOT = 1_000
 _TIE_BREAK = 2.0**-93
 
 
-def top_products(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
+def top_products(
+    queries: DataFrame, items: DataFrame, n: int, n_queries: int | None = None, n_items: int | None = None
+) -> DataFrame:
     """The ``n`` best items of each query as ``query_id``, ``rank``, ``item_id`` and ``product``.
 
     Args:
         queries: ``query_id`` and ``vector``.
         items: ``item_id`` and ``vector``.
+        n_queries, n_items: their numbers of rows, if known.
     """
     spark = queries.sparkSession
-    n_items, head_size = items.count(), max(n, SEARCH_HEAD.of(spark))
+    n_items, head_size = n_items or items.count(), max(n, SEARCH_HEAD.of(spark))
     if n_items == 0:
         return spark.createDataFrame([], _PRODUCTS_SCHEMA)
-    work = queries.count() * (n + min(n_items, head_size) / _PRODUCTS_PER_ROW)
+    work = (n_queries or queries.count()) * (n + min(n_items, head_size) / _PRODUCTS_PER_ROW)
     queries = queries.select("query_id", "vector").repartition(task_count(spark, work), "query_id")
     if n_items <= head_size:
         return _as_rows(_search_head(queries, items, n))

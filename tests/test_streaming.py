@@ -205,11 +205,12 @@ def test_a_rating_changes_later_answers_only_even_across_stops_and_late_requests
 
 
 def served(spark, folder_path, batches, movies=None):
-    """Stream batches of made-up (feed rows, requests) with their times in hours. Gives the answers and jobs per batch."""
+    """Stream batches of made-up (feed rows, requests) timed in hours. Gives the answers, and each batch's jobs."""
     store, scheduler, n_jobs = Store(spark, f"{folder_path}/out"), spark.sparkContext._jsc.sc().dagScheduler(), []
     folder_path.mkdir()
     data = DataFolder(spark, awkward.write_tables(folder_path, awkward.tables()))
     names, settings = ("new_ratings", "rec_requests"), replace(SERVING_SETTINGS, factors=FactorSettings(2, 1))
+    movies = movies or data.read("movies")
     for number, batch in enumerate(batches):
         for name, rows in zip(names, batch):
             (folder_path / name).mkdir(exist_ok=True)
@@ -217,14 +218,15 @@ def served(spark, folder_path, batches, movies=None):
             awkward.write_rows(folder_path / name / f"{number}.parquet", name, timed)
         feed, calls = (read_stream(spark, str(folder_path / name), folder.TABLES[name]) for name in names)
         jobs_before = scheduler.numTotalJobs()
-        serve_lists(calls, feed, data.read("ratings"), movies or data.read("movies"), store, settings).awaitTermination()
+        serve_lists(calls, feed, data.read("ratings"), movies, store, settings).awaitTermination()
         n_jobs.append(scheduler.numTotalJobs() - jobs_before)
     return rows_of(store.table("list_answers").read()), n_jobs
 
 
 def traffic(hours):
     """In each of the hours two users rate an old movie and a new one, and three ask for a list."""
-    rated = [(user, movie, hour) for hour in hours for user in (3, 70) for movie in (100 + int(hour) % 9, 500 + int(hour))]
+    movies = {hour: (100 + int(hour) % 9, 500 + int(hour)) for hour in hours}
+    rated = [(user, movie, hour) for hour in hours for user in (3, 70) for movie in movies[hour]]
     feed = [(user, movie, 1 + (user + movie + int(hour * 2)) % 5, 2**40, hour) for user, movie, hour in rated]
     return feed, [(int(hour * 1_000) + user, user, None, hour) for hour in hours for user in (3, 4, 70)]
 
