@@ -32,6 +32,7 @@ from reelkin.operators.partners import EDGE_COLUMNS, rank_partners
 from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.runtime.concurrency import in_parallel
+from reelkin.runtime.limits import task_count
 from reelkin.runtime.scratch import materialize, materialize_measured
 from reelkin.settings import NeighbourRule
 
@@ -59,10 +60,12 @@ class _Shelving:
         shares = [F.avg(F.array_contains("leaning.hubs", hub).cast("int")) for hub in first]
         variety = [F.approx_count_distinct(F.xxhash64(self._among(first[: at + 1]))) for at in range(len(first))]
         leads = F.array(*[(share >= _LEADING_SHARE) & (n <= _MOST_BASES) for share, n in zip(shares, variety)])
-        self.others, (does_lead,) = materialize_measured(others, leads=leads)
+        n_hubs = F.size("leaning.hubs")
+        self.others, (does_lead, n_cores) = materialize_measured(others, leads=leads, n=F.sum(n_hubs * n_hubs))
         self._leading = first[: len(list(takewhile(bool, does_lead)))]
         bases = [base for (base,) in self.others.select(self._among(self._leading)).distinct().collect()]
         self._bases = F.array(*map(ids, bases or [[]]))
+        self._tasks = task_count(others.sparkSession, len(bases) * (n_cores or 0))
 
     @staticmethod
     def _among(chosen: list[int], hubs: Column | str = "leaning.hubs") -> Column:
@@ -82,7 +85,8 @@ class _Shelving:
 
         chosen, weaker = F.array_compact(F.array("first", "second")), after(F.col("at") + F.col("skipped") + 1)
         return (
-            rows.withColumn("base", self._among(self._leading))
+            rows.repartition(self._tasks, *rows.drop("leaning").columns)
+            .withColumn("base", self._among(self._leading))
             .withColumn("rest", F.array_except("leaning.hubs", "base"))
             .withColumn("faced", F.explode(faced))
             .select("*", or_none(F.col("rest")).alias("at", "first"))
@@ -121,7 +125,7 @@ class _Shelving:
         telling = F.when(F.col("second").isNull(), F.col("core")).otherwise(F.sort_array(F.array_union("core", "rest")))
         visited = lookup(cores, visits.select("node").distinct(), "node", "left_semi")
         placed = self._aimed(visited, telling).select("node", "spoke", "other_id", "vector", "leaning")
-        return number_rows(placed, ["spoke"], [F.desc("other_id")])
+        return number_rows(materialize(placed), ["spoke"], [F.desc("other_id")])
 
     def shelves_of(self, pairs: DataFrame) -> DataFrame:
         """Add the ``core`` and shelf of each pair of a seeker, with their columns, and an ``other_id``."""
@@ -169,10 +173,11 @@ def _read_by_id(visits: DataFrame, members: DataFrame, taken: DataFrame, n: int)
             n_barred=F.count_if("is_barred"),
         )
         free = met.where(~F.col("is_barred")).join(taken, ["user_id", "other_id"], "left_anti").select(EDGE_COLUMNS)
-        if best is None and not n_barred:
-            return free
-        so_far = free if best is None else free.union(best.drop("rank"))
-        best = materialize(top_rows(so_far, tie, [F.desc("other_id")], n))
+        best = top_rows(free if best is None else free.union(best.drop("rank")), tie, [F.desc("other_id")], n)
+        # A stride is long enough for the winners and all who are taken, so only barred users can leave it short.
+        if not n_barred:
+            return best.select(EDGE_COLUMNS)
+        best = materialize(best)
         lowest = best.where(F.col("rank") == n).select(*tie, F.col("other_id").alias("lowest"))
         frontier = met.where((F.col("step") == F.col("stride")) & (F.col("position") < F.col("group_size")))
         unsettled = frontier.join(lowest, tie, "left").where(F.isnull("lowest") | (F.col("other_id") > F.col("lowest")))

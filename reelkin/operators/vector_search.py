@@ -74,10 +74,11 @@ def nearest_directions(units: DataFrame, n: int) -> DataFrame:
     """
     rooted = materialize(units.selectExpr("0L AS node", "item_id", "vector"))
     tree = PivotTree(rooted)
-    homed = tree.homes(rooted.withColumnRenamed("item_id", "query_id").withColumn("floor", F.lit(-math.inf)), n)
+    queries = rooted.selectExpr("node", "node AS root", "item_id AS query_id", "vector")
+    homed = tree.homes(queries.withColumn("floor", F.lit(-math.inf)), n)
     nearby = materialize(_best(_search_leaves(tree, homed, n), n))
     floored = homed.join(nearby.where(F.col("rank") == n), "query_id", "left").selectExpr(
-        "0L AS node", "query_id", "vector", "coalesce(product, floor) AS floor", "node AS home"
+        "root AS node", "query_id", "vector", "coalesce(product, floor) AS floor", "node AS home"
     )
     visits = tree.visits(floored.where(F.col("floor") < 1)).where(F.col("node") != F.col("home"))
     return _best(nearby.drop("rank").unionByName(_search_leaves(tree, visits, n)), n)
