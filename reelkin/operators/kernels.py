@@ -126,7 +126,7 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 def _nearest(units: np.ndarray, pivots: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest pivot. Its random draw settles a tie, so equal vectors can be parted."""
     cosines = units @ pivots.T
-    tied = (cosines >= cosines.max(axis=1, keepdims=True) - _TIE).cumsum(axis=1)
+    tied = (~(cosines < cosines.max(axis=1, keepdims=True) - _TIE)).cumsum(axis=1)
     return (tied > (draws % tied[:, -1])[:, None]).argmax(axis=1)
 
 
@@ -148,14 +148,8 @@ def _moved(rows: pa.RecordBatch, children: pa.RecordBatch, places: np.ndarray) -
     return rows
 
 
-def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch, least_size: int) -> pa.RecordBatch:
-    """Move each row's ``node`` to the child with the nearest ``pivot``, and add the ``angle`` to that pivot.
-
-    Children below ``least_size`` are passed over, except for the largest.
-    """
-    if least_size:
-        sizes = children["size"].to_numpy()
-        children = children.filter(sizes >= min(least_size, sizes.max()))
+def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch) -> pa.RecordBatch:
+    """Move each row's ``node`` to the child with the nearest ``pivot``, and add the ``angle`` to that pivot."""
     children = children.sort_by("child")
     units, pivots = _directions(as_matrix(rows["vector"])), as_matrix(children["pivot"])
     nearest = _nearest(units, pivots, rows["draw"].to_numpy())
@@ -164,6 +158,24 @@ def to_nearest_child(rows: pa.RecordBatch, children: pa.RecordBatch, least_size:
     return _moved(rows, children, nearest).append_column("angle", pa.array(np.arccos(cosines.clip(-1.0, 1.0))))
 
 
+def to_nearby_children(
+    queries: pa.RecordBatch, children: pa.RecordBatch, least_size: int, n_leaves: int
+) -> pa.RecordBatch:
+    """Each query at its nearest child and, if that is a leaf, at the next nearest ones up to ``n_leaves``.
+
+    Children below ``least_size`` are passed over, except for the largest.
+    """
+    sizes = children["size"].to_numpy()
+    children = children.filter(sizes >= min(least_size, sizes.max())).sort_by("child")
+    units, pivots = _directions(as_matrix(queries["vector"])), as_matrix(children["pivot"])
+    nearest, is_leaf = _nearest(units, pivots, queries["draw"].to_numpy()), ~np.asarray(children["is_inner"])
+    cosines = np.where(is_leaf & is_leaf[nearest, None], units @ pivots.T, -np.inf)
+    cosines[np.arange(len(queries)), nearest] = np.inf
+    best = np.argsort(-cosines, axis=1)[:, :n_leaves]
+    rows, ranks = np.nonzero(np.take_along_axis(cosines, best, axis=1) > -np.inf)
+    return _moved(queries.take(rows), children, best[rows, ranks])
+
+
 def to_promising_children(queries: pa.RecordBatch, children: pa.RecordBatch) -> pa.RecordBatch:
     """Each query once for every child whose vectors could beat its ``floor``."""
     outlines = as_matrix(children["pivot"]), children["radius"].to_numpy(), children["length"].to_numpy()

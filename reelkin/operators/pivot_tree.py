@@ -17,20 +17,19 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import length
 from reelkin.operators.joins import lookup, meet
-from reelkin.operators.kernels import choose_pivots, to_nearest_child, to_promising_children
+from reelkin.operators.kernels import choose_pivots, to_nearby_children, to_nearest_child, to_promising_children
 from reelkin.runtime.limits import TREE_LEAF, task_count
 from reelkin.runtime.scratch import materialize, materialize_measured
 
 _MOST_CHILDREN = 128
 # Children are uneven. If they average this share of a leaf's bound, few need another level.
 _FILL = 0.25
-_SAMPLED_PER_PIVOT = 16
+_SAMPLE_SIZE = 2_048
 
 
-def _to_nearest(rows: DataFrame, children: DataFrame, identity: str, least_size: int = 0) -> DataFrame:
-    drawn = rows.withColumn("draw", F.xxhash64("node", identity))
-    schema = drawn.withColumn("angle", F.lit(0.0)).schema.toNullable()
-    return meet(drawn, children, "node", partial(to_nearest_child, least_size=least_size), schema).drop("draw")
+def _drawn(rows: DataFrame, identity: str) -> DataFrame:
+    """Add a random ``draw`` that is the same in every attempt of a task, and another at every level."""
+    return rows.withColumn("draw", F.xxhash64("node", identity))
 
 
 class PivotTree:
@@ -46,7 +45,9 @@ class PivotTree:
 
     def __init__(self, items: DataFrame):
         leaf_size, size = TREE_LEAF.of(items.sparkSession), F.col("size")
-        n_pivots = F.least(F.ceil(size / (_FILL * leaf_size)), F.lit(_MOST_CHILDREN)).alias("n_pivots")
+        # A node branches evenly over the levels that it needs, so that its leaves end up near the intended size.
+        n_leaves = size / (_FILL * leaf_size)
+        n_pivots = F.ceil(F.pow(n_leaves, 1 / F.ceil(F.log(float(_MOST_CHILDREN), n_leaves)))).alias("n_pivots")
         figures = F.count("*").alias("size"), F.max("angle").alias("radius"), F.max(length("vector")).alias("length")
         roots = items.groupBy(F.col("node").alias("child")).agg(figures[0]).where(size > leaf_size)
         outlines, (n_inner,) = materialize_measured(roots.withColumn("is_inner", F.lit(True)), n=F.count("*"))
@@ -54,12 +55,13 @@ class PivotTree:
         while n_inner:
             crowded = outlines.where("is_inner").select(F.col("child").alias("node"), size, n_pivots)
             inner, outer = (lookup(items, crowded, "node", how) for how in ("left_semi", "left_anti"))
-            drawn = items.select("node", "vector", F.xxhash64("item_id", "node").alias("draw"))
-            is_sampled = F.pmod("draw", size) < _SAMPLED_PER_PIVOT * F.col("n_pivots")
-            sample = lookup(drawn, crowded, "node", skew_of=items).where(is_sampled)
+            drawn = _drawn(items, "item_id").select("node", "vector", "draw")
+            sample = lookup(drawn, crowded, "node", skew_of=items).where(F.pmod("draw", size) < _SAMPLE_SIZE)
             pivots = meet(crowded, sample, "node", choose_pivots, "node long, place long, pivot array<double>")
             children = materialize(pivots.select("node", F.xxhash64("node", "place").alias("child"), "pivot"))
-            placed = materialize(_to_nearest(inner, children, "item_id"))
+            inner = _drawn(inner, "item_id")
+            schema = inner.schema.toNullable().add("angle", "double")
+            placed = materialize(meet(inner, children, "node", to_nearest_child, schema).drop("draw"))
             n_parents = n_inner
             measured = children.join(placed.groupBy(F.col("node").alias("child")).agg(*figures), "child")
             outlines, (n_inner,) = materialize_measured(
@@ -84,12 +86,17 @@ class PivotTree:
             moving, stops = step(stop.where("is_inner"), outlines, max(lanes, 1)), [*stops, stop]
         return reduce(DataFrame.union, stops, materialize(moving)).where(~F.col("is_inner")).drop("is_inner")
 
-    def homes(self, queries: DataFrame, n: int) -> DataFrame:
-        """Move each query's ``node`` from a root to one leaf near its ``vector``, if possible with ``n`` items.
+    def homes(self, queries: DataFrame, n: int, n_leaves: int = 1) -> DataFrame:
+        """Each query at up to ``n_leaves`` leaves under its ``node`` near its ``vector``, if possible of ``n`` items.
 
         Queries with equal vectors are spread over equally near leaves by their ``query_id``.
         """
-        return self._descend(queries, lambda inner, below, _: _to_nearest(inner, below, "query_id", n).drop("angle"))
+
+        def step(inner: DataFrame, outlines: DataFrame, lanes: int) -> DataFrame:
+            drawn, kernel = _drawn(inner, "query_id"), partial(to_nearby_children, least_size=n, n_leaves=n_leaves)
+            return meet(drawn, outlines, "node", kernel, drawn.schema.toNullable(), lanes).drop("draw")
+
+        return self._descend(queries, step)
 
     def visits(self, queries: DataFrame) -> DataFrame:
         """Each query once for every leaf under its ``node`` where a product with its ``vector`` may beat ``floor``."""

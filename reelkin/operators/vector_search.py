@@ -25,6 +25,7 @@ from reelkin.runtime.scratch import materialize, materialize_measured
 
 _PRODUCTS_SCHEMA = "query_id long, rank int, item_id long, product double"
 _LENGTH_BANDS = 8
+_HOME_LEAVES = 3
 # About this many dot products cost as much as one row does elsewhere in Spark.
 _PRODUCTS_PER_ROW = 200
 _FIRST_PILOT = 1_000
@@ -69,18 +70,19 @@ def top_products(
 def nearest_directions(units: DataFrame, n: int) -> DataFrame:
     """``top_products`` of unit (or zero) vectors among themselves, where lengths tell nothing.
 
-    Each vector takes its floor from the leaf nearest to it, and then visits only the leaves that could
+    Each vector takes its floor from a few leaves near it, and then visits only the leaves that could
     beat that floor. Nothing beats 1, so a mass of equal vectors is settled at home.
     """
     rooted = materialize(units.selectExpr("0L AS node", "item_id", "vector"))
     tree = PivotTree(rooted)
     queries = rooted.selectExpr("node", "node AS root", "item_id AS query_id", "vector")
-    homed = tree.homes(queries.withColumn("floor", F.lit(-math.inf)), n)
+    homed = tree.homes(queries.withColumn("floor", F.lit(-math.inf)), n, _HOME_LEAVES)
     nearby = materialize(_best(_search_leaves(tree, homed, n), n))
-    floored = homed.join(nearby.where(F.col("rank") == n), "query_id", "left").selectExpr(
-        "root AS node", "query_id", "vector", "coalesce(product, floor) AS floor", "node AS home"
+    homes = homed.groupBy("root", "query_id", "vector", "floor").agg(F.collect_list("node").alias("homes"))
+    floored = homes.join(nearby.where(F.col("rank") == n), "query_id", "left").selectExpr(
+        "root AS node", "query_id", "vector", "coalesce(product, floor) AS floor", "homes"
     )
-    visits = tree.visits(floored.where(F.col("floor") < 1)).where(F.col("node") != F.col("home"))
+    visits = tree.visits(floored.where(F.col("floor") < 1)).where(~F.array_contains("homes", F.col("node")))
     return _best(nearby.drop("rank").unionByName(_search_leaves(tree, visits, n)), n)
 
 

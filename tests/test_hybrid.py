@@ -3,7 +3,7 @@
 import pytest
 
 from reelkin.plans.recommender import Recommender
-from reelkin.queries import holdout, hybrid
+from reelkin.queries import factors, holdout, hybrid, streams
 from reelkin.queries.definitions import CENTRED, CURRENT, ERROR_SUMMARY, GENRE_MODEL, HOLDOUT, NEIGHBOUR_LISTS, SCORES
 from reelkin.queries.folder import DataFolder
 from reelkin.settings import HybridSettings
@@ -97,3 +97,12 @@ def test_source_quality_counts_each_source_s_candidates(spark, awkward_dir, tmp_
            count(*) FILTER (n_sources = 2) AS n_shared, count(DISTINCT movie_id) AS n_movies
     FROM proposed JOIN means USING (user_id) LEFT JOIN split USING (user_id, movie_id) GROUP BY source"""
     assert_matches_sql(holdout.hybrid_source_quality(spark, awkward_dir), awkward_dir, expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [hybrid.hybrid_recommendations, factors.factor_similar_movies, streams.stream_hybrid_serving],
+    ids=lambda query: query.__name__,
+)
+def test_empty_tables_give_no_lists(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
