@@ -2,7 +2,7 @@
 
 Each module is one operator from DataFrames to DataFrames, and ``queries`` applies them to a data
 folder. Documents have the columns ``doc_id``, ``text``, ``lang`` and ``source``; pages have
-``page_id``, ``url`` and ``html``.
+``page_id``, ``url`` and ``html``; embeddings have ``vec_id``, ``label`` and ``embedding``.
 
 All operators treat odd input alike, unless their docstring says more:
 
