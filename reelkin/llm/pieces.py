@@ -18,7 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TYPES = {"ids": "array<int>", "decoded": "string"}
 _SLICE_LENGTH = 1 << 21
 
-Step = Callable[[Vocabulary, pa.Array], pa.Array]
+Step = Callable[[pa.Array], pa.Array]
 
 
 def installed_model(name: str, folder: str | None = None) -> str:
@@ -65,14 +65,14 @@ def _decode(vocabulary: Vocabulary, column: pa.Array, checked: bool) -> pa.Array
     return pa.array(texts, pa.string())
 
 
-def _apply(batches: Iterator[pa.RecordBatch], shared: Broadcast, steps: dict[str, Step]) -> Iterator[pa.RecordBatch]:
+def _apply(batches: Iterator[pa.RecordBatch], steps: dict[str, Step]) -> Iterator[pa.RecordBatch]:
     """Feed the column ``given`` through the steps, a slice of rows at a time, and keep the result of each."""
     for batch in filter(len, batches):
         _, firsts = np.unique(batch["length"].to_numpy().cumsum() // _SLICE_LENGTH, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             rows, column = batch[first:end].select(["row"]), batch["given"][first:end]
             for name, step in steps.items():
-                rows = rows.append_column(name, column := step(shared.value, column))
+                rows = rows.append_column(name, column := step(column))
             yield rows
 
 
@@ -84,7 +84,7 @@ class PieceTokenizer:
     such a name is replaced. An empty table gives no rows.
 
     Attributes:
-        model_file: read by the driver only. Its tables are broadcast, and do not grow with the corpus.
+        model_file: read by the driver only. Its tables are sent to the tasks, and do not grow with the corpus.
         begin: put the model's begin id before each text.
         end: put the model's end id after each text.
         checked: compare every result with the library's.
@@ -115,12 +115,13 @@ class PieceTokenizer:
         return self._through(docs, or_empty("text"), F.octet_length(or_empty("text")), *added)
 
     def _through(self, rows: DataFrame, given: Column, length: Column, *added: str) -> DataFrame:
+        # The vocabulary travels inside the task's function. A broadcast variable would need its class on the executors.
+        vocabulary = Vocabulary(Path(self.model_file).read_bytes())
         steps = {
-            "ids": partial(_encode, begin=self.begin, end=self.end, checked=self.checked),
-            "decoded": partial(_decode, checked=self.checked),
+            "ids": partial(_encode, vocabulary, begin=self.begin, end=self.end, checked=self.checked),
+            "decoded": partial(_decode, vocabulary, checked=self.checked),
         }
-        shared = rows.sparkSession.sparkContext.broadcast(Vocabulary(Path(self.model_file).read_bytes()))
         inputs = rows.select(packed(*added), given.alias("given"), length.alias("length"))
         schema = inputs.select("row", *[F.lit(None).cast(_TYPES[name]).alias(name) for name in added]).schema
-        apply = partial(_apply, shared=shared, steps={name: steps[name] for name in added})
+        apply = partial(_apply, steps={name: steps[name] for name in added})
         return inputs.mapInArrow(apply, schema).select("row.*", *added)

@@ -2,12 +2,16 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from reelkin.llm import pieces, queries
@@ -75,6 +79,18 @@ def test_a_difference_from_the_library_fails_the_job(spark, model_file, monkeypa
         PieceTokenizer(model_file).encode(table(spark, documents(["the"]))).collect()
 
 
+def test_a_task_runs_where_this_package_cannot_be_imported(spark, model_file):
+    docs = table(spark, documents(["the"]))
+    with patch.object(type(docs), "mapInArrow") as map_in_arrow:
+        PieceTokenizer(model_file).encode(docs)
+    task = """import pickle, sys, pyarrow
+sys.modules["reelkin"] = None
+batch = pyarrow.record_batch({"row": [0], "given": ["the"], "length": [3]})
+print(next(pickle.load(sys.stdin.buffer)([batch]))["ids"].to_pylist())"""
+    function = cloudpickle.dumps(map_in_arrow.call_args.args[0])
+    assert subprocess.check_output([sys.executable, "-c", task], input=function).strip() == b"[[272, 2]]"
+
+
 def test_the_report_digests_what_the_library_gives(spark, small_dir, vocabulary):
     def report(doc_id, text):
         ids = vocabulary.library.encode(text or "", add_eos=True)
