@@ -15,7 +15,7 @@ from reelkin.functions.vectors import dot, scaled, unit
 from reelkin.operators.joins import for_users, gather, lookup
 from reelkin.operators.kernels import as_lists, as_matrix, normal_equations, run_starts
 from reelkin.operators.ranking import top_rows
-from reelkin.operators.rating_blocks import OPPOSITE, RatingBlocks, solve_sums
+from reelkin.operators.rating_blocks import OPPOSITE, RatingBlocks, as_parcels, solve_sums
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import FactorSettings
@@ -115,11 +115,13 @@ class FactorTrainer:
 
     def fit(self, settings: FactorSettings = FactorSettings(), start: FactorModel | None = None) -> FactorModel:
         """Fit one model for all users, as scratch tables. From an earlier model, a few iterations will do."""
-        vectors = {"user": self.starting_vectors(settings, start)}
-        steps = [*OPPOSITE.items()] * settings.iterations
-        for done, (side, opposite) in enumerate(steps, 1):
-            vectors[side] = self.blocks.half_step(side, vectors[opposite], settings)
+        parcels, vectors = as_parcels(self.starting_vectors(settings, start)), {}
+        steps = [*OPPOSITE] * settings.iterations
+        for done, side in enumerate(steps, 1):
             if done % _STEPS_PER_WRITE == 0 or done >= len(steps) - 1:
-                vectors[side] = materialize(vectors[side])
-        users, movies = (rows.select(F.lit(side).alias("side"), "*").drop("readers") for side, rows in vectors.items())
-        return FactorModel(users.unionByName(movies), settings, self.blocks.n_vectors)
+                vectors[side] = materialize(self.blocks.half_step(side, parcels, settings))
+                parcels = as_parcels(vectors[side])
+            else:
+                parcels = self.blocks.relay(side, parcels, settings)
+        users, movies = (vectors[side].select(F.lit(side).alias("side"), "*") for side in ("user", "movie"))
+        return FactorModel(users.unionByName(movies).drop("readers"), settings, self.blocks.n_vectors)

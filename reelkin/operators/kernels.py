@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +23,7 @@ _SAFETY = 1e-7
 _TIE = 1e-15
 _PIVOT_PASSES = 5
 _SYSTEMS_AT_ONCE = 2_048
+_NUMBERS_PER_PARCEL = 1 << 20
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,6 +37,17 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix[0].size, matrix.ravel())
 
 
+def as_bytes(values: np.ndarray, starts: Sequence[int] = (0,)) -> pa.BinaryArray:
+    """An array cut at the rows ``starts`` into raw bytes, which the JVM passes on without touching each number."""
+    offsets = (np.append(starts, len(values)) * values[0].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, values.tobytes()))])
+
+
+def from_bytes(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in a column of ``as_bytes``, one after another."""
+    return np.frombuffer(b"".join(column.to_numpy()), dtype)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal keys begins."""
     return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
@@ -87,22 +99,36 @@ def pack_block(ratings: pa.Table) -> pa.Table:
         "n_ratings": np.diff(starts, append=len(ratings)),
         "is_whole": rows["is_whole"][starts],
         "readers": pa.ListArray.from_arrays(routes.searchsorted([*starts, len(ratings)]), rows["reader"][routes]),
-        "slots": np.unique(rows["other_id"], return_inverse=True)[1].astype(np.int32),
-        "ratings": rows["rating"],
     }
     packed = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return pa.table({"block": rows["block"][:1], **packed})
+    slots = np.unique(rows["other_id"], return_inverse=True)[1].astype(np.int32)
+    raw = {"slots": as_bytes(slots), "ratings": as_bytes(rows["rating"])}
+    return pa.table({"block": rows["block"][:1], **packed, **raw})
+
+
+def pack_parcels(vectors: pa.Table) -> pa.Table:
+    """The ``ids`` and ``vectors`` that each ``block`` among the ``readers`` needs, in few rows of bounded size."""
+    ids, factors = vectors["entity_id"].to_numpy(), as_matrix(vectors["factors"])
+    readers = vectors["readers"].combine_chunks()
+    blocks, senders = readers.flatten().to_numpy(), np.repeat(np.arange(len(ids)), readers.value_lengths())
+    order, step, parcels = blocks.argsort(kind="stable"), math.ceil(_NUMBERS_PER_PARCEL / factors.shape[1]), []
+    for chunk in np.split(order, range(step, len(order), step)):
+        starts, sent = run_starts(blocks[chunk]), senders[chunk]
+        contents = {"ids": as_bytes(ids[sent], starts), "vectors": as_bytes(factors[sent], starts)}
+        parcels.append(pa.record_batch({"block": blocks[chunk[starts]], **contents}))
+    return pa.Table.from_batches(parcels)
 
 
-def solve_block(block: pa.Table, received: pa.Table, regularisation: float) -> pa.Table:
-    """The ``factors`` of a packed block's entities, against just the vectors that its ratings name.
+def solve_block(block: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
+    """The ``factors`` of a packed block's entities, from parcels with just the vectors that its ratings name.
 
     An entity that has ratings in other blocks too gets its unsolved system instead.
     """
     entities = pa.table({name: block[name][0].values for name in ("entity_id", "n_ratings", "is_whole", "readers")})
     counts, is_whole = entities["n_ratings"].to_numpy(), entities["is_whole"].to_numpy()
-    slots, ratings = (block[name][0].values.to_numpy() for name in ("slots", "ratings"))
-    known = as_matrix(received["factors"])[received["entity_id"].to_numpy().argsort()]
+    slots, ratings = from_bytes(block["slots"], np.int32), from_bytes(block["ratings"], np.float64)
+    ids = from_bytes(parcels["ids"], np.int64)
+    known = from_bytes(parcels["vectors"], np.float64).reshape(len(ids), -1)[ids.argsort()]
     offsets, parts = np.append(0, counts.cumsum()), []
     for first, end in pairwise([*run_starts(np.arange(len(counts)) // _SYSTEMS_AT_ONCE, is_whole), len(counts)]):
         own = slice(offsets[first], offsets[end])

@@ -5,6 +5,9 @@ Each side has its own copy of the ratings, in blocks by a hash of its ids. Besid
 of its readers, where it meets the block in the block's own bucket, and solves that block's ids there.
 (Blocks and routing: Zhou, Wilkinson, Schreiber and Pan, AAIM 2008.)
 
+The vectors that one block sends to another travel together as a *parcel* of raw bytes, and a block's ratings are
+stored as raw bytes too. Spark thus shuffles, sorts and converts a row per pair of blocks instead of one per vector.
+
 The ratings of a giant account or a blockbuster are dealt out over many blocks. A vector's normal equations
 are sums, so adding up these pieces changes nothing.
 """
@@ -14,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup, note_counts
-from reelkin.operators.kernels import as_lists, as_matrix, pack_block, ridge_solutions, solve_block
+from reelkin.operators.kernels import as_lists, as_matrix, pack_block, pack_parcels, ridge_solutions, solve_block
 from reelkin.runtime.concurrency import in_parallel
 from reelkin.runtime.limits import HOT_KEY_ROWS, task_count
 from reelkin.runtime.scratch import materialize, materialize_bucketed, materialize_measured
@@ -32,9 +36,20 @@ OPPOSITE = {"movie": "user", "user": "movie"}
 _FEW_BLOCKS = 8_192
 _BLOCK_SCHEMA = (
     "block int, entity_id array<long>, n_ratings array<long>, is_whole array<boolean>, readers array<array<int>>, "
-    "slots array<int>, ratings array<double>"
+    "slots binary, ratings binary"
 )
 _SOLVED_SCHEMA = "entity_id long, n_ratings long, is_whole boolean, readers array<int>, factors array<double>"
+_PARCEL_SCHEMA = "block int, ids binary, vectors binary"
+
+
+def as_parcels(vectors: DataFrame) -> DataFrame:
+    """Each ``entity_id``'s ``factors``, addressed once to each of its ``readers``."""
+
+    def pack(batches):
+        for batch in filter(len, batches):
+            yield from pack_parcels(pa.table(batch)).to_batches()
+
+    return vectors.select("entity_id", "factors", "readers").mapInArrow(pack, _PARCEL_SCHEMA)
 
 
 def solve_sums(parts: DataFrame, settings: FactorSettings) -> DataFrame:
@@ -120,17 +135,30 @@ class RatingBlocks:
         whole = self._entries(side).where("is_whole").drop("is_whole")
         return whole.unionByName(self._giants[side]) if side in self._giants else whole
 
-    def half_step(self, side: str, known: DataFrame, settings: FactorSettings) -> DataFrame:
-        """The side's ``entity_id``, ``n_ratings``, ``factors`` and ``readers``, from the same for the other side."""
-        regularisation, blocks = settings.regularisation, self._blocks[side]
-        sent = known.select(F.explode("readers").alias("block"), "entity_id", "factors")
-        # The vectors descend from these very blocks, and a cogroup needs the two sides' columns to be distinct ones.
-        solved = (
-            blocks.toDF(*blocks.columns)
-            .groupBy("block")
-            .cogroup(sent.repartition(self._n_buckets, "block").groupBy("block"))
-            .applyInArrow(lambda block, received: solve_block(block, received, regularisation), _SOLVED_SCHEMA)
-        )
+    def _deliver(self, side: str, parcels: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        blocks, addressed = self._blocks[side], parcels.repartition(self._n_buckets, "block").groupBy("block")
+        # The parcels descend from these very blocks, and a cogroup needs the two sides' columns to be distinct ones.
+        return blocks.toDF(*blocks.columns).groupBy("block").cogroup(addressed).applyInArrow(kernel, schema)
+
+    def relay(self, side: str, parcels: DataFrame, settings: FactorSettings) -> DataFrame:
+        """``as_parcels`` of a ``half_step``. Where no giant has to be added up in between, one kernel does both."""
+        if side in self._giants:
+            return as_parcels(self.half_step(side, parcels, settings))
+        regularisation = settings.regularisation
+
+        def solve_and_pack(block, received):
+            return pack_parcels(solve_block(block, received, regularisation))
+
+        return self._deliver(side, parcels, solve_and_pack, _PARCEL_SCHEMA)
+
+    def half_step(self, side: str, parcels: DataFrame, settings: FactorSettings) -> DataFrame:
+        """The side's ``entity_id``, ``n_ratings``, ``factors`` and ``readers``, from the other side's parcels."""
+        regularisation = settings.regularisation
+
+        def solve(block, received):
+            return solve_block(block, received, regularisation)
+
+        solved = self._deliver(side, parcels, solve, _SOLVED_SCHEMA)
         columns = "entity_id", "n_ratings", "factors", "readers"
         if side not in self._giants:
             return solved.select(*columns)

@@ -1,11 +1,12 @@
 """The factor model and the vector search against dense matrix arithmetic and held-out ratings."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators.factors import FactorModel, FactorTrainer
-from reelkin.operators.kernels import best_products, longest_first
+from reelkin.operators.kernels import as_lists, best_products, longest_first, pack_parcels
 from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
 from reelkin.plans.blend import train_blend
@@ -184,6 +185,21 @@ def test_the_fit_is_plain_alternating_least_squares_under_any_thresholds(
         np.testing.assert_allclose([found[key] for key in expected], list(expected.values()), atol=1e-8)
 
 
+@pytest.mark.parametrize("n_factors", [1, 10, 700])
+def test_parcels_bring_each_vector_once_to_each_reader_in_few_bounded_rows(n_factors):
+    chance = np.random.default_rng(5)
+    ids, vectors = np.arange(2_000) + 2**40, chance.normal(size=(2_000, n_factors))
+    readers = [chance.choice(9, chance.integers(1, 6), replace=False).tolist() for _ in ids]
+    parcels = pack_parcels(pa.table({"entity_id": ids, "factors": as_lists(vectors), "readers": readers})).to_pylist()
+    delivered = []
+    for parcel in parcels:
+        sent = np.frombuffer(parcel["ids"], np.int64)
+        assert parcel["vectors"] == vectors[sent - 2**40].tobytes() and len(parcel["vectors"]) < 9 << 20
+        delivered += [(each, parcel["block"]) for each in sent]
+    assert sorted(delivered) == sorted((each, block) for each, blocks in zip(ids, readers) for block in blocks)
+    assert len(parcels) < 2 * 9
+
+
 def test_a_warm_start_carries_on_from_the_earlier_model_and_takes_in_newcomers(spark, small_dir, model, rated):
     ratings, brief = DataFolder(spark, small_dir).matrix().ratings, FactorSettings(iterations=2)
     trainer = FactorTrainer(ratings)

@@ -7,6 +7,7 @@ import pytest
 from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.joins import lookup
 from reelkin.operators.lift import top_lifts
+from reelkin.operators.rating_blocks import as_parcels
 from reelkin.operators.ratings import raters
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
@@ -50,9 +51,10 @@ def test_neighbours_ratings_are_summed_and_ranked_without_being_shuffled(recomme
 def test_a_half_step_of_the_fit_shuffles_vectors_and_no_ratings(spark, recommender, plan):
     with configured(spark, {ROWS_PER_TASK.setting: 5_000}):
         trainer, settings = FactorTrainer(recommender.matrix.ratings), FactorSettings()
-    movies = trainer.blocks.half_step("movie", trainer.starting_vectors(settings), settings)
+    movies = trainer.blocks.relay("movie", as_parcels(trainer.starting_vectors(settings)), settings)
     text = re.sub(r"#\d+L?", "", plan(trainer.blocks.half_step("user", movies, settings)))
-    assert re.findall(r"Exchange .*\n\W*(.*)", text) == ["Project [block, entity_id, factors]"] * 2
+    shuffled = re.findall(r"Exchange .*\n.*(\[.*\])", text)
+    assert shuffled == ["[block, ids, vectors]"] * 2 and text.count("Exchange") == 2
     assert len(re.findall(r"FileScan .*slots,ratings\].* Bucketed: true", text)) == 2
 
 
@@ -62,7 +64,7 @@ def test_a_vector_goes_once_to_each_block_that_needs_it_and_a_giant_fills_no_blo
         blocks = FactorTrainer(ratings).blocks
     readers = dict(rows_of(blocks.routes("user")))
     assert len(readers[0]) == len(set(readers.pop(0))) == 10 and [*map(len, readers.values())] == [1] * 20_000
-    assert max(rows_of(blocks._blocks["user"].selectExpr("size(ratings)")))[0] < 1.5 * 3_000
+    assert max(rows_of(blocks._blocks["user"].selectExpr("length(ratings) / 8")))[0] < 1.5 * 3_000
 
 
 def test_the_ratings_are_written_once_and_serve_as_the_cells_too(recommender):
