@@ -6,8 +6,8 @@ of a document is to contain ``needed`` of a window's ``n`` shingles, it must con
 the corpus, and a phrase that a third of all documents share produces next to no candidates
 (Chaudhuri, Ganti and Kaushik, ICDE 2006; Xiao, Wang, Lin and Yu, WWW 2008).
 
-The corpus is read once to count the benchmark's shingles and once to probe the index. While the
-index passes its size check it is broadcast, and only verified hits are shuffled. A larger one is joined
+The corpus is read once to count the benchmark's shingles, and once to probe the index and count each text's words.
+While the index passes its size check it is broadcast, and no text is shuffled. A larger one is joined
 through a shuffle, from which a Bloom filter of fixed size keeps the shingles and texts that cannot match.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.rows import KEY, content_key, one_per_key, packed
-from reelkin.llm.words import count_plain_words, plain_words
+from reelkin.llm.words import plain_words
 from reelkin.operators.joins import lookup
 from reelkin.runtime.scratch import materialize
 
@@ -29,6 +29,8 @@ _BYTES_PER_ROW = 96
 _BYTES_PER_ELEMENT = 16
 # Where in a hash the six bits begin that pick each of its bits in a block of the sieve.
 _SIEVE_SHIFTS = (40, 46, 52, 58)
+_ABOUT_DOCUMENT = ["doc_id", *KEY, "n_words", "is_first"]
+_ABOUT_WINDOW = ["passage", "item_ids", "width", "n_shingles", "needed"]
 
 
 @dataclass(frozen=True)
@@ -82,28 +84,34 @@ def _window_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _document_shingles(docs: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
-    """Each ``token`` of each document at its ``place``. ``words`` is passed along by reference, not copied."""
+    """Each ``token`` of each document at its ``place``. ``words`` is passed along by reference, not copied.
+
+    Every row of ``docs``, with or without words, yields exactly one row that ``is_first``.
+    """
+    is_first = (F.col("width") == widths[0]) & (F.coalesce("place", F.lit(0)) == 0)
+    about_document = "doc_id", *KEY, F.size("words").alias("n_words"), is_first.alias("is_first")
     # With an inner explode Spark would add a filter on the words, and so split each text twice.
     return (
-        docs.select(*content_key("doc_id", "text"), plain_words("text").alias("words"))
+        docs.select("doc_id", *content_key("doc_id", "text"), plain_words("text").alias("words"))
         .withColumn("width", F.explode(F.lit(widths)))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .select(*KEY, "words", "place", F.size("words").alias("n_words"), _token("words", "place", matching))
+        .select(*about_document, "words", "place", _token("words", "place", matching))
     )
 
 
-def sift(rows: DataFrame, wanted: DataFrame, name: str, n_blocks: int) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, name: str, n_blocks: int, exempt: Column | bool = False) -> DataFrame:
     """The rows whose hash in the column ``name`` occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
 
     This is a blocked Bloom filter as a table. However much is wanted, at most ``n_blocks`` rows are broadcast.
+    The ``exempt`` rows pass in any case.
     """
     block = F.pmod(name, F.lit(n_blocks)).alias("block")
     places = [F.shiftrightunsigned(name, shift).bitwiseAND(63).cast("int") for shift in _SIEVE_SHIFTS]
     flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     own_bits = reduce(lambda bits, flag: bits.bitwiseOR(flag), flags)
     sieve = wanted.groupBy(block).agg(F.bit_or(own_bits).alias("bits"))
-    probed = rows.select("*", block).join(F.broadcast(sieve), "block")
-    return probed.where(F.col("bits").bitwiseAND(own_bits) == own_bits).select(rows.columns)
+    probed = rows.select("*", block).join(F.broadcast(sieve), "block", "left")
+    return probed.where((F.col("bits").bitwiseAND(own_bits) == own_bits) | exempt).select(rows.columns)
 
 
 def _prefix_index(wanted: DataFrame, n_wanted: int, corpus: DataFrame, matching: Matching) -> DataFrame:
@@ -120,46 +128,54 @@ def _prefix_index(wanted: DataFrame, n_wanted: int, corpus: DataFrame, matching:
     return materialize(ranked.where(in_prefix & F.col("count").isNotNull()).select(wanted.columns))
 
 
+def _stretches(met: DataFrame) -> DataFrame:
+    """The ``stretch`` around each shingle that met a window and leaves room for it. A first row stays without one."""
+    start, length = F.col("place") - F.col("offset"), F.size("passage")
+    long_enough = length <= F.col("n_words")
+    in_position = start.between(0, F.col("n_words") - length)
+    fits = F.isnotnull("offset") & long_enough & in_position
+    stretch = F.when(fits, F.slice("words", start + 1, length)).alias("stretch")
+    return met.where(fits | F.col("is_first")).select(*_ABOUT_DOCUMENT, *_ABOUT_WINDOW, start.alias("start"), stretch)
+
+
 def _probe_by_shuffle(docs: DataFrame, corpus: DataFrame, index: DataFrame, sieve_blocks: int) -> DataFrame:
-    """``corpus`` joined to an index of any size. Shingles travel alone, and then meet their document's ``words``."""
-    likely = materialize(sift(corpus.drop("words"), index, "token", sieve_blocks))
-    probes = materialize(lookup(likely, index, "token"))
+    """The ``_stretches`` for an index of any size. Shingles travel alone, and then meet their document's words."""
+    likely = materialize(sift(corpus.drop("words"), index, "token", sieve_blocks, exempt=F.col("is_first")))
+    probes = materialize(lookup(likely, index, "token").withColumn("is_first", F.lit(False)))
     keyed = docs.select("doc_id", "text", *content_key("doc_id", "text"))
     suspects = sift(keyed, probes, KEY[0], sieve_blocks).drop(*KEY)
     texts = one_per_key(suspects, "doc_id", "text")
-    return texts.select(*KEY, plain_words("row.text").alias("words")).join(probes, KEY)
+    met = texts.select(*KEY, plain_words("row.text").alias("words")).join(probes, KEY)
+    return _stretches(met).unionByName(likely.where("is_first").select(_ABOUT_DOCUMENT), allowMissingColumns=True)
 
 
-def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The stretches of documents that share a prefix shingle with a window and have room for all of it."""
+def _probe(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``candidates``, and for each row of ``docs`` one row that ``is_first``, whether a candidate or not."""
     wanted = materialize(_window_shingles(benchmark, matching))
     n_wanted, widths = wanted.agg(F.count("*"), F.collect_set("width")).first()
     corpus = _document_shingles(docs, widths or [matching.shingle_words], matching)
     index = _prefix_index(wanted, n_wanted, corpus, matching)
 
-    start, length = F.col("place") - F.col("offset"), F.size("passage")
-    long_enough = length <= F.col("n_words")
-    in_position = start.between(0, F.col("n_words") - length)
     elements = F.concat("passage", F.col("item_ids").cast("array<string>"))
     row_bytes = _BYTES_PER_ROW + _BYTES_PER_ELEMENT * F.size(elements) + F.octet_length(F.concat_ws("", elements))
     if (index.agg(F.sum(row_bytes)).first()[0] or 0) <= matching.broadcast_bytes:
-        met = corpus.join(F.broadcast(index), "token")
-    else:
-        met = _probe_by_shuffle(docs, corpus, index, matching.sieve_blocks)
-    return met.where(long_enough & in_position).select(
-        *KEY, *index.columns, start.alias("start"), F.slice("words", start + 1, length).alias("stretch")
-    )
+        return _stretches(corpus.join(F.broadcast(index), "token", "left"))
+    return _probe_by_shuffle(docs, corpus, index, matching.sieve_blocks)
+
+
+def candidates(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The stretches of documents that share a prefix shingle with a window and have room for all of it."""
+    return _probe(docs, benchmark, matching).where(F.isnotnull("stretch")).drop("is_first")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``KEY``, ``item_ids`` and ``place`` for each word of each candidate that holds when compared word for word."""
+def _verified_span() -> Column:
+    """A list of one span, ``start`` to ``last``, if a candidate holds when compared word for word; else null."""
     contained = F.filter(
         F.sequence(F.lit(1), "n_shingles"),
         lambda at: F.slice("stretch", at, "width") == F.slice("passage", at, "width"),
     )
-    places = F.sequence("start", F.col("start") + F.size("passage") - 1)
-    verified = F.explode(F.when(F.size(contained) >= F.col("needed"), places))
-    return candidates(docs, benchmark, matching).select(*KEY, "item_ids", verified.alias("place"))
+    span = F.struct("start", (F.col("start") + F.size("passage") - 1).alias("last"))
+    return F.when(F.size(contained) >= F.col("needed"), F.array(span))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -171,15 +187,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     result, and with an empty benchmark all are clean. Texts of any length are searched whole, other
     columns are ignored, and an empty corpus gives no rows.
     """
-    hit_words = F.sort_array(F.collect_set("place")).alias("hit_words")
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
-    hits = materialize(_hits(docs, benchmark, matching).groupBy(KEY).agg(hit_words, item_ids))
-    sized = docs.select("doc_id", *content_key("doc_id", "text"), count_plain_words("text").alias("n_words"))
+    spans = F.explode_outer(_verified_span()).alias("span")
+    verified = _probe(docs, benchmark, matching).select(*_ABOUT_DOCUMENT, "item_ids", spans)
+    found = materialize(verified.where(F.col("is_first") | F.isnotnull("span")))
+    places = F.transform(F.collect_set("span"), lambda span: F.sequence(span.start, span.last))
+    merged = [
+        F.sort_array(F.array_distinct(F.flatten(parts))).alias(name)
+        for name, parts in {"hit_words": places, "item_ids": F.collect_set("item_ids")}.items()
+    ]
+    hits = materialize(found.where(F.isnotnull("span")).groupBy(KEY).agg(*merged))
+    sized = found.where("is_first").select(_ABOUT_DOCUMENT)
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
     return sized.join(hits, KEY, "left").select("doc_id", "n_words", *lists)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which ``find_contamination`` hits no word, with all their columns whatever their names."""
-    contaminated = materialize(_hits(docs, benchmark, matching).select(KEY).distinct())
+    hits = candidates(docs, benchmark, matching).select(*KEY, F.explode(_verified_span()))
+    contaminated = materialize(hits.select(KEY).distinct())
     return docs.select(packed(), *content_key("doc_id", "text")).join(contaminated, KEY, "left_anti").select("row.*")

@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_BLANK = r"[^\x20\x09-\x0D]"
-# A run of ASCII letters and digits, and of any characters beyond ASCII.
-_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits, and of any characters beyond ASCII. The others are listed one by one, because
+# Java looks single characters up in a table but tests a character against each range in turn.
+_PLAIN_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -33,11 +34,6 @@ def plain_words(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_PLAIN_WORD), 0)
 
 
-def count_plain_words(text: Column | str) -> Column:
-    """The number of ``plain_words``."""
-    return F.regexp_count(or_empty(text), F.lit(_PLAIN_WORD)).cast("long")
-
-
 def stored_bytes(text: Column | str) -> Column:
     """A document's size: the UTF-8 bytes of its text, and one for the separator after it."""
     return F.octet_length(or_empty(text)).cast("long") + 1

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm.decontamination import Matching, candidates, drop_contaminated, find_contamination, sift
+from reelkin.llm.words import plain_words
 from tests.llm.samples import bag, documents, odd_documents, plain, prose, table, with_clashing_columns
 
 BENCHMARK = "item_id long, text string"
@@ -56,6 +57,24 @@ def test_exactly_the_words_of_occurring_windows_are_hit(spark, split_everything,
     assert bag(found.collect()) == bag((doc_id, *found_by_hand(text)) for doc_id, text, *_ in ROWS)
 
 
+def test_the_texts_are_read_twice(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = table(spark, ROWS[-10:])
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), table(spark, ITEMS, BENCHMARK))
+    assert len(found.collect()) == 10 and n_read.value == 2 * 10
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    text = " ".join(f"a{chr(code)}Z" for code in [*range(0x250), 0x2028, 0x1F600])
+    assert table(spark, documents([text])).select(plain_words("text")).first()[0] == plain(text)
+
+
 def test_the_filter_keeps_the_clean_rows_whole(spark):
     docs = with_clashing_columns(table(spark, ROWS))
     kept = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
