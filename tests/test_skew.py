@@ -12,6 +12,7 @@ from reelkin.operators.overlap import Overlaps
 from reelkin.operators.ranking import first_unseen, number_rows, top_rows
 from reelkin.operators.ratings import RatingMatrix, vector_segments
 from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram
+from reelkin.queries.neighbours import neighbour_recommendations, similar_users
 from reelkin.runtime.scratch import materialize
 from tests.helpers import configured, leaf_comparisons, rows_of
 
@@ -167,6 +168,17 @@ def test_users_who_share_one_of_thirty_popular_movies_are_not_paired(spark, pair
     assert sum(pairs_formed) == overlaps[2] + overlaps[3] < overlaps[1] / 8
 
 
+@pytest.mark.parametrize("query", [similar_users, neighbour_recommendations])
+def test_the_whole_jobs_form_a_few_pairs_per_user_where_everyone_rated_three_movies(
+    spark, pairs_formed, tmp_path, query
+):
+    n_users = 4_000
+    log = crowd_of(spark, n_users, "-1, 0, 1").ratings.selectExpr("*", "1L AS ts")
+    log.write.parquet(f"{tmp_path}/ratings.parquet")
+    assert query(spark, str(tmp_path)).select("user_id").distinct().count() > 0.99 * n_users
+    assert 0 < sum(pairs_formed) < 30 * n_users
+
+
 def test_the_approximate_search_forms_a_bounded_number_of_pairs_per_user(spark, pairs_formed):
     for n_users in (2_000, 8_000):
         pairs_formed.clear()
