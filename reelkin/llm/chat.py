@@ -10,6 +10,8 @@ are edited, regenerated or deleted. An event has these columns:
 
 The log is shuffled once. A long conversation is divided into parts of ``turns_per_part`` turns, which
 are folded and rendered apart and whose texts, joined in order, are the whole conversation's.
+Where more messages than that crowd into one part, because their turns are equal or null, they are
+folded one by one across the cluster, numbered in order, and rendered as several *pieces* of the part.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import let, running
 from reelkin.llm.words import or_empty
+from reelkin.operators.joins import lookup
+from reelkin.operators.ranking import number_rows
+from reelkin.runtime.scratch import materialize_measured
 
 # These add their text to the message.
 APPENDING = ("start", "delta")
@@ -49,21 +54,29 @@ def part_of(turn: Column | str, turns_per_part: int = TURNS_PER_PART) -> Column:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
+    """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     Events may come in any order, and one that is delivered twice counts once. Those with an unknown or
     null kind are ignored. A null ``seq`` is the earliest, and ties are ordered by kind, role and text.
     A null text or role is empty. Null ids and turns are values like any other; a null turn has a null part.
     A message of any length is kept whole, other columns are ignored, and an empty log gives no rows.
     """
-    history = F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history")
-    resets = F.transform("history", lambda event, at: F.when(event.kind.isin(*RESETTING), at).otherwise(0))
+    return _fold(_in_parts(events, turns_per_part).repartition("conv_id", "part"))
+
+
+def _in_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
     return (
         events.where(F.col("kind").isin(*APPENDING, *RESETTING))
         .select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
         .withColumn("part", part_of("turn", turns_per_part))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message_id")
+    )
+
+
+def _fold(events: DataFrame) -> DataFrame:
+    history = F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history")
+    resets = F.transform("history", lambda event, at: F.when(event.kind.isin(*RESETTING), at).otherwise(0))
+    return (
+        events.groupBy("conv_id", "part", "turn", "message_id")
         .agg(history)
         .withColumn("live", F.slice("history", F.array_max(resets) + 1, F.size("history")))
         .where(F.col("live")[0].kind != "delete")
@@ -71,14 +84,15 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
             "conv_id",
             "part",
             "turn",
+            "message_id",
             or_empty(F.try_element_at(F.array_compact("history.role"), F.lit(-1))).alias("role"),
             F.concat_ws("", "live.text").alias("text"),
         )
     )
 
 
-def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row for each ``conv_id`` and ``part``, with its ``formatted`` text and ``loss_spans``.
+def render(messages: DataFrame, trained_role: str = "assistant", piece: Column | int = 0) -> DataFrame:
+    """One row for each ``conv_id``, ``part`` and ``piece``, with its ``formatted`` text and ``loss_spans``.
 
     A turn is ``TURN_START``, its role (URL-encoded) on a line of its own, its escaped text and
     ``TURN_END``. The spans (``start``, and ``end`` exclusive, in code points) cover the texts of the
@@ -95,24 +109,40 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
         return F.when(turn.trained, F.struct((end - F.length(turn.body)).alias("start"), end.alias("end")))
 
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    pieces = F.transform("turns", lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END)))
-    turn_ends = running(F.transform("pieces", lambda piece: F.length(piece)), operator.add)
+    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END)))
+    turn_ends = running(F.transform("texts", lambda text: F.length(text)), operator.add)
     return (
-        messages.groupBy("conv_id", "part")
+        messages.withColumn("piece", F.lit(piece).cast("long"))
+        .groupBy("conv_id", "part", "piece")
         .agg(F.transform(ordered, rendered).alias("turns"))
-        .withColumn("pieces", pieces)
+        .withColumn("texts", texts)
         .select(
             "conv_id",
             "part",
-            F.concat_ws("", "pieces").alias("formatted"),
+            "piece",
+            F.concat_ws("", "texts").alias("formatted"),
             F.array_compact(F.zip_with("turns", turn_ends, loss_span)).alias("loss_spans"),
         )
     )
 
 
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``render`` the messages of ``fold_events``. A conversation whose messages were all deleted has no row."""
-    return render(fold_events(events, turns_per_part))
+    """``render`` the messages of ``fold_events``, at most ``turns_per_part`` to a row.
+
+    A conversation's rows follow each other by ``part`` and then ``piece``. One whose messages were all deleted
+    has no row.
+    """
+    # As a struct, a null id or part matches itself.
+    placed = _in_parts(events, turns_per_part).withColumn("home", F.struct("conv_id", "part"))
+    sizes = placed.groupBy("home").agg(F.count_distinct(F.struct("turn", "message_id")).alias("n_messages"))
+    crowded, (n_crowded,) = materialize_measured(sizes.where(F.col("n_messages") > turns_per_part), n=F.count("*"))
+    if not n_crowded:
+        return render(fold_events(events, turns_per_part))
+    ordinary, crowding = (lookup(placed, crowded, "home", how) for how in ("left_anti", "left_semi"))
+    messages = _fold(crowding).withColumn("home", F.struct("conv_id", "part"))
+    numbered = number_rows(messages, ["home"], ["turn", "role", "text", "message_id"])
+    pieces = render(numbered, piece=part_of(F.col("position") - 1, turns_per_part))
+    return render(fold_events(ordinary, turns_per_part)).unionByName(pieces)
 
 
 def read_turns(formatted: Column | str) -> Column:

@@ -12,7 +12,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.chat import format_conversations, part_of, read_loss_texts, read_turns
+from reelkin.llm.chat import (
+    TURNS_PER_PART,
+    fold_events,
+    format_conversations,
+    part_of,
+    read_loss_texts,
+    read_turns,
+    render,
+)
 from reelkin.llm.decontamination import find_contamination
 from reelkin.llm.deobfuscation import KINDS
 from reelkin.llm.licenses import scan_licenses
@@ -34,13 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def _read_back(events: DataFrame) -> DataFrame:
-    """Format the conversations, and parse each rendered part again."""
-    parts = format_conversations(events).withColumn("turns", read_turns("formatted"))
+def _read_back(rendered: DataFrame) -> DataFrame:
+    """Parse each rendered row again."""
+    parts = rendered.withColumn("turns", read_turns("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return parts.select(
         "conv_id",
-        "part",
+        F.struct(F.isnull("part"), "part", "piece").alias("place"),
         F.size("turns").cast("long").alias("n_turns"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         F.concat_ws("", lines).alias("transcript"),
@@ -56,15 +64,16 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     The other conversations are digested where they were rendered.
     """
     events = events.withColumn("conversation", F.struct("conv_id"))
-    n_parts = events.groupBy("conversation").agg(F.count_distinct(F.struct(part_of("turn"))).alias("n"))
-    divided = materialize(n_parts.where(F.col("n") > 1))
-    short, long = (_read_back(lookup(events, divided, "conversation", how)) for how in ("left_anti", "left_semi"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "transcript", "loss")))
+    is_long = (F.count_distinct(F.struct(part_of("turn"))) > 1) | (F.count("*") > TURNS_PER_PART)
+    divided = materialize(events.groupBy("conversation").agg(is_long.alias("is_long")).where("is_long"))
+    short_log, long_log = (lookup(events, divided, "conversation", how) for how in ("left_anti", "left_semi"))
+    short, long = _read_back(render(fold_events(short_log))), _read_back(format_conversations(long_log))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "transcript", "loss")))
     joined = long.groupBy("conv_id").agg(
         *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
         *[F.concat_ws("", in_order[name]).alias(name) for name in ("transcript", "loss")],
     )
-    return joined.unionByName(short.drop("part")).select(
+    return joined.unionByName(short.drop("place")).select(
         "conv_id",
         "n_turns",
         F.sha2("transcript", 256).alias("turns_sha256"),

@@ -1,10 +1,12 @@
 """Folding and rendering of chat logs. All conversations here are made up."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from reelkin.llm.chat import fold_events, format_conversations, read_loss_texts, read_turns
+from reelkin.llm.queries import conversation_digests
 from tests.llm.samples import bag, table, with_clashing_columns
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -75,6 +77,25 @@ def test_nulls_ties_and_extra_columns(spark):
     assert format_conversations(events.limit(0)).collect() == []
 
 
+def test_messages_with_equal_or_null_turns_are_rendered_in_bounded_pieces(spark, split_everything):
+    texts = ["the same"] * 120 + [str(n) for n in range(130)]
+    homes = [(1, 7), (1, None), (None, None)]
+    log = [(*home, n, 0, "start", "user", text) for home in homes for n, text in enumerate(texts)]
+    formatted = format_conversations(table(spark, [*log, (1, 100, 0, 0, "start", "user", "alone")], EVENTS), 100)
+    pieces = {}
+    for conv_id, part, turns in formatted.orderBy("piece").select("conv_id", "part", read_turns("formatted")).collect():
+        pieces.setdefault((conv_id, part), []).append([turn.text for turn in turns])
+    expected = [sorted(texts)[start : start + 100] for start in (0, 100, 200)]
+    assert pieces == {(1, 0): expected, (1, None): expected, (None, None): expected, (1, 1): [["alone"]]}
+
+
+def test_the_digest_of_a_conversation_without_turns_follows_its_pieces_in_order(spark):
+    texts = [str(n) for n in range(2_500)]
+    log = table(spark, [(1, None, n, 0, "start", "assistant", text) for n, text in enumerate(texts)], EVENTS)
+    (row,) = conversation_digests(log).collect()
+    assert (row.n_turns, row.loss_sha256) == (2_500, sha256("".join(sorted(texts)).encode()).hexdigest())
+
+
 def test_the_log_is_shuffled_once_and_stays_in_the_jvm(spark):
     plan = format_conversations(table(spark, [], EVENTS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan
