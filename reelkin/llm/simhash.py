@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.pigeonring import Ring, fingerprint, link_buckets
-from reelkin.llm.rows import KEY, content_key, one_per_key
+from reelkin.llm.rows import KEY, content_key, one_per_key, packed
 from reelkin.llm.words import or_empty
 from reelkin.operators.graph import connected_components
 from reelkin.operators.joins import lookup
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.scratch import materialize, materialize_measured
 
 _BUCKET = ["start", "mask", "bits"]
 _SAMPLED_PER_FULL_BUCKET = 32
@@ -138,6 +138,15 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row of each component: that with the smallest id, null last, and by hash among equal ids.
 
     The components are those of ``near_duplicates``. The rows keep all their columns, whatever their names.
+    Only the keys of the rows that go or repeat are joined, so no text is shuffled while those can be broadcast.
     """
-    firsts = materialize(_grouped(docs, settings).where("is_first").select(KEY)).distinct()
-    return one_per_key(docs, "doc_id", "text").join(firsts, KEY, "left_semi").select("row.*")
+    accompanied = _grouped(docs, settings).where(F.col("component_size") > 1).groupBy(*KEY, "is_first").count()
+    exceptions, (n_repeated,) = materialize_measured(
+        accompanied.where(~F.col("is_first") | (F.col("count") > 1)), n=F.count_if("is_first")
+    )
+    keyed = docs.select(packed(), *content_key("doc_id", "text"))
+    single = lookup(keyed, exceptions.select(KEY), KEY, "left_anti").select("row.*")
+    if not n_repeated:
+        return single
+    repeated = lookup(keyed, exceptions.where("is_first").select(KEY), KEY, "left_semi").select("row.*")
+    return single.union(one_per_key(repeated, "doc_id", "text").select("row.*"))

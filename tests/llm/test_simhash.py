@@ -92,6 +92,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, split_everythin
     )
 
 
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark):
+    texts = [prose(seed, 50) for seed in range(40)]
+    kept = drop_near_duplicates(table(spark, documents(texts + texts[:5])))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(40)]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_duplicates(table(spark, [])).collect() == drop_near_duplicates(table(spark, [])).collect() == []
 
