@@ -28,7 +28,7 @@ from reelkin.operators.hubs import choose_hubs, ids, leaning, with_hub_sums
 from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import number_rows
 from reelkin.runtime.limits import AUDIENCE_CHUNK, LONG_HISTORY, ROWS_PER_TASK, task_count
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.scratch import materialize, materialize_measured
 
 # Two bystanders never pair. With the tiers in this order, what an entity owns is one unbroken run.
 _WANTED, _BYSTANDER, _WANTED_GIANT = 0, 1, 2
@@ -69,19 +69,26 @@ class Overlaps:
         self._link = [*scope, "link"]
         self._spark = cells.sparkSession
         shares = F.sum(1 / F.col("weight"))
-        self._audiences = (
+        audiences = (
             cells.groupBy(self._link)
             .agg(F.count("*").alias("audience"), F.count_if("wanted").alias("n_wanted"), shares.alias("shares"))
             .withColumn("n_pairs", F.col("n_wanted") * (F.col("audience") - (F.col("n_wanted") + 1) / 2))
         )
-        totals = self._audiences.agg(
-            F.sum("audience").alias("cells"),
-            F.sum("shares").alias("entities"),
-            F.sum("n_pairs").alias("pairs"),
-            F.max("audience").alias("largest_audience"),
-            F.sum(F.when(F.col("n_pairs") == 0, F.col("audience"))).alias("idle_cells"),
+        totals = {
+            "cells": F.sum("audience"),
+            "entities": F.sum("shares"),
+            "pairs": F.sum("n_pairs"),
+            "largest_audience": F.max("audience"),
+            "idle_cells": F.sum(F.when(F.col("n_pairs") == 0, F.col("audience"))),
+        }
+        self._audiences, self._totals = materialize_measured(
+            audiences, **{name: F.coalesce(total, F.lit(0)) for name, total in totals.items()}
         )
-        self._totals = totals.fillna(0).first()
+
+    @property
+    def pairs_per_cell(self) -> float:
+        """The cost of ``all_pairs``: how many pairs of cells it would form for each cell of the matrix."""
+        return self._totals.pairs / max(self._totals.cells, 1)
 
     @cached_property
     def hubs(self) -> list[int]:

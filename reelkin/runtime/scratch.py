@@ -14,14 +14,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.runtime.files import glob_literal, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 @cache
@@ -64,6 +67,18 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return table, Row(**{name: observed[name] for name in aggregates})
 
 
+def materialize_counted(frame: DataFrame) -> DataFrame:
+    """``materialize``, after which ``row_count`` knows the table without running a job."""
+    table, (n_rows,) = materialize_measured(frame, n_rows=F.count("*"))
+    _row_counts[table] = n_rows
+    return table
+
+
+def row_count(frame: DataFrame) -> int:
+    """The frame's number of rows, as seen when it was written or else counted now."""
+    return _row_counts[frame] if frame in _row_counts else frame.count()
+
+
 def materialize_bucketed(frame: DataFrame, n_buckets: int, key: str) -> DataFrame:
     """``materialize`` in hash buckets, so that joins and groupings on ``key`` leave these rows where they are.
 
