@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +12,15 @@ from pyspark.sql import functions as F
 from reelkin.operators.joins import for_users
 from reelkin.operators.partners import rank_partners
 from reelkin.operators.ratings import RatingMatrix
-from reelkin.operators.similarity import (
-    both_directions,
-    contending_similarities,
-    exact_similarities,
-    once_per_pair,
-    sampled_similarities,
-)
-from reelkin.runtime.scratch import materialize
+from reelkin.operators.similarity import both_directions, circle_similarities, contending_similarities, pairing_cost
+from reelkin.runtime.scratch import materialize, materialize_counted, row_count
 from reelkin.settings import NeighbourRule
 
 _SHORTFALL_GRADES = 1_000
-_CANDIDATES_PER_NEIGHBOUR = 3
+# Each pass of the approximate search may form this many times the pairs of the first.
+_PASS_BUDGETS = (1, 2, 4)
+# Circles grow by at most this factor, so that a few hopeless users do not use up a pass's budget.
+_WIDENING = 4
 _WITNESS_SHARE = 0.03
 
 
@@ -40,7 +39,8 @@ def nearest_neighbours(
     """
     if similarities is None:
         similarities = contending_similarities(matrix, rule, users)
-    return materialize(ranked_neighbours(for_users(both_directions(similarities), users, skew_of=matrix.ratings), rule))
+    edges = for_users(both_directions(similarities), users, skew_of=matrix.ratings)
+    return materialize_counted(ranked_neighbours(edges, rule))
 
 
 def ranked_neighbours(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
@@ -59,39 +59,44 @@ def _least_active(matrix: RatingMatrix, share: float) -> Column:
     return F.col("n_ratings") <= (longest or 0)
 
 
-def _worst_acceptable_grade(lists: DataFrame, quality: float) -> int:
-    """The highest grade up to which the lists' shortfalls together stay within the margin."""
-    grades = sorted(lists.groupBy("grade").agg(F.sum("shortfall"), F.sum("total")).collect())
-    margin = (1 / quality - 1) * sum(total for _, _, total in grades)
-    spent = accumulate(shortfall for _, shortfall, _ in grades)
-    return max((row.grade for row, so_far in zip(grades, spent) if so_far <= margin), default=0)
+def _good_enough(neighbours: DataFrame, k: int, quality: float) -> DataFrame:
+    """The users with the best lists, as many as together reach ``quality`` of what full lists of ones would."""
+    lists = neighbours.groupBy("user_id").agg((F.sum("similarity") / k).alias("share"))
+    grade = F.ceil((1 - F.col("share")) * _SHORTFALL_GRADES)
+    grades = sorted(lists.groupBy(grade.alias("grade")).agg(F.sum(F.col("share") - quality)).collect())
+    surpluses = accumulate(surplus for _, surplus in grades)
+    worst = max((row.grade for row, so_far in zip(grades, surpluses) if so_far >= 0), default=-1)
+    return materialize(lists.where(grade <= worst).select("user_id"))
 
 
 def approximate_neighbours(
-    matrix: RatingMatrix, k: int = 10, quality: float = 0.95, circle_size: int = 128
+    matrix: RatingMatrix, k: int = 10, quality: float = 0.95, pairs_per_rating: float = 24
 ) -> DataFrame:
     """Nearly the best ``k`` neighbours, with exact similarities that sum to ``quality`` of the best possible.
 
-    Each rating meets about ``circle_size`` others at most, so the work grows with the ratings and not
-    with the square of the audiences. Each user's few best candidates are then scored exactly.
+    Users first search within random circles, so small that at most about ``pairs_per_rating`` pairs are formed
+    for each rating. The work thus grows with the ratings and not with the square of the audiences.
 
-    No similarity exceeds 1, so such a list falls short of the true one by at most ``k`` minus its sum.
-    The smallest shortfalls are accepted while together they stay within the margin; whoever is left,
-    or has found nobody, gets the exact search.
+    No similarity exceeds 1, so no true list sums to more than ``k``. The best lists are accepted while together
+    they come within ``quality`` of that. The other users search again in wider circles, the wider the fewer
+    of them are left. Whoever remains after that, or once it costs no more, gets the exact search, so everyone
+    who has a neighbour gets a list.
     """
-    rule, wider = NeighbourRule(k), NeighbourRule(_CANDIDATES_PER_NEIGHBOUR * k)
-    candidates = once_per_pair(rank_partners(both_directions(sampled_similarities(matrix, circle_size)), wider))
-    first = nearest_neighbours(matrix, rule, similarities=exact_similarities(matrix, materialize(candidates)))
-    lists = materialize(
-        matrix.means.join(first.groupBy("user_id").agg(F.sum("similarity").alias("total")), "user_id", "left")
-        .fillna(0, ["total"])
-        .select("user_id", "total", (k - F.col("total")).alias("shortfall"))
-        .withColumn("grade", F.ceil(F.col("shortfall") / k * _SHORTFALL_GRADES))
-    )
-    remaining = lists.where(F.col("grade") > min(_worst_acceptable_grade(lists, quality), _SHORTFALL_GRADES - 1))
-    if remaining.isEmpty():
-        return first
-    return first.join(remaining, "user_id", "left_anti").unionByName(nearest_neighbours(matrix, rule, users=remaining))
+    rule, doubtful, settled, n_circles = NeighbourRule(k), None, [], 0
+    for budget in _PASS_BUDGETS:
+        fewest_circles = math.ceil(pairing_cost(matrix, doubtful) / (budget * pairs_per_rating))
+        if fewest_circles <= 1:
+            break
+        n_circles = max(fewest_circles, n_circles // _WIDENING)
+        within_circles = circle_similarities(matrix, n_circles, doubtful)
+        found = nearest_neighbours(matrix, rule, users=doubtful, similarities=within_circles)
+        accepted = _good_enough(found, k, quality)
+        settled.append(found.join(accepted, "user_id", "left_semi"))
+        searched = matrix.means.select("user_id") if doubtful is None else doubtful
+        doubtful = materialize_counted(searched.join(accepted, "user_id", "left_anti"))
+        if not row_count(doubtful):
+            return reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.unionByName, settled, nearest_neighbours(matrix, rule, users=doubtful))
 
 
 def without_neighbours(matrix: RatingMatrix, users: DataFrame) -> DataFrame:

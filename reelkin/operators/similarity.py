@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.ratings import deviation
 from reelkin.operators.hub_search import hub_partners
 from reelkin.operators.joins import lookup
-from reelkin.operators.overlap import Overlaps, cosine, pair_sums
+from reelkin.operators.overlap import Overlaps, cosine
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.runtime.concurrency import in_parallel
@@ -104,29 +104,19 @@ def contending_under_any(
     return formed.where(eligible).select(found.columns).union(found)
 
 
-def sampled_similarities(matrix: RatingMatrix, circle_size: int) -> DataFrame:
-    """Rough similarities, from about ``circle_size`` co-raters of each rating at most.
+def pairing_cost(matrix: RatingMatrix, users: DataFrame | None = None) -> float:
+    """How many pairs of ratings ``user_similarities`` would form for each rating in the matrix."""
+    return Overlaps(_user_cells(matrix, users)).pairs_per_cell
 
-    A larger audience is divided into circles by a hash of the user, and users meet only within their
-    circle. The circles of different movies nest, so two users who meet once tend to meet on all they share.
+
+def circle_similarities(matrix: RatingMatrix, n_circles: int, users: DataFrame | None = None) -> DataFrame:
+    """About one in ``n_circles`` of the ``user_similarities``, for that share of their cost.
+
+    Users are dealt into circles by a hash and meet only within their own. Each brings their whole history,
+    so the similarities are exact.
     """
-    n_circles = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.count("*") / circle_size)), F.lit(0))).cast("long")
-    circles = materialize(matrix.ratings.groupBy(F.col("movie_id").alias("link")).agg(n_circles.alias("n_circles")))
-    cells = _user_cells(matrix)
-    circle = F.xxhash64("link", F.pmod(F.xxhash64("entity"), "n_circles"))
-    divided = lookup(cells, circles, "link").withColumn("link", circle).select(cells.columns)
-    return _as_similarities(Overlaps(divided).all_pairs())
-
-
-def exact_similarities(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
-    """The similarities of the given distinct pairs. Each costs the shorter of its two histories."""
-    for end in PAIR_KEY:
-        pairs = lookup(pairs, matrix.means.select("user_id", "n_ratings").toDF(end, f"n_{end}"), end)
-    ends = F.when(F.col("n_user_id") <= F.col("n_other_id"), F.array(*PAIR_KEY)).otherwise(F.array(*PAIR_KEY[::-1]))
-    cells = _user_cells(matrix).select("entity", "link", "value")
-    probes = pairs.select(ends[0].alias("entity"), ends[1].alias("other")).join(cells, "entity")
-    shared = probes.join(cells.toDF("other", "link", "other_value"), ["other", "link"])
-    return _as_similarities(shared.groupBy("entity", "other").agg(*pair_sums()))
+    cells = _user_cells(matrix, users).withColumn("circle", F.pmod(F.xxhash64("entity"), F.lit(n_circles)))
+    return _as_similarities(Overlaps(cells, ["circle"]).all_pairs())
 
 
 def cohort_similarities(matrix: RatingMatrix, members: DataFrame) -> DataFrame:

@@ -186,6 +186,21 @@ def test_the_approximate_search_forms_a_bounded_number_of_pairs_per_user(spark,
         assert sum(pairs_formed) < 100 * n_users
 
 
+def test_poor_lists_are_mended_in_wider_circles_and_not_by_the_exact_search(spark, monkeypatch):
+    n_users, searched_exactly = 2_000, []
+
+    def counted(matrix, rule, users):
+        searched_exactly.append(users.count())
+        return contending_similarities(matrix, rule, users)
+
+    monkeypatch.setattr("reelkin.operators.neighbours.contending_similarities", counted)
+    # The first circles hold about 24 users, too few for most lists.
+    found = approximate_neighbours(crowd_of(spark, n_users), pairs_per_rating=6).toPandas()
+    assert sum(searched_exactly) < 0.05 * n_users
+    assert not found.duplicated(["user_id", "rank"]).any()
+    assert found.similarity.sum() >= 9.5 * found.user_id.nunique() > 9.4 * n_users
+
+
 def test_an_account_that_rated_everything_is_neither_paired_nor_copied(spark):
     ratings = spark.sql(
         f"""SELECT 0L AS user_id, id AS movie_id, 1d + id % 2 * 4 AS rating FROM range({CROWD})
