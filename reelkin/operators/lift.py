@@ -15,7 +15,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.ranking import first_unseen, top_rows
 from reelkin.operators.ratings import RATING_KEY, RatingMatrix
 from reelkin.runtime.limits import LONG_HISTORY, task_count
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.scratch import materialize, materialize_counted, row_count
 
 
 def _opinions(cells: DataFrame) -> DataFrame:
@@ -86,23 +86,28 @@ def _lifts_with_panels(matrix: RatingMatrix, panels: DataFrame, short_sums: Data
     return _liked(mixed, "user_id").unionByName(panel_only.drop("panel", "rank"))
 
 
+def _panels(matrix: RatingMatrix, neighbours: DataFrame) -> DataFrame | None:
+    """The ``panel`` of each user who follows a long history, or ``None`` if nobody does."""
+    limit = LONG_HISTORY.of(matrix.spark)
+    if matrix.longest_history <= limit:
+        return None
+    giants = matrix.means.where(F.col("n_ratings") > limit).select(F.col("user_id").alias("neighbour_id"))
+    following = lookup(neighbours, materialize(giants), "neighbour_id", "left_semi").groupBy("user_id")
+    panels = materialize_counted(following.agg(F.sort_array(F.collect_list("neighbour_id")).alias("panel")))
+    return panels if row_count(panels) else None
+
+
 def top_lifts(matrix: RatingMatrix, neighbours: DataFrame, n: int = 20) -> DataFrame:
     """Each user's ``n`` movies with the highest positive lift, rated ones included.
 
     An account that has rated most of the catalogue is never copied to each of its followers.
     """
     edges = neighbours.select("user_id", "neighbour_id")
-    lengths = matrix.means.select(F.col("user_id").alias("neighbour_id"), "n_ratings")
-    sized = lookup(edges, lengths, "neighbour_id", skew_of=neighbours)
-    is_long = F.col("n_ratings") > LONG_HISTORY.of(matrix.spark)
-    short_rows, n_long = sized.agg(F.sum(F.when(~is_long, F.col("n_ratings"))), F.count_if(is_long)).first()
-    tasks = task_count(matrix.spark, short_rows or 0)
-
-    if n_long == 0:
+    tasks = task_count(matrix.spark, row_count(neighbours) * matrix.co_rater_history)
+    panels = _panels(matrix, neighbours)
+    if panels is None:
         lifts = _liked(_sum_short_histories(matrix, edges, tasks, neighbours), "user_id")
     else:
-        panel = F.sort_array(F.collect_list("neighbour_id")).alias("panel")
-        panels = materialize(sized.where(is_long).groupBy("user_id").agg(panel))
         plain, following = (
             _sum_short_histories(matrix, edges.join(panels, "user_id", how), tasks, neighbours)
             for how in ("left_anti", "left_semi")

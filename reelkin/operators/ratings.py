@@ -11,7 +11,8 @@ from reelkin.functions.ratings import deviation, is_valid, pct_deviation, recenc
 from reelkin.functions.rounding import round9
 from reelkin.operators.joins import hot_key_salt, lookup, note_counts
 from reelkin.operators.ranking import number_rows
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.limits import LONG_HISTORY
+from reelkin.runtime.scratch import materialize, materialize_measured
 from reelkin.settings import DEFAULT_MEAN
 
 RATING_KEY = ["user_id", "movie_id"]
@@ -57,9 +58,11 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def with_stored_mean(rows: DataFrame, stored_means: DataFrame, default_mean: float = DEFAULT_MEAN) -> DataFrame:
+def with_stored_mean(
+    rows: DataFrame, stored_means: DataFrame, default_mean: float = DEFAULT_MEAN, *, skew_of: DataFrame | None = None
+) -> DataFrame:
     """Add ``mean_rating`` from a stored table, and ``is_default`` where the default had to stand in."""
-    joined = lookup(rows, stored_means.select("user_id", "mean_rating"), "user_id", "left")
+    joined = lookup(rows, stored_means.select("user_id", "mean_rating"), "user_id", "left", skew_of=skew_of)
     return joined.withColumns(
         {"is_default": F.col("mean_rating").isNull(), "mean_rating": F.coalesce("mean_rating", F.lit(default_mean))}
     )
@@ -121,6 +124,10 @@ class RatingMatrix:
         ratings: one valid row per user and movie, cheap to scan repeatedly.
         stored_means: means from an earlier run, used in place of fresh ones.
         default_mean: the mean of a user whom ``stored_means`` lacks.
+
+    Attributes:
+        longest_history: the most ratings that one user has.
+        co_rater_history: how many ratings the user behind a random rating has on average, long histories aside.
     """
 
     def __init__(self, ratings: DataFrame, stored_means: DataFrame | None = None, default_mean: float = DEFAULT_MEAN):
@@ -128,7 +135,11 @@ class RatingMatrix:
         means = user_means(self.ratings)
         if stored_means is not None:
             means = with_stored_mean(means.drop("mean_rating"), stored_means, default_mean).drop("is_default")
-        self.means = materialize(means)
+        short = F.when(F.col("n_ratings") <= LONG_HISTORY.of(self.spark), F.col("n_ratings"))
+        self.means, sizes = materialize_measured(
+            means, longest=F.max("n_ratings"), typical=F.sum(F.pow(short, 2)) / F.sum(short)
+        )
+        self.longest_history, self.co_rater_history = sizes.longest or 0, sizes.typical or 0.0
         note_counts(self.ratings, self.means.select("user_id", "n_ratings"))
 
     @classmethod
@@ -140,15 +151,17 @@ class RatingMatrix:
         The ratings are written once, by user and with that user's count and sum, and so serve as ``cells`` too.
         Only a hot account, whose rows are divided among tasks, gets its figures by a join.
         """
-        if stored_means is not None:
-            return cls(rating_triples(log), stored_means, default_mean)
         triples = current_ratings(log).select(*RATING_KEY, "rating")
         salt = hot_key_salt(triples, "user_id", skew_of=log)
         together = Window.partitionBy("user_id") if salt is None else Window.partitionBy("user_id", salt)
         figures = {"n_ratings": F.count("*").over(together), "rating_sum": F.sum("rating").over(together)}
-        table = materialize(triples.withColumns({**figures, "is_whole": F.lit(salt).isNull()}))
-        matrix, is_whole = cls(table), F.col("is_whole")
-        matrix.cells = table.where(is_whole).drop("is_whole").withColumn("mean_rating", _mean())
+        counted = triples.withColumns({**figures, "is_whole": F.lit(salt).isNull()})
+        if stored_means is None:
+            table = materialize(counted).withColumn("mean_rating", _mean())
+        else:
+            table = materialize(with_stored_mean(counted, stored_means, default_mean, skew_of=log).drop("is_default"))
+        matrix, is_whole = cls(table, stored_means, default_mean), F.col("is_whole")
+        matrix.cells = table.where(is_whole).drop("is_whole")
         if salt is not None:
             matrix.cells = matrix.cells.unionByName(matrix.with_means(table.where(~is_whole).select(triples.columns)))
         return matrix

@@ -8,13 +8,13 @@ from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.joins import lookup
 from reelkin.operators.lift import top_lifts
 from reelkin.operators.rating_blocks import as_parcels
-from reelkin.operators.ratings import raters
+from reelkin.operators.ratings import RatingMatrix, raters, rating_triples
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.settings import WITHOUT_FACTORS, FactorSettings
 from reelkin.sources.store import Store
-from tests.helpers import configured, rows_of
+from tests.helpers import SPLIT_EVERYTHING, configured, rows_of
 
 
 @pytest.fixture
@@ -100,3 +100,25 @@ def test_a_batch_of_hundreds_of_users_reads_a_small_share_of_the_stored_ratings(
             assert len(histories.collect()) == 50 * n_users
         scan = histories._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert 50 * n_users <= scan.metrics().apply("numOutputRows").value() < 700 * n_users
+
+
+def test_the_lifts_are_planned_from_observed_sizes_without_a_job(spark, recommender):
+    matrix, neighbours, context = recommender.matrix, recommender.neighbours, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lifts")
+    try:
+        lifts = top_lifts(matrix, neighbours)
+        assert not context.statusTracker().getJobIdsForGroup("lifts")
+        assert lifts.count() and context.statusTracker().getJobIdsForGroup("lifts")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("settings", [{}, SPLIT_EVERYTHING], ids=["whole", "split"])
+def test_ratings_are_written_once_beside_their_stored_means(spark, small_dir, settings):
+    log = DataFolder(spark, small_dir).read("ratings")
+    stored = raters(log).where("user_id % 3 > 0").selectExpr("user_id", "1d + user_id % 4 AS mean_rating")
+    with configured(spark, settings):
+        matrix = RatingMatrix.from_log(log, stored, 2.5)
+        assert set(matrix.cells.inputFiles()) - set(matrix.means.inputFiles()) == set(matrix.ratings.inputFiles())
+        cells = rows_of(matrix.cells)
+    assert cells == rows_of(RatingMatrix(rating_triples(log), stored, 2.5).cells, *matrix.cells.columns)
