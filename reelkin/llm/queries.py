@@ -111,7 +111,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
-        "n_words",
+        F.col("n_words").cast("long"),
         F.size("hit_words").cast("long").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
