@@ -104,6 +104,21 @@ def test_the_search_by_direction_compares_an_ever_smaller_share_of_all_pairs(spa
     assert products[1] < products[0] * 8**1.7 and products[2] < products[1] * 4**1.5
 
 
+def test_among_many_vectors_each_travels_to_a_few_leaves_only(spark, monkeypatch):
+    units, visits, search = directions(5_000, 10), [], PivotTree.search
+
+    def counted(tree, visitors, *rest):
+        visits.append(visitors.count())
+        return search(tree, visitors, *rest)
+
+    monkeypatch.setattr(PivotTree, "search", counted)
+    with configured(spark, {limits.TREE_LEAF.setting: 16}):
+        found = nearest_directions(as_frame(spark, "item_id", dict(enumerate(units))), 10).toPandas()
+    products = found.sort_values(["query_id", "rank"])["product"].to_numpy().reshape(-1, 10)
+    np.testing.assert_allclose(products, -np.sort(-units @ units.T)[:, :10], atol=1e-9)
+    assert sum(visits) < 12 * len(units)
+
+
 def test_a_mass_of_equal_vectors_is_divided_into_bounded_leaves_and_settled_there(spark):
     units = as_frame(spark, "item_id", dict(enumerate([*directions(300, 4), *[np.eye(4)[0]] * 20_000])))
     tree = PivotTree(materialize(units.selectExpr("0L AS node", "*")))
