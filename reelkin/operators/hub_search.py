@@ -28,7 +28,7 @@ from reelkin.functions.vectors import length, unit
 from reelkin.operators.hubs import deviation_on, ids
 from reelkin.operators.joins import count_up, lookup
 from reelkin.operators.kernels import best_on_hubs
-from reelkin.operators.partners import EDGE_COLUMNS, rank_partners
+from reelkin.operators.partners import EDGE_COLUMNS, EDGES_SCHEMA, rank_partners
 from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.runtime.concurrency import in_parallel
@@ -40,7 +40,6 @@ _MOST_LEADING = 12
 _LEADING_SHARE = 1 / 3
 # A user visits shelves once for each base that occurs.
 _MOST_BASES = 16
-_EDGES_SCHEMA = "user_id long, other_id long, n_common long, similarity double"
 _LAST_DECIMAL = 1e-9
 
 
@@ -203,7 +202,7 @@ def _search_by_direction(visits: DataFrame, members: DataFrame, taken: DataFrame
 
     def search(at_leaves: DataFrame) -> DataFrame:
         seekers = at_leaves.select("user_id", "node", "leaning", "barred", "least")
-        return tree.search(materialize(seekers.join(skipped, ["user_id", "node"], "left")), kernel, _EDGES_SCHEMA)
+        return tree.search(materialize(seekers.join(skipped, ["user_id", "node"], "left")), kernel, EDGES_SCHEMA)
 
     if not tree.depth:
         return search(seeking)

@@ -9,6 +9,7 @@ from reelkin.operators.ranking import top_rows
 from reelkin.settings import NeighbourRule
 
 EDGE_COLUMNS = ["user_id", "other_id", "n_common", "similarity"]
+EDGES_SCHEMA = "user_id long, other_id long, n_common long, similarity double"
 
 
 def rank_partners(edges: DataFrame, rule: NeighbourRule) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import deviation
@@ -79,8 +79,9 @@ def contending_similarities(
 ) -> DataFrame:
     """The part of ``user_similarities`` that is needed to rank neighbours exactly under ``rule``.
 
-    It leaves out the pairs that are not eligible, and the mass of pairs who share nothing but blockbusters.
-    Each user's winners among those are searched for without forming the rest.
+    It leaves out the pairs that are not eligible, those that better ones keep off both users' lists, and the mass
+    of pairs who share nothing but blockbusters. Each user's winners among the last are searched for without
+    forming the rest.
     """
     return contending_under_any(matrix, [rule], users)
 
@@ -91,7 +92,24 @@ def contending_under_any(
     """``contending_similarities`` for several rules at once. All but the search among hubs is shared."""
     overlaps, min_common = Overlaps(_user_cells(matrix, users)), min(rule.min_common for rule in rules)
     eligible = (F.col("similarity") > 0) & (F.col("n_common") >= min_common)
-    if any(rule.tie_winners is None for rule in rules) or len(overlaps.hubs) < min_common:
+    if any(rule.tie_winners is None for rule in rules):
+        return _as_similarities(overlaps.pairs_covering(min_common)).where(eligible)
+    if not overlaps.hubs:
+        return once_per_pair(overlaps.best_partners(rules).where(eligible))
+
+    with_hubs, without_hubs = overlaps.split_by_hubs()
+    contending = _contending_with_hubs(with_hubs, rules, eligible)
+    if not without_hubs.pairs_per_cell:
+        return contending
+    served = overlaps.leanings.where("wanted").selectExpr("entity AS other_id")
+    rest = lookup(materialize(without_hubs.best_partners(rules).where(eligible)), served, "other_id", "left_anti")
+    return contending.union(once_per_pair(rest))
+
+
+def _contending_with_hubs(overlaps: Overlaps, rules: Sequence[NeighbourRule], eligible: Column) -> DataFrame:
+    """The wanted users' eligible pairs that share more than hubs, and their winners among the other pairs."""
+    min_common = min(rule.min_common for rule in rules)
+    if len(overlaps.hubs) < min_common:
         return _as_similarities(overlaps.pairs_covering(min_common)).where(eligible)
 
     pairs = _as_similarities(overlaps.pairs_beyond_hubs(), "n_hubs", "hub_similarity")
@@ -100,7 +118,7 @@ def contending_under_any(
     sides = raters.where("wanted").drop("wanted"), raters.drop("user_id", "wanted")
     search = partial(hub_partners, *sides, both_directions(formed), overlaps.hubs)
     searches = [partial(search, rule) for rule in rules if rule.min_common <= len(overlaps.hubs)]
-    found = once_per_pair(reduce(DataFrame.union, in_parallel(matrix.spark, *searches)))
+    found = once_per_pair(reduce(DataFrame.union, in_parallel(formed.sparkSession, *searches)))
     return formed.where(eligible).select(found.columns).union(found)
 
 

@@ -35,6 +35,9 @@ SEARCH_HEAD = Limit("spark.reelkin.searchHead", 250_000)
 # The most vectors in one leaf of a pivot tree.
 TREE_LEAF = Limit("spark.reelkin.treeLeaf", 512)
 
+# A task sums this many terms in arrays for each row that it could produce.
+TERMS_PER_ROW = 8
+
 _SMALLEST_TASK_ROWS = 50_000
 _MOST_TASKS = 1_000_000
 

@@ -9,9 +9,10 @@ from itertools import permutations, product
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators.lift import top_lifts
 from reelkin.operators.neighbours import nearest_neighbours
 from reelkin.operators.ratings import RatingMatrix
-from reelkin.operators.similarity import user_similarities
+from reelkin.operators.similarity import contending_similarities, user_similarities
 from reelkin.queries import holdout
 from reelkin.queries.folder import DataFolder
 from reelkin.runtime import limits
@@ -121,3 +122,26 @@ def test_one_user_s_pairs_are_shared_among_tasks_when_an_audience_exceeds_a_task
         placed = rows_of(pairs.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in placed] == expected
     assert len({row[-1] for row in placed}) > 1
+
+
+SMALL_BLOCKS = {limits.ROWS_PER_TASK.setting: 1_500, limits.LONG_HISTORY.setting: 9}
+
+
+@pytest.mark.parametrize("rule", [NeighbourRule(k=3), NeighbourRule(k=4, min_common=2, keep_ties=True)], ids=str)
+def test_only_the_winning_pairs_leave_the_blocks_where_they_are_summed(spark, rule):
+    ratings = crowd_of(spark, AUDIENCES["thirty"]).ratings
+    crowd = RatingMatrix(ratings.withColumn("user_id", (F.col("user_id") - 150) * 2**55))
+    expected, some = brute_force(crowd.ratings.collect(), rule), crowd.means.where("user_id % 3 = 0")
+    with configured(spark, SMALL_BLOCKS):
+        pairs = materialize(contending_similarities(crowd, rule))
+        theirs = sorted(rows_of(nearest_neighbours(crowd, rule, users=some)))
+    assert crowd.longest_history > 9 and pairs.count() < 2 * rule.k * 300
+    assert_same_rows(sorted(rows_of(nearest_neighbours(crowd, rule, similarities=pairs))), expected)
+    assert_same_rows(theirs, [row for row in expected if row[0] % 3 == 0])
+
+
+def test_lifts_do_not_depend_on_where_a_batch_of_histories_ends(spark, matrix):
+    neighbours = nearest_neighbours(matrix)
+    expected = rows_of(top_lifts(matrix, neighbours))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_same_rows(rows_of(top_lifts(matrix, neighbours)), expected)

@@ -124,6 +124,7 @@ def pairs_formed(monkeypatch):
         monkeypatch.setattr(owner, name, counted)
 
     count_results(Overlaps, "all_pairs")
+    count_results(Overlaps, "best_partners")
     count_results(hub_search, "_search_by_direction")
     count_results(hub_search, "count_up")
     return counts
