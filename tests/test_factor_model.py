@@ -1,5 +1,7 @@
 """The factor model and the vector search against dense matrix arithmetic and held-out ratings."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -299,6 +301,26 @@ def test_tuning_stores_the_setting_with_the_lowest_test_error(spark, small_dir,
     assert FactorSettings(**stored) == FactorSettings(best.n_factors, regularisation=best.regularisation)
 
 
+def test_a_large_trial_gives_its_disk_back_before_the_next_begins(spark, small_dir, tmp_path, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    fit, events, shuffles, tables = FactorTrainer.fit, [], [], []
+
+    def watched(trainer, settings):
+        events.append("begin")
+        shuffles.append({file.name.split("_")[1] for each in folders for file in Path(each).glob("*/shuffle_*.data")})
+        fitted = fit(trainer, settings)
+        events.append("end")
+        tables.extend(fitted.vectors.inputFiles())
+        return fitted
+
+    monkeypatch.setattr(FactorTrainer, "fit", watched)
+    with configured(spark, {limits.ROWS_PER_TASK.setting: 3_000 // spark.sparkContext.defaultParallelism}):
+        tune_model(spark, f"{small_dir}/ratings.parquet", str(tmp_path), [2], [0.1, 0.2], FactorSettings(iterations=5))
+    assert events == ["begin", "end"] * 2
+    assert len(shuffles[1] - shuffles[0]) < 5
+    assert not any(Path(file.removeprefix("file:")).exists() for file in tables)
+
+
 def test_the_blend_beats_the_mean_and_the_neighbours(spark, medium_dir, tmp_path):
     blend = train_blend(spark, f"{medium_dir}/ratings.parquet", f"{medium_dir}/movies.parquet", str(tmp_path))
     expected = f"SELECT user_id, movie_id, predicted AS neighbour_predicted FROM ({holdout.NEIGHBOUR_PREDICTIONS_SQL})"
