@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.lift import top_lifts
 from reelkin.operators.neighbours import nearest_neighbours
+from reelkin.operators.partners import rank_partners, thin_out
 from reelkin.operators.ratings import RatingMatrix
 from reelkin.operators.similarity import contending_similarities, user_similarities
 from reelkin.queries import holdout
@@ -145,3 +146,12 @@ def test_lifts_do_not_depend_on_where_a_batch_of_histories_ends(spark, matrix):
     expected = rows_of(top_lifts(matrix, neighbours))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         assert_same_rows(rows_of(top_lifts(matrix, neighbours)), expected)
+
+
+@pytest.mark.parametrize("rule", [NeighbourRule(), NeighbourRule(k=4, min_common=2, keep_ties=True)], ids=str)
+def test_stored_pairs_are_thinned_out_before_they_are_sorted(spark, rule):
+    columns = "id % 50 AS user_id", "id AS other_id", "1 + id % 3 AS n_common", "xxhash64(id) % 99 / 98 AS similarity"
+    edges = spark.range(2_200_000, numPartitions=1).selectExpr(*columns)
+    thinned = materialize(thin_out(edges, rule))
+    assert thinned.count() == 50 * rule.k
+    assert rows_of(rank_partners(thinned, rule)) == rows_of(rank_partners(edges, rule))
