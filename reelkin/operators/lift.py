@@ -20,6 +20,7 @@ from reelkin.operators.ratings import RATING_KEY, RatingMatrix
 from reelkin.runtime.limits import LONG_HISTORY, TERMS_PER_ROW, task_count
 from reelkin.runtime.scratch import materialize, materialize_counted, row_count
 
+_VOTE = ("neighbour_rating", "pct")
 _SUMS_SCHEMA = "user_id long, movie_ids array<long>, pct_sums array<double>, counts array<long>"
 
 
@@ -41,6 +42,16 @@ def _best_first() -> list[Column]:
     return [F.desc("lift"), F.asc("movie_id")]
 
 
+def _short_histories(matrix: RatingMatrix, *figures: str) -> DataFrame:
+    """Each short history in one row: its ``neighbour_id``, its ``movie_ids`` and a list for each of the ``figures``."""
+    return (
+        _opinions(matrix.cells.where(F.col("n_ratings") <= LONG_HISTORY.of(matrix.spark)))
+        .groupBy("neighbour_id")
+        .agg(F.collect_list(F.struct("movie_id", *figures)).alias("history"))
+        .select("neighbour_id", *[F.col(f"history.{name}").alias(f"{name}s") for name in ("movie_id", *figures)])
+    )
+
+
 def _sum_short_histories(
     matrix: RatingMatrix, edges: DataFrame, tasks: int, neighbours: DataFrame, n: int | None
 ) -> DataFrame:
@@ -49,14 +60,8 @@ def _sum_short_histories(
     Each history travels to its follower packed in one row and is summed there, so only the sums that
     are kept ever become rows.
     """
-    histories = (
-        _opinions(matrix.cells.where(F.col("n_ratings") <= LONG_HISTORY.of(matrix.spark)))
-        .groupBy("neighbour_id")
-        .agg(F.collect_list(F.struct("movie_id", "pct")).alias("history"))
-        .select("neighbour_id", F.col("history.movie_id").alias("movie_ids"), F.col("history.pct").alias("pcts"))
-    )
     return (
-        lookup(edges.repartition(tasks, "user_id"), histories, "neighbour_id", skew_of=neighbours)
+        lookup(edges.repartition(tasks, "user_id"), _short_histories(matrix, "pct"), "neighbour_id", skew_of=neighbours)
         .repartition(tasks, "user_id")
         .sortWithinPartitions("user_id")
         .mapInArrow(partial(sum_histories, n=n), _SUMS_SCHEMA)
@@ -125,12 +130,30 @@ def top_lifts(matrix: RatingMatrix, neighbours: DataFrame, n: int = 20) -> DataF
 
 
 def neighbour_votes(matrix: RatingMatrix, neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For the given user-movie pairs, one row per neighbour who rated the movie.
+    """For the given distinct user-movie pairs, one row per neighbour who rated the movie.
 
     The rows carry the neighbour's columns, their ``neighbour_rating`` and its percent deviation ``pct``.
+    A user's movies travel to a short history as lists of bounded length, so only those that it has become rows.
     """
-    asked = lookup(pairs, neighbours, "user_id")
-    return lookup(asked, _opinions(matrix.cells), ["neighbour_id", "movie_id"])
+    limit, keys = LONG_HISTORY.of(matrix.spark), pairs.select(RATING_KEY)
+    busy = materialize(keys.groupBy("user_id").count().where(F.col("count") > limit))
+    page = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("count") / limit)).alias("page")
+    lists = lookup(keys, busy, "user_id", "left").groupBy("user_id", page).agg(F.collect_set("movie_id").alias("asked"))
+    sent = neighbours.join(lists.hint("merge"), "user_id")
+    at = F.array_position("movie_ids", F.col("movie_id")).cast("int")
+    votes = (
+        lookup(sent, _short_histories(matrix, *_VOTE), "neighbour_id", skew_of=neighbours)
+        .withColumn("movie_id", F.explode(F.array_intersect("movie_ids", "asked")))
+        .select(*neighbours.columns, "movie_id", *[F.element_at(f"{name}s", at).alias(name) for name in _VOTE])
+    )
+    if matrix.longest_history > limit:
+        is_long = F.col("n_ratings") > limit
+        giants = materialize(matrix.means.where(is_long).selectExpr("user_id AS neighbour_id"))
+        following = lookup(neighbours, giants, "neighbour_id", "left_semi").join(lists.hint("merge"), "user_id")
+        asked = following.withColumn("movie_id", F.explode("asked")).drop("asked", "page")
+        theirs = lookup(asked, _opinions(matrix.cells.where(is_long)), ["neighbour_id", "movie_id"])
+        votes = votes.unionByName(theirs)
+    return votes if pairs.columns == keys.columns else pairs.join(votes, RATING_KEY)
 
 
 def lifted_mean() -> Column:

@@ -176,7 +176,7 @@ def sweep_neighbour_counts(
     axes = ["k", "min_common"]
     by_overlap = in_parallel(holdout.spark, *[partial(neighbours, rule) for rule in rules])
     lifts = (
-        neighbour_votes(train, reduce(DataFrame.unionByName, by_overlap), holdout.test)
+        neighbour_votes(train, reduce(DataFrame.unionByName, by_overlap), holdout.test.select(RATING_KEY))
         .select("*", each_of(k=counts))
         .where(F.col("rank") <= F.col("k"))
         .groupBy(*axes, *RATING_KEY)

@@ -6,12 +6,12 @@ import pytest
 
 from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.joins import lookup
-from reelkin.operators.lift import top_lifts
+from reelkin.operators.lift import neighbour_votes, top_lifts
 from reelkin.operators.rating_blocks import as_parcels
 from reelkin.operators.ratings import RatingMatrix, raters, rating_triples
 from reelkin.operators.similarity import user_similarities
 from reelkin.queries.folder import DataFolder
-from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
+from reelkin.runtime.limits import HOT_KEY_ROWS, LONG_HISTORY, ROWS_PER_TASK
 from reelkin.settings import WITHOUT_FACTORS, FactorSettings
 from reelkin.sources.store import Store
 from tests.helpers import SPLIT_EVERYTHING, configured, rows_of
@@ -48,6 +48,17 @@ def test_neighbours_ratings_are_summed_and_ranked_without_being_shuffled(recomme
     assert "WindowGroupLimit" in after_unpacking and "Exchange" not in after_unpacking
 
 
+def test_a_movie_that_a_neighbour_has_not_rated_is_not_shuffled_as_a_row(spark, recommender, plan):
+    matrix, neighbours = recommender.matrix, recommender.neighbours
+    pairs = matrix.ratings.select("user_id", "movie_id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not re.search(r"hashpartitioning\([^)]*movie_id", plan(neighbour_votes(matrix, neighbours, pairs)))
+    theirs = matrix.ratings.toDF("neighbour_id", "movie_id", "neighbour_rating")
+    expected = pairs.join(neighbours, "user_id").join(theirs, ["neighbour_id", "movie_id"])
+    with configured(spark, {LONG_HISTORY.setting: 60}):
+        assert rows_of(neighbour_votes(matrix, neighbours, pairs), *expected.columns) == rows_of(expected)
+
+
 def test_a_half_step_of_the_fit_shuffles_vectors_and_no_ratings(spark, recommender, plan):
     with configured(spark, {ROWS_PER_TASK.setting: 5_000}):
         trainer, settings = FactorTrainer(recommender.matrix.ratings), FactorSettings()
