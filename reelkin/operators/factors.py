@@ -17,7 +17,7 @@ from reelkin.operators.kernels import as_lists, as_matrix, normal_equations, run
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.rating_blocks import OPPOSITE, RatingBlocks, as_parcels, solve_sums
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
-from reelkin.runtime.scratch import materialize
+from reelkin.runtime.scratch import materialize, releasing_shuffles
 from reelkin.settings import FactorSettings
 
 # The vectors are written after this many half-steps, which is the most that a lost executor can cost.
@@ -121,11 +121,12 @@ class FactorTrainer:
         """Fit one model for all users, as scratch tables. From an earlier model, a few iterations will do."""
         parcels, vectors = as_parcels(self.starting_vectors(settings, start)), {}
         steps = [*OPPOSITE] * settings.iterations
-        for done, side in enumerate(steps, 1):
-            if done % _STEPS_PER_WRITE == 0 or done >= len(steps) - 1:
-                vectors[side] = materialize(self.blocks.half_step(side, parcels, settings))
-                parcels = as_parcels(vectors[side])
-            else:
-                parcels = self.blocks.relay(side, parcels, settings)
+        with releasing_shuffles(parcels.sparkSession):
+            for done, side in enumerate(steps, 1):
+                if done % _STEPS_PER_WRITE == 0 or done >= len(steps) - 1:
+                    vectors[side] = materialize(self.blocks.half_step(side, parcels, settings))
+                    parcels = as_parcels(vectors[side])
+                else:
+                    parcels = self.blocks.relay(side, parcels, settings)
         users, movies = (vectors[side].select(F.lit(side).alias("side"), "*") for side in ("user", "movie"))
         return FactorModel(users.unionByName(movies).drop("readers"), settings, self.blocks.n_vectors)

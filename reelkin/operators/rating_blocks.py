@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.joins import lookup, note_counts
 from reelkin.operators.kernels import as_lists, as_matrix, pack_block, pack_parcels, ridge_solutions, solve_block
 from reelkin.runtime.concurrency import in_parallel
-from reelkin.runtime.limits import HOT_KEY_ROWS, task_count
+from reelkin.runtime.limits import HOT_KEY_ROWS, RATINGS_PER_BLOCK, task_count
 from reelkin.runtime.scratch import materialize, materialize_bucketed, materialize_measured
 from reelkin.settings import FactorSettings
 
@@ -80,7 +80,7 @@ def _block_numbers(spark: SparkSession, n_blocks: int) -> Callable[[Column], Col
 
 
 class RatingBlocks:
-    """Both sides' blocks of about ``ROWS_PER_TASK`` ratings, as bucketed scratch tables."""
+    """Both sides' blocks of up to about ``RATINGS_PER_BLOCK`` ratings, as bucketed scratch tables."""
 
     def __init__(self, ratings: DataFrame):
         spark, count = ratings.sparkSession, F.col("count")
@@ -94,7 +94,7 @@ class RatingBlocks:
         )
         self.n_vectors = {side: sizes[side] for side in OPPOSITE}
         self.n_ratings = (sizes.both_sides or 0) // 2
-        n_blocks = task_count(spark, self.n_ratings)
+        n_blocks = task_count(spark, self.n_ratings, RATINGS_PER_BLOCK)
         self._n_buckets = min(n_blocks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
         placed, number = ratings.select("user_id", "movie_id", "rating"), _block_numbers(spark, n_blocks)

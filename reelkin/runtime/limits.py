@@ -24,6 +24,9 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.reelkin.hotKeyRows", 50_000)
 # Rows that one task should produce in a step that multiplies its input.
 ROWS_PER_TASK = Limit("spark.reelkin.rowsPerTask", 1_000_000)
+# Ratings in one block of the factor fit. Unless the setting is made, blocks are larger than other tasks: they hold
+# packed numbers, and every further block is one more place to which most vectors must be sent in every half-step.
+RATINGS_PER_BLOCK = Limit(ROWS_PER_TASK.setting, 3_000_000)
 # Raters of one movie that are packed into one row.
 AUDIENCE_CHUNK = Limit("spark.reelkin.audienceChunk", 2_048)
 # The busiest movies (or users) are hubs if together they form more pairs than this per rating in the table.
@@ -42,14 +45,14 @@ _SMALLEST_TASK_ROWS = 50_000
 _MOST_TASKS = 1_000_000
 
 
-def task_count(spark: SparkSession, rows: float) -> int:
+def task_count(spark: SparkSession, rows: float, per_task: Limit = ROWS_PER_TASK) -> int:
     """Partitions for a step that will produce about ``rows`` rows.
 
     Adaptive execution sizes partitions by the bytes going in, which says little about a step that
     multiplies its rows, so such steps ask for a count of their own.
     """
     to_fill_cluster = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _SMALLEST_TASK_ROWS))
-    to_fit_memory = math.ceil(rows / ROWS_PER_TASK.of(spark))
+    to_fit_memory = math.ceil(rows / per_task.of(spark))
     return min(max(1, to_fill_cluster, to_fit_memory), _MOST_TASKS)
 
 

@@ -301,13 +301,24 @@ def test_tuning_stores_the_setting_with_the_lowest_test_error(spark, small_dir,
     assert FactorSettings(**stored) == FactorSettings(best.n_factors, regularisation=best.regularisation)
 
 
-def test_a_large_trial_gives_its_disk_back_before_the_next_begins(spark, small_dir, tmp_path, monkeypatch):
+def shuffles_on_disk(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file.name.split("_")[1] for each in folders for file in Path(each).glob("*/shuffle_*.data")}
+
+
+def test_a_fit_leaves_no_shuffle_files_and_no_changed_setting(spark, small_dir):
+    trainer = FactorTrainer(DataFolder(spark, small_dir).matrix().ratings)
+    shuffles, settings = shuffles_on_disk(spark), spark.conf.getAll
+    trainer.fit(FactorSettings(iterations=3))
+    assert shuffles_on_disk(spark) <= shuffles and spark.conf.getAll == settings
+
+
+def test_a_large_trial_gives_its_disk_back_before_the_next_begins(spark, small_dir, tmp_path, monkeypatch):
     fit, events, shuffles, tables = FactorTrainer.fit, [], [], []
 
     def watched(trainer, settings):
         events.append("begin")
-        shuffles.append({file.name.split("_")[1] for each in folders for file in Path(each).glob("*/shuffle_*.data")})
+        shuffles.append(shuffles_on_disk(spark))
         fitted = fit(trainer, settings)
         events.append("end")
         tables.extend(fitted.vectors.inputFiles())
