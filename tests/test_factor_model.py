@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.operators.factors import FactorModel, FactorTrainer
+from reelkin.operators.joins import meet
 from reelkin.operators.kernels import as_lists, best_products, longest_first, pack_parcels
 from reelkin.operators.pivot_tree import PivotTree
 from reelkin.operators.vector_search import nearest_directions, shortlisted_products, top_products
@@ -87,6 +88,26 @@ def test_the_shuffled_search_is_exact_with_zero_and_repeated_vectors(spark, spli
     assert_best_lists(rows_of(found), queries, items, n)
 
 
+def test_only_queries_that_could_gain_go_beyond_the_head_and_to_few_slabs(spark, monkeypatch):
+    chance, visitors = np.random.default_rng(6), []
+    items = chance.normal(size=(4_000, 10)) + 6 * np.eye(10)[0]
+    queries = np.vstack([chance.normal(size=(300, 10)) + 6 * np.eye(10)[0], -np.eye(10)[:1]])
+
+    def counted(visits, *rest):
+        visitors.extend(query for (query,) in rows_of(visits, "query_id"))
+        return meet(visits, *rest)
+
+    monkeypatch.setattr("reelkin.operators.vector_search.meet", counted, raising=False)
+    frames = as_frame(spark, "query_id", dict(enumerate(queries))), as_frame(spark, "item_id", dict(enumerate(items)))
+    with configured(spark, {limits.SEARCH_HEAD.setting: 250, limits.HOT_KEY_ROWS.setting: 40}):
+        assert_best_lists(rows_of(top_products(*frames, 10)), dict(enumerate(queries)), dict(enumerate(items)), 10)
+    _, by_length = longest_first(np.arange(len(items)), items)
+    needed = np.sort(queries @ by_length[:250].T)[:, -10] / np.linalg.norm(queries, axis=1)
+    longest_of_slabs = np.linalg.norm(by_length[250::250], axis=1)
+    assert sorted(visitors) == np.nonzero(longest_of_slabs > needed[:, None])[0].tolist()
+    assert 15 < len(visitors) < len(queries)
+
+
 def directions(size, n_dimensions):
     spread = np.random.default_rng(4).normal(size=(size, n_dimensions))
     return spread / np.linalg.norm(spread, axis=1, keepdims=True)
