@@ -86,6 +86,11 @@ def test_scoring_stays_in_the_jvm_and_needs_no_shuffle_of_its_own(recommender, p
     assert not re.search("Python|Arrow|hashpartitioning", plan(recommender.scored_profiles()))
 
 
+def test_proposals_meet_the_scored_profiles_as_one_list_per_user(spark, recommender, plan):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not re.search(r"hashpartitioning\(user_id#\d+L, movie_id", plan(recommender.user_errors()))
+
+
 def test_a_table_is_broadcast_only_within_the_session_s_limit(spark, recommender, plan):
     matrix = recommender.matrix
     assert "BroadcastHashJoin" in plan(lookup(matrix.ratings, matrix.means, "user_id"))
