@@ -11,6 +11,7 @@ from reelkin.operators.catalogue import genre_lists, in_catalogue
 from reelkin.operators.joins import for_users, lookup
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.ratings import RATING_KEY, RatingMatrix
+from reelkin.runtime.limits import LONG_HISTORY
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import DEFAULT_PROFILE_SIZE, Scoring
 
@@ -40,10 +41,16 @@ def _affinities(entries: DataFrame, feature: str) -> DataFrame:
     )
 
 
-def genre_affinities(profiles: DataFrame, movies: DataFrame) -> DataFrame:
-    """How far above their own mean each user rates each genre of their profile, in percent."""
-    entries = lookup(profiles, genre_lists(movies), "movie_id").withColumn("genre", F.explode("genre_list"))
-    return _affinities(entries, "genre")
+def genre_affinities(profiles: DataFrame, movies: DataFrame, size: int | None = None) -> DataFrame:
+    """How far above their own mean each user rates each genre of their profile, in percent.
+
+    Profiles of a known, modest ``size`` are gathered by user before their genres become rows. That one
+    shuffle then serves ``pack_tastes`` too.
+    """
+    rated = lookup(profiles, genre_lists(movies), "movie_id")
+    if size is not None and size <= LONG_HISTORY.of(profiles.sparkSession):
+        rated = rated.repartition("user_id")
+    return _affinities(rated.withColumn("genre", F.explode("genre_list")), "genre")
 
 
 def tag_affinities(profiles: DataFrame, movie_tags: DataFrame) -> DataFrame:

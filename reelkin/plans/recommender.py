@@ -70,7 +70,8 @@ class Recommender:
     def tastes(self) -> DataFrame:
         """Each user's mean and genre affinities."""
         means = for_users(self.matrix.means, self._users)
-        return materialize(pack_tastes(means, genre_affinities(self.profiles, self.movies)))
+        affinities = genre_affinities(self.profiles, self.movies, self.settings.profile_size)
+        return materialize(pack_tastes(means, affinities))
 
     @cached_property
     def neighbours(self) -> DataFrame:
