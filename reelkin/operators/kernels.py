@@ -48,6 +48,26 @@ def from_bytes(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_numpy()), dtype)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers without the high bytes that none of them uses, compressed byte place by byte place."""
+    width = max(1, (int(numbers.view(np.uint64).max()).bit_length() + 7) // 8)
+    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
+    frames = [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
+    return b"".join([np.array(planes.shape, np.int32).tobytes(), *frames])
+
+
+def unsqueezed(column: pa.ChunkedArray) -> np.ndarray:
+    """The numbers in a column of ``squeezed``, one after another."""
+    pieces = [(*np.frombuffer(piece, np.int32, 2).tolist(), piece[8:]) for piece in column.to_pylist()]
+    numbers, first = np.zeros((sum(n for _, n, _ in pieces), 8), np.uint8), 0
+    for width, n, packed in pieces:
+        planes = np.frombuffer(pa.decompress(packed, width * n, "zstd"), np.uint8).reshape(width, n)
+        for place, plane in enumerate(planes):
+            numbers[first : first + n, place] = plane
+        first += n
+    return numbers.view(np.int64).ravel()
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of rows with equal keys begins."""
     return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
@@ -119,16 +139,26 @@ def pack_parcels(vectors: pa.Table) -> pa.Table:
     return pa.Table.from_batches(parcels)
 
 
+def sealed_parcels(vectors: pa.Table) -> pa.Table:
+    """``pack_parcels`` with ``squeezed`` contents. No bit is lost."""
+    parcels = pack_parcels(vectors)
+    contents = {
+        name: [squeezed(np.frombuffer(raw.as_buffer(), np.int64)) for raw in parcels[name]]
+        for name in ("ids", "vectors")
+    }
+    return pa.table({"block": parcels["block"], **contents})
+
+
 def solve_block(block: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
-    """The ``factors`` of a packed block's entities, from parcels with just the vectors that its ratings name.
+    """The ``factors`` of a packed block's entities, from sealed parcels with just the vectors that its ratings name.
 
     An entity that has ratings in other blocks too gets its unsolved system instead.
     """
     entities = pa.table({name: block[name][0].values for name in ("entity_id", "n_ratings", "is_whole", "readers")})
     counts, is_whole = entities["n_ratings"].to_numpy(), entities["is_whole"].to_numpy()
     slots, ratings = from_bytes(block["slots"], np.int32), from_bytes(block["ratings"], np.float64)
-    ids = from_bytes(parcels["ids"], np.int64)
-    known = from_bytes(parcels["vectors"], np.float64).reshape(len(ids), -1)[ids.argsort()]
+    ids = unsqueezed(parcels["ids"])
+    known = unsqueezed(parcels["vectors"]).view(np.float64).reshape(len(ids), -1)[ids.argsort()]
     offsets, parts = np.append(0, counts.cumsum()), []
     for first, end in pairwise([*run_starts(np.arange(len(counts)) // _SYSTEMS_AT_ONCE, is_whole), len(counts)]):
         own = slice(offsets[first], offsets[end])

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.kernels import run_starts
+from reelkin.operators.kernels import run_starts, squeezed, unsqueezed
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,7 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
 
 
-def _stable_order(keys: np.ndarray) -> np.ndarray:
+def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of natural numbers. A plain sort is much faster, if each key has room for its place."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
@@ -44,7 +44,7 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
-def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and each id's place among them."""
     encoded = pa.array(ids).dictionary_encode()
     distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
@@ -59,25 +59,6 @@ def _among_first(groups: np.ndarray, n: int | None) -> np.ndarray:
     return is_first
 
 
-def _squeezed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers without the high bytes that none of them uses, compressed byte place by byte place."""
-    width = max(1, (int(numbers.view(np.uint64).max()).bit_length() + 7) // 8)
-    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
-    return np.array(planes.shape, np.int32).tobytes() + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
-
-
-def _unsqueezed(column: pa.ChunkedArray) -> np.ndarray:
-    """The numbers in a column of ``_squeezed``, one after another."""
-    pieces = [(*np.frombuffer(piece, np.int32, 2).tolist(), piece[8:]) for piece in column.to_pylist()]
-    numbers, first = np.zeros((sum(n for _, n, _ in pieces), 8), np.uint8), 0
-    for width, n, packed in pieces:
-        planes = np.frombuffer(pa.decompress(packed, width * n, "zstd"), np.uint8).reshape(width, n)
-        for place, plane in enumerate(planes):
-            numbers[first : first + n, place] = plane
-        first += n
-    return numbers.view(np.int64).ravel()
-
-
 def pack_audiences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From all cells of some links, a parcel for each ``block`` with the audiences that its entities have to meet.
 
@@ -108,13 +89,13 @@ def pack_audiences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         their_roles[(blocks[sent] != reader) & (their_roles != GIANT)] = LISTED
         parts = {"sizes": sizes[chosen], "flips": flips, "roles": their_roles}
         parts |= {name: numbers[sent] for name, numbers in zip(cells.column_names[4:], carried)}
-        contents = {name: [_squeezed(numbers)] for name, numbers in parts.items()}
+        contents = {name: [squeezed(numbers)] for name, numbers in parts.items()}
         yield pa.record_batch({"block": np.array([reader], np.int32), "last_id": ids[sent[-1:]], **contents})
 
 
 def _winners(owners: np.ndarray, billionths: np.ndarray, n_common: np.ndarray, rules: Rules) -> np.ndarray:
     """The rows that are neighbours under any of the rules. An owner's partners come by ascending id."""
-    best_first = _stable_order(owners * (_BILLION + 1) + billionths)[::-1]
+    best_first = stable_order(owners * (_BILLION + 1) + billionths)[::-1]
     wins = np.zeros(len(owners), bool)
     for k, min_common, keep_ties in rules:
         rows = best_first if min_common == 1 else best_first[n_common[best_first] >= min_common]
@@ -126,7 +107,7 @@ def _winners(owners: np.ndarray, billionths: np.ndarray, n_common: np.ndarray, r
 
 def _positive_pairs(keys: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
     """The keys whose terms have a positive cosine, with that cosine in billionths and the number of terms."""
-    order = _stable_order(keys)
+    order = stable_order(keys)
     keys, own, other = keys[order], own[order], other[order]
     is_first = np.append(True, keys[1:] != keys[:-1])
     pair_of, starts = is_first.cumsum() - 1, np.append(np.flatnonzero(is_first), len(keys))
@@ -140,22 +121,22 @@ def _positive_pairs(keys: np.ndarray, own: np.ndarray, other: np.ndarray) -> tup
 
 def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, ...]:
     """The audiences' starts and sizes, their members' roles, the distinct ids, and each member's place among those."""
-    sizes, roles = _unsqueezed(parcels["sizes"]), _unsqueezed(parcels["roles"]).astype(np.int8)
-    flips = _unsqueezed(parcels["flips"])
+    sizes, roles = unsqueezed(parcels["sizes"]), unsqueezed(parcels["roles"]).astype(np.int8)
+    flips = unsqueezed(parcels["flips"])
     ends = np.cumsum([np.frombuffer(piece.as_buffer(), np.int32, 2)[1] for piece in parcels["flips"]])
     flips[ends[:-1]] ^= parcels["last_id"].to_numpy()[:-1]
-    return sizes.cumsum() - sizes, sizes, roles, *_numbered(np.bitwise_xor.accumulate(flips, out=flips))
+    return sizes.cumsum() - sizes, sizes, roles, *numbered(np.bitwise_xor.accumulate(flips, out=flips))
 
 
 def _search_block(parcels: pa.Table, rules: Rules) -> Iterator[tuple[np.ndarray, ...]]:
     starts, sizes, roles, ids, members = _unpacked(parcels)
-    values = _unsqueezed(parcels["value"]).byteswap(inplace=True).view(np.float64)
+    values = unsqueezed(parcels["value"]).byteswap(inplace=True).view(np.float64)
     giants, is_giant, is_seeker = np.flatnonzero(roles == GIANT), np.zeros(len(ids), bool), np.zeros(len(ids), bool)
     is_giant[members[giants]], is_seeker[members[roles == SEEKER]] = True, True
     n_giants = np.bincount(starts.searchsorted(giants, "right") - 1, minlength=len(sizes))
 
     own = np.flatnonzero(roles >= WITNESS)
-    own = own[_stable_order(members[own])]
+    own = own[stable_order(members[own])]
     links = starts.searchsorted(own, "right") - 1
     lengths = np.where(roles[own] == SEEKER, sizes[links], n_giants[links])
     owner_starts = run_starts(members[own])
@@ -193,9 +174,9 @@ def sum_as_of(batches: Iterator[pa.RecordBatch], min_common: int, n_ties: int |
     rows = pa.Table.from_batches(held)
     parcels, moments = rows.filter(rows["moment"].is_null()), rows["moment"].drop_null().combine_chunks()
     starts, sizes, roles, ids, members = _unpacked(parcels)
-    halves, sides, n_before, n_after = (_unsqueezed(parcels[name]) for name in DATED)
+    halves, sides, n_before, n_after = (unsqueezed(parcels[name]) for name in DATED)
     own = np.flatnonzero(roles == SEEKER)
-    own = own[_stable_order(members[own])]
+    own = own[stable_order(members[own])]
     links = starts.searchsorted(own, "right") - 1
     users, owners, passed, left = (column.to_numpy() for column in moments.flatten())
     lows, highs = (ids[members[own]].searchsorted(owners, end) for end in ("left", "right"))
@@ -217,7 +198,7 @@ def sum_as_of(batches: Iterator[pa.RecordBatch], min_common: int, n_ties: int |
         if not len(terms):
             continue
         keys = (at - first) * len(ids) + others
-        terms = terms[_stable_order(keys[terms])]
+        terms = terms[stable_order(keys[terms])]
         pair_starts = run_starts(keys[terms])
         n_common, heads = np.diff(pair_starts, append=len(terms)), terms[pair_starts]
         is_kept = n_common >= max(min_common, 2)
@@ -233,8 +214,8 @@ def sum_as_of(batches: Iterator[pa.RecordBatch], min_common: int, n_ties: int |
 
 
 def _best_edges(edges: pa.RecordBatch, rules: Rules) -> pa.RecordBatch:
-    by_id = _stable_order(_numbered(edges["other_id"].to_numpy())[1])
-    owners, grades = (_numbered(edges[name].to_numpy())[1][by_id] for name in ("user_id", "similarity"))
+    by_id = stable_order(numbered(edges["other_id"].to_numpy())[1])
+    owners, grades = (numbered(edges[name].to_numpy())[1][by_id] for name in ("user_id", "similarity"))
     return edges.take(by_id[_winners(owners, grades, edges["n_common"].to_numpy()[by_id], rules)])
 
 
@@ -258,8 +239,8 @@ def _best_sums(sums: Sequence[np.ndarray], n: int | None) -> Iterator[pa.RecordB
     if n is not None:
         lifts = np.floor(pct_sums / counts * _BILLION + 0.5)
         rows = np.flatnonzero(lifts > 0)
-        grades, places = _numbered(-lifts[rows])
-        rows = rows[_stable_order(_numbered(users[rows])[1] * len(grades) + places)]
+        grades, places = numbered(-lifts[rows])
+        rows = rows[stable_order(numbered(users[rows])[1] * len(grades) + places)]
         rows = rows[_among_first(users[rows], n)]
     if len(rows):
         starts = run_starts(users[rows], np.arange(len(rows)) // _TERMS_AT_ONCE)
@@ -277,9 +258,9 @@ def sum_histories(batches: Iterator[pa.RecordBatch], n: int | None) -> Iterator[
         movies, pcts = (batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("movie_ids", "pcts"))
         users = np.repeat(batch["user_id"].to_numpy(), batch["pcts"].value_lengths())
         users, movies, pcts, counts = map(np.concatenate, zip(unfinished, (users, movies, pcts, np.ones_like(movies))))
-        titles, places = _numbered(movies)
+        titles, places = numbered(movies)
         keys = np.append(0, users[1:] != users[:-1]).cumsum() * len(titles) + places
-        order = _stable_order(keys)
+        order = stable_order(keys)
         starts = run_starts(keys[order])
         sums = [column[order[starts]] for column in (users, movies)]
         # A null term, which arrives as NaN, is left out of a sum unless that has no other.

@@ -1,10 +1,13 @@
 """The ratings as alternating least squares reads them: stored once in blocks, with only the vectors on the move.
 
-Each side has its own copy of the ratings, in blocks by a hash of its ids. Beside each id a block records its
+Each side has its own copy of the ratings, in blocks by id. Beside each id a block records its
 *readers*: the blocks of the other side that hold one of its ratings. A half-step sends each vector once to each
 of its readers, where it meets the block in the block's own bucket, and solves that block's ids there.
 (Blocks and routing: Zhou, Wilkinson, Schreiber and Pan, AAIM 2008.)
 
+In a large table, users and movies that belong together share their blocks, so that a vector has few readers
+however many blocks there are; see ``placement``. A small table is dealt out by a hash of the ids.
+
 The vectors that one block sends to another travel together as a *parcel* of raw bytes, and a block's ratings are
 stored as raw bytes too. Spark thus shuffles, sorts and converts a row per pair of blocks instead of one per vector.
 
@@ -24,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup, note_counts
-from reelkin.operators.kernels import as_lists, as_matrix, pack_block, pack_parcels, ridge_solutions, solve_block
+from reelkin.operators.kernels import as_lists, as_matrix, pack_block, ridge_solutions, sealed_parcels, solve_block
+from reelkin.operators.placement import cut_into_blocks, kin_labels
 from reelkin.runtime.concurrency import in_parallel
-from reelkin.runtime.limits import HOT_KEY_ROWS, RATINGS_PER_BLOCK, task_count
+from reelkin.runtime.limits import HOT_KEY_ROWS, RATINGS_PER_BLOCK, ROWS_PER_TASK, task_count
 from reelkin.runtime.scratch import materialize, materialize_bucketed, materialize_measured
 from reelkin.settings import FactorSettings
 
@@ -47,7 +51,7 @@ def as_parcels(vectors: DataFrame) -> DataFrame:
 
     def pack(batches):
         for batch in filter(len, batches):
-            yield from pack_parcels(pa.table(batch)).to_batches()
+            yield from sealed_parcels(pa.table(batch)).to_batches()
 
     return vectors.select("entity_id", "factors", "readers").mapInArrow(pack, _PARCEL_SCHEMA)
 
@@ -79,6 +83,25 @@ def _block_numbers(spark: SparkSession, n_blocks: int) -> Callable[[Column], Col
     return partial(F.get, F.lit(sorted(number for _, number in firsts)))
 
 
+def _with_kin(dealt: DataFrame, ratings: DataFrame, wholes: DataFrame, n_ratings: int, n_blocks: int) -> DataFrame:
+    """The ``dealt`` ratings after each of the ``wholes``, the ids that are no giants, has joined its kin.
+
+    A giant's rating goes to the block of its other end, which most likely reads that end's vector anyway.
+    """
+    cells = dealt.where("user_is_whole AND movie_is_whole").selectExpr("user_id AS user", "movie_id AS movie")
+    labels = kin_labels(cells, n_ratings).withColumnRenamed("id", "entity_id")
+    labelled = wholes.join(labels, ["side", "entity_id"], "left")
+    loads = labelled.selectExpr("side", "entity_id AS id", "coalesce(label, entity_id) AS label", "count AS load")
+    homes, placed, places = cut_into_blocks(loads, n_blocks), ratings.select("user_id", "movie_id", "rating"), {}
+    anywhere = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(n_blocks))
+    for opposite, side in OPPOSITE.items():
+        own = homes.where(F.col("side") == side).selectExpr(f"id AS {side}_id", f"block AS {side}_home")
+        placed = lookup(placed, own, f"{side}_id", "left", skew_of=ratings)
+        places[f"{side}_block"] = F.coalesce(f"{side}_home", f"{opposite}_home", anywhere)
+        places[f"{side}_is_whole"] = F.isnotnull(f"{side}_home")
+    return materialize(placed).withColumns(places)
+
+
 class RatingBlocks:
     """Both sides' blocks of up to about ``RATINGS_PER_BLOCK`` ratings, as bucketed scratch tables."""
 
@@ -107,18 +130,21 @@ class RatingBlocks:
                 placed = lookup(placed, giants, f"{side}_id", "left", skew_of=ratings)
                 n_pieces = F.coalesce(F.ceil(count / piece_size), n_pieces)
             block = F.pmod(F.xxhash64(f"{side}_id", F.pmod(F.xxhash64(f"{opposite}_id"), n_pieces)), F.lit(n_blocks))
-            place = F.struct(number(block.cast("int")).alias("block"), (n_pieces == 1).alias("is_whole"))
-            placed = placed.withColumn(side, place).drop("count")
+            placed = placed.withColumns({f"{side}_block": block, f"{side}_is_whole": n_pieces == 1}).drop("count")
+        if n_blocks > 1 and self.n_ratings > ROWS_PER_TASK.of(spark):
+            placed = _with_kin(placed, ratings, counts.where(count <= piece_size), self.n_ratings, n_blocks)
+        placed = placed.withColumns({f"{side}_block": number(F.col(f"{side}_block").cast("int")) for side in OPPOSITE})
         packed = in_parallel(spark, *[partial(self._pack, placed, side) for side in OPPOSITE])
         self._blocks = dict(zip(OPPOSITE, packed))
         self._giants = {side: materialize(self._routes_of_giants(side)) for side in sizes.with_giants}
 
     def _pack(self, placed: DataFrame, side: str) -> DataFrame:
         rows = placed.selectExpr(
-            f"{side}.*",
+            f"{side}_block AS block",
+            f"{side}_is_whole AS is_whole",
             f"bigint({side}_id) AS entity_id",
             f"bigint({OPPOSITE[side]}_id) AS other_id",
-            f"{OPPOSITE[side]}.block AS reader",
+            f"{OPPOSITE[side]}_block AS reader",
             "double(rating) AS rating",
         )
         blocks = rows.repartition(self._n_buckets, "block").groupBy("block")
@@ -148,7 +174,7 @@ class RatingBlocks:
         regularisation = settings.regularisation
 
         def solve_and_pack(block, received):
-            return pack_parcels(solve_block(block, received, regularisation))
+            return sealed_parcels(solve_block(block, received, regularisation))
 
         return self._deliver(side, parcels, solve_and_pack, _PARCEL_SCHEMA)
 
