@@ -32,6 +32,7 @@ from reelkin.operators.hubs import choose_hubs, ids, leaning, with_hub_sums
 from reelkin.operators.joins import lookup
 from reelkin.operators.pair_kernels import GIANT, SEEKER, WITNESS, best_in_audiences, pack_audiences
 from reelkin.operators.partners import EDGES_SCHEMA
+from reelkin.operators.placement import cut_into_blocks, kin_labels
 from reelkin.operators.ranking import number_rows
 from reelkin.runtime.limits import AUDIENCE_CHUNK, LONG_HISTORY, ROWS_PER_TASK, TERMS_PER_ROW, task_count
 from reelkin.runtime.scratch import materialize, materialize_measured
@@ -42,6 +43,8 @@ _WANTED, _BYSTANDER, _WANTED_GIANT = 0, 1, 2
 _PACKING_ORDER = ("tier", "weight", "entity")
 _VALUES = ("value", "old_value")
 _BOTH_WAYS = ("entity", "other", "other", "entity")
+# Finding the entities' kin costs about as much as sending each cell this many times.
+_COPIES_WORTH_SAVING = 16
 
 
 def pair_sums() -> list[Column]:
@@ -82,9 +85,13 @@ def block_of(entity: str, n_blocks: int) -> Column:
 
 
 def audience_parcels(cells: DataFrame, role: Column, carried: Sequence[str], n_cells: int, n_blocks: int) -> DataFrame:
-    """Each link's entities with their ``carried`` longs or doubles, once for every ``block`` that needs them."""
+    """Each link's entities with their ``carried`` longs or doubles, once for every ``block`` that needs them.
+
+    An entity lies in its ``block_of``, unless the cells name a ``home`` for it.
+    """
     keys = [F.col(name).cast("long") for name in ("link", "entity")]
-    rows = cells.select(*keys, role.cast("long").alias("role"), block_of("entity", n_blocks), *carried)
+    block = F.coalesce("home" if "home" in cells.columns else F.lit(None), block_of("entity", n_blocks))
+    rows = cells.select(*keys, role.cast("long").alias("role"), block.alias("block"), *carried)
     contents = ", ".join(f"{name} binary" for name in ("sizes", "flips", "roles", *carried))
     by_link = rows.repartition(task_count(cells.sparkSession, n_cells), "link")
     return by_link.mapInArrow(pack_audiences, f"block int, last_id long, {contents}")
@@ -118,6 +125,7 @@ class Overlaps:
         )
         totals = {
             "cells": F.sum("audience"),
+            "wanted_cells": F.sum("n_wanted"),
             "entities": F.sum("shares"),
             "pairs": F.sum("n_pairs"),
             "largest_audience": F.max("audience"),
@@ -175,6 +183,7 @@ class Overlaps:
         The entities are dealt into blocks of bounded work. Each audience goes once, compressed, to every block
         that has one of its members. There a member's pairs are all summed and ranked, and only the winners leave.
         A giant would need too many audiences, so each block names its own best partners for it.
+        In a large matrix, kin share a block, so that an audience goes to few blocks however many there are.
         """
         spark, totals = self._spark, self._totals
         longest = heaviest_seeker(spark, totals.squares)
@@ -183,6 +192,12 @@ class Overlaps:
         n_blocks = task_count(spark, max(terms / TERMS_PER_ROW, totals.cells))
         role = F.when(is_giant, GIANT).when(F.col("wanted"), SEEKER).otherwise(WITNESS)
         cells = self._cells.withColumn("value", F.col("value").cast("double"))
+        all_meet = has_giants or totals.wanted_cells == totals.cells
+        if all_meet and totals.cells > ROWS_PER_TASK.of(spark) and terms > _COPIES_WORTH_SAVING * totals.cells:
+            labels = kin_labels(cells.where(F.col("weight") <= longest).select("entity", "link"), totals.cells)
+            loads = labels.where(F.col("side") == "entity").withColumnRenamed("n_terms", "load")
+            homes = cut_into_blocks(loads, n_blocks).selectExpr("id AS entity", "block AS home")
+            cells = lookup(cells, homes, "entity", "left", skew_of=self._cells)
         parcels = audience_parcels(cells, role, ["value"], totals.cells, n_blocks)
         search = partial(best_in_audiences, rules=[astuple(rule) for rule in rules])
         edges = parcels.repartitionById(n_blocks, "block").mapInArrow(search, EDGES_SCHEMA)

@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelkin.operators import overlap
 from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.kernels import as_lists, sealed_parcels, unsqueezed
+from reelkin.operators.neighbours import nearest_neighbours
 from reelkin.operators.placement import cut_into_blocks
+from reelkin.operators.ratings import RatingMatrix
 from reelkin.runtime.limits import ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
 from tests.helpers import configured, rows_of
@@ -29,6 +32,21 @@ def test_a_vector_has_few_readers_however_many_blocks_there_are(spark, clubs):
         assert sum(map(len, readers)) < 1.5 * n_ids
 
 
+def test_an_audience_goes_to_few_blocks_and_gives_the_same_neighbours(spark, clubs, monkeypatch):
+    matrix, sent, pack = RatingMatrix(clubs), [], overlap.audience_parcels
+    expected = rows_of(nearest_neighbours(matrix))
+
+    def counted(*arguments):
+        parcels = materialize(pack(*arguments))
+        sent.append(unsqueezed(parcels.toArrow()["sizes"]).sum())
+        return parcels
+
+    monkeypatch.setattr(overlap, "audience_parcels", counted)
+    with configured(spark, {ROWS_PER_TASK.setting: 5_000}):
+        assert rows_of(nearest_neighbours(matrix)) == expected
+    assert clubs.count() <= sum(sent) < 1.5 * clubs.count()
+
+
 def test_blocks_stay_even_when_most_ids_have_one_label(spark):
     loads = spark.sql("SELECT 'user' AS side, id, if(id % 9 = 0, id, 1) AS label, 1 + id % 7 AS load FROM range(7000)")
     totals = rows_of(cut_into_blocks(loads, 10).join(loads, "id").groupBy("block").sum("load"))
