@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.kernels import run_starts, squeezed, unsqueezed
+from reelkin.operators.kernels import as_bytes, from_bytes, run_starts, squeezed, unsqueezed
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,8 @@ RAW_SUMS = ("n_common", "x", "y", "xy", "xx", "yy")
 _BILLION = 10**9
 _TERMS_AT_ONCE = 1 << 16
 _EDGES_AT_ONCE = 1 << 20
+# The largest number that fits one byte, two bytes, and so on.
+_BYTE_MASKS = np.array([256**width - 1 for width in range(1, 9)], np.uint64)
 
 
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -248,15 +250,46 @@ def _best_sums(sums: Sequence[np.ndarray], n: int | None) -> Iterator[pa.RecordB
         yield pa.record_batch([users[rows[starts]], *lists], ["user_id", "movie_ids", "pct_sums", "counts"])
 
 
+def pack_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each history's ascending ``movie_ids`` and their ``ratings`` by a few bytes per movie.
+
+    The ``gaps`` between the ids take only the bytes that they need. A byte in ``marks`` has that width and the stars.
+    """
+    for batch in filter(len, batches):
+        movies, halves = batch["movie_ids"].flatten().to_numpy(), 2 * batch["ratings"].flatten().to_numpy()
+        if not np.isin(halves, np.arange(11)).all():
+            raise ValueError("a rating matrix must hold half stars only")
+        lengths = batch["ratings"].value_lengths().to_numpy()
+        starts, gaps = lengths.cumsum() - lengths, np.diff(movies, prepend=0)
+        gaps[starts] = movies[starts]
+        last_bytes = _BYTE_MASKS.searchsorted(gaps.view(np.uint64))
+        used = gaps.view(np.uint8).reshape(-1, 8)[np.arange(8) <= last_bytes[:, None]]
+        marks = as_bytes((8 * halves + last_bytes).astype(np.uint8), starts)
+        packed = as_bytes(used, np.append(0, (last_bytes + 1).cumsum())[starts])
+        yield batch.drop_columns(["movie_ids", "ratings"]).append_column("marks", marks).append_column("gaps", packed)
+
+
+def _unpacked_histories(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The follower, movie and percent deviation of each packed rating. A deviation from a mean of 0 is NaN."""
+    marks, used = (from_bytes(pa.chunked_array([batch[name]]), np.uint8) for name in ("marks", "gaps"))
+    lengths, last_bytes = batch["n_movies"].to_numpy(), (marks & 7).astype(np.int64)
+    words = np.ndarray(len(used), np.uint64, np.pad(used, (0, 8)), strides=(1,))
+    gaps = (words[(last_bytes + 1).cumsum() - last_bytes - 1] & _BYTE_MASKS[last_bytes]).view(np.int64)
+    so_far, starts = gaps.cumsum(), lengths.cumsum() - lengths
+    movies = so_far - np.repeat(so_far[starts] - gaps[starts], lengths)
+    means = batch["mean_rating"].to_numpy(zero_copy_only=False)
+    means = np.repeat(np.where(means == 0, np.nan, means), lengths)
+    return np.repeat(batch["user_id"].to_numpy(), lengths), movies, 100 * ((marks >> 3) / 2 - means) / means
+
+
 def sum_histories(batches: Iterator[pa.RecordBatch], n: int | None) -> Iterator[pa.RecordBatch]:
-    """Add up by movie the histories that each user follows, which come one user after another.
+    """Add up by movie the packed histories that each user follows, which come one user after another.
 
     With ``n``, only that many movies are kept: those with the highest positive lift, then the lowest id.
     """
     unfinished = [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, np.int64)]
     for batch in filter(len, batches):
-        movies, pcts = (batch[name].flatten().to_numpy(zero_copy_only=False) for name in ("movie_ids", "pcts"))
-        users = np.repeat(batch["user_id"].to_numpy(), batch["pcts"].value_lengths())
+        users, movies, pcts = _unpacked_histories(batch)
         users, movies, pcts, counts = map(np.concatenate, zip(unfinished, (users, movies, pcts, np.ones_like(movies))))
         titles, places = numbered(movies)
         keys = np.append(0, users[1:] != users[:-1]).cumsum() * len(titles) + places
