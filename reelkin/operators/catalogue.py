@@ -20,9 +20,9 @@ def with_details(rows: DataFrame, movies: DataFrame, *, skew_of: DataFrame | Non
     return lookup(rows, movies, "movie_id", skew_of=skew_of).select(*rows.columns, "title", "genres")
 
 
-def genre_lists(movies: DataFrame) -> DataFrame:
-    """Each movie with its ``genre_list``, split once per movie before it meets any ratings."""
-    return movies.select("movie_id", genre_list().alias("genre_list"))
+def genre_lists(movies: DataFrame, *details: str) -> DataFrame:
+    """Each movie with any ``details`` and its ``genre_list``, split once per movie before it meets any ratings."""
+    return movies.select("movie_id", *details, genre_list().alias("genre_list"))
 
 
 def genre_rows(movies: DataFrame) -> DataFrame:

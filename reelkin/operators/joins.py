@@ -135,10 +135,10 @@ def gather(rows: DataFrame, key: str, *, skew_of: DataFrame | None = None) -> Da
     return rows.repartition(key, *salts).sortWithinPartitions(key)
 
 
-def hot_key_salt(rows: DataFrame, key: str, *, skew_of: DataFrame) -> Column | None:
-    """A number that divides a hot key's rows among tasks, and is null for other keys; ``None`` if no key is hot."""
-    n_salts = None if fits_broadcast(skew_of) else _salt_counts(skew_of, [key])
-    return None if n_salts is None else F.when(n_salts > 1, _salt(rows, n_salts))
+def is_hot(rows: DataFrame, key: str) -> Column | None:
+    """Whether a key has too many of the ``rows`` for one task; ``None`` if no key has."""
+    n_salts = None if fits_broadcast(rows) else _salt_counts(rows, [key])
+    return None if n_salts is None else n_salts > 1
 
 
 def meet(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,19 +75,26 @@ def learn_tastes(matrix: RatingMatrix, movies: DataFrame, profiles: DataFrame |
 
 
 def match_genres(
-    pairs: DataFrame, tastes: DataFrame, movies: DataFrame, *, how: str = "inner", skew_of: DataFrame | None = None
+    pairs: DataFrame,
+    tastes: DataFrame,
+    movies: DataFrame,
+    *,
+    how: str = "inner",
+    skew_of: DataFrame | None = None,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``mean_rating``, the movie's ``genre_list``, the user's ``genre_affinities`` for it, and their totals.
 
     An affinity is null for a genre outside the user's profile. Pairs with an unknown user or movie
     drop out, or get nulls with ``how="left"``. Nothing is exploded, so scoring needs no shuffle of its own.
+    The catalogue columns in ``details`` come along with the genres.
     """
     skew_of = pairs if skew_of is None else skew_of
-    with_genres = lookup(pairs, genre_lists(movies), "movie_id", how, skew_of=skew_of)
+    with_genres = lookup(pairs, genre_lists(movies, *details), "movie_id", how, skew_of=skew_of)
     matched = F.transform("genre_list", lambda genre: F.try_element_at("affinities", genre))
     return (
         lookup(with_genres, tastes, "user_id", how, skew_of=skew_of)
-        .select(*pairs.columns, "mean_rating", "genre_list", matched.alias("genre_affinities"))
+        .select(*pairs.columns, *details, "mean_rating", "genre_list", matched.alias("genre_affinities"))
         .withColumns(affinity_totals("genre_affinities"))
     )
 
@@ -97,7 +106,8 @@ def score_pairs(
     scoring: Scoring = Scoring(),
     *,
     skew_of: DataFrame | None = None,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Add the predicted rating ``score``, the movie's ``n_genres`` and how many of them ``n_matched``."""
-    matched = match_genres(pairs, tastes, movies, skew_of=skew_of)
-    return matched.select(*pairs.columns, "n_genres", "n_matched", genre_score(scoring).alias("score"))
+    matched = match_genres(pairs, tastes, movies, skew_of=skew_of, details=details)
+    return matched.select(*pairs.columns, *details, "n_genres", "n_matched", genre_score(scoring).alias("score"))

@@ -97,7 +97,8 @@ def recommend_from_stored_run(
     recommender = open_recommender(
         spark, ratings, movies, settings, new_ratings=new_ratings, precomputed=precomputed, default_mean=default_mean
     )
-    ranked = recommender.matrix.with_means(recommender.recommendations())
+    # The lists are bounded and already lie by user, so no account is hot and they need not move again.
+    ranked = recommender.recommendations().join(recommender.matrix.means, "user_id")
     columns = "user_id", "movie_id", "source", "title", "mean_rating", "score", "rank"
     return _publish_lists(ranked.select(*columns), Store(spark, output))
 
