@@ -6,8 +6,9 @@ import pytest
 
 from reelkin.operators.pool import rank_by_taste
 from reelkin.operators.ratings import RatingMatrix, current_ratings
+from reelkin.operators.vector_search import top_products
 from reelkin.plans.recommender import Recommender
-from reelkin.runtime.limits import HOT_KEY_ROWS
+from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
 from reelkin.settings import WITHOUT_FACTORS, Scoring
 from tests.helpers import configured, rows_of
@@ -71,3 +72,14 @@ def test_candidates_fetch_their_titles_together_with_their_genres(recommender):
     assert shuffles_above(ranked, "source") == 2
     expected = pool.join(recommender.movies, "movie_id").select("user_id", "movie_id", "source", "title")
     assert rows_of(ranked, *expected.columns) == rows_of(expected)
+
+
+def test_a_large_catalogue_does_not_scatter_the_search_over_tiny_tasks(spark):
+    queries, items = (
+        spark.range(size).selectExpr(f"id AS {name}", "array(double(id + 1), 1d) AS vector")
+        for name, size in (("query_id", 1_000), ("item_id", 50_000))
+    )
+    with configured(spark, {ROWS_PER_TASK.setting: 1_000}):
+        found = top_products(queries, items, 1)
+    assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert rows_of(found, "item_id") == [(49_999,)] * 1_000
