@@ -6,6 +6,7 @@ import pytest
 
 from reelkin.operators.pool import rank_by_taste
 from reelkin.operators.ratings import RatingMatrix, current_ratings
+from reelkin.operators.taste import select_profiles
 from reelkin.operators.vector_search import top_products
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
@@ -83,3 +84,10 @@ def test_a_large_catalogue_does_not_scatter_the_search_over_tiny_tasks(spark):
         found = top_products(queries, items, 1)
     assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert rows_of(found, "item_id") == [(49_999,)] * 1_000
+
+
+def test_a_hot_account_does_not_send_all_profiles_through_another_shuffle(recommender):
+    matrix, movies = recommender.matrix, recommender.movies
+    profiles = select_profiles(matrix, movies, 5)
+    assert shuffles_above(profiles, "rating") == 2
+    assert rows_of(profiles) == rows_of(select_profiles(matrix, movies, None).where("rank <= 5"))
