@@ -8,6 +8,7 @@ from reelkin.operators.pool import rank_by_taste
 from reelkin.operators.ratings import RatingMatrix, current_ratings
 from reelkin.operators.taste import select_profiles
 from reelkin.operators.vector_search import top_products
+from reelkin.plans.experiments import Holdout
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
@@ -91,3 +92,11 @@ def test_a_hot_account_does_not_send_all_profiles_through_another_shuffle(recomm
     profiles = select_profiles(matrix, movies, 5)
     assert shuffles_above(profiles, "rating") == 2
     assert rows_of(profiles) == rows_of(select_profiles(matrix, movies, None).where("rank <= 5"))
+
+
+def test_the_split_by_time_numbers_only_hot_accounts_in_slices(log, written):
+    rows = Holdout.from_log(log).rows
+    assert sum(frame.count() for frame in written) == rows.count() + 150
+    latest_first = "row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC)"
+    name = f"if({latest_first} * 5 <= count(*) OVER (PARTITION BY user_id), 'test', 'train') AS split_name"
+    assert rows_of(rows) == rows_of(current_ratings(log).drop("n_rows").selectExpr("*", name))
