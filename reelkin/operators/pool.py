@@ -39,8 +39,11 @@ def pool_lists(lists: Mapping[str, DataFrame], distinct_movies: bool = False) ->
 
 
 def fill_slots(pool: DataFrame, budget: int | None) -> DataFrame:
-    """Number each user's candidates in pool order as ``slot``, up to the budget."""
-    slotted = top_rows(pool, ["user_id"], _pool_order(), budget)
+    """Number each user's candidates in pool order as ``slot``, up to the budget.
+
+    The quotas keep a pool near its budget, so it is not sorted and trimmed before the shuffle too.
+    """
+    slotted = top_rows(pool if budget is None else pool.repartition("user_id"), ["user_id"], _pool_order(), budget)
     return slotted.select("user_id", F.col("rank").alias("slot"), "source", "source_rank", "movie_id")
 
 

@@ -29,6 +29,11 @@ from reelkin.runtime.scratch import materialize
 from reelkin.settings import HybridSettings
 
 
+def _stored_list(ranked: DataFrame) -> DataFrame:
+    """A source's list without the source's own figures, which play no part in the pool."""
+    return materialize(ranked.select(*RATING_KEY, "rank"))
+
+
 class Recommender:
     """One run of the hybrid. Each part is computed once, when it is first needed.
 
@@ -85,10 +90,10 @@ class Recommender:
         return self._factor_model or FactorTrainer(self.matrix.ratings).fit(self.settings.factors)
 
     def _factor_list(self) -> DataFrame:
-        return materialize(self.factor_model.recommend(self.settings.factor_quota, self._users))
+        return _stored_list(self.factor_model.recommend(self.settings.factor_quota, self._users))
 
     def _neighbour_list(self) -> DataFrame:
-        return materialize(top_lifts(self.matrix, self.neighbours, self.settings.neighbour_quota))
+        return _stored_list(top_lifts(self.matrix, self.neighbours, self.settings.neighbour_quota))
 
     @cached_property
     def pool(self) -> DataFrame:

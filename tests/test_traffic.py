@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelkin.operators.pool import rank_by_taste
+from reelkin.operators.pool import fill_slots, rank_by_taste
 from reelkin.operators.ratings import RatingMatrix, current_ratings
 from reelkin.operators.taste import select_profiles
 from reelkin.operators.vector_search import top_products
@@ -100,3 +100,11 @@ def test_the_split_by_time_numbers_only_hot_accounts_in_slices(log, written):
     latest_first = "row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC)"
     name = f"if({latest_first} * 5 <= count(*) OVER (PARTITION BY user_id), 'test', 'train') AS split_name"
     assert rows_of(rows) == rows_of(current_ratings(log).drop("n_rows").selectExpr("*", name))
+
+
+def test_the_pool_is_stored_without_the_sources_figures_and_sorted_once(spark, recommender):
+    stored = spark.read.option("mergeSchema", True).parquet(*recommender.pool.inputFiles())
+    assert "lift" not in stored.columns
+    candidates = recommender.candidates()
+    assert plan_of(candidates).count("Sort [") == 1
+    assert rows_of(candidates) == rows_of(fill_slots(recommender.pool, None))
