@@ -12,7 +12,7 @@ from reelkin.plans.experiments import Holdout
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
-from reelkin.settings import WITHOUT_FACTORS, Scoring
+from reelkin.settings import WITHOUT_FACTORS, HybridSettings, Scoring
 from tests.helpers import configured, rows_of
 
 
@@ -108,3 +108,9 @@ def test_the_pool_is_stored_without_the_sources_figures_and_sorted_once(spark, r
     candidates = recommender.candidates()
     assert plan_of(candidates).count("Sort [") == 1
     assert rows_of(candidates) == rows_of(fill_slots(recommender.pool, None))
+
+
+def test_repeats_are_dropped_from_the_pool_once_for_all_its_readers(recommender):
+    pool = Recommender(recommender.matrix, recommender.movies, HybridSettings(budget=50, distinct_movies=True)).pool
+    assert shuffles_above(pool, "movie_id") == 0
+    assert rows_of(pool, "user_id", "movie_id") == rows_of(recommender.pool.select("user_id", "movie_id").distinct())
