@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelkin.operators.holdout import source_quality
 from reelkin.operators.pool import fill_slots, rank_by_taste
 from reelkin.operators.ratings import RatingMatrix, current_ratings
 from reelkin.operators.taste import select_profiles
@@ -114,3 +115,12 @@ def test_repeats_are_dropped_from_the_pool_once_for_all_its_readers(recommender)
     pool = Recommender(recommender.matrix, recommender.movies, HybridSettings(budget=50, distinct_movies=True)).pool
     assert shuffles_above(pool, "movie_id") == 0
     assert rows_of(pool, "user_id", "movie_id") == rows_of(recommender.pool.select("user_id", "movie_id").distinct())
+
+
+def test_the_sources_are_compared_in_one_grouping_without_sorting_the_pairs(spark):
+    listed = [(1, 1, "factor"), (1, 2, "factor"), (2, 1, "factor"), (1, 2, "neighbour"), (2, 3, "neighbour")]
+    proposals = spark.createDataFrame(listed, "user_id long, movie_id long, source string")
+    train = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "user_id long, movie_id long")
+    quality = source_quality(proposals, train, spark.createDataFrame([(1, 2), (2, 4)], train.schema))
+    assert "Sort [user_id" not in plan_of(quality)
+    assert rows_of(quality) == [("factor", 3, 2, 1, 1, 2), ("neighbour", 2, 0, 1, 1, 2)]
