@@ -45,6 +45,9 @@ _VALUES = ("value", "old_value")
 _BOTH_WAYS = ("entity", "other", "other", "entity")
 # Finding the entities' kin costs about as much as sending each cell this many times.
 _COPIES_WORTH_SAVING = 16
+# A pair that becomes a row, and is joined to both its leanings, costs as much as this many that are summed in arrays.
+_PAIRS_PER_JOINED_ROW = 16
+_FEW_JOINED_ROWS = 1_000_000
 
 
 def pair_sums() -> list[Column]:
@@ -153,6 +156,21 @@ class Overlaps:
         on_hubs = self._cells.where(F.col("link").isin(self.hubs))
         return materialize(on_hubs.groupBy(*self._scope, "entity", "weight", "wanted").agg(leaning()))
 
+    def hubs_are_worth_a_search(self) -> bool:
+        """Whether ``best_partners`` would spend more on the hubs' pairs than it takes to set the hubs aside.
+
+        That turns every other pair of an entity with a hub into a row. Where those are many, the hubs' pairs are
+        better summed like any others, until they outnumber them by a fixed factor.
+        """
+        if not self.hubs:
+            return False
+        (on_hubs,) = self._audiences.where(F.col("link").isin(self.hubs)).agg(F.sum("n_pairs")).first()
+        elsewhere = self._totals.pairs - on_hubs
+        if elsewhere <= _FEW_JOINED_ROWS:
+            return True
+        share_without_hubs = 1 - self.leanings.agg(F.sum("weight")).first()[0] / self._totals.cells
+        return on_hubs > _PAIRS_PER_JOINED_ROW * elsewhere * (1 - share_without_hubs**2)
+
     def all_pairs(self) -> DataFrame:
         """Every pair that shares a link."""
         tasks = task_count(self._spark, self._totals.pairs + self._totals.cells)

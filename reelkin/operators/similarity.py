@@ -104,7 +104,7 @@ def contending_under_any(
     eligible = (F.col("similarity") > 0) & (F.col("n_common") >= min_common)
     if any(rule.tie_winners is None for rule in rules):
         return _as_similarities(overlaps.pairs_covering(min_common)).where(eligible)
-    if not overlaps.hubs:
+    if not overlaps.hubs_are_worth_a_search():
         return once_per_pair(overlaps.best_partners(rules).where(eligible))
 
     with_hubs, without_hubs = overlaps.split_by_hubs()

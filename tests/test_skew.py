@@ -11,7 +11,7 @@ from reelkin.operators.neighbours import approximate_neighbours, nearest_neighbo
 from reelkin.operators.overlap import Overlaps
 from reelkin.operators.ranking import first_unseen, number_rows, top_rows
 from reelkin.operators.ratings import RatingMatrix, vector_segments
-from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram
+from reelkin.operators.similarity import contending_similarities, nearest_movies, overlap_histogram, user_similarities
 from reelkin.queries.neighbours import neighbour_recommendations, similar_users
 from reelkin.runtime.scratch import materialize
 from tests.helpers import configured, leaf_comparisons, rows_of
@@ -213,3 +213,11 @@ def test_an_account_that_rated_everything_is_neither_paired_nor_copied(spark):
     followers = materialize(spark.sql(f"SELECT id AS user_id, 0L AS neighbour_id FROM range(1, {CROWD + 1})"))
     lists = top_lifts(matrix, followers, 2).groupBy("rank", "movie_id").count()
     assert rows_of(lists) == [(1, 1, CROWD), (2, 3, CROWD)]
+
+
+def test_a_mild_blockbuster_does_not_turn_all_other_pairs_of_its_raters_into_rows(spark, pairs_formed):
+    n_users, usual = 6_000, ", ".join(f"-1 - {60 * pick} - pmod(xxhash64(id, {pick}), 60)" for pick in range(4))
+    crowd = crowd_of(spark, n_users, f"{usual}, if(id % 4 = 0, 0, -1000 - id)")
+    neighbours = nearest_neighbours(crowd)
+    assert sum(pairs_formed) <= 10 * n_users
+    assert rows_of(neighbours) == rows_of(nearest_neighbours(crowd, similarities=user_similarities(crowd)))
