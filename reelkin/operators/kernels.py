@@ -25,6 +25,9 @@ _PIVOT_PASSES = 5
 _SYSTEMS_AT_ONCE = 2_048
 _NUMBERS_PER_PARCEL = 1 << 20
 
+# A rating on its way to a block of the fit.
+DEALT = ("is_whole", "entity_id", "other_id", "reader", "rating")
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a two-dimensional array."""
@@ -73,6 +76,21 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of natural numbers. A plain sort is much faster, if each key has room for its place."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return keys.argsort(kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in ascending order, and each id's place among them."""
+    encoded = pa.array(ids).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
 def introduce(batches: Iterator[pa.RecordBatch], kernel: Callable) -> Iterator[pa.RecordBatch]:
     """Hold each group's ``resident`` rows, which come first, and pass its ``visitor`` rows by them in batches."""
     current, held = None, []
@@ -108,26 +126,52 @@ def ridge_solutions(systems: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :k] + penalties[:, None, None] * np.eye(k), systems[:, :, k:])
 
 
-def pack_block(ratings: pa.Table) -> pa.Table:
-    """A block's ratings as one row, by ``entity_id``; those with equally many ratings stand together.
+def _by_block(ratings: pa.RecordBatch) -> pa.RecordBatch:
+    blocks = ratings["block"].to_numpy()
+    order = stable_order(blocks.astype(np.int64))
+    starts = run_starts(blocks[order])
+    columns = {name: ratings[name].cast(pa.int64()).to_numpy() for name in DEALT[:-1]}
+    # A float with few digits is a small number when read backwards.
+    columns["rating"] = ratings["rating"].to_numpy().view(np.int64).byteswap()
+    contents = {name: [*map(squeezed, np.split(numbers[order], starts[1:]))] for name, numbers in columns.items()}
+    return pa.record_batch({"block": blocks[order[starts]], **contents})
+
+
+def deal_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``DEALT`` columns of the ratings, ``squeezed`` into a few rows of bounded size for each ``block``."""
+    held, n_held = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= _NUMBERS_PER_PARCEL:
+            yield _by_block(pa.concat_batches(held))
+            held, n_held = [], 0
+    if held:
+        yield _by_block(pa.concat_batches(held))
+
+
+def pack_block(dealt: pa.Table) -> pa.Table:
+    """A block's share of ``deal_ratings`` as one row, by ``entity_id``; those with equally many ratings stand together.
 
     A rating's slot is the place of its ``other_id`` among the block's distinct ones. An entity's readers are the
     blocks of the other side that hold these same ratings.
     """
-    _, entities, lengths = np.unique(ratings["entity_id"].to_numpy(), return_inverse=True, return_counts=True)
-    order = np.lexsort((ratings["other_id"].to_numpy(), ratings["reader"].to_numpy(), entities, lengths[entities]))
-    rows = {name: ratings[name].to_numpy()[order] for name in ratings.column_names}
+    rows = {name: unsqueezed(dealt[name]) for name in DEALT}
+    entities, slots = numbered(rows["entity_id"])[1], numbered(rows.pop("other_id"))[1]
+    places, order = stable_order(stable_order(np.bincount(entities)))[entities], stable_order(slots)
+    order = order[stable_order((places * (rows["reader"].max() + 1) + rows["reader"])[order])]
+    rows = {name: numbers[order] for name, numbers in rows.items()}
+    rows["reader"], rows["rating"] = rows["reader"].astype(np.int32), rows["rating"].byteswap().view(np.float64)
     starts, routes = run_starts(rows["entity_id"]), run_starts(rows["entity_id"], rows["reader"])
     lists = {
         "entity_id": rows["entity_id"][starts],
-        "n_ratings": np.diff(starts, append=len(ratings)),
-        "is_whole": rows["is_whole"][starts],
-        "readers": pa.ListArray.from_arrays(routes.searchsorted([*starts, len(ratings)]), rows["reader"][routes]),
+        "n_ratings": np.diff(starts, append=len(order)),
+        "is_whole": rows["is_whole"][starts].astype(bool),
+        "readers": pa.ListArray.from_arrays(routes.searchsorted([*starts, len(order)]), rows["reader"][routes]),
     }
     packed = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    slots = np.unique(rows["other_id"], return_inverse=True)[1].astype(np.int32)
-    raw = {"slots": as_bytes(slots), "ratings": as_bytes(rows["rating"])}
-    return pa.table({"block": rows["block"][:1], **packed, **raw})
+    raw = {"slots": as_bytes(slots[order].astype(np.int32)), "ratings": as_bytes(rows["rating"])}
+    return pa.table({"block": dealt["block"][:1], **packed, **raw})
 
 
 def pack_parcels(vectors: pa.Table) -> pa.Table:

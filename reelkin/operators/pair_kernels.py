@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.kernels import as_bytes, from_bytes, run_starts, squeezed, unsqueezed
+from reelkin.operators.kernels import as_bytes, from_bytes, numbered, run_starts, squeezed, stable_order, unsqueezed
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,21 +38,6 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of natural numbers. A plain sort is much faster, if each key has room for its place."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return keys.argsort(kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
-
-
-def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and each id's place among them."""
-    encoded = pa.array(ids).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
-
-
 def _among_first(groups: np.ndarray, n: int | None) -> np.ndarray:
     """Which rows are among the first ``n`` of their group, whose rows stand together."""
     is_first = np.ones(len(groups), bool)

@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup, note_counts
-from reelkin.operators.kernels import as_lists, as_matrix, pack_block, ridge_solutions, sealed_parcels, solve_block
+from reelkin.operators.kernels import (
+    DEALT,
+    as_lists,
+    as_matrix,
+    deal_ratings,
+    pack_block,
+    ridge_solutions,
+    sealed_parcels,
+    solve_block,
+)
 from reelkin.operators.placement import cut_into_blocks, kin_labels
 from reelkin.runtime.concurrency import in_parallel
 from reelkin.runtime.limits import HOT_KEY_ROWS, RATINGS_PER_BLOCK, ROWS_PER_TASK, task_count
@@ -42,6 +51,7 @@ _BLOCK_SCHEMA = (
     "block int, entity_id array<long>, n_ratings array<long>, is_whole array<boolean>, readers array<array<int>>, "
     "slots binary, ratings binary"
 )
+_DEALT_SCHEMA = "block int, " + ", ".join(f"{name} binary" for name in DEALT)
 _SOLVED_SCHEMA = "entity_id long, n_ratings long, is_whole boolean, readers array<int>, factors array<double>"
 _PARCEL_SCHEMA = "block int, ids binary, vectors binary"
 
@@ -147,7 +157,7 @@ class RatingBlocks:
             f"{OPPOSITE[side]}_block AS reader",
             "double(rating) AS rating",
         )
-        blocks = rows.repartition(self._n_buckets, "block").groupBy("block")
+        blocks = rows.mapInArrow(deal_ratings, _DEALT_SCHEMA).repartition(self._n_buckets, "block").groupBy("block")
         return materialize_bucketed(blocks.applyInArrow(pack_block, _BLOCK_SCHEMA), self._n_buckets, "block")
 
     def _entries(self, side: str) -> DataFrame:

@@ -35,9 +35,20 @@ def current_ratings(log: DataFrame) -> DataFrame:
     )
 
 
+def _parted_triples(log: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The current ratings in one shuffle: by user, and apart from those the ratings of any hot accounts."""
+    hot, columns = is_hot(log, "user_id"), [*RATING_KEY, "rating"]
+    by_user = current_ratings((log if hot is None else log.where(~hot)).repartition("user_id")).select(columns)
+    return by_user, None if hot is None else current_ratings(log.where(hot)).select(columns)
+
+
 def rating_triples(log: DataFrame) -> DataFrame:
-    """A scratch table of the current ``user_id``, ``movie_id`` and ``rating``, for models that scan it often."""
-    return materialize(current_ratings(log).select(*RATING_KEY, "rating"))
+    """A scratch table of the current ``user_id``, ``movie_id`` and ``rating``, for models that scan it often.
+
+    A user's rows stand together, which makes the table and its later shuffles smaller.
+    """
+    by_user, divided = _parted_triples(log)
+    return materialize(by_user if divided is None else by_user.unionByName(divided))
 
 
 def raters(log: DataFrame) -> DataFrame:
@@ -152,21 +163,21 @@ class RatingMatrix:
         One shuffle brings an account's rows together for all of that. Only a hot account, whose rows are divided
         among tasks, gets its figures by a join.
         """
-        hot, columns, together = is_hot(log, "user_id"), [*RATING_KEY, "rating"], Window.partitionBy("user_id")
-        usual = log if hot is None else log.where(~hot)
+        (by_user, divided), together = _parted_triples(log), Window.partitionBy("user_id")
         figures = {"n_ratings": F.count("*").over(together), "rating_sum": F.sum("rating").over(together)}
-        counted = current_ratings(usual.repartition("user_id")).select(columns).withColumns(figures)
+        counted = by_user.withColumns(figures)
         if stored_means is not None:
+            usual = log if divided is None else log.where(~is_hot(log, "user_id"))
             counted = with_stored_mean(counted, stored_means, default_mean, skew_of=usual).drop("is_default")
-        if hot is not None:
-            counted = counted.unionByName(current_ratings(log.where(hot)).select(columns), allowMissingColumns=True)
+        if divided is not None:
+            counted = counted.unionByName(divided, allowMissingColumns=True)
         table = materialize(counted)
         if stored_means is None:
             table = table.withColumn("mean_rating", _mean())
         matrix, is_whole = cls(table, stored_means, default_mean), F.isnotnull("n_ratings")
         matrix.cells = table.where(is_whole)
-        if hot is not None:
-            matrix.cells = matrix.cells.unionByName(matrix.with_means(table.where(~is_whole).select(columns)))
+        if divided is not None:
+            matrix.cells = matrix.cells.unionByName(matrix.with_means(table.where(~is_whole).select(by_user.columns)))
         return matrix
 
     @property

@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.kernels import run_starts, squeezed, unsqueezed
-from reelkin.operators.pair_kernels import numbered, stable_order
+from reelkin.operators.kernels import numbered, run_starts, squeezed, stable_order, unsqueezed
 
 # Tasks receive these functions by value, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

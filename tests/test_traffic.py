@@ -6,7 +6,8 @@ import pytest
 
 from reelkin.operators.holdout import source_quality
 from reelkin.operators.pool import fill_slots, rank_by_taste
-from reelkin.operators.ratings import RatingMatrix, current_ratings
+from reelkin.operators.rating_blocks import RatingBlocks
+from reelkin.operators.ratings import RatingMatrix, current_ratings, rating_triples
 from reelkin.operators.taste import select_profiles
 from reelkin.operators.vector_search import top_products
 from reelkin.plans.experiments import Holdout
@@ -124,3 +125,22 @@ def test_the_sources_are_compared_in_one_grouping_without_sorting_the_pairs(spar
     quality = source_quality(proposals, train, spark.createDataFrame([(1, 2), (2, 4)], train.schema))
     assert "Sort [user_id" not in plan_of(quality)
     assert rows_of(quality) == [("factor", 3, 2, 1, 1, 2), ("neighbour", 2, 0, 1, 1, 2)]
+
+
+def test_ratings_reach_the_blocks_of_the_fit_in_parcels_and_not_as_rows(recommender, written):
+    ratings = recommender.matrix.ratings
+    with configured(ratings.sparkSession, {ROWS_PER_TASK.setting: 600}):
+        blocks = RatingBlocks(ratings)
+    plans = [plan_of(frame) for frame in written if "slots" in frame.columns]
+    assert [bool(re.search(r"hashpartitioning\(block.*\n.*MapInArrow", plan)) for plan in plans] == [True, True]
+    for side, packed in blocks._blocks.items():
+        counts = packed.selectExpr("inline(arrays_zip(entity_id, n_ratings))").groupBy("entity_id").sum("n_ratings")
+        assert rows_of(counts) == rows_of(ratings.groupBy(f"{side}_id").count())
+
+
+def test_the_triples_keep_an_account_in_one_file_unless_it_is_hot(spark, log):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        triples = rating_triples(log)
+    files = triples.selectExpr("user_id", "input_file_name()").distinct().groupBy("user_id").count()
+    assert rows_of(files.where("count > 1"), "user_id") == [(0,)]
+    assert rows_of(triples) == rows_of(current_ratings(log), *triples.columns)
