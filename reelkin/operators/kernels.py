@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -197,6 +197,42 @@ def sealed_parcels(vectors: pa.Table) -> pa.Table:
     return pa.table({"block": parcels["block"], **contents})
 
 
+def onward_parcels(solved: pa.Table, giants_of: Mapping[int, Sequence[int]], regularisation: float) -> pa.Table:
+    """The ``sealed_parcels`` of a solved block, and its pieces of the giants that each reader in ``giants_of`` needs.
+
+    A piece goes as the k + 1 columns of its system, with its share of the penalty, each under the giant's id.
+    """
+    is_whole = solved["is_whole"].to_numpy()
+    if is_whole.all():
+        return sealed_parcels(solved)
+    pieces, parcels = solved.filter(~is_whole), []
+    ids, systems = pieces["entity_id"].to_numpy(), as_matrix(pieces["factors"])
+    k = math.isqrt(systems.shape[1])
+    penalties = regularisation * pieces["n_ratings"].to_numpy()[:, None, None] * np.eye(k + 1, k)
+    columns = systems.reshape(-1, k, k + 1).transpose(0, 2, 1) + penalties
+    for reader, giants in giants_of.items():
+        is_sent = np.isin(ids, giants)
+        if is_sent.any():
+            contents = {"ids": squeezed(ids[is_sent].repeat(k + 1)), "vectors": squeezed(columns[is_sent].ravel())}
+            parcels.append({"block": reader, **contents})
+    sent = pa.Table.from_pylist(parcels, pa.schema({"block": pa.int32(), "ids": pa.binary(), "vectors": pa.binary()}))
+    return pa.concat_tables([sealed_parcels(solved.filter(is_whole)), sent]) if is_whole.any() else sent
+
+
+def _received_vectors(parcels: pa.Table) -> np.ndarray:
+    """The vectors in ``onward_parcels`` by ascending id. A giant's is solved from the sum of its pieces."""
+    ids = unsqueezed(parcels["ids"])
+    rows, order = unsqueezed(parcels["vectors"]).view(np.float64).reshape(len(ids), -1), ids.argsort(kind="stable")
+    bounds, k = np.append(run_starts(ids[order]), len(ids)), rows.shape[1]
+    vectors = rows.take(order[bounds[:-1]], axis=0)
+    for giant in np.flatnonzero(np.diff(bounds) > 1):
+        pieces = rows[order[bounds[giant] : bounds[giant + 1]]].reshape(-1, k + 1, k)
+        # Sorted terms give every reader the very same sum, in whatever order its parcels came.
+        system = np.sort(pieces, axis=0).sum(axis=0).T
+        vectors[giant] = np.linalg.solve(system[:, :k], system[:, k])
+    return vectors
+
+
 def solve_block(block: pa.Table, parcels: pa.Table, regularisation: float) -> pa.Table:
     """The ``factors`` of a packed block's entities, from sealed parcels with just the vectors that its ratings name.
 
@@ -205,9 +241,7 @@ def solve_block(block: pa.Table, parcels: pa.Table, regularisation: float) -> pa
     entities = pa.table({name: block[name][0].values for name in ("entity_id", "n_ratings", "is_whole", "readers")})
     counts, is_whole = entities["n_ratings"].to_numpy(), entities["is_whole"].to_numpy()
     slots, ratings = from_bytes(block["slots"], np.int32), from_bytes(block["ratings"], np.float64)
-    ids = unsqueezed(parcels["ids"])
-    known = unsqueezed(parcels["vectors"]).view(np.float64).reshape(len(ids), -1)[ids.argsort()]
-    offsets, parts = np.append(0, counts.cumsum()), []
+    known, offsets, parts = _received_vectors(parcels), np.append(0, counts.cumsum()), []
     for first, end in pairwise([*run_starts(np.arange(len(counts)) // _SYSTEMS_AT_ONCE, is_whole), len(counts)]):
         own = slice(offsets[first], offsets[end])
         systems = normal_equations(counts[first:end], known.take(slots[own], axis=0), ratings[own])

@@ -12,7 +12,8 @@ The vectors that one block sends to another travel together as a *parcel* of raw
 stored as raw bytes too. Spark thus shuffles, sorts and converts a row per pair of blocks instead of one per vector.
 
 The ratings of a giant account or a blockbuster are dealt out over many blocks. A vector's normal equations
-are sums, so adding up these pieces changes nothing.
+are sums, so adding up these pieces changes nothing. The pieces of a few giants go straight to their readers,
+which each add them up. Those of many are added up once, in a step of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from reelkin.operators.kernels import (
     as_lists,
     as_matrix,
     deal_ratings,
+    onward_parcels,
     pack_block,
     ridge_solutions,
     sealed_parcels,
@@ -47,6 +49,8 @@ from reelkin.settings import FactorSettings
 OPPOSITE = {"movie": "user", "user": "movie"}
 
 _FEW_BLOCKS = 8_192
+# The most pieces of giants, each counted once per reader, that go straight to the readers. The driver has their routes.
+_FEW_COPIES = 65_536
 _BLOCK_SCHEMA = (
     "block int, entity_id array<long>, n_ratings array<long>, is_whole array<boolean>, readers array<array<int>>, "
     "slots binary, ratings binary"
@@ -146,7 +150,14 @@ class RatingBlocks:
         placed = placed.withColumns({f"{side}_block": number(F.col(f"{side}_block").cast("int")) for side in OPPOSITE})
         packed = in_parallel(spark, *[partial(self._pack, placed, side) for side in OPPOSITE])
         self._blocks = dict(zip(OPPOSITE, packed))
-        self._giants = {side: materialize(self._routes_of_giants(side)) for side in sizes.with_giants}
+        self._giants, self._n_copies, self._giants_of = {}, {}, {}
+        for side in sizes.with_giants:
+            copies = F.sum(F.col("n_pieces") * F.size("readers"))
+            routes, (self._n_copies[side],) = materialize_measured(self._routes_of_giants(side), copies=copies)
+            self._giants[side] = routes.drop("n_pieces")
+            if self._n_copies[side] <= _FEW_COPIES:
+                by_reader = routes.select("entity_id", F.explode("readers").alias("reader")).groupBy("reader")
+                self._giants_of[side] = dict(by_reader.agg(F.collect_list("entity_id")).collect())
 
     def _pack(self, placed: DataFrame, side: str) -> DataFrame:
         rows = placed.selectExpr(
@@ -164,8 +175,9 @@ class RatingBlocks:
         return self._blocks[side].select(F.inline(F.arrays_zip("entity_id", "is_whole", "readers")))
 
     def _routes_of_giants(self, side: str) -> DataFrame:
-        pieces = self._entries(side).where(~F.col("is_whole")).withColumn("reader", F.explode("readers"))
-        return pieces.groupBy("entity_id").agg(F.collect_set("reader").alias("readers"))
+        pieces = self._entries(side).where("NOT is_whole").select("*", F.posexplode("readers").alias("at", "reader"))
+        n_pieces = F.count_if(F.col("at") == 0).alias("n_pieces")
+        return pieces.groupBy("entity_id").agg(F.collect_set("reader").alias("readers"), n_pieces)
 
     def routes(self, side: str) -> DataFrame:
         """The routing table: each ``entity_id`` of the side with the ``readers`` of its vector."""
@@ -178,13 +190,17 @@ class RatingBlocks:
         return blocks.toDF(*blocks.columns).groupBy("block").cogroup(addressed).applyInArrow(kernel, schema)
 
     def relay(self, side: str, parcels: DataFrame, settings: FactorSettings) -> DataFrame:
-        """``as_parcels`` of a ``half_step``. Where no giant has to be added up in between, one kernel does both."""
+        """A ``half_step`` as parcels for the next one.
+
+        One kernel solves and packs, unless sending the giants' pieces to all readers costs more than writing the side.
+        """
+        giants_of, regularisation = self._giants_of.get(side, {}), settings.regularisation
         if side in self._giants:
-            return as_parcels(self.half_step(side, parcels, settings))
-        regularisation = settings.regularisation
+            if not giants_of or self._n_copies[side] * (settings.n_factors + 1) > self.n_vectors[side]:
+                return as_parcels(self.half_step(side, parcels, settings))
 
         def solve_and_pack(block, received):
-            return sealed_parcels(solve_block(block, received, regularisation))
+            return onward_parcels(solve_block(block, received, regularisation), giants_of, regularisation)
 
         return self._deliver(side, parcels, solve_and_pack, _PARCEL_SCHEMA)
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.holdout import source_quality
 from reelkin.operators.pool import fill_slots, rank_by_taste
 from reelkin.operators.rating_blocks import RatingBlocks
@@ -14,8 +15,8 @@ from reelkin.plans.experiments import Holdout
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
-from reelkin.settings import WITHOUT_FACTORS, HybridSettings, Scoring
-from tests.helpers import configured, rows_of
+from reelkin.settings import WITHOUT_FACTORS, FactorSettings, HybridSettings, Scoring
+from tests.helpers import assert_same_rows, configured, rows_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -144,3 +145,19 @@ def test_the_triples_keep_an_account_in_one_file_unless_it_is_hot(spark, log):
     files = triples.selectExpr("user_id", "input_file_name()").distinct().groupBy("user_id").count()
     assert rows_of(files.where("count > 1"), "user_id") == [(0,)]
     assert rows_of(triples) == rows_of(current_ratings(log), *triples.columns)
+
+
+def test_a_few_giants_are_added_up_without_writing_all_vectors_in_every_half_step(spark, written):
+    cells = "SELECT stack(4, -1L, id, id, -1L, id, id, id, (id + 1) % 500) AS (user_id, movie_id) FROM range(500)"
+    ratings = materialize(spark.sql(f"SELECT *, (pmod(xxhash64(*), 10) + 1) / 2 AS rating FROM ({cells})"))
+    settings = FactorSettings(n_factors=3, iterations=2)
+    with configured(spark, {ROWS_PER_TASK.setting: 500}):
+        trainer = FactorTrainer(ratings)
+    written.clear()
+    divided = trainer.fit(settings)
+    # Each side's last half-step is written, before and after its giant is added up.
+    assert len(written) == 4
+    with configured(spark, {HOT_KEY_ROWS.setting: 1_000}):
+        whole = FactorTrainer(ratings).fit(settings)
+    entries = "side", "entity_id", "n_ratings", "posexplode(factors)"
+    assert_same_rows(*(rows_of(model.vectors.selectExpr(*entries)) for model in (divided, whole)))
