@@ -45,7 +45,9 @@ def nearest_neighbours(
 
 def ranked_neighbours(edges: DataFrame, rule: NeighbourRule) -> DataFrame:
     """The columns of ``nearest_neighbours``, from each user's own side of their similarities."""
-    ranked = rank_partners(thin_out(edges.where(F.col("user_id") != F.col("other_id")), rule), rule)
+    contending = thin_out(edges.where(F.col("user_id") != F.col("other_id")), rule)
+    # Thinned-out edges have no hot user, so one shuffle can serve all steps of the ranking.
+    ranked = rank_partners(contending if rule.k is None else contending.repartition("user_id"), rule)
     return ranked.select("user_id", "rank", F.col("other_id").alias("neighbour_id"), "similarity", "n_common")
 
 

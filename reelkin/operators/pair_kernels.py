@@ -29,6 +29,8 @@ RAW_SUMS = ("n_common", "x", "y", "xy", "xx", "yy")
 _BILLION = 10**9
 _TERMS_AT_ONCE = 1 << 16
 _EDGES_AT_ONCE = 1 << 20
+# Ids within this range of each other fit a sort key as they are.
+_NARROW_IDS = 1 << 38
 # The largest number that fits one byte, two bytes, and so on.
 _BYTE_MASKS = np.array([256**width - 1 for width in range(1, 9)], np.uint64)
 
@@ -267,17 +269,25 @@ def _unpacked_histories(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return np.repeat(batch["user_id"].to_numpy(), lengths), movies, 100 * ((marks >> 3) / 2 - means) / means
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packed histories in batches so small that their ratings fit the processor cache."""
+    for batch in filter(len, batches):
+        starts = run_starts(batch["n_movies"].to_numpy().cumsum() // _TERMS_AT_ONCE)
+        yield from (batch[first:end] for first, end in pairwise([*starts, len(batch)]))
+
+
 def sum_histories(batches: Iterator[pa.RecordBatch], n: int | None) -> Iterator[pa.RecordBatch]:
     """Add up by movie the packed histories that each user follows, which come one user after another.
 
     With ``n``, only that many movies are kept: those with the highest positive lift, then the lowest id.
     """
     unfinished = [np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, np.int64)]
-    for batch in filter(len, batches):
+    for batch in _in_slices(batches):
         users, movies, pcts = _unpacked_histories(batch)
         users, movies, pcts, counts = map(np.concatenate, zip(unfinished, (users, movies, pcts, np.ones_like(movies))))
-        titles, places = numbered(movies)
-        keys = np.append(0, users[1:] != users[:-1]).cumsum() * len(titles) + places
+        is_narrow = int(movies.max()) - int(movies.min()) < _NARROW_IDS
+        places = movies - movies.min() if is_narrow else numbered(movies)[1]
+        keys = np.append(0, users[1:] != users[:-1]).cumsum() * (places.max() + 1) + places
         order = stable_order(keys)
         starts = run_starts(keys[order])
         sums = [column[order[starts]] for column in (users, movies)]

@@ -6,16 +6,19 @@ import pytest
 
 from reelkin.operators.factors import FactorTrainer
 from reelkin.operators.holdout import source_quality
+from reelkin.operators.neighbours import ranked_neighbours
+from reelkin.operators.partners import rank_partners
 from reelkin.operators.pool import fill_slots, rank_by_taste
 from reelkin.operators.rating_blocks import RatingBlocks
 from reelkin.operators.ratings import RatingMatrix, current_ratings, rating_triples
+from reelkin.operators.similarity import both_directions, user_similarities
 from reelkin.operators.taste import select_profiles
 from reelkin.operators.vector_search import top_products
 from reelkin.plans.experiments import Holdout
 from reelkin.plans.recommender import Recommender
 from reelkin.runtime.limits import HOT_KEY_ROWS, ROWS_PER_TASK
 from reelkin.runtime.scratch import materialize
-from reelkin.settings import WITHOUT_FACTORS, FactorSettings, HybridSettings, Scoring
+from reelkin.settings import WITHOUT_FACTORS, FactorSettings, HybridSettings, NeighbourRule, Scoring
 from tests.helpers import assert_same_rows, configured, rows_of
 
 
@@ -161,3 +164,19 @@ def test_a_few_giants_are_added_up_without_writing_all_vectors_in_every_half_ste
         whole = FactorTrainer(ratings).fit(settings)
     entries = "side", "entity_id", "n_ratings", "posexplode(factors)"
     assert_same_rows(*(rows_of(model.vectors.selectExpr(*entries)) for model in (divided, whole)))
+
+
+def test_rated_movies_are_left_out_without_another_shuffle_of_the_pool(recommender):
+    pool, rated = materialize(recommender.pool), recommender.matrix.ratings
+    model = recommender.tastes, recommender.movies, Scoring(), 50
+    ranked = rank_by_taste(pool, *model, without=rated)
+    assert shuffles_above(ranked, "source") == 2
+    assert rows_of(ranked) == rows_of(rank_by_taste(pool.join(rated, ["user_id", "movie_id"], "left_anti"), *model))
+
+
+def test_one_shuffle_ranks_the_neighbours(recommender):
+    edges = materialize(both_directions(user_similarities(recommender.matrix)))
+    ranked = ranked_neighbours(edges, NeighbourRule())
+    assert shuffles_above(ranked, "similarity") == 1
+    expected = rank_partners(edges, NeighbourRule()).withColumnRenamed("other_id", "neighbour_id")
+    assert rows_of(ranked) == rows_of(expected, *ranked.columns)
